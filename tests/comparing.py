@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -38,6 +40,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     ]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The frame's physical plan in full."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows in any order; floats may differ by rounding error."""
     actual, expected = sorted(actual, key=_order), sorted(expected, key=_order)
