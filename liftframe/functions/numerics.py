@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NEWTON_STEPS = 100
-_TOLERANCE = 1e-11
+_TOLERANCE = 1e-9
 
 
 def level_codes(factors: Sequence[Iterable[Hashable]]) -> np.ndarray:
@@ -52,21 +52,18 @@ def fit_logistic(
     def gradient(coefficients: np.ndarray) -> np.ndarray:
         return backward(trials * sigmoid(forward(coefficients)) - hits) + coefficients
 
+    def newton_step(coefficients: np.ndarray) -> np.ndarray:
+        chance = sigmoid(forward(coefficients))
+        curvature = trials * chance * (1 - chance)
+        return _conjugate_gradients(
+            lambda direction: backward(curvature * forward(direction)) + direction,
+            diagonal=backward(curvature * scale) + 1,
+            target=-gradient(coefficients),
+        )
+
     fitted = np.zeros(codes.max() + 1)
     for _ in range(_NEWTON_STEPS):
-        chance = sigmoid(forward(fitted))
-        curvature = trials * chance * (1 - chance)
-        step, residual = np.zeros_like(fitted), -gradient(fitted)
-        direction, error = residual, residual @ residual
-        small_enough = error * _TOLERANCE**2
-        for _ in range(10 * len(fitted)):
-            if error <= small_enough:
-                break
-            bent = backward(curvature * forward(direction)) + direction
-            length = error / (direction @ bent)
-            step, residual = step + length * direction, residual - length * bent
-            direction = residual + direction * (residual @ residual) / error
-            error = residual @ residual
+        step = newton_step(fitted)
         # A long step may leave the region where the quadratic model holds.
         while np.abs(forward(step)).max() > 0.5 and gradient(fitted + step) @ step > 0:
             step /= 2
@@ -76,6 +73,24 @@ def fit_logistic(
     return fitted
 
 
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray
+) -> np.ndarray:
+    """Solve ``multiply(x) = target`` for a positive definite matrix with the given diagonal."""
+    solution, residual, direction = np.zeros_like(target), target, target / diagonal
+    error = residual @ direction
+    small_enough = error * _TOLERANCE
+    for _ in range(10 * len(target)):
+        if error <= small_enough:
+            break
+        bent = multiply(direction)
+        length = error / (direction @ bent)
+        solution, residual = solution + length * direction, residual - length * bent
+        previous, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + direction * error / previous
+    return solution
+
+
 def absorption_chances(
     moves: Iterable[tuple[Hashable, Hashable, int]], goal: Hashable
 ) -> dict[Hashable, float]:

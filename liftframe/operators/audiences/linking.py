@@ -17,15 +17,15 @@ def session_links(events: DataFrame) -> DataFrame:
     visitors = events.where(F.isnotnull("user_id") & (F.col("session_id") != "")).select(
         "session_id", "user_id"
     )
-    distinct = visitors.distinct()
+    hot_sessions = HotKeys.of(visitors, "session_id")
+    distinct = hot_sessions.distinct(visitors)
     shared = (
         distinct.groupBy("session_id")
         .agg(*named(low=F.min("user_id"), users=F.count("*")))
         .where(F.col("users") > 1)
     )
     return (
-        HotKeys.of(visitors, "session_id")
-        .join(distinct, shared)
+        hot_sessions.join(distinct, shared)
         .where(F.col("user_id") != F.col("low"))
         .select(F.col("user_id").alias("high"), "low")
         .distinct()
@@ -39,8 +39,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     form stars. The links never multiply, and a chain shrinks by a factor in each pass.
     """
     links = materialize(links)
+    size = links.count()
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links, size), size))
     leaves = links.select(*named(node="high", root="low"))
     return union_all([leaves, links.select(*named(node="low", root="low")).distinct()])
 
@@ -87,17 +88,17 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("smallest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, size: int) -> DataFrame:
     """Move the low end of every link on to that node's own smallest neighbour."""
     onward = _smallest_neighbours(links).withColumnRenamed("high", "low")
-    moved = HotKeys.of(links, "low").join(links, onward, "left")
+    moved = HotKeys.of(links, "low", at_most=size).join(links, onward, "left")
     return moved.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, size: int) -> DataFrame:
     """Link every node and all its smaller neighbours to the smallest of them."""
     return (
-        HotKeys.of(links, "high")
+        HotKeys.of(links, "high", at_most=size)
         .join(links, _smallest_neighbours(links))
         .select(F.explode(F.array("high", "low")).alias("high"), F.col("smallest").alias("low"))
         .where(F.col("high") != F.col("low"))

@@ -28,7 +28,7 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+def over_all_cores(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Partition rows by key for heavy work; Spark would pack them into few tasks by their bytes."""
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))

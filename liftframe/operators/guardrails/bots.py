@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftframe.design import STEP_COUNTS
 from liftframe.functions.clock import DAY, MINUTE, period_no
 from liftframe.functions.columns import flag, holds, named
 from liftframe.functions.estimates import TwoRates
 from liftframe.operators.frames import BY_EXPERIMENT, arm_columns, sum_by_arm
 from liftframe.operators.inference.decision import comparable
-from liftframe.operators.model.outcomes import build_units, event_flags
-from liftframe.operators.timelines import dated
+from liftframe.operators.model.outcomes import build_units, step_counts
+from liftframe.operators.skew import HotKeys
 
 # Words by which a user agent declares itself a robot, in any ASCII case.
 ROBOT_AGENT = "(?i)bot|crawler"
@@ -29,7 +30,7 @@ class HumanPace:
     per_day: int = 100
 
     def exceeded(self) -> Column:
-        """True on the rows of :func:`activity_peaks` that are faster than this."""
+        """True on the rows of :func:`activity_profile` that are faster than this."""
         per_minute, per_day = (F.col(peak) for peak in PEAKS)
         return holds((per_minute > self.per_minute) | (per_day > self.per_day))
 
@@ -42,24 +43,39 @@ def declares_robot() -> Column:
     return F.col("user_agent").rlike(ROBOT_AGENT)
 
 
-def activity_peaks(events: DataFrame) -> DataFrame:
-    """Each user's most distinct events in one minute and on one day, and their ``active_days``."""
-    clock = named(day=period_no("event_at", DAY), minute=period_no("event_at", MINUTE))
-    return (
-        dated(events)
-        .groupBy("user_id", *clock)
-        .agg(F.count_distinct("event_id").alias("events"))
-        .groupBy("user_id", "day")
-        .agg(*named(busiest_minute=F.max("events"), events=F.sum("events")))
-        .groupBy("user_id")
-        .agg(
-            *named(
-                peak_per_minute=F.max("busiest_minute"),
-                peak_per_day=F.max("events"),
-                active_days=F.count("*"),
+def activity_profile(events: DataFrame) -> DataFrame:
+    """Count each user's distinct ``events``: in all, per funnel step, and at their peaks.
+
+    The peaks are the most in one clock minute and on one UTC date. Like ``active_days``, they
+    leave undated events out.
+    """
+    owned = events.where(F.isnotnull("user_id")).select(
+        "event_id", "user_id", "event_name", period_no("event_at", MINUTE).alias("minute")
+    )
+    sums = [F.sum(name).alias(name) for name in ("events", *STEP_COUNTS)]
+
+    def peak(count: str) -> Column:
+        return F.max(F.when(F.isnotnull("day"), F.col(count)).otherwise(0))
+
+    def roll_up(rows: DataFrame) -> DataFrame:
+        return (
+            rows.distinct()
+            .groupBy("user_id", "minute")
+            .agg(F.count("*").alias("events"), *step_counts())
+            .groupBy("user_id", F.floor(F.col("minute") / (DAY // MINUTE)).alias("day"))
+            .agg(*sums, F.max("events").alias("busiest_minute"))
+            .groupBy("user_id")
+            .agg(
+                *sums,
+                *named(
+                    peak_per_minute=peak("busiest_minute"),
+                    peak_per_day=peak("events"),
+                    active_days=F.count("day"),
+                ),
             )
         )
-    )
+
+    return HotKeys.of(owned, "user_id").reduce(owned, roll_up)
 
 
 def bot_users(
@@ -72,7 +88,7 @@ def bot_users(
         .distinct()
     )
     return (
-        activity_peaks(events)
+        activity_profile(events)
         .select("user_id", *PEAKS)
         .join(declared, "user_id", "full")
         .fillna({**dict.fromkeys(PEAKS, 0), "declared": False})
@@ -84,8 +100,7 @@ def bot_filtered_lift(
     users: DataFrame, assignments: DataFrame, events: DataFrame, pace: HumanPace = DEFAULT_PACE
 ) -> DataFrame:
     """Each experiment's lift and z-score with all units, and without those at an inhuman pace."""
-    bots = activity_peaks(events).where(pace.exceeded())
-    activity = event_flags(events).join(bots, "user_id", "left")
+    activity = activity_profile(events).withColumn("purchased", flag(F.col("purchases") > 0))
     bot = flag(pace.exceeded())
     counts = sum_by_arm(
         build_units(users, assignments, activity),

@@ -70,9 +70,9 @@ def latency_guardrail(
     loads = measured_loads(page_loads).drop("user_agent")
     keys = [*BY_VARIANT, "page_type"]
     fractions = [percentile / 100 for percentile in percentiles]
+    hot_users = HotKeys.of(loads, "user_id")
     return (
-        HotKeys.of(loads, "user_id")
-        .join(loads.distinct(), members)
+        hot_users.join(hot_users.distinct(loads), members)
         .where(F.col("loaded_at") >= F.col("assigned_at"))
         .groupBy(*keys)
         .agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from liftframe.design import DEFAULT_DESIGN, Design
 from liftframe.functions.clock import utc_date
-from liftframe.functions.columns import named
+from liftframe.functions.columns import named, total
 from liftframe.functions.distributions import chi_square_p
 from liftframe.functions.estimates import TwoRates, fraction_or
 from liftframe.operators.frames import (
@@ -18,15 +18,11 @@ from liftframe.operators.frames import (
     by_dimension,
     in_arms,
     over_all_cores,
+    per_arm,
     smaller_arm,
     sum_by_arm,
 )
-from liftframe.operators.inference.decision import (
-    COUNTS,
-    conversion_test,
-    pair_arms,
-    sample_ratio_test,
-)
+from liftframe.operators.inference.decision import COUNTS, conversion_test, sample_ratio_test
 from liftframe.operators.inference.segments import (
     BY_DIMENSION,
     BY_SEGMENT,
@@ -59,9 +55,8 @@ def sample_ratio_mismatch(
     users: DataFrame, assignments: DataFrame, plans: DataFrame, defaults: Design = DEFAULT_DESIGN
 ) -> DataFrame:
     """Test the split overall, per device and per day, before any assignment is dropped."""
-    allocated = with_device(
-        distinct_assignments(in_arms(assignments)), users, HotKeys.of(assignments, "user_id")
-    )
+    hot_users = HotKeys.of(assignments, "user_id")
+    allocated = with_device(distinct_assignments(in_arms(assignments), hot_users), users, hot_users)
     cuts = by_dimension(
         allocated,
         ["experiment_id", "variant"],
@@ -112,10 +107,11 @@ def aa_calibration(
     """
     population = profiles(users).join(event_flags(events), "user_id").select("user_id", "purchased")
     dummy_id = F.concat(F.lit("aa_"), F.col("split_no"))
-    assigned = (
-        over_all_cores(population, "user_id")
+    counts = (
+        over_all_cores(population, F.xxhash64("user_id"))
         .withColumn("split_no", F.explode(F.sequence(F.lit(1), F.lit(splits))))
         .withColumn("variant", variant_of(bucket_of(dummy_id, F.col("user_id")), design))
+        .groupBy("split_no")
+        .agg(*per_arm("users", F.count, "purchased"), *per_arm("conversions", total, "purchased"))
     )
-    tested = conversion_test(pair_arms(assigned, ["split_no"]), design)
-    return tested.select("split_no", *COUNTS, "z_score", "significant")
+    return conversion_test(counts, design).select("split_no", *COUNTS, "z_score", "significant")

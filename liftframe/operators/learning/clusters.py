@@ -63,7 +63,7 @@ def _fit_centres(points: DataFrame, k: int) -> list[list[float]]:
     with cached(laid_out) as rows:
         for seed in range(_STARTS):
             learner = KMeans(
-                k=wanted, weightCol="users", initSteps=wanted, maxIter=100, tol=1e-3, seed=seed
+                k=wanted, weightCol="users", initSteps=2 + seed, maxIter=100, tol=1e-3, seed=seed
             )
             model = learner.fit(rows)
             sizes = model.transform(rows).groupBy("prediction").sum("users").collect()

@@ -24,6 +24,7 @@ from liftframe.operators.frames import (
     both_arms,
     in_arms,
     join_null_safe,
+    over_all_cores,
     sum_by_arm,
 )
 from liftframe.operators.learning.features import TRAITS, is_held_out
@@ -129,7 +130,8 @@ def _score_cells(cells: DataFrame, min_users: int) -> DataFrame:
         return rows.assign(control_score=control, treatment_score=treatment, predicted=predicted)
 
     scores = "control_score double, treatment_score double, predicted double"
-    return cells.groupBy("experiment_id").applyInPandas(fit, f"{cells.schema.toDDL()}, {scores}")
+    experiments = over_all_cores(cells, "experiment_id").groupBy("experiment_id")
+    return experiments.applyInPandas(fit, f"{cells.schema.toDDL()}, {scores}")
 
 
 def _validation(cells: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from liftframe.design import ADD_TO_CART, PURCHASE, STEP_COUNTS
 from liftframe.functions.clock import DAY, period_no, periods_between
 from liftframe.functions.columns import flag, holds, named
-from liftframe.operators.guardrails.bots import activity_peaks, declares_robot
+from liftframe.operators.guardrails.bots import activity_profile, declares_robot
 from liftframe.operators.model.outcomes import ATTRIBUTES, profiles, step_counts, user_revenue
+from liftframe.operators.skew import HotKeys
 from liftframe.operators.timelines import dated
 
 TRAITS = (*ATTRIBUTES, "account_age", "earlier_active_days", "earlier_step")
@@ -24,7 +25,7 @@ def is_held_out(share: float = 0.25) -> Column:
 
 def behaviour(users: DataFrame, events: DataFrame, orders: DataFrame) -> DataFrame:
     """For each known user with events: how often they did each funnel step, and their revenue."""
-    counts = events.select("event_id", "user_id", "event_name").distinct().groupBy("user_id")
+    counts = _distinct_events(events, "event_name").groupBy("user_id")
     return (
         profiles(users)
         .join(counts.agg(*step_counts()), "user_id")
@@ -43,9 +44,7 @@ def purchase_history(
     at, now = F.col("event_at"), F.lit(cutoff)
     earlier = at < now
     activity = (
-        events.where(at < F.lit(cutoff + horizon))
-        .select("event_id", "user_id", "event_name", "event_at")
-        .distinct()
+        _distinct_events(events.where(at < F.lit(cutoff + horizon)), "event_name", "event_at")
         .groupBy("user_id")
         .agg(
             *named(
@@ -71,14 +70,7 @@ def purchase_history(
 
 def traffic_signature(events: DataFrame, page_loads: DataFrame) -> DataFrame:
     """The volume, pace and mix of each user's events, and the character of their page loads."""
-    mix = (
-        events.where(F.isnotnull("user_id"))
-        .select("event_id", "user_id", "event_name")
-        .distinct()
-        .groupBy("user_id")
-        .agg(F.count("*").alias("events"), *step_counts())
-        .withColumns({f"{step}_share": F.col(step) / F.col("events") for step in STEP_COUNTS})
-    )
+    shares = {f"{step}_share": F.col(step) / F.col("events") for step in STEP_COUNTS}
     latency = F.col("latency_ms")
     loads = (
         page_loads.select("load_id", "user_id", latency, flag(declares_robot()).alias("declared"))
@@ -92,7 +84,7 @@ def traffic_signature(events: DataFrame, page_loads: DataFrame) -> DataFrame:
             )
         )
     )
-    return mix.join(activity_peaks(events), "user_id", "left").join(loads, "user_id", "left")
+    return activity_profile(events).withColumns(shares).join(loads, "user_id", "left")
 
 
 def member_traits(users: DataFrame, members: DataFrame, events: DataFrame) -> DataFrame:
@@ -143,6 +135,10 @@ def member_traits(users: DataFrame, members: DataFrame, events: DataFrame) -> Da
     )
 
 
+def _distinct_events(events: DataFrame, *columns: str) -> DataFrame:
+    return HotKeys.of(events, "user_id").distinct(events.select("event_id", "user_id", *columns))
+
+
 def _banded(value: Column, below: dict[str, int], rest: str) -> Column:
     """The first label whose limit the value is below, else ``rest``; null stays null."""
     bands = [F.when(value < limit, label) for label, limit in below.items()]

@@ -16,6 +16,7 @@ from liftframe.design import FUNNEL_STEPS, STEP_COUNTS
 from liftframe.functions.clock import utc_date
 from liftframe.functions.columns import ColumnOrName, column, flag, named, total
 from liftframe.operators.skew import HotKeys
+from liftframe.sources.schemas import ASSIGNMENTS
 
 ATTRIBUTES = ("acquisition_channel", "device", "country")
 
@@ -64,14 +65,15 @@ def with_device(rows: DataFrame, users: DataFrame, hot_users: HotKeys) -> DataFr
     return hot_users.join(rows, profiles(users, "device"), "left")
 
 
-def distinct_assignments(assignments: DataFrame) -> DataFrame:
+def distinct_assignments(assignments: DataFrame, hot_users: HotKeys) -> DataFrame:
     """Assignments without their repeats; a user with differing rows keeps each."""
-    return assignments.select("user_id", "experiment_id", "variant", "assigned_at").distinct()
+    return hot_users.distinct(assignments.select(*ASSIGNMENTS.schema.names))
 
 
 def assigned_users(users: DataFrame, assignments: DataFrame, hot_users: HotKeys) -> DataFrame:
     """The distinct assignments of known users, with each user's attributes."""
-    return hot_users.join(distinct_assignments(assignments), profiles(users, *ATTRIBUTES))
+    attributes = profiles(users, *ATTRIBUTES)
+    return hot_users.join(distinct_assignments(assignments, hot_users), attributes)
 
 
 def active_users(assigned: DataFrame, activity: DataFrame, hot_users: HotKeys) -> DataFrame:

@@ -30,9 +30,9 @@ def population_attrition(users: DataFrame, assignments: DataFrame, events: DataF
     accounts = profiles(users).join(event_flags(events), "user_id", "left")
     standing = accounts.select("user_id", "purchased", F.isnotnull("purchased").alias("active"))
     known = F.col("analysed") + F.col("inactive")
+    hot_users = HotKeys.of(assignments, "user_id")
     return (
-        HotKeys.of(assignments, "user_id")
-        .join(distinct_assignments(assignments), standing, "left")
+        hot_users.join(distinct_assignments(assignments, hot_users), standing, "left")
         .groupBy("experiment_id", "variant")
         .agg(
             *named(
@@ -89,11 +89,12 @@ def event_delay_audit(users: DataFrame, events: DataFrame) -> DataFrame:
         *named(
             received_date=utc_date("received_at"), delay=micros_between("event_at", "received_at")
         ),
-    ).distinct()
+    )
+    hot_users = HotKeys.of(events, "user_id")
     delay = F.col("delay")
     minute, hour, day = micros(MINUTE), micros(HOUR), micros(DAY)
     return (
-        with_device(arrivals, users, HotKeys.of(events, "user_id"))
+        with_device(hot_users.distinct(arrivals), users, hot_users)
         .groupBy("received_date", "device")
         .agg(
             *named(

@@ -29,6 +29,8 @@ from liftframe.sources.workspace import materialize
 
 AMOUNTS_PER_BLOCK = 1_024
 
+_BLOCK = [*BY_VARIANT, "block"]
+
 
 def revenue_bootstrap(
     units: DataFrame,
@@ -75,34 +77,26 @@ def _blocks(amounts: DataFrame) -> DataFrame:
     dealt = amounts.join(block_counts, list(BY_VARIANT)).select(
         *BY_VARIANT, cents, "users", F.pmod(F.xxhash64(cents), "blocks").alias("block")
     )
-    by_block = dealt.groupBy(*BY_VARIANT, "block")
+    by_block = over_all_cores(dealt, *_BLOCK).groupBy(*_BLOCK)
     in_order = Window.partitionBy(*BY_VARIANT).orderBy("block")
     whole_arm = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     layout = by_block.agg(F.sum("users").alias("users")).select(
-        *BY_VARIANT,
-        "block",
+        *_BLOCK,
         *named(
             position=F.row_number().over(in_order) - 1,
             block_users=F.collect_list("users").over(whole_arm),
         ),
     )
     contents = by_block.agg(F.sort_array(F.collect_list(F.struct("cents", "users"))).alias("rows"))
-    return contents.join(layout, [*BY_VARIANT, "block"]).select(
-        *layout.columns, "rows.cents", "rows.users"
-    )
+    return contents.join(layout, _BLOCK).select(*layout.columns, "rows.cents", "rows.users")
 
 
 def _resampled_differences(amounts: DataFrame, resamples: int, seed: int) -> DataFrame:
     """Treatment's mean minus control's in every resample, in a fixed order."""
-    keys = [*BY_VARIANT, "block"]
     blocks = _blocks(amounts).withColumn("seed", F.xxhash64(*BY_VARIANT, F.lit(seed)))
-    draws = (
-        over_all_cores(blocks, *keys)
-        .groupBy(*keys)
-        .applyInPandas(
-            lambda block: resample_block(block, resamples),
-            "experiment_id string, variant string, resample int, users long, cents double",
-        )
+    draws = blocks.groupBy(*_BLOCK).applyInPandas(
+        lambda block: resample_block(block, resamples),
+        "experiment_id string, variant string, resample int, users long, cents double",
     )
     # Whole cents add up exactly in any order; the moments taken afterwards need the sort.
     return (

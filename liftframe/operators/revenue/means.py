@@ -108,9 +108,9 @@ def spending_around_assignment(members: DataFrame, orders: DataFrame, span: time
     """Add what each member spent in the ``span`` ``before`` and ``after`` their assignment."""
     priced = orders.select("order_id", "user_id", "ordered_at", "revenue").dropna()
     period = F.col("period")
+    hot_users = HotKeys.of(priced, "user_id")
     spent = (
-        HotKeys.of(priced, "user_id")
-        .join(priced.distinct(), members)
+        hot_users.join(hot_users.distinct(priced), members)
         .withColumn("period", periods_between("assigned_at", "ordered_at", span))
         .where(period.isin(-1, 0))
         .groupBy("experiment_id", "user_id")

@@ -8,7 +8,7 @@ account's rows would all meet in one task.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -37,9 +37,14 @@ class HotKeys:
     slices: int
 
     @classmethod
-    def of(cls, rows: DataFrame, *columns: str) -> HotKeys:
-        """Estimate the hot keys now, with a pass over the key columns that shuffles very little."""
+    def of(cls, rows: DataFrame, *columns: str, at_most: float = math.inf) -> HotKeys:
+        """Estimate the hot keys now, with a pass over the key columns that shuffles very little.
+
+        The pass is skipped if the rows are known to number ``at_most`` too few for a hot key.
+        """
         hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        if at_most < hot_rows:
+            return cls.none(*columns)
         probed_rows = min(hot_rows, _PROBED_ROWS_PER_HOT_KEY)
         largest = (
             rows.select(F.xxhash64(*columns).alias("hash"))
@@ -75,6 +80,19 @@ class HotKeys:
         """True on the rows of every hot key, which is all rows if there were too many to list."""
         return F.lit(True) if len(self.hashes) == MAX_HOT_KEYS else self.is_hot
 
+    def reduce(self, rows: DataFrame, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Run a chain of aggregations that all group by the key, among other columns.
+
+        Ordinary keys are shuffled once, and that serves the whole chain and any join on the key
+        after it. Hot keys take a shuffle per step, each time combined on the map side first.
+        """
+        ordinary = steps(rows.where(~self.may_be_hot).repartition(*self.columns))
+        return ordinary.unionByName(steps(rows.where(self.may_be_hot))) if self.hashes else ordinary
+
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """The distinct rows, by way of :meth:`reduce`."""
+        return self.reduce(rows, lambda some: some.distinct())
+
     def join(
         self,
         rows: DataFrame,

@@ -19,8 +19,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the call site of each column expression makes long formulas slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A readout has more generated stages than the default cache of 100 holds.
+    # Most queries begin with the same stages; these let them share the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

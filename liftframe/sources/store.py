@@ -24,8 +24,7 @@ from liftframe.functions.clock import WEEK, period_start, shifted, utc_date
 from liftframe.functions.columns import ColumnOrName
 from liftframe.operators.frames import join_null_safe, union_all
 from liftframe.sources.files import SharedPath
-
-Aggregate = Callable[[str], Column]
+from liftframe.sources.workspace import cached
 
 # A keyed table is rewritten whole once reading it takes this many sets of changes.
 MAX_CHANGE_SETS = 16
@@ -173,20 +172,28 @@ class KeyedTable:
             self.compact()
         return _visible(self._versions(written))
 
-    def folded(
-        self, rows: DataFrame, on: Sequence[str] | None = None, **combine: Aggregate
+    def merge(
+        self,
+        rows: DataFrame,
+        on: Sequence[str] | None = None,
+        derive: Callable[[DataFrame], DataFrame] = lambda merged: merged,
+        **combine: Callable[[str], Column],
     ) -> DataFrame:
-        """The rows and their :meth:`matching` stored rows, aggregated by key.
+        """Aggregate the rows with their :meth:`matching` stored rows by key, and upsert that.
 
-        Each of the rows' other columns is summed, unless it is given another aggregate.
+        Each of the rows' other columns is summed, unless it is given another aggregate. Any
+        further columns of the table are added by ``derive``.
         """
         values = [name for name in rows.columns if name not in self.keys]
         aggregates = [combine.get(name, F.sum)(name).alias(name) for name in values]
-        return union_all([rows, self.matching(rows, on)]).groupBy(*self.keys).agg(*aggregates)
-
-    def merge(self, rows: DataFrame, **combine: Aggregate) -> DataFrame:
-        """Upsert the result of :meth:`folded`."""
-        return self.upsert(self.folded(rows, **combine))
+        additions = rows.groupBy(*self.keys).agg(*aggregates)
+        if not self.store.parts(self.name):
+            return self.upsert(derive(additions))
+        with cached(additions):
+            # Once measured to be small, the additions are broadcast and the table is only scanned.
+            additions.count()
+            both = union_all([additions, self.matching(additions, on)])
+            return self.upsert(derive(both.groupBy(*self.keys).agg(*aggregates)))
 
     def compact(self) -> None:
         """Rewrite the table as its current rows."""

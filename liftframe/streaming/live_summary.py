@@ -32,7 +32,7 @@ class LiveSummary(StreamJob):
         self, spark: SparkSession, folder: str, users: DataFrame, assignments: DataFrame
     ) -> None:
         super().__init__(spark, folder)
-        self._users, self._assignments = users, assignments
+        self._static = (users, assignments)
         per_user = f"user_id string, {_MEASURES}"
         per_variant = f"experiment_id string, variant string, {_MEASURES}"
         self.orders = order_log(self.store)
@@ -53,11 +53,9 @@ class LiveSummary(StreamJob):
         after = self.standing.merge(additions, **dict.fromkeys(_COUNTS, F.max))
 
         changes = union_all([_contribution(after, 1), _contribution(before, -1)])
-        self.summary.merge(
-            build_units(self._users, self._assignments, changes)
-            .groupBy(*BY_VARIANT)
-            .agg(*[F.sum(name).alias(name) for name in (*_COUNTS, "revenue")])
-        )
+        users, assignments = (table.join(after, "user_id", "left_semi") for table in self._static)
+        units = build_units(users, assignments, changes)
+        self.summary.merge(units.select(*BY_VARIANT, *_COUNTS, "revenue"))
 
     def result(self) -> DataFrame:
         return self.summary.read().select(

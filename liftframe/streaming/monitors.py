@@ -108,11 +108,8 @@ class LatencyAlerts(StreamJob):
             "page_type",
             *named(loads=F.lit(1), slow_loads=flag(self._is_slow), total_ms="latency_ms"),
         )
-        self.windows.upsert(
-            self.windows.folded(additions).withColumns(
-                {"mean_ms": F.col("total_ms") / F.col("loads"), "alert": self._alerts}
-            )
-        )
+        verdict = {"mean_ms": F.col("total_ms") / F.col("loads"), "alert": self._alerts}
+        self.windows.merge(additions, derive=lambda windows: windows.withColumns(verdict))
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("total_ms")
@@ -136,12 +133,14 @@ class SplitMonitor(StreamJob):
         new_rows = self.assignments.admit(assignments, *ASSIGNMENTS.schema.names)
         additions = sum_by_arm(assignment_cohorts(new_rows), self.days.keys, new=F.lit(1))
         # A late row changes all later days too, so a touched experiment is restated whole.
-        days = self.days.folded(additions, on=["experiment_id"])
+        self.days.merge(additions, on=["experiment_id"], derive=self._tested)
+
+    def result(self) -> DataFrame:
+        return self.days.read().drop(*arm_columns("new"))
+
+    def _tested(self, days: DataFrame) -> DataFrame:
         so_far = Window.partitionBy("experiment_id").orderBy("experiment_date")
         sizes = {f"{arm}_users": F.sum(f"{arm}_new").over(so_far) for arm in ARMS}
         tested = planned_split_test(days.withColumns(sizes), self._plans, self._defaults)
         verdict = {"chi_square": F.col("srm_chi_square"), "alert": ~F.col("srm_passed")}
-        self.days.upsert(tested.withColumns(verdict))
-
-    def result(self) -> DataFrame:
-        return self.days.read().drop(*arm_columns("new"))
+        return tested.withColumns(verdict)
