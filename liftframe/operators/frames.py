@@ -13,6 +13,9 @@ from liftframe.functions.columns import ColumnOrName, column, total
 
 BY_EXPERIMENT = ("experiment_id",)
 
+_ROWS_PER_FIXED_TASK = 50_000
+_MAX_FIXED_TASKS = 20_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -35,6 +38,12 @@ def over_all_cores(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
 
 
+def in_fixed_order(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """Lay ``count`` rows out by a unique key, so that seeded draws over them repeat exactly."""
+    tasks = min(1 + count // _ROWS_PER_FIXED_TASK, _MAX_FIXED_TASKS)
+    return rows.repartition(tasks, key).sortWithinPartitions(key)
+
+
 def in_arms(rows: DataFrame, arms: Sequence[str] = ARMS) -> DataFrame:
     """The rows whose variant is exactly one of the arms."""
     return rows.where(F.col("variant").isin(*arms))

@@ -13,11 +13,10 @@ from liftframe.functions.estimates import TwoRates
 from liftframe.operators.frames import BY_EXPERIMENT, arm_columns, sum_by_arm, union_all
 from liftframe.operators.inference.decision import comparable
 from liftframe.operators.model.summaries import BY_VARIANT
+from liftframe.operators.ranks import percentile, with_ranks
 from liftframe.operators.skew import HotKeys
 from liftframe.operators.timelines import MEMBER, dated
-
-# A latency percentile is off by at most one part in this many of the group's loads.
-_PERCENTILE_ACCURACY = 5_000
+from liftframe.sources.workspace import materialize
 
 
 def refund_guardrail(
@@ -66,28 +65,24 @@ def measured_loads(page_loads: DataFrame) -> DataFrame:
 def latency_guardrail(
     members: DataFrame, page_loads: DataFrame, percentiles: Sequence[int] = (50, 95, 99)
 ) -> DataFrame:
-    """Latency percentiles per arm and page type, from sketches that merge across tasks."""
+    """Latency percentiles per arm and page type: the least latency that so many loads stay within.
+
+    They are exact. Latencies are whole milliseconds, so their histogram stays small.
+    """
     loads = measured_loads(page_loads).drop("user_agent")
     keys = [*BY_VARIANT, "page_type"]
-    fractions = [percentile / 100 for percentile in percentiles]
     hot_users = HotKeys.of(loads, "user_id")
-    return (
+    histogram = materialize(
         hot_users.join(hot_users.distinct(loads), members)
         .where(F.col("loaded_at") >= F.col("assigned_at"))
+        .groupBy(*keys, "latency_ms")
+        .agg(F.count("*").alias("loads"))
+    )
+    marks = {f"p{mark}_ms": percentile("latency_ms", mark) for mark in percentiles}
+    return (
+        with_ranks(histogram, keys, "latency_ms", "loads")
         .groupBy(*keys)
-        .agg(
-            *named(
-                loads=F.count("*"),
-                marks=F.percentile_approx("latency_ms", fractions, _PERCENTILE_ACCURACY),
-                max_ms=F.max("latency_ms"),
-            )
-        )
-        .select(
-            *keys,
-            "loads",
-            *[F.col("marks")[at].alias(f"p{mark}_ms") for at, mark in enumerate(percentiles)],
-            "max_ms",
-        )
+        .agg(*named(loads=F.sum("loads"), **marks, max_ms=F.max("latency_ms")))
     )
 
 

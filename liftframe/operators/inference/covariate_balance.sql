@@ -16,13 +16,7 @@ WITH cells AS (
     FROM cells
     GROUP BY ALL
 ), tails AS (
-    SELECT *, CASE WHEN chi_square = 0 THEN 1 ELSE
-        if(segments % 2 = 0, {{two_sided_p: sqrt(chi_square)}}, 0) + coalesce(list_sum([
-            exp(k / 2 * ln(chi_square / 2) - chi_square / 2 - lgamma(k / 2 + 1))
-            FOR k IN range(segments - 3, -1, -2)
-        ]), 0)
-    END AS p_value
-    FROM tables
+    SELECT *, {{chi_square_p: chi_square; segments - 1}} AS p_value FROM tables
 )
 SELECT
     experiment_id, dimension, segments, chi_square, p_value, max_share_gap,

@@ -13,15 +13,9 @@ from pyspark.sql import functions as F
 
 from liftframe.design import DEFAULT_DESIGN, Design
 from liftframe.errors import UndecidableError
-from liftframe.functions.columns import holds, named
-from liftframe.functions.distributions import chi_square_p, critical_z, normal_quantile, two_sided_p
-from liftframe.functions.estimates import (
-    TwoRates,
-    fraction_or,
-    interval,
-    split_chi_square,
-    users_per_arm,
-)
+from liftframe.functions.columns import holds
+from liftframe.functions.distributions import chi_square_p, two_sided_p
+from liftframe.functions.estimates import TwoRates, interval, split_chi_square, users_per_arm
 from liftframe.operators.frames import BY_EXPERIMENT, arm_columns, smaller_arm, sum_by_arm
 from liftframe.operators.model.summaries import unit_weight
 
@@ -89,10 +83,10 @@ def sample_ratio_test(
 
 def power_check(counts: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
     """Add the arm size that the design needs, and whether the smaller arm has reached it."""
-    required = F.when(smaller_arm() > 0, _required_users(F.lit(design.mde), design))
+    required = F.when(smaller_arm() > 0, required_users(F.lit(design.mde), design))
     return counts.withColumns(
         {"planned_mde": F.lit(design.mde), "required_users_per_variant": required}
-    ).withColumn("adequately_powered", _reaches("required_users_per_variant"))
+    ).withColumn("adequately_powered", reaches("required_users_per_variant"))
 
 
 def ship_decision(counts: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFrame:
@@ -109,7 +103,7 @@ def ship_decision(counts: DataFrame, design: Design = DEFAULT_DESIGN) -> DataFra
         .otherwise("ok")
     )
     return checked.withColumns(
-        {"status": status, "recommendation": F.when(_passes_all_gates(), SHIP).otherwise(HOLD)}
+        {"status": status, "recommendation": F.when(passes_all_gates(), SHIP).otherwise(HOLD)}
     )
 
 
@@ -130,78 +124,23 @@ def require_decidable(decisions: DataFrame) -> None:
         raise UndecidableError(f"Some experiments cannot be decided, among them: {names}")
 
 
-def required_sample_size(
-    counts: DataFrame,
-    basis_points: Sequence[int] = (50, 100, 250, 500),
-    design: Design = DEFAULT_DESIGN,
-) -> DataFrame:
-    """For each experiment with a control arm and each effect, the users it needs and lacks."""
-    shortfall = F.col("required_users") - F.col("smaller_arm_users")
-    return (
-        counts.where(F.col("control_users") > 0)
-        .withColumn("mde_basis_points", F.explode(F.lit(list(basis_points))))
-        .select(
-            "experiment_id",
-            "mde_basis_points",
-            *named(
-                baseline=_baseline(design),
-                required_users=_required_users(F.col("mde_basis_points") / 10_000, design),
-                smaller_arm_users=smaller_arm(),
-            ),
-        )
-        .withColumns(
-            {
-                "users_lacking": F.when(shortfall < 0, 0).otherwise(shortfall),
-                "adequately_powered": holds(shortfall <= 0),
-            }
-        )
-    )
-
-
-def planned_design_decision(
-    counts: DataFrame, plans: DataFrame, defaults: Design = DEFAULT_DESIGN
-) -> DataFrame:
-    """Decide each experiment by its registered plan; unusable settings take the ``defaults``."""
-    planned = comparable(counts).join(plans, "experiment_id", "left")
-    settled = planned.select(
-        *counts.columns,
-        *named(
-            share=fraction_or("treatment_share", defaults.treatment_share),
-            baseline=fraction_or("planned_baseline", _baseline(defaults)),
-            mde=fraction_or("planned_mde", defaults.mde),
-            alpha=fraction_or("alpha", defaults.alpha),
-            power=fraction_or("planned_power", defaults.power),
-        ),
-    )
-    required = users_per_arm(
-        F.col("baseline"), F.col("mde"), critical_z("alpha"), normal_quantile("power")
-    )
-    return (
-        sample_ratio_test(two_proportion_test(settled), defaults, F.col("share"))
-        .withColumn("required_users", required)
-        .select(
-            "experiment_id",
-            *named(absolute_lift=TwoRates().lift, significant=F.col("p_value") < F.col("alpha")),
-            "srm_passed",
-            "required_users",
-            _reaches("required_users").alias("adequately_powered"),
-        )
-        .withColumn("ship", _passes_all_gates())
-    )
-
-
-def _baseline(design: Design) -> Column:
+def baseline_rate(design: Design) -> Column:
+    """The planned control conversion, or the observed one if none was planned."""
     return TwoRates().control if design.baseline is None else F.lit(design.baseline)
 
 
-def _required_users(effect: Column, design: Design) -> Column:
-    return users_per_arm(_baseline(design), effect, F.lit(design.z_alpha), F.lit(design.z_power))
+def required_users(effect: Column, design: Design) -> Column:
+    """The arm size at which the design detects an absolute effect."""
+    quantiles = F.lit(design.z_alpha), F.lit(design.z_power)
+    return users_per_arm(baseline_rate(design), effect, *quantiles)
 
 
-def _reaches(required: str) -> Column:
+def reaches(required: str) -> Column:
+    """Whether both arms have at least the users in the named column."""
     return holds(smaller_arm() >= F.col(required))
 
 
-def _passes_all_gates() -> Column:
+def passes_all_gates() -> Column:
+    """Whether the lift is positive and significant, the split sound and the power adequate."""
     gates = F.col("significant") & F.col("srm_passed") & F.col("adequately_powered")
     return holds(gates & (F.col("absolute_lift") > 0))

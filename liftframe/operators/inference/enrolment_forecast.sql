@@ -1,0 +1,21 @@
+WITH arms AS (
+    SELECT
+        experiment_id, c, count(*) AS n,
+        count(*) FILTER (experiment_date >= DATE '2025-04-21') AS recent,
+        max(if(c, avg(purchased), NULL)) OVER (PARTITION BY experiment_id) AS baseline
+    FROM {{arm_units}}
+    WHERE experiment_date IS NULL OR experiment_date < DATE '2025-04-28'
+    GROUP BY experiment_id, c
+), waits AS (
+    SELECT
+        *,
+        {{users_per_arm: baseline; 0.025::DOUBLE}} AS required_users,
+        if(n >= required_users, 0, ceil((required_users - n) * 7 / nullif(recent, 0))) AS wait
+    FROM arms
+)
+SELECT
+    experiment_id, required_users, min(n) AS smaller_arm_users, sum(recent) / 7 AS users_per_day,
+    if(count(wait) = 2, max(wait), NULL)::BIGINT AS days_to_go
+FROM waits
+GROUP BY experiment_id, required_users
+HAVING count(*) = 2

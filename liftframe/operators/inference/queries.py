@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from liftframe.design import DEFAULT_DESIGN, Design
@@ -11,10 +13,11 @@ from liftframe.operators.inference import (
     bayesian,
     decision,
     multiplicity,
+    planning,
     randomization,
     segments,
 )
-from liftframe.shop import Shop
+from liftframe.shop import REPORTING_TIME, Shop
 from liftframe.sources.schemas import EXPOSURES, PLANS
 from liftframe.sources.workspace import materialize
 
@@ -73,13 +76,20 @@ def ship_decision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def required_sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size each experiment for effects from 0.5 to 5 points, and count the users still lacking."""
-    return decision.required_sample_size(pair_arms(spark, data_dir))
+    return planning.required_sample_size(pair_arms(spark, data_dir))
+
+
+def enrolment_forecast(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME
+) -> DataFrame:
+    """Say how many more days each experiment must run, at last week's pace, to have its power."""
+    return planning.enrolment_forecast(Shop(spark, data_dir).units, as_of)
 
 
 def planned_design_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each experiment by the design that was registered for it."""
     plans = Shop(spark, data_dir).read(PLANS)
-    return decision.planned_design_decision(pair_arms(spark, data_dir), plans)
+    return planning.planned_design_decision(pair_arms(spark, data_dir), plans)
 
 
 def false_discovery_control(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +113,11 @@ def effect_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.effect_consistency(Shop(spark, data_dir).units)
 
 
+def effect_heterogeneity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether lift really differs between devices, channels, countries or days."""
+    return segments.effect_heterogeneity(Shop(spark, data_dir).units)
+
+
 def stratified_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate lift free of chance differences in the arms' mix of devices and channels."""
     return segments.stratified_lift(Shop(spark, data_dir).units)

@@ -14,6 +14,7 @@ from pyspark.sql.types import NumericType
 
 from liftframe.functions.clock import WEEK
 from liftframe.functions.columns import named
+from liftframe.operators.frames import in_fixed_order
 from liftframe.operators.learning.features import is_held_out, purchase_history, traffic_signature
 from liftframe.operators.model.outcomes import ATTRIBUTES
 from liftframe.sources.workspace import materialize, run_together, write_table
@@ -62,7 +63,7 @@ def train_and_score(rows: DataFrame, label: str, learner: Estimator, output_dir:
     rows = materialize(rows)
     known = rows.where(F.isnotnull(label))
     training = known.where(~F.col("held_out")).withColumn("label", F.col(label).cast("double"))
-    model = _pipeline(training, learner).fit(training)
+    model = _fit(training, learner)
     quality = held_out_quality(score(known.where("held_out"), model), label)
     run_together(
         rows.sparkSession,
@@ -98,11 +99,14 @@ def held_out_quality(scored: DataFrame, label: str) -> DataFrame:
     )
 
 
-def _pipeline(training: DataFrame, learner: Estimator) -> Pipeline:
+def _fit(training: DataFrame, learner: Estimator) -> PipelineModel:
     users, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, users):
-        return _constant_pipeline((positives + 1) / (users + 2))
+        return _constant_pipeline((positives + 1) / (users + 2)).fit(training)
+    return _pipeline(training, learner).fit(in_fixed_order(training, "user_id", users))
+
 
+def _pipeline(training: DataFrame, learner: Estimator) -> Pipeline:
     amounts = [
         field.name
         for field in training.drop("label").schema

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftframe.design import STEP_COUNTS
+from liftframe.operators.frames import in_fixed_order
 from liftframe.sources.workspace import cached, materialize, write_table
 
 MEASURES = (*STEP_COUNTS, "revenue")
 
-_POINTS_PER_TASK = 50_000
 _STARTS = 10
 
 
@@ -53,14 +51,9 @@ def _fit_centres(points: DataFrame, k: int) -> list[list[float]]:
     count = points.count()
     if count < 2:
         return [[0.0] * len(MEASURES)]
-    # The seeded start depends on the layout of the rows, so that is made a function of the data.
-    laid_out = (
-        points.repartition(math.ceil(count / _POINTS_PER_TASK), "point")
-        .sortWithinPartitions("point")
-        .withColumn("features", array_to_vector("point"))
-    )
+    laid_out = in_fixed_order(points, "point", count)
     wanted = min(k, count)
-    with cached(laid_out) as rows:
+    with cached(laid_out.withColumn("features", array_to_vector("point"))) as rows:
         for seed in range(_STARTS):
             learner = KMeans(
                 k=wanted, weightCol="users", initSteps=2 + seed, maxIter=100, tol=1e-3, seed=seed

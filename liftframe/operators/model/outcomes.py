@@ -76,8 +76,12 @@ def assigned_users(users: DataFrame, assignments: DataFrame, hot_users: HotKeys)
     return hot_users.join(distinct_assignments(assignments, hot_users), attributes)
 
 
-def active_users(assigned: DataFrame, activity: DataFrame, hot_users: HotKeys) -> DataFrame:
-    """Keep the assignments whose user has a row in ``activity``, and add that row's columns."""
+def active_users(
+    assigned: DataFrame, activity: DataFrame, hot_users: HotKeys, include_inactive: bool = False
+) -> DataFrame:
+    """Add each user's ``activity``; those who have none are dropped, or else kept with zeros."""
+    if include_inactive:
+        return hot_users.join(assigned, activity, "left").fillna(0, activity.columns)
     return hot_users.join(assigned, activity)
 
 
@@ -90,14 +94,19 @@ def attach_revenue(rows: DataFrame, orders: DataFrame, hot_users: HotKeys) -> Da
 
 
 def build_units(
-    users: DataFrame, assignments: DataFrame, activity: DataFrame, orders: DataFrame | None = None
+    users: DataFrame,
+    assignments: DataFrame,
+    activity: DataFrame,
+    orders: DataFrame | None = None,
+    include_inactive: bool = False,
 ) -> DataFrame:
     """One row per unit, with revenue if ``orders`` are given.
 
     ``activity`` has one row per user with events; :func:`event_flags` gives the usual one.
     """
     hot_users = HotKeys.of(assignments.where(F.isnotnull("user_id")), "user_id")
-    units = active_users(assigned_users(users, assignments, hot_users), activity, hot_users)
+    assigned = assigned_users(users, assignments, hot_users)
+    units = active_users(assigned, activity, hot_users, include_inactive)
     return units if orders is None else attach_revenue(units, orders, hot_users)
 
 

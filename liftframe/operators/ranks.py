@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Each band of values is about 3% wider than the one before it.
@@ -36,3 +36,8 @@ def with_ranks(histogram: DataFrame, by: Sequence[str], value: str, weight: str)
     within_band = F.sum(weight).over(Window.partitionBy("_band").orderBy(value)) - F.col(weight)
     ranked = banded.join(bands, "_band").withColumn("below", F.col("below") + within_band)
     return ranked.drop("_band")
+
+
+def percentile(value: str, percent: int) -> Column:
+    """Over a group of :func:`with_ranks`, the value at position ``ceil(n * percent / 100)``."""
+    return F.max(F.when(F.col("below") * 100 < F.col("group_weight") * percent, F.col(value)))

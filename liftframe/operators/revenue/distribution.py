@@ -22,7 +22,7 @@ from liftframe.operators.frames import (
     sum_by_arm,
 )
 from liftframe.operators.inference.decision import comparable
-from liftframe.operators.ranks import with_ranks
+from liftframe.operators.ranks import percentile, with_ranks
 from liftframe.operators.revenue.means import difference_error
 from liftframe.sources.workspace import materialize
 
@@ -70,16 +70,15 @@ def revenue_rank_test(units: DataFrame) -> DataFrame:
 
 
 def capped_revenue_lift(
-    units: DataFrame, percentile: int = 99, design: Design = DEFAULT_DESIGN
+    units: DataFrame, percent: int = 99, design: Design = DEFAULT_DESIGN
 ) -> DataFrame:
     """Compare mean revenue with each user capped at an exact percentile of those who spent."""
     histogram = revenue_histogram(units)
-    revenue, below = F.col("revenue"), F.col("below")
-    position = F.col("group_weight") * percentile
+    revenue = F.col("revenue")
     caps = (
         with_ranks(histogram.where(revenue > 0), BY_EXPERIMENT, "revenue", "users")
-        .where((below * 100 < position) & (position <= (below + F.col("users")) * 100))
-        .select("experiment_id", revenue.alias("revenue_cap"))
+        .groupBy("experiment_id")
+        .agg(percentile("revenue", percent).alias("revenue_cap"))
     )
     capped = histogram.join(caps, "experiment_id")
     amount = F.least(revenue, "revenue_cap")

@@ -16,10 +16,12 @@ class SharedPath:
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
+        return self._system.exists(self._path)
+
     def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        if not self._system.exists(self._path):
-            return []
+        """The sorted names in this folder."""
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
     def read_text(self) -> str:
@@ -32,7 +34,7 @@ class SharedPath:
         draft = self._new_path(self._path.getParent(), f".{uuid.uuid4().hex}.draft")
         with closing(self._system.create(draft)) as stream:
             stream.write(text.encode())
-        if self._system.exists(self._path) or not self._system.rename(draft, self._path):
+        if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
     def delete_on_exit(self) -> None:

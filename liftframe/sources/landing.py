@@ -33,6 +33,9 @@ _FORMS = {
     MONEY: r"\A-?[0-9]{1,16}(?:\.[0-9]{1,2})?\z",
 }
 
+# A feed has at most one field of each of these types, which is parsed into the column named here.
+_TYPED = {INSTANT: "moment", ID: "number", MONEY: "amount"}
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``<feed>*.csv`` of a folder as landing lines, numbered in order of file name.
@@ -92,24 +95,24 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     status = F.when(F.col("line_id") > F.col("first_line"), "duplicate_key").otherwise(LOADED)
     ranked = HotKeys.of(keyed, "feed", "key").join(keyed, repeated, "left")
     return union_all([checked.where(~has_key), ranked.withColumn("status", status)]).select(
-        *lines.columns, "fields", "status"
+        *lines.columns, "fields", *_TYPED.values(), "status"
     )
 
 
 def typed_rows(classified: DataFrame, feed: str) -> DataFrame:
     """A feed's loaded lines in its schema, each with the ``line_id`` that it came from."""
     values = [
-        _parse(F.get("fields", at), field.dataType).alias(field.name)
+        F.get("fields", at) if field.dataType == TEXT else F.col(_TYPED[field.dataType])
         for at, field in enumerate(FEED_SCHEMAS[feed])
     ]
     loaded = classified.where((F.col("feed") == feed) & (F.col("status") == LOADED))
-    return loaded.select(*values, "line_id")
+    return loaded.select(*values, "line_id").toDF(*FEED_SCHEMAS[feed].names, "line_id")
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
     """The lines that were not loaded, as they came, with the ``reason``."""
     rejected = classified.where(F.col("status") != LOADED)
-    return rejected.drop("fields").withColumnRenamed("status", "reason")
+    return rejected.drop("fields", *_TYPED.values()).withColumnRenamed("status", "reason")
 
 
 def _with_header(lines: DataFrame) -> DataFrame:
@@ -122,31 +125,43 @@ def _with_header(lines: DataFrame) -> DataFrame:
 def _check_form(lines: DataFrame) -> DataFrame:
     """Add all that a line shows by itself: ``fields``, ``status``, and if sound, its ``key``."""
     written = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_FIELD), 1)
-    header = _by_feed(lambda schema: F.lit(",".join(schema.names)))
-    width = _by_feed(lambda schema: F.lit(len(schema)))
+    header = _by_feed(lambda schema: ",".join(schema.names))
+    width = _by_feed(len)
     intact = (F.array_join("written", ",") == F.col("line_text")) & (F.size("written") == width)
     needs_key = F.col("feed").isin([feed for feed, table in BASE_TABLES.items() if table.key])
-    key = _by_feed(lambda schema: _parse(F.get("fields", 0), schema[0].dataType).cast("string"))
+    key = F.coalesce(F.col(_TYPED[ID]).cast("string"), F.get("fields", 0))
+    texts = {f"{name}_text": _field_of_type(kind) for kind, name in _TYPED.items()}
+    values = {name: _parse(F.col(f"{name}_text"), kind) for kind, name in _TYPED.items()}
+    unreadable = [F.isnotnull(f"{name}_text") & F.isnull(name) for name in values]
     status = (
         F.when(~holds(F.col("header") == header), "bad_header")
         .when(~holds(intact), "malformed")
-        .when(_by_feed(_has_bad_value), "bad_value")
+        .when(F.greatest(*unreadable), "bad_value")
         .when(needs_key & key.isNull(), "missing_key")
         .otherwise(LOADED)
     )
     return (
         lines.withColumn("written", written)
         .withColumn("fields", F.transform("written", _unquote))
+        .withColumns(texts)
+        .withColumns(values)
         .withColumn("status", status)
         .withColumn("key", F.when(needs_key & (F.col("status") == LOADED), key))
-        .drop("written", "header")
+        .drop("written", "header", *texts)
     )
 
 
-def _by_feed(value: Callable[[StructType], Column]) -> Column:
-    """A value that depends on the schema of the line's feed; null for an unknown feed."""
-    feed = F.col("feed")
-    return F.coalesce(*[F.when(feed == name, value(each)) for name, each in FEED_SCHEMAS.items()])
+def _by_feed(fact: Callable[[StructType], object]) -> Column:
+    """A fact about the schema of the line's feed; null for an unknown feed."""
+    facts = [fact(schema) for schema in FEED_SCHEMAS.values()]
+    return F.map_from_arrays(F.lit(list(FEED_SCHEMAS)), F.lit(facts))[F.col("feed")]
+
+
+def _field_of_type(data_type: DataType) -> Column:
+    def position(schema: StructType) -> int | None:
+        return next((at for at, field in enumerate(schema) if field.dataType == data_type), None)
+
+    return F.get("fields", _by_feed(position))
 
 
 def _unquote(field: Column) -> Column:
@@ -155,19 +170,8 @@ def _unquote(field: Column) -> Column:
     return F.when(~field.isin("", '""'), text)
 
 
-def _has_bad_value(schema: StructType) -> Column:
-    bad = F.lit(False)
-    for at, field in enumerate(schema):
-        if field.dataType != TEXT:
-            text = F.get("fields", at)
-            bad |= text.isNotNull() & _parse(text, field.dataType).isNull()
-    return bad
-
-
 def _parse(text: Column, data_type: DataType) -> Column:
     """The value of a field; null if it is empty or not in the form of its type."""
-    if data_type == TEXT:
-        return text
     if data_type != INSTANT:
         return F.when(text.rlike(_FORMS[data_type]), text.try_cast(data_type))
     local = F.concat(F.regexp_extract(text, _FORMS[INSTANT], 1), F.lit("Z")).try_cast(INSTANT)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -29,6 +30,8 @@ from liftframe.sources.workspace import cached
 # A keyed table is rewritten whole once reading it takes this many sets of changes.
 MAX_CHANGE_SETS = 16
 
+_COMMIT_NUMBERS = range(1, 10**8)
+
 
 class Store:
     """A folder of tables, with the names of the ``deliveries`` that they reflect."""
@@ -46,8 +49,10 @@ class Store:
             applied = self.deliveries if delivery is None else [*self.deliveries, delivery]
             state = json.dumps({"deliveries": applied, "parts": self._parts})
             self._commit_file(self._commits + 1).create_text(state)
-        finally:
+        except BaseException:
             self._load()
+            raise
+        self._commits, self.deliveries = self._commits + 1, applied
 
     def parts(self, table: str) -> list[str]:
         """The folders that hold a table's rows, relative to the store."""
@@ -78,10 +83,11 @@ class Store:
         return SharedPath(self.spark, f"{self.folder}/_commits/{number:08d}.json")
 
     def _load(self) -> None:
-        names = SharedPath(self.spark, f"{self.folder}/_commits").names()
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self._commits = max(numbers, default=0)
-        state = json.loads(self._commit_file(self._commits).read_text()) if numbers else {}
+        # Commits are numbered without gaps, so the last is found without listing them all.
+        self._commits = last = bisect_left(
+            _COMMIT_NUMBERS, True, key=lambda number: not self._commit_file(number).exists()
+        )
+        state = json.loads(self._commit_file(last).read_text()) if last else {}
         self.deliveries: list[str] = state.get("deliveries", [])
         self._parts: dict[str, list[str]] = state.get("parts", {})
 
@@ -151,6 +157,11 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
 
+    @property
+    def is_new(self) -> bool:
+        """Whether the table has never been written to."""
+        return not self.store.parts(self.name)
+
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._current(self._versions())
@@ -187,7 +198,7 @@ class KeyedTable:
         values = [name for name in rows.columns if name not in self.keys]
         aggregates = [combine.get(name, F.sum)(name).alias(name) for name in values]
         additions = rows.groupBy(*self.keys).agg(*aggregates)
-        if not self.store.parts(self.name):
+        if self.is_new:
             return self.upsert(derive(additions))
         with cached(additions):
             # Once measured to be small, the additions are broadcast and the table is only scanned.
@@ -196,8 +207,9 @@ class KeyedTable:
             return self.upsert(derive(both.groupBy(*self.keys).agg(*aggregates)))
 
     def compact(self) -> None:
-        """Rewrite the table as its current rows."""
-        rows = self.read().withColumns({"_deleted": F.lit(False), "_version": F.lit(0)})
+        """Rewrite the table as its current rows, in key order so that key filters skip files."""
+        current = self.read().orderBy(*self.keys)
+        rows = current.withColumns({"_deleted": F.lit(False), "_version": F.lit(0)})
         self.store.write(self.name, rows, replace=self.store.parts(self.name))
 
     def _versions(self, parts: Sequence[str] | None = None) -> DataFrame:

@@ -25,11 +25,11 @@ _CREDITS = """
 
 
 def candidate_exposures(orders: DataFrame, exposures: DataFrame, window: timedelta) -> DataFrame:
-    """A few exposures per order and experiment, among them the last within the window before it.
+    """One or two exposures per order and experiment, among them the last in the window before it.
 
     This is an as-of join that never pairs all of a user's orders with all of their exposures. Time
-    is cut into slots, and an order visits each slot of its window in which its user was exposed.
-    Sorted among that slot's exposures, it picks up the last one before it.
+    is cut into slots, and an order visits at most two of those in which its user was exposed: its
+    own and the latest before it. Sorted among a slot's exposures, it picks up the last before it.
     """
     slot, length = F.col("slot"), window / _SLOTS_PER_WINDOW
     keys = ["user_id", "experiment_id", "slot"]
@@ -43,9 +43,11 @@ def candidate_exposures(orders: DataFrame, exposures: DataFrame, window: timedel
         ),
     )
     own_window = F.floor(slot / _SLOTS_PER_WINDOW)
+    next_slot = F.lead(slot).over(Window.partitionBy("user_id", "experiment_id").orderBy(slot))
     slots = (
         shown.select(*keys)
         .distinct()
+        .withColumn("serves_until", F.least(next_slot, slot + _SLOTS_PER_WINDOW))
         .withColumn("window_no", F.explode(F.array(own_window, own_window + 1)))
     )
     order_slot = period_no("ordered_at", length)
@@ -55,7 +57,7 @@ def candidate_exposures(orders: DataFrame, exposures: DataFrame, window: timedel
     visits = (
         HotKeys.of(orders, "user_id")
         .join(placed, slots, also_on=["window_no"])
-        .where(slot.between(order_slot - _SLOTS_PER_WINDOW, order_slot))
+        .where(order_slot.between(slot, F.col("serves_until")))
     )
     return (
         union_all([visits, shown])

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from liftframe.incremental.job import IncrementalJob
 
+BATCHES_PER_COMPACTION = 200
+
 
 class StreamJob(IncrementalJob):
     """An incremental job whose deliveries are micro-batches.
@@ -26,7 +28,7 @@ class StreamJob(IncrementalJob):
         """Follow the streams in the background, with the options of a Spark trigger if any."""
         writer = (
             self.prepare(*streams)
-            .writeStream.foreachBatch(lambda rows, number: self.deliver(f"batch-{number}", rows))
+            .writeStream.foreachBatch(self._process)
             .option("checkpointLocation", f"{self.store.folder}/_stream")
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
@@ -35,3 +37,8 @@ class StreamJob(IncrementalJob):
         """Process all that the streams hold now, and return the result."""
         self.start(*streams, availableNow=True).awaitTermination()
         return self.result()
+
+    def _process(self, rows: DataFrame, number: int) -> None:
+        self.deliver(f"batch-{number}", rows)
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            self.compact()

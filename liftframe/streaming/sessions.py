@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liftframe.design import PURCHASE
-from liftframe.functions.clock import MINUTE, period_no, shifted
+from liftframe.functions.clock import MINUTE, WEEK, micros, period_no, shifted
 from liftframe.functions.columns import flag, holds, named
 from liftframe.incremental.user_outcomes import event_log
 from liftframe.operators.frames import union_all
 from liftframe.operators.timelines import dated
 from liftframe.sources.store import KeyedTable
+from liftframe.sources.workspace import cached
 from liftframe.streaming.job import StreamJob
 
+_MAX_WEEK_FILTERS = 100
 _SESSIONS = """
     user_id string, started_at timestamp, ended_at timestamp, event_count long, purchased boolean
 """
@@ -55,23 +57,42 @@ class Sessions(StreamJob):
         super().__init__(spark, folder)
         self._gap = gap
         self.events = event_log(self.store)
-        self.sessions = KeyedTable(self.store, "sessions", _SESSIONS, ["user_id", "started_at"])
+        # With both times in the key, a filter on them is applied while the files are read.
+        keys = ["ended_at", "started_at", "user_id"]
+        self.sessions = KeyedTable(self.store, "sessions", _SESSIONS, keys)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return dated(events).drop("session_id")
 
     def merge(self, events: DataFrame) -> None:
         new_events = self.events.admit(events, "event_id")
-        stored = self.sessions.matching(new_events, on=["user_id"])
-        current = join_spans(union_all([stored, fragments(new_events, self._gap)]), self._gap)
-        self.sessions.upsert(
-            current.join(stored, stored.columns, "left_anti"),
-            delete=stored.join(current, list(self.sessions.keys), "left_anti"),
-        )
+        additions = fragments(new_events, self._gap)
+        if self.sessions.is_new:
+            self.sessions.upsert(join_spans(additions, self._gap))
+            return
+        with cached(self._within_reach(new_events)) as stored:
+            current = join_spans(union_all([stored, additions]), self._gap)
+            self.sessions.upsert(
+                current.join(stored, stored.columns, "left_anti"),
+                delete=stored.join(current, stored.columns, "left_anti"),
+            )
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
+    def _within_reach(self, events: DataFrame) -> DataFrame:
+        """The stored sessions of the events' users that touch a week in which an event falls."""
+        stored = self.sessions.matching(events, on=["user_id"])
+        weeks = events.select(period_no("event_at", WEEK)).distinct().take(_MAX_WEEK_FILTERS + 1)
+        if len(weeks) > _MAX_WEEK_FILTERS:
+            return stored
+        touches = F.lit(False)
+        for (week,) in weeks:
+            start = F.timestamp_micros(F.lit(week * micros(WEEK)))
+            earliest, latest = shifted(start, -self._gap), shifted(start, WEEK + self._gap)
+            touches |= (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)
+        return stored.where(touches)
+
 
 def _combine(spans: DataFrame, group: Column) -> DataFrame:
     combined = named(

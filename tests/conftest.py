@@ -22,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # A zone that changes to daylight saving during the traffic; no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "1m",
     }
     session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

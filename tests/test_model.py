@@ -77,6 +77,14 @@ def test_days_are_utc_dates_of_assignment(spark, six_users):
     ]
 
 
+def test_inactive_users_can_be_kept_in_the_denominator(spark, six_users):
+    shop = Shop(spark, six_users)
+    flags = outcomes.event_flags(shop.events)
+    units = outcomes.build_units(shop.users, shop.assignments, flags, include_inactive=True)
+    control = min(rows_of(summaries.funnel_summary(units)))
+    assert control == ("x", "control", 3, 1, 1, 1, 33.33, 100.0, 100.0)
+
+
 def test_the_funnel_steps_can_be_chosen(spark, six_users):
     flags = outcomes.event_flags(Shop(spark, six_users).events, {"failed": "error"})
     assert rows_of(flags.where("failed = 1")) == [("u5", 1)]

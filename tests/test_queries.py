@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pytest
 
 from liftframe.catalog import all_queries, has_sql
+from liftframe.sources.workspace import run_together
 from tests.comparing import assert_matches_sql, plan_of
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_sql(name)]
+UNSTATED = [name for name in QUERIES if not has_sql(name)]
 
 # One query for each place where hot keys are treated apart.
 SKEW_AWARE = [
@@ -34,10 +37,13 @@ SKEW_AWARE = [
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert_matches_sql(result, name, data_dir)
+def test_query_matches_its_sql(spark, sample_dir, odd_dir, empty_dir, name):
+    def check(folder):
+        result = QUERIES[name](spark.newSession(), folder)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+        assert_matches_sql(result, name, folder)
+
+    run_together(spark, *[partial(check, folder) for folder in (sample_dir, odd_dir, empty_dir)])
 
 
 @pytest.mark.usefixtures("small_keys_are_hot")
@@ -46,10 +52,6 @@ def test_splitting_hot_keys_changes_no_result(spark, odd_dir, name):
     assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_accepts_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if has_sql(name):
-        assert_matches_sql(result, name, empty_dir)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", UNSTATED)
+def test_the_other_queries_find_nothing_in_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
