@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from liftframe.design import PURCHASE
 from liftframe.functions.clock import utc_date
-from liftframe.functions.columns import named
+from liftframe.functions.columns import holds, named
 from liftframe.incremental.job import IncrementalJob
 from liftframe.operators.frames import in_arms
 from liftframe.operators.model.outcomes import build_units
@@ -69,12 +69,12 @@ class ReadoutHistory(IncrementalJob):
             .join(closed, "snapshot_date", "left_anti")
             .agg(F.collect_list("snapshot_date"))
         )
-        date, until = F.col("snapshot_date"), F.col("until")
+        since, until = F.col("since"), F.col("until")
+        covered = F.filter("dates", lambda date: (date >= since) & ~holds(date >= until))
         self.history.upsert(
             count_spans(users, assignments, events)
             .withColumn("dates", missing.scalar())
-            .withColumn("snapshot_date", F.explode("dates"))
-            .where((date >= F.col("since")) & (until.isNull() | (date < until)))
+            .withColumn("snapshot_date", F.explode(covered))
             .withColumn("conversion_rate", F.col("purchasers") / F.col("users"))
         )
 

@@ -35,9 +35,9 @@ def exposed_lift(members: DataFrame, exposures: DataFrame, events: DataFrame) ->
     Members stay in their assigned arm, whichever variant they were shown.
     """
     shown = exposures.select("experiment_id", "user_id", "exposed_at").dropna()
+    hot = HotKeys.of(shown, "experiment_id", "user_id")
     triggered = (
-        HotKeys.of(shown, "user_id")
-        .join(shown, members, also_on=["experiment_id"])
+        hot.join(hot.distinct(shown), members)
         .where(F.col("exposed_at") >= F.col("assigned_at"))
         .groupBy(*MEMBER)
         .agg(F.min("exposed_at").alias("triggered_at"))
