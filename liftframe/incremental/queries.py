@@ -1,7 +1,8 @@
 """The incremental jobs, brought up to date from a folder of shop tables.
 
 Each keeps its state in ``output_dir``, or else in a fresh shared folder. Given the folder of an
-earlier run, it resumes there and skips the deliveries that are already applied.
+earlier run, it resumes there. Deliveries are named after the version of the input files, so they
+are skipped while those are unchanged, and merged again, for their new rows, once they have changed.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from liftframe.incremental.order_book import OrderBook
 from liftframe.incremental.readout_history import ReadoutHistory
 from liftframe.incremental.user_outcomes import UserOutcomes
 from liftframe.shop import REPORTING_TIME, Shop
-from liftframe.sources.schemas import ORDER_CHANGES, ORDERS
+from liftframe.sources.schemas import ASSIGNMENTS, EVENTS, ORDER_CHANGES, ORDERS, USERS
 from liftframe.sources.workspace import fresh_folder
 
 DEFAULT_CUTS = (REPORTING_TIME - 5 * WEEK, REPORTING_TIME - 2 * WEEK)
@@ -34,9 +35,10 @@ def user_outcomes_upsert(
     """Merge events and orders, period by period, into one stored outcome row per user."""
     shop = Shop(spark, data_dir)
     job = UserOutcomes(spark, output_dir or fresh_folder(spark, "user_outcomes"))
+    version = shop.version(EVENTS, ORDERS)
     orders = deliveries(shop.orders, "ordered_at", cuts)
-    for name, events in deliveries(shop.events, "received_at", cuts).items():
-        job.deliver(name, events, orders[name])
+    for period, events in deliveries(shop.events, "received_at", cuts).items():
+        job.deliver(f"{period} of {version}", events, orders[period])
     return job.result()
 
 
@@ -47,9 +49,11 @@ def first_assignment_upsert(
     cuts: Sequence[datetime] = DEFAULT_CUTS,
 ) -> DataFrame:
     """Merge assignments, period by period, into a registry of each user's first arm."""
+    shop = Shop(spark, data_dir)
     job = AssignmentRegistry(spark, output_dir or fresh_folder(spark, "assignment_registry"))
-    for name, rows in deliveries(Shop(spark, data_dir).assignments, "assigned_at", cuts).items():
-        job.deliver(name, rows)
+    version = shop.version(ASSIGNMENTS)
+    for period, assignments in deliveries(shop.assignments, "assigned_at", cuts).items():
+        job.deliver(f"{period} of {version}", assignments)
     return job.result()
 
 
@@ -59,8 +63,8 @@ def order_changes_merge(
     """Store the orders, then bring them up to date with their inserts, updates and deletes."""
     shop = Shop(spark, data_dir)
     job = OrderBook(spark, output_dir or fresh_folder(spark, "order_book"))
-    job.load(ORDERS.name, shop.orders)
-    job.deliver(ORDER_CHANGES.name, shop.read(ORDER_CHANGES))
+    job.load(f"orders {shop.version(ORDERS)}", shop.orders)
+    job.deliver(f"changes {shop.version(ORDER_CHANGES)}", shop.read(ORDER_CHANGES))
     return job.result()
 
 
@@ -73,8 +77,9 @@ def daily_results_backfill(
     """Publish daily results as of a cutoff, then show how the later events restate them."""
     shop = Shop(spark, data_dir)
     job = DailyResults(spark, output_dir or fresh_folder(spark, "daily_results"))
-    for name, events in deliveries(shop.events, "received_at", [cutoff]).items():
-        job.deliver(name, shop.users, shop.assignments, events)
+    version = shop.version(USERS, ASSIGNMENTS, EVENTS)
+    for period, events in deliveries(shop.events, "received_at", [cutoff]).items():
+        job.deliver(f"{period} of {version}", shop.users, shop.assignments, events)
     return job.last_restatement()
 
 
@@ -82,5 +87,5 @@ def readout_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Record each arm's counts as they stood at the end of every day of received events."""
     shop = Shop(spark, data_dir)
     job = ReadoutHistory(spark, output_dir or fresh_folder(spark, "readout_history"))
-    job.extend(shop.users, shop.assignments, shop.events)
+    job.deliver(shop.version(USERS, ASSIGNMENTS, EVENTS), shop.users, shop.assignments, shop.events)
     return job.result()

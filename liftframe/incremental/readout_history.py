@@ -48,17 +48,15 @@ def count_spans(users: DataFrame, assignments: DataFrame, events: DataFrame) ->
 
 
 class ReadoutHistory(IncrementalJob):
-    """Keeps a snapshot of all arms for each UTC date on which events were received."""
+    """Keeps a snapshot of all arms for each UTC date on which events were received.
+
+    Deliver the complete users, assignments and events; only the missing dates are added.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.history = KeyedTable(self.store, "history", _SNAPSHOTS, ["snapshot_date", *BY_VARIANT])
 
-    def extend(self, users: DataFrame, assignments: DataFrame, events: DataFrame) -> None:
-        """Add the dates that the history lacks, from the complete tables."""
-        with self.store.commit():
-            self.merge(users, assignments, events)
-
     def merge(self, users: DataFrame, assignments: DataFrame, events: DataFrame) -> None:
         stored = self.history.read().select("snapshot_date")
         # The latest stored date may have been taken before its day was over, so it is taken again.

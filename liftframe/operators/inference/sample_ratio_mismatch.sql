@@ -11,7 +11,8 @@ WITH cuts AS (
         experiment_id, dimension, segment,
         count(*) FILTER (variant = 'control') AS control_users,
         count(*) FILTER (variant = 'treatment') AS treatment_users,
-        max(if(treatment_share > 0 AND treatment_share < 1, treatment_share, 0.5)) AS expected_share,
+        max(if(treatment_share > 0 AND treatment_share < 1, treatment_share, 0.5))
+            AS expected_share,
         (treatment_users - count(*) * expected_share) ** 2
             / (count(*) * expected_share * (1 - expected_share)) AS chi_square
     FROM cuts

@@ -28,24 +28,29 @@ def responsive_segments(
 ) -> DataFrame:
     """Each experiment's ``top`` rules for helping and for harming, checked on fresh users.
 
-    A rule fixes one or two of the members' traits. On one half of the users, every rule with
-    ``min_users`` per arm is ranked by the end of its lift's interval that is nearest to zero, so
-    a small, lucky segment does not beat a large, certain one. The best are then tested on the
-    other half, which played no part in choosing them. A rule is ``confirmed`` if its one-sided
-    p-value there survives Bonferroni's correction for the experiment's chosen rules.
+    A rule fixes one or two of the members' traits. On one half of the users, the rules that have
+    ``min_users`` per arm and a significant lift are ranked by that lift, less the most that luck
+    is expected to add to the best of so many rules. So a small, lucky segment does not beat a
+    large, certain one. The best are then tested on the other half, which played no part in
+    choosing them. A rule is ``confirmed`` if its one-sided p-value there survives Bonferroni's
+    correction for the experiment's chosen rules. It ``stands_out`` if, by the same standard, its
+    lift is also stronger than that of all other members.
     """
     learn = TwoRates("learn_conversions", "learn_users")
     check = TwoRates("check_conversions", "check_users")
     rest = TwoRates("check_conversions_outside", "check_users_outside")
+    tried = F.count("*").over(Window.partitionBy("experiment_id"))
+    luck = F.sqrt(2 * F.log(tried) * learn.variance)
     candidates = (
         _rule_counts(trait_cells(_with_order_history(members, orders), _RULE_TRAITS, 0.5))
+        .where(smaller_arm("learn_users") >= min_users)
         .withColumns(
             {
                 "direction": F.when(learn.lift > 0, "helps").otherwise("harms"),
-                "assured": F.abs(learn.lift) - design.z_interval * F.sqrt(learn.variance),
+                "assured": F.abs(learn.lift) - luck,
             }
         )
-        .where((smaller_arm("learn_users") >= min_users) & (learn.lift != 0))
+        .where(F.abs(learn.z_score) > design.z_alpha)
     )
     best_first = Window.partitionBy("experiment_id", "direction").orderBy(F.desc("assured"), "rule")
     chosen = (
@@ -53,8 +58,11 @@ def responsive_segments(
         .withColumn("rule_rank", F.row_number().over(best_first))
         .where(F.col("rule_rank") <= top)
     )
-    tested = F.count("*").over(Window.partitionBy("experiment_id"))
-    return chosen.select(
+    side = F.signum(learn.lift)
+    contrast = F.try_divide(check.lift - rest.lift, F.sqrt(check.variance + rest.variance))
+    tested = chosen.withColumns({"z": side * check.z_score, "contrast_z": side * contrast})
+    confirmed = holds(F.col("p_value") * tried < design.alpha)
+    return tested.withColumn("p_value", normal_cdf(-F.col("z"))).select(
         "experiment_id",
         "direction",
         "rule_rank",
@@ -65,9 +73,11 @@ def responsive_segments(
             held_out_users=both_arms("check_users"),
             held_out_lift=check.lift,
             held_out_lift_elsewhere=rest.lift,
-            p_value=normal_cdf(-F.signum(learn.lift) * check.z_score),
+            p_value="p_value",
+            confirmed=confirmed,
+            stands_out=confirmed & holds(normal_cdf(-F.col("contrast_z")) * tried < design.alpha),
         ),
-    ).withColumn("confirmed", holds(F.col("p_value") * tested < design.alpha))
+    )
 
 
 def _with_order_history(members: DataFrame, orders: DataFrame) -> DataFrame:

@@ -70,27 +70,27 @@ def distinct_assignments(assignments: DataFrame, hot_users: HotKeys) -> DataFram
     return hot_users.distinct(assignments.select(*ASSIGNMENTS.schema.names))
 
 
-def assigned_users(users: DataFrame, assignments: DataFrame, hot_users: HotKeys) -> DataFrame:
-    """The distinct assignments of known users, with each user's attributes."""
-    attributes = profiles(users, *ATTRIBUTES)
-    return hot_users.join(distinct_assignments(assignments, hot_users), attributes)
-
-
 def active_users(
-    assigned: DataFrame, activity: DataFrame, hot_users: HotKeys, include_inactive: bool = False
+    users: DataFrame, activity: DataFrame, include_inactive: bool = False
 ) -> DataFrame:
-    """Add each user's ``activity``; those who have none are dropped, or else kept with zeros."""
+    """Each known user's attributes and ``activity``; without any, dropped or kept with zeros."""
+    known = profiles(users, *ATTRIBUTES)
     if include_inactive:
-        return hot_users.join(assigned, activity, "left").fillna(0, activity.columns)
-    return hot_users.join(assigned, activity)
+        return known.join(activity, "user_id", "left").fillna(0, activity.columns)
+    return known.join(activity, "user_id")
 
 
-def attach_revenue(rows: DataFrame, orders: DataFrame, hot_users: HotKeys) -> DataFrame:
-    """Add the user's ``priced_orders`` and ``revenue``, both 0 for a user without orders."""
+def attach_revenue(per_user: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add each user's ``priced_orders`` and ``revenue``, both 0 for a user without orders."""
     spending = user_revenue(orders).drop("order_count")
-    return hot_users.join(rows, spending, "left").withColumns(
-        {name: F.coalesce(name, F.lit(0)) for name in ("priced_orders", "revenue")}
-    )
+    return per_user.join(spending, "user_id", "left").fillna(0, spending.columns)
+
+
+def assigned_users(per_user: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Repeat each user's row for every one of their distinct assignments."""
+    owned = assignments.where(F.isnotnull("user_id"))
+    hot_users = HotKeys.of(owned, "user_id")
+    return hot_users.join(distinct_assignments(owned, hot_users), per_user)
 
 
 def build_units(
@@ -104,10 +104,10 @@ def build_units(
 
     ``activity`` has one row per user with events; :func:`event_flags` gives the usual one.
     """
-    hot_users = HotKeys.of(assignments.where(F.isnotnull("user_id")), "user_id")
-    assigned = assigned_users(users, assignments, hot_users)
-    units = active_users(assigned, activity, hot_users, include_inactive)
-    return units if orders is None else attach_revenue(units, orders, hot_users)
+    per_user = active_users(users, activity, include_inactive)
+    if orders is not None:
+        per_user = attach_revenue(per_user, orders)
+    return assigned_users(per_user, assignments)
 
 
 def user_funnel(units: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from liftframe.design import FUNNEL_STEPS, TREATMENT
 from liftframe.operators.frames import in_arms
 from liftframe.operators.model import outcomes, summaries
-from liftframe.operators.skew import HotKeys
 from liftframe.shop import Shop
 
 _UNIT_KEY = ("experiment_id", "user_id", "variant", "assigned_at")
@@ -36,8 +35,8 @@ def user_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def assigned_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the assignments of known users with their channel, device and country."""
     shop = Shop(spark, data_dir)
-    hot_users = HotKeys.of(shop.assignments, "user_id")
-    return outcomes.assigned_users(shop.users, shop.assignments, hot_users)
+    known = outcomes.profiles(shop.users, *outcomes.ATTRIBUTES)
+    return outcomes.assigned_users(known, shop.assignments)
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,9 @@ caps AS (
             var_samp(amount) FILTER (c) / count(*) FILTER (c)
             + var_samp(amount) FILTER (t) / count(*) FILTER (t)
         ) AS margin
-    FROM (SELECT *, least(revenue, cap)::DOUBLE AS amount FROM units JOIN caps USING (experiment_id))
+    FROM (
+        SELECT *, least(revenue, cap)::DOUBLE AS amount FROM units JOIN caps USING (experiment_id)
+    )
     GROUP BY experiment_id, cap
     HAVING count(*) FILTER (c) >= 2 AND count(*) FILTER (t) >= 2
 )

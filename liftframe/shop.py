@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from liftframe.operators.model import assignment, outcomes
 from liftframe.sources import schemas
 from liftframe.sources.csv_files import read_csv
+from liftframe.sources.files import SharedPath
 from liftframe.sources.schemas import Table
 
 # The moment that reports look back from, unless a job is given another.
@@ -29,12 +30,19 @@ class Shop:
         self.folder = folder
         self.file_format = file_format
 
+    def path(self, table: Table) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{table.name}.{self.file_format}"
+
     def read(self, table: Table) -> DataFrame:
         """A table's rows as stored, repeats included."""
-        path = f"{self.folder}/{table.name}.{self.file_format}"
         if self.file_format == "csv":
-            return read_csv(self.spark, path, table.schema)
-        return self.spark.read.schema(table.schema).parquet(path)
+            return read_csv(self.spark, self.path(table), table.schema)
+        return self.spark.read.schema(table.schema).parquet(self.path(table))
+
+    def version(self, *tables: Table) -> str:
+        """A name for the present state of some tables' files."""
+        return "+".join(SharedPath(self.spark, self.path(table)).fingerprint() for table in tables)
 
     def stream(self, table: Table, files_per_batch: int = 1_000) -> DataFrame:
         """A Parquet table as a stream of its present and future files."""

@@ -24,6 +24,12 @@ class SharedPath:
         """The sorted names in this folder."""
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def fingerprint(self) -> str:
+        """A text that changes when files at or below this path are added, removed or replaced."""
+        content = self._system.getContentSummary(self._path)
+        modified = self._system.getFileStatus(self._path).getModificationTime()
+        return f"{content.getFileCount()}-{content.getLength()}-{modified}"
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._system.open(self._path)) as stream:

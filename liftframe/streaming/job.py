@@ -25,7 +25,10 @@ class StreamJob(IncrementalJob):
         """Filter and project the streams into the rows that :meth:`merge` takes."""
 
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Follow the streams in the background, with the options of a Spark trigger if any."""
+        """Follow the streams in the background, with the options of a Spark trigger if any.
+
+        To read the last committed result meanwhile, open the job's folder in a second instance.
+        """
         writer = (
             self.prepare(*streams)
             .writeStream.foreachBatch(self._process)

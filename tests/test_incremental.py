@@ -143,6 +143,17 @@ def test_deliveries_take_effect_exactly_once(spark, odd_dir, tmp_path, name, job
     assert_matches_sql(job.result(), name, odd_dir)
 
 
+def test_a_rerun_merges_again_only_when_the_input_has_grown(spark, tmp_path):
+    source = write_shop(tmp_path / "source", {ORDERS: odd_tables()[ORDERS]})
+    state = str(tmp_path / "state")
+    for changes in scattered(ORDER_CHANGES)[:2]:
+        add_file(source, ORDER_CHANGES, changes)
+        queries.order_changes_merge(spark, source, state)
+    merged = queries.order_changes_merge(spark, source, state)
+    assert_matches_sql(merged, "order_changes_merge", source)
+    assert len(OrderBook(spark, state).store.deliveries) == 3
+
+
 def test_invalid_assignments_are_quarantined_once(spark, odd_dir, tmp_path):
     queries.first_assignment_upsert(spark, odd_dir, str(tmp_path))
     invalid = {row for row in odd_tables()[ASSIGNMENTS] if None in row or row[2] not in ARMS}
@@ -188,7 +199,7 @@ def test_a_backfill_withdraws_rows_whose_assignments_are_gone(spark, odd_dir, tm
 def test_the_history_gains_missing_dates_and_completes_an_open_one(spark, odd_dir, tmp_path):
     shop = Shop(spark, odd_dir)
     so_far = shop.events.where(F.col("received_at") < at(days=7, minutes=10))
-    ReadoutHistory(spark, str(tmp_path)).extend(shop.users, shop.assignments, so_far)
+    ReadoutHistory(spark, str(tmp_path)).deliver("early", shop.users, shop.assignments, so_far)
     for _ in range(2):
         history = queries.readout_history(spark, odd_dir, str(tmp_path))
         assert_matches_sql(history, "readout_history", odd_dir)

@@ -206,11 +206,18 @@ def test_uplift_scores_are_calibrated_per_arm_and_device(spark, sample_dir):
 def test_planted_segments_are_found_and_confirmed(spark, planted):
     found = rules.responsive_segments(planted, frame(spark, ORDERS, [])).collect()
     best = {row.direction: row for row in found if row.rule_rank == 1}
-    assert "device = 'tablet'" in best["helps"].rule and best["helps"].confirmed
-    assert "country = 'DE'" in best["harms"].rule and best["harms"].confirmed
+    assert "device = 'tablet'" in best["helps"].rule and best["helps"].stands_out
+    assert "country = 'DE'" in best["harms"].rule and best["harms"].stands_out
     assert best["helps"].held_out_lift > best["helps"].held_out_lift_elsewhere + 0.1
 
 
+def test_a_uniform_effect_is_confirmed_but_no_segment_stands_out(spark, planted):
+    chance = F.when(F.col("variant") == "treatment", 5).otherwise(3)
+    uniform = planted.withColumn("converted", F.pmod(F.xxhash64("user_id"), F.lit(10)) < chance)
+    found = rules.responsive_segments(uniform, frame(spark, ORDERS, [])).collect()
+    assert [(row.confirmed, row.stands_out) for row in found] == [(True, False)] * 3
+
+
 def test_lucky_segments_are_not_confirmed(spark, planted):
     unaffected = planted.withColumn("converted", F.xxhash64("user_id") > 0)
     found = rules.responsive_segments(unaffected, frame(spark, ORDERS, [])).collect()
