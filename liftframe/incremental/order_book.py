@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftframe.functions.columns import named
 from liftframe.incremental.job import IncrementalJob
-from liftframe.operators.frames import union_all
-from liftframe.sources.schemas import ORDERS
 from liftframe.sources.store import KeyedTable
 
+_ORDER_VALUES = ("user_id", "ordered_at", "revenue")
+_ORDERS = """
+    order_id string,
+    state struct<
+        change_id: long, change_type: string,
+        user_id: string, ordered_at: timestamp, revenue: decimal(18,2)
+    >
+"""
+
 
 class OrderBook(IncrementalJob):
     """Applies deliveries of order changes; for each order the highest ``change_id`` decides.
@@ -20,8 +26,7 @@ class OrderBook(IncrementalJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = f"{ORDERS.schema.toDDL()}, last_change_id long, is_deleted boolean"
-        self.orders = KeyedTable(self.store, "orders", schema, ["order_id"])
+        self.orders = KeyedTable(self.store, "orders", _ORDERS, ["order_id"])
 
     def load(self, name: str, orders: DataFrame) -> bool:
         """Deliver plain orders, which rank below any change to them."""
@@ -29,17 +34,14 @@ class OrderBook(IncrementalJob):
         return self.deliver(name, orders.withColumns(inserts))
 
     def merge(self, changes: DataFrame) -> None:
-        versions = changes.select(
-            *ORDERS.schema.names,
-            *named(last_change_id="change_id", is_deleted=F.col("change_type") == "delete"),
-        )
-        state = F.struct("last_change_id", "is_deleted", "user_id", "ordered_at", "revenue")
-        self.orders.upsert(
-            union_all([versions, self.orders.matching(versions)])
-            .groupBy("order_id")
-            .agg(F.max(state).alias("latest"))
-            .select("order_id", "latest.*")
-        )
+        # Structs compare field by field, so the greatest is the one with the highest change id.
+        state = F.struct("change_id", "change_type", *_ORDER_VALUES)
+        self.orders.merge(changes.select("order_id", state.alias("state")), state=F.max)
 
     def result(self) -> DataFrame:
-        return self.orders.read().where(~F.col("is_deleted")).drop("is_deleted")
+        return (
+            self.orders.read()
+            .select("order_id", "state.*")
+            .where(F.col("change_type") != "delete")
+            .select("order_id", *_ORDER_VALUES, F.col("change_id").alias("last_change_id"))
+        )

@@ -43,6 +43,10 @@ class SharedPath:
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
+    def delete(self) -> None:
+        """Drop a folder that this run made."""
+        self._system.delete(self._path, True)
+
     def delete_on_exit(self) -> None:
         """Have the file system drop a folder that this run made when the application ends."""
         self._system.deleteOnExit(self._path)

@@ -84,7 +84,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     feed's header), ``malformed``, ``bad_value``, ``missing_key``, ``duplicate_key`` (an earlier,
     sound line has the key) and ``loaded``.
     """
-    checked = materialize(_check_form(_with_header(lines)))
+    # Checking a line costs far more than moving it, so the lines are evened out first.
+    checked = materialize(_check_form(_with_header(lines).hint("rebalance", "line_id")))
     has_key = F.isnotnull("key")
     keyed = checked.where(has_key)
     repeated = materialize(

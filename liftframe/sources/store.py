@@ -25,7 +25,7 @@ from liftframe.functions.clock import WEEK, period_start, shifted, utc_date
 from liftframe.functions.columns import ColumnOrName
 from liftframe.operators.frames import join_null_safe, union_all
 from liftframe.sources.files import SharedPath
-from liftframe.sources.workspace import cached
+from liftframe.sources.workspace import materialized
 
 # A keyed table is rewritten whole once reading it takes this many sets of changes.
 MAX_CHANGE_SETS = 16
@@ -167,10 +167,9 @@ class KeyedTable:
         return self._current(self._versions())
 
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The current rows that agree with any of ``rows`` in all key columns, or those given."""
-        on = on or self.keys
-        wanted = rows.select(*on).distinct()
-        return self._current(join_null_safe(self._versions(), wanted, on, "left_semi"))
+        """The current rows that agree with any aggregated ``rows`` in the key, or a part of it."""
+        wanted = rows.select(*(on or self.keys))
+        return self._current(join_null_safe(self._versions(), wanted, wanted.columns, "left_semi"))
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
         """Remove the keys in ``delete``, insert or replace the rows, and return them as stored."""
@@ -200,10 +199,9 @@ class KeyedTable:
         additions = rows.groupBy(*self.keys).agg(*aggregates)
         if self.is_new:
             return self.upsert(derive(additions))
-        with cached(additions):
-            # Once measured to be small, the additions are broadcast and the table is only scanned.
-            additions.count()
-            both = union_all([additions, self.matching(additions, on)])
+        # Stored, the additions have a known size; if small, they are broadcast and spare a shuffle.
+        with materialized(additions) as sized:
+            both = union_all([sized, self.matching(sized, on)])
             return self.upsert(derive(both.groupBy(*self.keys).agg(*aggregates)))
 
     def compact(self) -> None:

@@ -51,11 +51,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and it tells the planner
     the true size of the rows, so that Spark broadcasts them only if they are small.
     """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "scratch")
-    rows.write.parquet(path, mode="errorifexists")
-    SharedPath(spark, path).delete_on_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    stored, path = _write_scratch(rows)
+    path.delete_on_exit()
+    return stored
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only for a ``with`` block, as a long-running job needs."""
+    stored, path = _write_scratch(rows)
+    try:
+        yield stored
+    finally:
+        path.delete()
 
 
 @contextmanager
@@ -83,3 +91,11 @@ def write_all(
     spark = next(iter(outputs.values())).sparkSession
     writes = [partial(write, rows, folder, name) for name, rows in outputs.items()]
     return dict(zip(outputs, run_together(spark, *writes)))
+
+
+def _write_scratch(rows: DataFrame) -> tuple[DataFrame, SharedPath]:
+    """Write rows to a folder that did not exist before, and so is this run's to remove."""
+    spark = rows.sparkSession
+    path = fresh_folder(spark, "scratch")
+    rows.write.parquet(path, mode="errorifexists")
+    return spark.read.schema(rows.schema).parquet(path), SharedPath(spark, path)

@@ -49,7 +49,7 @@ class LiveSummary(StreamJob):
         additions = step_indicators(union_all([rows.where(is_event), new_orders]), _STEPS).select(
             "user_id", *_STEPS, *named(users=flag(is_event), revenue=F.zeroifnull("revenue"))
         )
-        before = self.standing.matching(additions)
+        before = self.standing.matching(additions.select("user_id").distinct())
         after = self.standing.merge(additions, **dict.fromkeys(_COUNTS, F.max))
 
         changes = union_all([_contribution(after, 1), _contribution(before, -1)])

@@ -14,7 +14,7 @@ from liftframe.incremental.user_outcomes import event_log
 from liftframe.operators.frames import union_all
 from liftframe.operators.timelines import dated
 from liftframe.sources.store import KeyedTable
-from liftframe.sources.workspace import cached
+from liftframe.sources.workspace import materialized
 from liftframe.streaming.job import StreamJob
 
 _MAX_WEEK_FILTERS = 100
@@ -70,7 +70,7 @@ class Sessions(StreamJob):
         if self.sessions.is_new:
             self.sessions.upsert(join_spans(additions, self._gap))
             return
-        with cached(self._within_reach(new_events)) as stored:
+        with materialized(self._within_reach(new_events)) as stored:
             current = join_spans(union_all([stored, additions]), self._gap)
             self.sessions.upsert(
                 current.join(stored, stored.columns, "left_anti"),
@@ -82,7 +82,7 @@ class Sessions(StreamJob):
 
     def _within_reach(self, events: DataFrame) -> DataFrame:
         """The stored sessions of the events' users that touch a week in which an event falls."""
-        stored = self.sessions.matching(events, on=["user_id"])
+        stored = self.sessions.matching(events.select("user_id").distinct(), on=["user_id"])
         weeks = events.select(period_no("event_at", WEEK)).distinct().take(_MAX_WEEK_FILTERS + 1)
         if len(weeks) > _MAX_WEEK_FILTERS:
             return stored

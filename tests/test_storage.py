@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from liftframe.functions.clock import DAY
 from liftframe.sources import store as storage
 from liftframe.sources.store import KeyedTable, Log, Store
-from liftframe.sources.workspace import CHECKPOINT_SETTING, materialize, shared_folder
+from liftframe.sources.workspace import CHECKPOINT_SETTING, materialize, materialized, shared_folder
 from tests.building import at, frame
 from tests.comparing import rows_of
 
@@ -68,6 +70,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
 
 
+def test_a_scratch_table_of_a_block_is_gone_after_it(spark):
+    with materialized(spark.range(3)) as rows:
+        folder = Path(urlparse(rows.inputFiles()[0]).path).parent
+        assert rows.count() == 3
+    assert folder.parent.exists() and not folder.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
