@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import fields
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from liftframe.catalog import all_queries
-from liftframe.design import Design
+from liftframe.design import DEFAULT_DESIGN, Design
 from liftframe.errors import ReadoutError
 from liftframe.plans.raw_files import QUARANTINE, load_feeds
 from liftframe.plans.readout import run_readout
@@ -20,6 +22,8 @@ from liftframe.shop import Shop
 from liftframe.sources.landing import read_lines
 from liftframe.sources.workspace import write_table
 
+_QUERY_OPTIONS = ("as_of", "cutoff", "experiment_id", "strict")
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command; the exit status is 1 if a strict run rejects the data."""
@@ -28,6 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in sorted(all_queries().items()):
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("liftframe").setLevel(logging.INFO)
     try:
         result = options.run(create_session(options.master), options)
     except ReadoutError as error:
@@ -50,10 +56,15 @@ def _raw_readout(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = all_queries()[options.name]
-    if "output_dir" in inspect.signature(query).parameters:
-        result = query(spark, options.input, output_dir=options.output)
-    else:
-        result = query(spark, options.input)
+    parameters = inspect.signature(query).parameters
+    given = {name: value for name in _QUERY_OPTIONS if (value := getattr(options, name))}
+    if (design := _design(options)) != DEFAULT_DESIGN:
+        given["design"] = design
+    if unknown := sorted(given.keys() - parameters.keys()):
+        sys.exit(f"{options.name} has no setting for: {', '.join(unknown)}")
+    if "output_dir" in parameters:
+        given["output_dir"] = options.output
+    result = query(spark, options.input, **given)
     return write_table(result, options.output, "result") if options.output else result
 
 
@@ -67,19 +78,24 @@ def _fraction(text: str) -> float:
     return float(text)
 
 
-def _parser() -> argparse.ArgumentParser:
-    session = argparse.ArgumentParser(add_help=False)
-    session.add_argument("--master", help="Spark master; by default that of spark-submit")
-    session.add_argument("--show", type=int, default=50, help="result rows to print")
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
-    readout = argparse.ArgumentParser(add_help=False, parents=[session])
-    readout.add_argument("input", help="folder of the input files")
-    readout.add_argument("output", help="folder for the results; earlier ones are replaced")
-    design = readout.add_argument_group("experiment design")
+
+def _parser() -> argparse.ArgumentParser:
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--master", help="Spark master; by default that of spark-submit")
+    common.add_argument("--show", type=int, default=50, help="result rows to print")
+    design = common.add_argument_group("experiment design")
     for field in fields(Design):
         flag = f"--{field.name.replace('_', '-')}"
         design.add_argument(flag, type=_fraction, default=field.default, help="default %(default)s")
 
+    readout = argparse.ArgumentParser(add_help=False, parents=[common])
+    readout.add_argument("input", help="folder of the input files")
+    readout.add_argument("output", help="folder for the results; earlier ones are replaced")
+
     parser = argparse.ArgumentParser(prog="liftframe", description="Funnels and experiments.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe every query")
@@ -92,9 +108,13 @@ def _parser() -> argparse.ArgumentParser:
     raw = commands.add_parser("raw-readout", parents=[readout], help="the whole run from raw CSV")
     raw.set_defaults(run=_raw_readout)
 
-    query = commands.add_parser("query", parents=[session], help="run one query")
+    query = commands.add_parser("query", parents=[common], help="run one query")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("input", help="folder of the Parquet tables")
     query.add_argument("--output", help="folder for the query's own files and its `result` table")
+    query.add_argument("--as-of", type=_instant, help="the moment that a report looks back from")
+    query.add_argument("--cutoff", type=_instant, help="where a model or backfill divides time")
+    query.add_argument("--experiment-id", help="the new experiment that users are assigned to")
+    query.add_argument("--strict", action="store_true", help="fail instead of reporting a fault")
     query.set_defaults(run=_query)
     return parser

@@ -1,4 +1,4 @@
-"""The vocabulary of an experiment: its arms, its funnel and the thresholds it is judged by."""
+"""The vocabulary of an experiment: its arms, its funnel and the thresholds that it must meet."""
 
 from __future__ import annotations
 

@@ -33,6 +33,29 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
+def fit_two_arms(
+    factors: pd.DataFrame, users: np.ndarray, conversions: np.ndarray, interactions: float = 0.0
+) -> np.ndarray:
+    """Fit a ridge logistic regression to an experiment's cells, and return their log-odds.
+
+    ``factors`` has a row per cell. The counts and the result have a row per arm, control first,
+    and a column per cell. The model has an intercept, a treatment effect and a coefficient per
+    factor value. With ``interactions``, each value also modifies the treatment effect, by a
+    coefficient whose prior spread is that fraction of the others'.
+    """
+    everyone = np.ones(users.size)
+    treated = np.repeat([0.0, 1.0], len(factors))
+    values = [np.tile(factors[name].to_numpy(), 2) for name in factors]
+    terms = [(everyone, everyone), (everyone, treated), *((value, everyone) for value in values)]
+    if interactions:
+        terms += [(value, treated * interactions) for value in values]
+
+    codes = level_codes([levels for levels, _ in terms])
+    scale = np.array([weight for _, weight in terms])
+    coefficients = fit_logistic(codes, scale, users.ravel(), conversions.ravel())
+    return (coefficients[codes] * scale).sum(axis=0).reshape(users.shape)
+
+
 def fit_logistic(
     codes: np.ndarray, scale: np.ndarray, trials: np.ndarray, hits: np.ndarray
 ) -> np.ndarray:

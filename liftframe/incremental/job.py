@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import datetime
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from liftframe.sources.store import KeyedTable, Log, Store
 
+logger = logging.getLogger(__name__)
+
 
 class IncrementalJob(ABC):
     """A job whose whole state lies in one folder. To resume it, open it there again."""
@@ -22,9 +25,11 @@ class IncrementalJob(ABC):
     def deliver(self, name: str, *rows: DataFrame) -> bool:
         """Merge a delivery, all of it or nothing; false if one of this name is already applied."""
         if name in self.store.deliveries:
+            logger.info("Skipping %s, which %s has already", name, self.store.folder)
             return False
         with self.store.commit(name):
             self.merge(*rows)
+        logger.info("Merged %s into %s", name, self.store.folder)
         return True
 
     def compact(self) -> None:

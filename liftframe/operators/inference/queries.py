@@ -87,7 +87,7 @@ def enrolment_forecast(
 
 
 def planned_design_decision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each experiment by the design that was registered for it."""
+    """Hold each experiment to the design that was registered for it."""
     plans = Shop(spark, data_dir).read(PLANS)
     return planning.planned_design_decision(pair_arms(spark, data_dir), plans)
 

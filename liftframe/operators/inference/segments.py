@@ -14,6 +14,7 @@ from liftframe.functions.estimates import TwoRates, interval
 from liftframe.operators.frames import arm_columns, both_arms, by_dimension, smaller_arm
 from liftframe.operators.inference.decision import COUNTS, comparable, conversion_test, pair_arms
 from liftframe.operators.model.outcomes import ATTRIBUTES, assignment_cohorts
+from liftframe.operators.model.summaries import BY_VARIANT, unit_weight
 
 BY_DIMENSION = ("experiment_id", "dimension")
 BY_SEGMENT = (*BY_DIMENSION, "segment")
@@ -21,8 +22,14 @@ BY_SEGMENT = (*BY_DIMENSION, "segment")
 
 def segment_counts(units: DataFrame, dimensions: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Arm counts for every value, null included, of every dimension."""
-    keep = ["experiment_id", "variant", "purchased"]
-    return pair_arms(by_dimension(units, keep, **{name: name for name in dimensions}), BY_SEGMENT)
+    if "experiment_date" in dimensions:
+        units = assignment_cohorts(units)
+    cuts = by_dimension(
+        units.withColumn("users", unit_weight(units)),
+        [*BY_VARIANT, "users", "purchased"],
+        **{name: name for name in dimensions},
+    )
+    return pair_arms(cuts, BY_SEGMENT)
 
 
 def with_overall_counts(counts: DataFrame) -> DataFrame:
@@ -54,7 +61,7 @@ def effect_consistency(
     dimensions: Sequence[str] = ("device", "acquisition_channel", "experiment_date"),
 ) -> DataFrame:
     """For each dimension, how many segments have a lift of the same sign as the overall lift."""
-    lifts = with_overall_counts(segment_counts(assignment_cohorts(units), dimensions)).withColumns(
+    lifts = with_overall_counts(segment_counts(units, dimensions)).withColumns(
         {
             "lift": TwoRates().lift,
             "overall_lift": TwoRates("conversions_overall", "users_overall").lift,
@@ -93,7 +100,7 @@ def effect_heterogeneity(
     common_lift = F.sum(weight * lift).over(dimension) / F.sum(weight).over(dimension)
     degrees = F.col("segments") - 1
     return (
-        segment_counts(assignment_cohorts(units), dimensions)
+        segment_counts(units, dimensions)
         .where(F.least(*arm_columns("conversions"), *misses) >= min_outcomes)
         .withColumns({"weight": 1 / rates.variance, "lift": rates.lift})
         .withColumn("deviation", weight * (lift - common_lift) ** 2)

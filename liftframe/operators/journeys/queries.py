@@ -17,11 +17,11 @@ def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_to_purchase(
-    spark: SparkSession, data_dir: str, until: datetime = REPORTING_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME
 ) -> DataFrame:
     """Give the share of each arm that has bought by each day after assignment."""
     shop = Shop(spark, data_dir)
-    return cohorts.time_to_purchase(shop.members, shop.events, until)
+    return cohorts.time_to_purchase(shop.members, shop.events, as_of)
 
 
 def signup_retention(spark: SparkSession, data_dir: str) -> DataFrame:

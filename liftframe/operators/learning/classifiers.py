@@ -1,4 +1,4 @@
-"""Yes-or-no models of users, trained with Spark ML and judged on users held out of training."""
+"""Yes-or-no models of users, trained with Spark ML and tested on users held out of training."""
 
 from __future__ import annotations
 

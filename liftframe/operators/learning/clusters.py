@@ -38,12 +38,9 @@ def _point() -> Column:
 
 def _nearest(centres: list[list[float]]) -> Column:
     """The position in the list of the centre closest to ``point``."""
-    distances = [
-        " + ".join(f"pow(point[{at}] - {value!r}D, 2)" for at, value in enumerate(centre))
-        for centre in centres
-    ]
-    candidates = F.array(*[F.expr(distance) for distance in distances])
-    return (F.array_position(candidates, F.array_min(candidates)) - 1).cast("int")
+    point = [F.col("point")[at] for at in range(len(MEASURES))]
+    distances = F.array(*[sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in centres])
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _fit_centres(points: DataFrame, k: int) -> list[list[float]]:

@@ -8,65 +8,56 @@ grow with the users, and the experiments are then fitted side by side.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftframe.design import TREATMENT
 from liftframe.functions.columns import flag, named
 from liftframe.functions.estimates import TwoRates, interval
-from liftframe.functions.numerics import fit_logistic, level_codes, sigmoid
+from liftframe.functions.numerics import fit_two_arms, sigmoid
 from liftframe.operators.frames import (
     arm_columns,
     arm_gap,
     both_arms,
-    in_arms,
     join_null_safe,
     over_all_cores,
     sum_by_arm,
 )
+from liftframe.operators.inference.decision import pair_arms
 from liftframe.operators.learning.features import TRAITS, is_held_out
 from liftframe.operators.model.outcomes import ATTRIBUTES
-from liftframe.operators.model.summaries import BY_VARIANT, totals
 from liftframe.sources.workspace import materialize, write_table
 
 # A trait's influence on the treatment's effect is shrunk 25 times as hard as its own effect.
 _INTERACTION_SCALE = 0.2
 _UPLIFT_BANDS = 5
 
+_ODDS_RATIOS = """
+    experiment_id string, users long, odds_ratio double, control_rate double, treatment_rate double
+"""
+
 
 def adjusted_odds_ratio(units: DataFrame, covariates: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """The treatment's odds ratio from a ridge logistic regression with the covariates.
 
     The rates are the mean fitted chance of all the experiment's units, were all in that arm.
     """
-    columns = ["experiment_id", "users", "odds_ratio", "control_rate", "treatment_rate"]
+    counts = [arm_columns("users"), arm_columns("conversions")]
 
     def fit(cells: pd.DataFrame) -> pd.DataFrame:
-        treated = (cells["variant"] == TREATMENT).to_numpy()
-        if treated.all() or not treated.any():
-            return pd.DataFrame(columns=columns)
-        users, everyone = cells["users"].to_numpy(), np.ones(len(cells))
-        # The first factor is the treatment and the second the intercept.
-        codes = level_codes([everyone, everyone, *(cells[name] for name in covariates)])
-        scale = np.array([treated, *[everyone] * (len(codes) - 1)])
-        fitted = fit_logistic(codes, scale, users, cells["purchased"].to_numpy())
-        untreated, effect = fitted[codes[1:]].sum(axis=0), fitted[0]
-        rates = [np.average(sigmoid(untreated + shift), weights=users) for shift in (0, effect)]
-        row = [cells["experiment_id"].iloc[0], users.sum(), np.exp(effect), *rates]
-        return pd.DataFrame([row], columns=columns)
+        users, conversions = (cells[pair].to_numpy().T for pair in counts)
+        if not users.sum(axis=1).all():
+            return pd.DataFrame()
+        log_odds = fit_two_arms(cells[list(covariates)], users, conversions)
+        odds_ratio = np.exp(log_odds[1, 0] - log_odds[0, 0])
+        rates = np.average(sigmoid(log_odds), axis=1, weights=users.sum(axis=0))
+        return pd.DataFrame([(cells["experiment_id"].iloc[0], users.sum(), odds_ratio, *rates)])
 
-    return (
-        totals(in_arms(units), [*BY_VARIANT, *covariates])
-        .groupBy("experiment_id")
-        .applyInPandas(
-            fit,
-            "experiment_id string, users long, odds_ratio double, "
-            "control_rate double, treatment_rate double",
-        )
-    )
+    cells = pair_arms(units, ["experiment_id", *covariates])
+    return cells.groupBy("experiment_id").applyInPandas(fit, _ODDS_RATIOS)
 
 
 def trait_cells(members: DataFrame, traits: Sequence[str], held_out_share: float) -> DataFrame:
@@ -90,7 +81,7 @@ def uplift_scores(members: DataFrame, output_dir: str, min_users: int = 200) ->
     lift observed among those with the lift predicted for them.
     """
     members = materialize(members)
-    cells = materialize(_score_cells(trait_cells(members, TRAITS, 0.25), min_users))
+    cells = materialize(_score_cells(trait_cells(members, TRAITS, held_out_share=0.25), min_users))
     write_table(_validation(cells), output_dir, "validation")
     keys = ["experiment_id", *TRAITS]
     return join_null_safe(members, cells.select(*keys, *arm_columns("score")), keys).select(
@@ -104,30 +95,21 @@ def uplift_scores(members: DataFrame, output_dir: str, min_users: int = 200) ->
 
 
 def _score_cells(cells: DataFrame, min_users: int) -> DataFrame:
-    learn, check = (
-        [arm_columns(f"{part}_users"), arm_columns(f"{part}_conversions")]
-        for part in ("learn", "check")
-    )
+    """Add each cell's scores from all members, and its lift ``predicted`` without the held-out."""
+    learn = [arm_columns("learn_users"), arm_columns("learn_conversions")]
+    check = [arm_columns("check_users"), arm_columns("check_conversions")]
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        # Indexed by users or conversions, then by arm, then by cell.
-        learned, held_out = (np.array([rows[pair].T for pair in part]) for part in (learn, check))
-        everyone = learned + held_out
-        if everyone[0].sum(axis=1).min() < min_users:
+        users, conversions = (rows[pair].to_numpy().T for pair in learn)
+        held_users, held_conversions = (rows[pair].to_numpy().T for pair in check)
+        if (users + held_users).sum(axis=1).min() < min_users:
             return pd.DataFrame()
-        factors = [np.ones(len(rows)), *(rows[trait] for trait in TRAITS)]
-        codes = np.tile(level_codes(factors * 2), 2)
-        treated = np.repeat([0.0, 1.0], len(rows))
-        effects = [treated, *[treated * _INTERACTION_SCALE] * len(TRAITS)]
-        scale = np.vstack([np.ones((len(factors), len(treated))), effects])
-
-        def chances(counts: np.ndarray) -> np.ndarray:
-            fitted = fit_logistic(codes, scale, *counts.reshape(2, -1))
-            return sigmoid((fitted[codes] * scale).sum(axis=0)).reshape(2, -1)
-
-        control, treatment = chances(everyone)
-        predicted = np.diff(chances(learned), axis=0)[0]
-        return rows.assign(control_score=control, treatment_score=treatment, predicted=predicted)
+        model = partial(fit_two_arms, rows[list(TRAITS)], interactions=_INTERACTION_SCALE)
+        final = sigmoid(model(users + held_users, conversions + held_conversions))
+        trial = sigmoid(model(users, conversions))
+        return rows.assign(
+            control_score=final[0], treatment_score=final[1], predicted=trial[1] - trial[0]
+        )
 
     scores = "control_score double, treatment_score double, predicted double"
     experiments = over_all_cores(cells, "experiment_id").groupBy("experiment_id")

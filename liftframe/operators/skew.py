@@ -7,6 +7,7 @@ account's rows would all meet in one task.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 HOT_ROWS_SETTING = "spark.liftframe.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 
@@ -40,7 +43,7 @@ class HotKeys:
     def of(cls, rows: DataFrame, *columns: str, at_most: float = math.inf) -> HotKeys:
         """Estimate the hot keys now, with a pass over the key columns that shuffles very little.
 
-        The pass is skipped if the rows are known to number ``at_most`` too few for a hot key.
+        The pass is skipped if ``at_most``, a known bound on the rows, is too low for a hot key.
         """
         hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         if at_most < hot_rows:
@@ -55,8 +58,11 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .take(MAX_HOT_KEYS)
         )
-        slices = 1 + math.ceil(largest[0]["count"] / _PROBED_ROWS_PER_SLICE) if largest else 1
-        return cls(columns, tuple(key["hash"] for key in largest), min(slices, _MAX_SLICES))
+        if not largest:
+            return cls.none(*columns)
+        slices = min(1 + math.ceil(largest[0]["count"] / _PROBED_ROWS_PER_SLICE), _MAX_SLICES)
+        logger.info("Splitting %d hot values of %s into %d slices", len(largest), columns, slices)
+        return cls(columns, tuple(key["hash"] for key in largest), slices)
 
     @classmethod
     def none(cls, *columns: str) -> HotKeys:

@@ -11,7 +11,7 @@ import pytest
 from liftframe import Design
 from liftframe.catalog import sql_for
 from liftframe.errors import UndecidableError
-from liftframe.operators.inference import bayesian, decision, multiplicity, queries
+from liftframe.operators.inference import bayesian, decision, multiplicity, queries, segments
 from tests.building import frame
 from tests.comparing import assert_same_rows, records, rows_of
 
@@ -160,6 +160,24 @@ def test_posterior_integrals_match_simulation_for_arms_of_any_size(spark):
         assert row.expected_loss == pytest.approx(np.maximum(-gain, 0).mean(), abs=gain.std() / 100)
 
 
+def test_one_device_against_the_trend_is_inconsistent_but_within_chance(spark):
+    schema = "experiment_id string, device string, variant string, users long, purchased long"
+    rows = [
+        ("x", "desktop", "control", 1948, 378),
+        ("x", "desktop", "treatment", 1942, 429),
+        ("x", "mobile", "control", 3666, 611),
+        ("x", "mobile", "treatment", 3707, 818),
+        ("x", "tablet", "control", 375, 80),
+        ("x", "tablet", "treatment", 362, 74),
+    ]
+    signs = segments.effect_consistency(frame(spark, schema, rows), ["device"]).first()
+    assert (signs.segments, signs.agreeing, signs.consistent) == (3, 2, False)
+    assert signs.overall_lift == pytest.approx(0.04126986093481036)
+    spread = segments.effect_heterogeneity(frame(spark, schema, rows), ["device"]).first()
+    assert spread.p_value == pytest.approx(math.exp(-spread.q_statistic / 2))
+    assert not spread.heterogeneous
+
+
 def test_tied_p_values_are_adjusted_alike(spark):
     family = frame(spark, "id string, p_value double", zip("abcd", [0.01, 0.01, 0.04, 0.6]))
     assert_same_rows(

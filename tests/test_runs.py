@@ -157,6 +157,12 @@ class TestCommandLine:
         assert cli.main(["query", "user_revenue", odd_dir, "--output", str(tmp_path)]) == 0
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), "user_revenue", odd_dir)
 
+    def test_settings_reach_the_queries_that_have_them(self, odd_dir, capsys):
+        assert cli.main(["query", "assign_variants", odd_dir, "--experiment-id", "new_menu"]) == 0
+        assert "new_menu" in capsys.readouterr().out
+        with pytest.raises(SystemExit, match="no setting for: as_of, design"):
+            cli.main(["query", "user_revenue", odd_dir, "--as-of", "2025-04-01", "--mde", "0.1"])
+
     def test_every_query_is_listed_with_its_purpose(self, capsys):
         assert cli.main(["list"]) == 0
         assert "user_revenue: Count and add up" in capsys.readouterr().out
