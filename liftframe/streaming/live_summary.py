@@ -32,7 +32,7 @@ class LiveSummary(StreamJob):
         self, spark: SparkSession, folder: str, users: DataFrame, assignments: DataFrame
     ) -> None:
         super().__init__(spark, folder)
-        self._static = (users, assignments)
+        self._users, self._assignments = users, assignments
         per_user = f"user_id string, {_MEASURES}"
         per_variant = f"experiment_id string, variant string, {_MEASURES}"
         self.orders = order_log(self.store)
@@ -49,11 +49,13 @@ class LiveSummary(StreamJob):
         additions = step_indicators(union_all([rows.where(is_event), new_orders]), _STEPS).select(
             "user_id", *_STEPS, *named(users=flag(is_event), revenue=F.zeroifnull("revenue"))
         )
-        before = self.standing.matching(additions.select("user_id").distinct())
+        earlier = self.standing.read()
         after = self.standing.merge(additions, **dict.fromkeys(_COUNTS, F.max))
-
+        before, users, assignments = (
+            table.join(after, "user_id", "left_semi")
+            for table in (earlier, self._users, self._assignments)
+        )
         changes = union_all([_contribution(after, 1), _contribution(before, -1)])
-        users, assignments = (table.join(after, "user_id", "left_semi") for table in self._static)
         units = build_units(users, assignments, changes)
         self.summary.merge(units.select(*BY_VARIANT, *_COUNTS, "revenue"))
 
