@@ -50,8 +50,10 @@ def linked_accounts(events: DataFrame, assignments: DataFrame) -> DataFrame:
     """Each user in a cluster of linked accounts, and the experiments that split the cluster."""
     clusters = connected_components(session_links(events)).toDF("user_id", "cluster_id")
     arms = in_arms(assignments).select("user_id", "experiment_id", "variant").distinct()
+    # While few users are linked, Spark applies the semi join before it shuffles any assignment.
     mixed = (
-        clusters.join(arms, "user_id")
+        arms.join(clusters, "user_id", "left_semi")
+        .join(clusters, "user_id")
         .groupBy("cluster_id", "experiment_id")
         .agg(*[F.bool_or(F.col("variant") == arm).alias(arm) for arm in ARMS])
         .where(F.least(*ARMS))

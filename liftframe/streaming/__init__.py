@@ -2,6 +2,6 @@
 
 Rows arrive up to weeks late, and some carry clocks that are years ahead. A watermark would jump to
 the wrong clocks and then drop honest rows, and without one Spark's state store would hold every id
-for ever. So each micro-batch is merged into stored tables instead, reading only the periods and
-keys that it touches and writing only the rows that it changes.
+for ever. So each micro-batch is merged into stored tables instead. It is compared only with the
+stored rows of the periods and keys that it touches, and only the rows that it changes are written.
 """

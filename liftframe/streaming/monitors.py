@@ -14,7 +14,12 @@ from liftframe.incremental.user_outcomes import event_log
 from liftframe.operators.frames import arm_columns, in_arms, sum_by_arm
 from liftframe.operators.guardrails.side_effects import measured_loads
 from liftframe.operators.inference.randomization import planned_split_test
-from liftframe.operators.model.outcomes import assignment_cohorts, step_counts, with_device
+from liftframe.operators.model.outcomes import (
+    assignment_cohorts,
+    profiles,
+    step_counts,
+    with_device,
+)
 from liftframe.operators.skew import HotKeys
 from liftframe.sources.schemas import ASSIGNMENTS, EVENTS
 from liftframe.sources.store import KeyedTable, Log
@@ -67,8 +72,10 @@ class HourlyFunnel(StreamJob):
             lambda: self.events.admit(events.where("timely"), "event_id"),
             lambda: self.untimely.admit(events.where(~F.col("timely")), "event_id"),
         )
+        senders = new_events.select("user_id").distinct()
+        users = profiles(self._users, "device").join(senders, "user_id", "left_semi")
         self.hours.merge(
-            with_device(new_events, self._users, HotKeys.of(new_events, "user_id"))
+            with_device(new_events, users, HotKeys.of(new_events, "user_id"))
             .groupBy(period_start("event_at", HOUR).alias("hour_start"), "device")
             .agg(F.count("*").alias("event_count"), *step_counts())
         )

@@ -30,7 +30,7 @@ from liftframe.sources.schemas import (
 )
 from liftframe.streaming import queries as streams
 from liftframe.streaming.ingest import EventIngest
-from liftframe.streaming.monitors import HourlyFunnel
+from liftframe.streaming.monitors import HourlyFunnel, LatencyAlerts
 from liftframe.streaming.sessions import Sessions
 from tests.building import add_file, at, frame, write_shop
 from tests.comparing import assert_matches_sql, assert_same_rows, database, rows_of
@@ -99,6 +99,16 @@ def test_a_batch_replayed_after_its_commit_is_skipped(spark, odd_dir, tmp_path):
     assert list(tmp_path.glob("accepted/*/received_date=2025-03-03"))
 
 
+def test_a_stream_compacts_its_tables_between_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("liftframe.streaming.job.BATCHES_PER_COMPACTION", 2)
+    for rows in scattered(PAGE_LOADS):
+        add_file(tmp_path, PAGE_LOADS, rows)
+    job = LatencyAlerts(spark, str(tmp_path / "state"))
+    windows = job.catch_up(Shop(spark, str(tmp_path)).stream(PAGE_LOADS, files_per_batch=1))
+    assert_matches_sql(windows, "stream_latency_alerts", tmp_path)
+    assert (len(job.store.deliveries), len(job.store.parts("windows"))) == (3, 2)
+
+
 def test_every_event_is_counted_or_set_aside(spark, odd_dir, tmp_path):
     shop = Shop(spark, odd_dir)
     job = HourlyFunnel(spark, str(tmp_path), shop.users)

@@ -13,7 +13,7 @@ from liftframe.sources import store as storage
 from liftframe.sources.store import KeyedTable, Log, Store
 from liftframe.sources.workspace import CHECKPOINT_SETTING, materialize, materialized, shared_folder
 from tests.building import at, frame
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 COUNTERS = "key string, hits long"
 TICKS = "id long, at timestamp"
@@ -42,6 +42,17 @@ def test_a_keyed_table_merges_deletes_and_compacts_itself(spark, store, monkeypa
     assert dict(rows_of(earlier)) == {"a": 1, "b": 1, None: 2}
 
 
+def test_a_lookup_narrows_a_keyed_table_before_any_shuffle(spark, store):
+    table = KeyedTable(store, "counters", COUNTERS, ["key"])
+    rows = frame(spark, COUNTERS, [("a", 1), ("b", 1)])
+    for delivery in ("first", "second"):
+        with store.commit(delivery):
+            table.upsert(rows)
+    plan = plan_of(table.matching(rows).where("key > 'a'"))
+    assert "GreaterThan(key,a)" in plan
+    assert plan.index("Window") < plan.index("BroadcastHashJoin LeftSemi")
+
+
 def test_a_log_reads_only_the_periods_that_matter(spark, store):
     log = Log(store, "ticks", TICKS, "at", DAY)
     with store.commit("first"):
