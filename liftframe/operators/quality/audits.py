@@ -73,9 +73,8 @@ def purchase_order_reconciliation(
         ),
         "revenue",
     )
-    hot_users = HotKeys.of(union_all([bought, ordered]), "user_id")
     checked = union_all(
-        with_neighbour(records.distinct(), others, "happened_at", tolerance, tolerance, hot_users)
+        with_neighbour(records, others, "happened_at", tolerance, tolerance)
         for records, others in ((bought, ordered), (ordered, bought))
     )
     return checked.where(~F.col("has_neighbour")).drop("has_neighbour")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -99,19 +99,13 @@ class HotKeys:
         """The distinct rows, by way of :meth:`reduce`."""
         return self.reduce(rows, lambda some: some.distinct())
 
-    def join(
-        self,
-        rows: DataFrame,
-        table: DataFrame,
-        how: str = "inner",
-        also_on: Sequence[str] = (),
-    ) -> DataFrame:
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows to a table that has few rows per key, as an inner, left, semi or anti join.
 
         The rows of a hot key are dealt into slices by their content, which is stable when a task
         is retried, and the table's rows for that key are copied to every slice.
         """
-        keys = [*self.columns, *also_on]
+        keys = list(self.columns)
         if not self.hashes:
             return rows.join(table, keys, how)
         slices = F.when(self.is_hot, self.slices).otherwise(1)

@@ -73,14 +73,9 @@ def active_periods(rows: DataFrame, events: DataFrame, since: str, period: timed
 
 
 def with_neighbour(
-    rows: DataFrame,
-    others: DataFrame,
-    at: str,
-    before: timedelta,
-    after: timedelta,
-    hot_users: HotKeys,
+    rows: DataFrame, others: DataFrame, at: str, before: timedelta, after: timedelta
 ) -> DataFrame:
-    """Add ``has_neighbour``: whether the row's user has one of ``others`` close to it in time.
+    """The distinct rows with ``has_neighbour``: whether their user has one of ``others`` close by.
 
     Both frames have ``user_id`` and the time column ``at``. Close means from ``before`` ahead of
     the row to ``after`` past it, both included. With time cut into periods of that length, the
@@ -103,6 +98,6 @@ def with_neighbour(
     start, end = shifted(at, -before), shifted(at, after)
     placed = rows.withColumn("_period", period_no(start, length))
     near = holds((F.col("_last") >= start) | (F.col("_next") <= end))
-    return hot_users.join(placed, bounds, "left", also_on=["_period"]).select(
-        *rows.columns, near.alias("has_neighbour")
-    )
+    hot = HotKeys.of(placed, "user_id", "_period")
+    matched = hot.join(hot.distinct(placed), bounds, "left")
+    return matched.select(*rows.columns, near.alias("has_neighbour"))

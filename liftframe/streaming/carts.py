@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from liftframe.design import ADD_TO_CART, PURCHASE
 from liftframe.functions.clock import DAY, WEEK, shifted
 from liftframe.functions.columns import named
-from liftframe.operators.skew import HotKeys
 from liftframe.operators.timelines import dated, landmarks, purchases, with_neighbour
 from liftframe.sources.store import KeyedTable, Log
 from liftframe.streaming.job import StreamJob
@@ -44,15 +43,14 @@ class CartAbandonment(StreamJob):
         return relevant.select("event_id", "user_id", "event_name", "event_at")
 
     def merge(self, events: DataFrame) -> None:
-        hot_users = HotKeys.of(events, "user_id")
         new_purchases = self.purchases.append(landmarks(purchases(events), self._patience))
         added = events.where(F.col("event_name") == ADD_TO_CART)
         all_purchases = self.purchases.around(added, "event_at", self._patience)
         waiting = self.carts.matching(new_purchases, on=["user_id"])
         settled = F.col("has_neighbour")
         self.carts.upsert(
-            self._match(added.distinct(), all_purchases, hot_users).where(~settled),
-            delete=self._match(waiting, new_purchases, hot_users).where(settled),
+            self._match(added, all_purchases).where(~settled),
+            delete=self._match(waiting, new_purchases).where(settled),
         )
 
     def result(self) -> DataFrame:
@@ -62,5 +60,5 @@ class CartAbandonment(StreamJob):
             "event_id", "user_id", *named(carted_at="event_at", status=status)
         )
 
-    def _match(self, carts: DataFrame, bought: DataFrame, hot_users: HotKeys) -> DataFrame:
-        return with_neighbour(carts, bought, "event_at", timedelta(0), self._patience, hot_users)
+    def _match(self, carts: DataFrame, bought: DataFrame) -> DataFrame:
+        return with_neighbour(carts, bought, "event_at", timedelta(0), self._patience)

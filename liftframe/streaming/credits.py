@@ -55,8 +55,8 @@ def candidate_exposures(orders: DataFrame, exposures: DataFrame, window: timedel
         {"at": F.col("ordered_at"), "window_no": F.floor(order_slot / _SLOTS_PER_WINDOW)}
     )
     visits = (
-        HotKeys.of(orders, "user_id")
-        .join(placed, slots, also_on=["window_no"])
+        HotKeys.of(placed, "user_id", "window_no")
+        .join(placed, slots)
         .where(order_slot.between(slot, F.col("serves_until")))
     )
     return (

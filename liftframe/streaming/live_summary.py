@@ -25,7 +25,8 @@ class LiveSummary(StreamJob):
 
     Each user's standing is stored: ``users`` and the steps are 1 once seen, and ``revenue`` waits
     there until the user's first event. A batch takes its users' old standing out of the totals and
-    puts their new one in, so the totals are never recounted.
+    puts their new one in, so the totals are never recounted. That is why the users and
+    assignments must stay the same for as long as the folder is used.
     """
 
     def __init__(

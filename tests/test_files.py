@@ -18,7 +18,7 @@ from liftframe.sources.schemas import LANDING_LINES, ORDERS
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 
-PIECES = ['"', ",", "\n", "\r", " ", "\\", "#", "é", "😀", "﻿", "\0", "NA", "</", ""]
+PIECES = ['"', ",", "\n", "\r", " ", "\\", "#", "é", "😀", "\ufeff", "\0", "NA", "</", ""]
 AWKWARD = [None, *("".join(parts) for parts in product(PIECES, repeat=3))]
 ORDERS_HEADER = "order_id,user_id,ordered_at,revenue"
 
