@@ -1,0 +1,37 @@
+"""Handing each row the figures of its group, even if one group holds much of the table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from liftframe.functions.columns import named
+
+_SLICES = 64
+
+
+class Groups:
+    """Rows grouped by keys, with each group dealt into slices by a hash of ``spread_by``.
+
+    Figures are combined on the map side and then copied to just the slices that have rows, so a
+    small group costs no more than it would unsalted. Both sides of the join come straight from a
+    shuffle, which lets Spark split a slice further if it is still too large.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> None:
+        self._keys = list(keys)
+        self._rows = rows.withColumn("slice", F.pmod(F.hash(*spread_by), F.lit(_SLICES)))
+
+    def figures(self, **aggregates: Column) -> DataFrame:
+        """One row per group with its keys, the aggregates, and the bit set ``slices``."""
+        slices = F.bit_or(F.expr("shiftleft(1L, slice)"))
+        return self._rows.groupBy(*self._keys).agg(*named(**aggregates, slices=slices))
+
+    def join(self, figures: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the rows to a frame that has the keys and ``slices`` of some of the groups."""
+        every_slice = F.sequence(F.lit(0), F.lit(_SLICES - 1))
+        used = F.filter(every_slice, lambda bit: F.getbit("slices", bit) == 1)
+        copied = figures.withColumn("slice", F.explode(used))
+        return self._rows.join(copied, [*self._keys, "slice"], how).drop("slice")
