@@ -34,4 +34,12 @@ class Groups:
         every_slice = F.sequence(F.lit(0), F.lit(_SLICES - 1))
         used = F.filter(every_slice, lambda bit: F.getbit("slices", bit) == 1)
         copied = figures.withColumn("slice", F.explode(used))
-        return self._rows.join(copied, [*self._keys, "slice"], how).drop("slice")
+        return self._rows.join(shuffled(copied), [*self._keys, "slice"], how).drop("slice")
+
+
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Have a side that grows with the corpus joined by sort and merge, at every size.
+
+    Spark would judge it by its compressed file, before any explode, and broadcast far too much.
+    """
+    return rows.hint("merge")
