@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -70,7 +71,7 @@ def round_trip(docs: DataFrame, model_file: str, add_end: bool = True) -> DataFr
     return with_fields(docs, _over_texts(both_ways, "struct<ids: array<int>, decoded: string>"))
 
 
-def _over_texts(compute, returns: str) -> Column:
+def _over_texts(compute: Callable[[Sequence[bytes]], pa.Array], returns: str) -> Column:
     text = F.make_valid_utf8(whole_text())
     return over_texts(compute, returns, text=text, slice_bytes=_SLICE_BYTES)
 
@@ -130,13 +131,17 @@ class PieceModel:
         """The text of each list of ids; each byte that is not UTF-8 becomes U+FFFD."""
         offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
         tokens = ids.flatten().fill_null(self._end).to_numpy()
-        surfaces = pa.ListArray.from_arrays(offsets, self._surfaces.take(tokens))
+        # The bytes of a character must not be parted by a control token.
+        cuts = np.union1d(offsets, np.flatnonzero(~self._is_visible[tokens]))
+        surfaces = pa.ListArray.from_arrays(cuts, self._surfaces.take(tokens))
+        runs = [_as_text(data) for data in pc.binary_join(surfaces, b"").to_pylist()]
         texts = []
-        for data, start in zip(pc.binary_join(surfaces, b"").to_pylist(), offsets.tolist()):
-            while data and not self._is_visible[tokens[start]]:
+        for start, (first, end) in zip(offsets.tolist(), pairwise(cuts.searchsorted(offsets))):
+            text = "".join(runs[first:end])
+            while text and not self._is_visible[tokens[start]]:
                 start += 1
-            has_dummy_prefix = data and self._opens_word[tokens[start]]
-            texts.append(_as_text(data[1:] if has_dummy_prefix else data))
+            has_dummy_prefix = text and self._opens_word[tokens[start]]
+            texts.append(text[1:] if has_dummy_prefix else text)
         return pa.array(texts, pa.string())
 
     def last_tokens(self, word: str) -> list[int]:
@@ -224,4 +229,4 @@ def _as_text(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return _ESCAPED_BYTE.sub("�", data.decode(errors="surrogateescape"))
+        return _ESCAPED_BYTE.sub("\N{REPLACEMENT CHARACTER}", data.decode(errors="surrogateescape"))
