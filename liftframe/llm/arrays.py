@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import xxhash
 
@@ -19,6 +21,15 @@ def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     return offsets
 
 
+def bounded_parts(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut items into consecutive parts whose sizes sum to at most the limit, or that hold one."""
+    offsets, start = offsets_of(sizes), 0
+    while start < len(sizes):
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
+        yield slice(start, end)
+        start = end
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The members of several integer ranges, one range after the other."""
     ends = sizes.cumsum()

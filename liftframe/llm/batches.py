@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from liftframe.llm.arrays import offsets_of
+from liftframe.llm.arrays import bounded_parts
 from liftframe.llm.documents import whole_text
 
 SPANS = "array<struct<start: long, end: long>>"
@@ -39,7 +38,7 @@ def over_texts(
     def in_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             texts, *others = batch if isinstance(batch, tuple) else (batch,)
-            for rows in _slices(pc.binary_length(texts).to_numpy(), slice_bytes):
+            for rows in bounded_parts(pc.binary_length(texts).to_numpy(), slice_bytes):
                 values = compute(texts[rows].to_pylist(), *[other[rows] for other in others])
                 is_arrow = isinstance(values, pa.Array)
                 yield values.cast(arrow_type) if is_arrow else pa.array(values, arrow_type)
@@ -47,15 +46,21 @@ def over_texts(
     return F.arrow_udf(in_slices, spark_type)(whole_text(text).cast("binary"), *extra)
 
 
+def over_rows(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Mapping], schema: str
+) -> DataFrame:
+    """The rows whose columns ``compute`` makes from batches with a bounded amount of ``data``."""
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+
+    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in bounded_parts(pc.binary_length(batch["data"]).to_numpy(), _SLICE_BYTES):
+                yield pa.RecordBatch.from_pydict(compute(batch[part]), arrow_schema)
+
+    return rows.mapInArrow(in_slices, schema)
+
+
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     """The documents with each field of a struct as a column, which replaces any of its name."""
     names = docs.select(result).schema[0].dataType.names
     return docs.withColumns({name: result[name] for name in names})
-
-
-def _slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    offsets, start = offsets_of(sizes), 0
-    while start < len(sizes):
-        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
-        yield slice(start, end)
-        start = end

@@ -11,12 +11,20 @@ KEY = ["id", "variant"]
 
 _LAST_ID = 2**63 - 1
 
+# Every run of white space but a lone blank, which needs no replacing and is by far the commonest.
+_IRREGULAR_SPACE = r"\s(?:\s+|(?<! ))"
+
 
 def whole_text(text: ColumnOrName = "text") -> Column:
     """The text, which is empty where it is null."""
     return F.coalesce(column(text).cast("string"), F.lit(""))
 
 
+def single_spaced(text: Column) -> Column:
+    """The text with one space for each run of ASCII white space."""
+    return F.regexp_replace(text, _IRREGULAR_SPACE, " ")
+
+
 def document_key() -> list[Column]:
     """The columns of ``KEY``, which are never null and put documents in their order.
 

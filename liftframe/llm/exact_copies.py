@@ -12,13 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftframe.functions.columns import named
-from liftframe.llm.documents import first_rows, whole_text
+from liftframe.llm.documents import first_rows, single_spaced, whole_text
 from liftframe.llm.groups import Groups
 from liftframe.llm.scratch import Scratch, lasting
 
-# Every run of white space but a lone blank, which needs no replacing and is by far the commonest.
-_IRREGULAR_SPACE = r"\s(?:\s+|(?<! ))"
-
 ContentHash = Callable[[Column], Column]
 
 
@@ -64,4 +61,4 @@ def drop_exact_copies(docs: DataFrame, content_hash: ContentHash = F.md5) -> Dat
 
 
 def _content() -> Column:
-    return F.regexp_replace(whole_text(), _IRREGULAR_SPACE, " ").cast("binary")
+    return single_spaced(whole_text()).cast("binary")

@@ -12,7 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftframe.functions.columns import ColumnOrName, named
-from liftframe.llm import decontamination, exact_copies, licenses, pieces
+from liftframe.llm import decontamination, exact_copies, licenses, pieces, pii, toxicity, urls
+from liftframe.llm.documents import single_spaced
+from liftframe.llm.near_duplicates import find_near_duplicates
+from liftframe.llm.part_enum import Similarity
+from liftframe.llm.repeated_bytes import remove_repeated_bytes
+from liftframe.llm.repeated_words import remove_repeated_words
+
+URL_RULES = (
+    urls.Rule(urls.ALLOW, "com", "/"),
+    urls.Rule(urls.BLOCK, "example.com", "/en/"),
+    urls.Rule(urls.ALLOW, "www.example.com", "/en/"),
+    urls.Rule(urls.BLOCK, "net", "/es/"),
+    urls.Rule(urls.BLOCK, "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -27,6 +40,12 @@ def default_model_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def fit_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model that the folder's documents give, with ``labels.toxic`` as their grade."""
+    grades = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    return toxicity.ToxicityModel.fit(read_table(spark, data_dir), grades)
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str, model_file: str = "") -> DataFrame:
     """Encode every document into SentencePiece ids and decode them again."""
     encoded = pieces.round_trip(read_table(spark, data_dir), model_file or default_model_file())
@@ -40,6 +59,28 @@ def piece_round_trip(spark: SparkSession, data_dir: str, model_file: str = "") -
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by the rules, or else by trees trained on hosts' telling words."""
+    pages = read_table(spark, data_dir, "pages")
+    classifier = urls.UrlClassifier.fit(urls.label_by_host_words(pages))
+    return urls.judge_urls(pages, URL_RULES, classifier)
+
+
+def repeated_word_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of twenty words that has occurred before."""
+    return remove_repeated_words(read_table(spark, data_dir), window=20).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        _sha256(F.trim(single_spaced(F.col("kept_text")))).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share nine tenths of their three-word shingles."""
+    return find_near_duplicates(read_table(spark, data_dir), Similarity(words=3, percent=90))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in a ten-word passage of a benchmark item."""
     found = decontamination.find_contamination(
@@ -57,6 +98,25 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find addresses, card and phone numbers, and what a tagger trained on the corpus adds."""
+    docs = read_table(spark, data_dir)
+    found = pii.find_personal_data(docs, pii.Tagger.fit(pii.label_by_patterns(docs)))
+
+    def of_kind(kind: str) -> Column:
+        return _count(F.filter("base_spans", lambda span: span.kind == kind)).alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *map(of_kind, ("email", "ip", "card", "phone")),
+        *named(base_sha256=_sha256(listed("base_spans")), spans=listed("spans")),
+    )
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the common licenses that each document names or quotes."""
     return licenses.find_licenses(read_table(spark, data_dir), licenses.common_notices(spark))
@@ -67,6 +127,21 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_copies.find_exact_copies(read_table(spark, data_dir))
 
 
+def repeated_byte_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all occurrences of every string of 200 bytes that occurs twice."""
+    return remove_repeated_bytes(read_table(spark, data_dir), length=200).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        *named(n_spans=_count("spans"), kept_sha256=_sha256("kept_bytes")),
+    )
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its expected severity, learned from the labelled ones."""
+    return toxicity.grade_toxicity(read_table(spark, data_dir), fit_toxicity(spark, data_dir))
+
+
 def _sha256(value: ColumnOrName) -> Column:
     return F.sha2(value, 256)
 
