@@ -23,6 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
         "spark.buffer.pageSize": "1m",
+        # The tables are small, so the optimising compiler would cost more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -33,6 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables of about ten thousand users."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
