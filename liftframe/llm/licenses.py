@@ -53,33 +53,25 @@ _SEPARATORS = r"[^a-z0-9\x{C0}-\x{1FFF}\x{3040}-\x{10FFFF}]+"
 
 @dataclass(frozen=True)
 class Banding:
-    """Windows of ``window`` shingles, one every ``stride``, and bands of ``rows`` MinHash values.
+    """Windows of ``window`` shingles, one at every shingle, and bands of ``rows`` MinHash values.
 
-    The number of bands follows from ``miss``, which bounds the chance that a template which
-    stands in a text is not retrieved. A template that shares ``window + stride - 1`` consecutive
-    shingles with a text has an equal window there, and is always retrieved.
+    The number of bands follows from ``miss``, which bounds the chance that a template is not
+    retrieved though it is shorter than a window, or has a wrong shingle in every window. One that
+    shares a whole window with a text is always retrieved.
     """
 
     window: int = 4
-    stride: int = 3
-    rows: int = 1
+    rows: int = 2
     miss: float = 1e-4
 
     def __post_init__(self) -> None:
-        if not (0 < self.stride < self.window and self.rows > 0 and 0 < self.miss < 1):
+        if not (self.window > 1 and self.rows > 0 and 0 < self.miss < 1):
             raise ValueError("Windows must overlap, bands need rows, and miss is a probability")
 
-    def similarity(self, shingles: int) -> float:
-        """The least Jaccard similarity of a template of this length and its best-placed window."""
-        own = min(shingles, self.window)
-        shared = min(own, (shingles + self.window - self.stride + 1) // 2)
-        return shared / (own + self.window - shared)
-
     def bands(self, shortest: int) -> int:
         """The bands that keep to ``miss`` for all templates of at least this many shingles."""
-        lengths = range(shortest, shortest + self.window + self.stride)
-        collision = min(map(self.similarity, lengths)) ** self.rows
-        return 1 if collision == 1 else math.ceil(math.log(self.miss) / math.log1p(-collision))
+        similarity = min(shortest / self.window, (self.window - 1) / (self.window + 1))
+        return math.ceil(math.log(self.miss) / math.log1p(-(similarity**self.rows)))
 
 
 def common_notices(spark: SparkSession, notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
@@ -111,25 +103,24 @@ def find_licenses(
         .withColumn("template", F.xxhash64("license", "shingles"))
     )
     bands = banding.bands(known.agg(F.min(F.size("shingles"))).first()[0] or 1)
-    index = lasting(
-        _probes(known, banding, bands, stride=1)
-        .select("key", F.when(F.col("is_band"), F.col("template")).alias("template"))
-        .distinct()
-    )
+    index = lasting(_banded(_windows(known), banding, bands).select("band", "template").distinct())
+    vocabulary = _windows(known).select("shingle").distinct()
     if index.count() <= max_broadcast_keys:
-        index, known = F.broadcast(index), F.broadcast(known)
+        index, vocabulary, known = map(F.broadcast, (index, vocabulary, known))
 
     texts = docs.select("doc_id", *named(variant=F.hash(whole_text()), words=_words()))
-    shingled = texts.select("doc_id", "variant", _shingles().alias("shingles"))
+    # A match starts with a template's shingle, so the other windows need not be hashed.
+    windows = _windows(texts.select("doc_id", "variant", _shingles().alias("shingles"))).join(
+        vocabulary, "shingle", "left_semi"
+    )
+    # One scan gathers the candidates and the shingles to verify them with, so no text is shuffled.
     # Both sets are bounded by the templates, however long or often repeated a document is.
     retrieved = (
-        _probes(shingled, banding, bands, banding.stride)
-        .join(index, "key")
+        _banded(windows, banding, bands)
+        .join(index, "band", "left")
+        .where(F.isnotnull("template") | (F.col("band_number") == 0))
         .groupBy("doc_id", "variant")
-        .agg(
-            F.collect_set("template").alias("templates"),
-            F.collect_set(F.when(~F.col("is_band"), F.col("key"))).alias("present"),
-        )
+        .agg(*named(templates=F.collect_set("template"), present=F.collect_set("shingle")))
         .withColumn("template", F.explode("templates"))
     )
     shared = F.size(F.array_intersect("shingles", "present"))
@@ -155,28 +146,24 @@ def _shingles() -> Column:
     )
 
 
-def _probes(rows: DataFrame, banding: Banding, bands: int, stride: int) -> DataFrame:
-    """Each row once per ``key`` that its ``shingles`` are looked up under.
+def _windows(rows: DataFrame) -> DataFrame:
+    """Each row once per window, with its ``start`` and its first ``shingle``."""
+    # An inner explode would have Spark compute the shingles again, to screen out empty arrays.
+    return rows.select("*", F.posexplode_outer("shingles").alias("start", "shingle"))
 
-    A window gives one key per band, and then the shingles up to the next window as they are.
-    These let the same scan gather what the exact comparison needs, so no text is shuffled.
-    """
-    last = F.size("shingles") - 1
-    start, probe = F.col("start"), F.col("probe")
 
-    def shingle(offset: Column | int) -> Column:
-        # Were this nullable, the join would compute every key twice to screen out nulls.
-        return F.coalesce(F.get("shingles", F.least(start + offset, last)), F.lit(0))
+def _banded(windows: DataFrame, banding: Banding, bands: int) -> DataFrame:
+    """Each window once per ``band_number``, with the hash of that ``band``."""
+    last = F.size("shingles") - 1
+    members = [F.get("shingles", F.least(F.col("start") + n, last)) for n in range(banding.window)]
 
     def min_hash(row: int) -> Column:
-        seed = probe * banding.rows + row
-        return F.least(*[F.xxhash64(seed, shingle(offset)) for offset in range(banding.window)])
+        seed = F.col("band_number") * banding.rows + row
+        return F.least(*[F.xxhash64(seed, F.get("members", n)) for n in range(banding.window)])
 
-    band = F.xxhash64(*map(min_hash, range(banding.rows)))
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride)))
     return (
-        rows.withColumn("start", F.explode(starts))
-        .withColumn("probe", F.explode(F.sequence(F.lit(0), F.lit(bands + stride - 1))))
-        .withColumn("is_band", probe < bands)
-        .withColumn("key", F.when(F.col("is_band"), band).otherwise(shingle(probe - bands)))
+        windows.withColumn("members", F.array(*members))
+        .drop("shingles")
+        .withColumn("band_number", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+        .withColumn("band", F.xxhash64(*map(min_hash, range(banding.rows))))
     )
