@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from liftframe.design import ARMS
 from liftframe.functions.columns import named
 from liftframe.operators.frames import in_arms, union_all
+from liftframe.operators.groups import Groups
 from liftframe.operators.skew import HotKeys
 from liftframe.sources.workspace import materialize
 
@@ -39,9 +40,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     form stars. The links never multiply, and a chain shrinks by a factor in each pass.
     """
     links = materialize(links)
-    size = links.count()
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links, size), size))
+        links = materialize(_small_star(_large_star(links)))
     leaves = links.select(*named(node="high", root="low"))
     return union_all([leaves, links.select(*named(node="low", root="low")).distinct()])
 
@@ -86,22 +86,21 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where(F.col("is_high") & (F.col("links") > 1)).isEmpty()
 
 
-def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("smallest"))
-
-
-def _large_star(links: DataFrame, size: int) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of every link on to that node's own smallest neighbour."""
-    onward = _smallest_neighbours(links).withColumnRenamed("high", "low")
-    moved = HotKeys.of(links, "low", at_most=size).join(links, onward, "left")
-    return moved.select("high", F.coalesce("smallest", "low").alias("low"))
+    around = Groups(_ends(links), ["node"], ["neighbour"])
+    return (
+        around.join(around.figures(smallest=F.min("neighbour")))
+        .where(F.col("neighbour") > F.col("node"))
+        .select(*named(high="neighbour", low=F.least("smallest", "node")))
+    )
 
 
-def _small_star(links: DataFrame, size: int) -> DataFrame:
+def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and all its smaller neighbours to the smallest of them."""
+    below = Groups(links, ["high"], ["low"])
     return (
-        HotKeys.of(links, "high", at_most=size)
-        .join(links, _smallest_neighbours(links))
+        below.join(below.figures(smallest=F.min("low")))
         .select(F.explode(F.array("high", "low")).alias("high"), F.col("smallest").alias("low"))
         .where(F.col("high") != F.col("low"))
         .distinct()
