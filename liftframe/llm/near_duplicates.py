@@ -23,7 +23,7 @@ from liftframe.functions.columns import named
 from liftframe.llm.arrays import offsets_of
 from liftframe.llm.batches import over_texts
 from liftframe.llm.documents import first_rows, whole_text
-from liftframe.llm.groups import Groups, shuffled
+from liftframe.operators.groups import Groups, shuffled
 from liftframe.llm.part_enum import PartEnum, Similarity
 from liftframe.llm.scratch import Scratch, lasting
 from liftframe.operators.audiences.linking import connected_components

@@ -30,7 +30,7 @@ from liftframe.llm.anchors import anchor_runs
 from liftframe.llm.arrays import equal_runs, merged_spans, offsets_of, owners, ranges, split_at
 from liftframe.llm.batches import SPANS, over_rows
 from liftframe.llm.documents import KEY, document_key, whole_text
-from liftframe.llm.groups import Groups, shuffled
+from liftframe.operators.groups import Groups, shuffled
 from liftframe.llm.scratch import Scratch, lasting
 from liftframe.operators.frames import union_all
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftframe.functions.columns import flag, named
+from liftframe.functions.columns import flag
 from liftframe.llm.arrays import equal_runs, slice_hashes
 from liftframe.llm.batches import over_texts
 from liftframe.llm.documents import bounded_sample, whole_text

@@ -51,9 +51,10 @@ def odd_documents(first_id: int = 9_000) -> list[Document]:
     draw = random.Random(0)
     twice, shared = prose(draw, 70), prose(draw, 70)
     texts = [
-        *(None, None, "", " ", " \t\n\v\f\r ", "one", "One", "one two", "a\0b \0", "x\xa0y\x1cz\x85"),
-        *("▁ ▁▁x <s> </s> 🙂 梦\U0010fffd ﬁ İß", " " * 40 + "far" + " " * 17, "ab" * 700, "la " * 150),
-        "z" * 5_000,
+        *(None, None, "", " ", " \t\n\v\f\r ", " " * 40 + "far" + " " * 17),
+        *("one", "One", "one two"),
+        *("a\0b \0", "x\xa0y\x1cz\x85", "▁ ▁▁x <s> </s> 🙂 梦\U0010fffd ﬁ İß"),
+        *("ab" * 700, "la " * 150, "z" * 5_000),
         prose(draw, 70_000),
         "\n" + shared.replace(" ", " \t") + "\n",
     ]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from liftframe.llm import jobs
 from liftframe.llm.exact_copies import drop_exact_copies, find_exact_copies
-from liftframe.llm.groups import Groups
+from liftframe.operators.groups import Groups
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import CLASHING, digest, documents, id_order, odd_documents
 
@@ -56,7 +56,8 @@ def test_a_group_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "32")
-    groups = Groups(session.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id) key"), ["key"], ["id"])
+    keyed = session.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    groups = Groups(keyed, ["key"], ["id"])
     joined = groups.join(groups.figures(size=F.count("*")))
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("size")).collect()
     assert sum(rows for _, rows, _ in tasks) == 90_000

@@ -22,7 +22,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpus import digest, documents, odd_documents, prose, stored_documents, word
 
 EXAMPLES = f"text string, spans {pii.ENTITIES}"
-FRAGMENTS = [*"a@.+-( )0é", "1", "25", "256", ".1", "a@b.c", "1.2.3.4", "4111111111111111", "5550123"]
+FRAGMENTS = [*"a@.+-( )0é", "1", "25", "256", ".1", "a@b.c", "1.2.3.4", "4" + "1" * 15, "5550123"]
 
 
 def spans_by_plain_patterns(text):
@@ -52,7 +52,8 @@ def letters(draw, count):
     for _ in range(count):
         name, place = (word(draw.randrange(10**5, 10**6)).title() for _ in range(2))
         parts = [f"greetings to {name}", f"shipped from {place}", name, place]
-        text = "🙂 " + " ".join(f"{prose(draw, 12, 30)} {part} {prose(draw, 3, 30)}" for part in parts)
+        padded = [f"{prose(draw, 12, 30)} {part} {prose(draw, 3, 30)}" for part in parts]
+        text = " ".join(["🙂", *padded])
         yield text, [Span("name", *mention.span()) for mention in re.finditer(name, text)]
 
 
@@ -106,7 +107,8 @@ def test_a_tagger_taught_by_cues_adds_secrets_and_keeps_the_base_spans(spark):
         secret, mailbox = f"{draw.getrandbits(160):040x}", f"me{draw.randrange(99)}@example.org"
         return f'{prose(draw, 20)} token = "{secret}" {prose(draw, 20)} {mailbox} {prose(draw, 9)}'
 
-    corpus = documents(spark, [(n, leaking() if n % 4 == 0 else prose(draw, 300)) for n in range(300)])
+    texts = [prose(draw, 300) if n % 4 else leaking() for n in range(300)]
+    corpus = documents(spark, enumerate(texts))
     tagger = pii.Tagger.fit(pii.label_by_patterns(corpus))
     rows = [(1, leaking()), *odd_documents()]
     found = pii.find_personal_data(documents(spark, rows), tagger).collect()
@@ -133,7 +135,7 @@ def test_the_job_keeps_all_base_spans_and_leaves_plain_prose_alone(spark, sample
         text = texts.pop(row.doc_id)
         base = spans_by_plain_patterns(text)
         listed = [":".join(map(str, span)) for span in base]
-        counts = [sum(span[0] == kind for span in base) for kind in ("email", "ip", "card", "phone")]
+        counts = [sum(span[0] == kind for span in base) for kind in pii.KINDS[:4]]
         assert row[1:6] == (*counts, digest(",".join(listed)))
         assert set(listed) <= set(row.spans.split(","))
         assert re.search("[0-9]", text) or not row.spans

@@ -61,7 +61,7 @@ def bytes_by_brute_force(rows, length):
     counts = Counter(hash(string) for _, text in rows for string in windows(utf8(text), length))
     for doc_id, text in rows:
         data = utf8(text)
-        repeats = [at for at, string in enumerate(windows(data, length)) if counts[hash(string)] > 1]
+        repeats = [at for at, own in enumerate(windows(data, length)) if counts[hash(own)] > 1]
         removed = covered(len(data), repeats, length)
         runs = sum(gone for gone, _ in groupby(removed.tolist()))
         kept = np.frombuffer(data, np.uint8)[~removed].tobytes()
@@ -117,7 +117,8 @@ def test_runs_cover_every_window_once_and_equal_windows_share_an_anchor(texts, a
         for at in range(start, start + count):
             places.append((text, at))
             assert anchors.setdefault(texts[text][at : at + window], value) == value
-    assert places == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - window + 1)]
+    starts = [range(len(text) - window + 1) for text in texts]
+    assert places == [(text, at) for text, own in enumerate(starts) for at in own]
 
 
 @pytest.mark.parametrize("window", [20, 3])

@@ -35,7 +35,8 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
     assert link.weights == pytest.approx(weights, abs=0.1)
     assert link.thresholds == pytest.approx(thresholds, abs=0.1)
     chances = link.probabilities(features)
-    assert chances.min() >= 0 and (chances @ link.grades).mean() == pytest.approx(labels.mean(), 0.01)
+    assert chances.min() >= 0
+    assert (chances @ link.grades).mean() == pytest.approx(labels.mean(), 0.01)
 
 
 def test_four_grades_are_told_apart_on_held_out_texts_and_odd_rows_pass(spark):

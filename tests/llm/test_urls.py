@@ -26,14 +26,15 @@ def labelled_urls(draw, count):
         suffix = "top" if fault == "suffix" else draw.choice(["com", "org", "net"])
         depth = draw.randint(7, 9) if fault == "depth" else draw.randint(0, 4)
         path = "/".join(word(draw.randrange(10**4)) for _ in range(depth))
-        query = "&".join(["k=v"] * (draw.randint(6, 9) if fault == "parameters" else draw.randint(0, 2)))
+        parameters = draw.randint(6, 9) if fault == "parameters" else draw.randint(0, 2)
+        query = "&".join(["k=v"] * parameters)
         yield f"https://{name}.{suffix}/{path}?{query}", fault is not None
 
 
 def test_the_longest_fitting_rule_decides_and_the_classifier_does_otherwise(spark):
     expected = {
-        "http://Sub.EXAMPLE.com/en/a?x=/1#y": ("sub.example.com", "/en/a", "example.com/en/", "block"),
-        "https://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "h://Sub.EXAMPLE.com/en/a?x=/1#y": ("sub.example.com", "/en/a", "example.com/en/", "block"),
+        "h://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "https://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
         "https://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "://net/fr/\nx": ("net", "/fr/\nx", "net/fr/", "block"),
@@ -72,7 +73,8 @@ def test_features_by_hand(spark):
 
 def test_empty_tables_allow_everything_and_judge_nothing(spark):
     untrained = urls.UrlClassifier.fit(frame(spark, LABELLED, []))
-    assert urls.judge_urls(pages_of(spark, [(1, "a://b")]), [], untrained).first().verdict == "allow"
+    pages = pages_of(spark, [(1, "a://b")])
+    assert urls.judge_urls(pages, [], untrained).first().verdict == "allow"
     assert urls.judge_urls(pages_of(spark, []), jobs.URL_RULES, untrained).collect() == []
 
 
