@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from liftframe.errors import QualityError
 from liftframe.operators.model import assignment, outcomes
 from liftframe.sources import schemas
 from liftframe.sources.csv_files import read_csv
@@ -16,6 +18,9 @@ from liftframe.sources.schemas import Table
 # The moment that reports look back from, unless a job is given another.
 REPORTING_TIME = datetime(2025, 4, 28, tzinfo=timezone.utc)
 
+# By default a stream ignores files a week older than its newest, as restored or moved ones may be.
+_ANY_FILE_AGE = "100000d"
+
 
 class Shop:
     """The tables in a folder, each a file or folder named ``<table>.parquet`` or ``<table>.csv``.
@@ -38,6 +43,7 @@ class Shop:
         """A table's rows as stored, repeats included."""
         if self.file_format == "csv":
             return read_csv(self.spark, self.path(table), table.schema)
+        self._require_columns(table)
         return self.spark.read.schema(table.schema).parquet(self.path(table))
 
     def version(self, *tables: Table) -> str:
@@ -45,11 +51,24 @@ class Shop:
         return "+".join(SharedPath(self.spark, self.path(table)).fingerprint() for table in tables)
 
     def stream(self, table: Table, files_per_batch: int = 1_000) -> DataFrame:
-        """A Parquet table as a stream of its present and future files."""
+        """A Parquet table as a stream of its present and future files, whatever their dates."""
+        self._require_columns(table)
         # Spark takes a plain path for a folder; as a pattern it may also be a single file.
         pattern = f"{self.folder}/{{{table.name}.parquet}}"
         reader = self.spark.readStream.schema(table.schema)
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_FILE_AGE}
+        return reader.options(**options).parquet(pattern)
+
+    def _require_columns(self, table: Table) -> None:
+        """Fail if the table's first file lacks a column, which Spark would fill with nulls."""
+        try:
+            stored = {name.lower() for name in self.spark.read.parquet(self.path(table)).columns}
+        except AnalysisException as error:
+            if error.getCondition() in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+                return
+            raise
+        if missing := [name for name in table.schema.names if name not in stored]:
+            raise QualityError(f"{self.path(table)} lacks the columns: {', '.join(missing)}")
 
     @cached_property
     def users(self) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial
+from functools import cache, partial
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftframe.sources.files import SharedPath
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -29,13 +33,14 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="liftframe-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """The name of a new folder in the shared space, which no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """A new folder in the shared space for the outputs of a job; its name is logged."""
+    folder = _unused_folder(spark, purpose)
+    logger.info("Writing the %s outputs to %s", purpose, folder)
+    return folder
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -45,13 +50,13 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition: str | None = None) -> DataFrame:
     """Compute rows once into a scratch table that lasts until the application ends.
 
     This cuts the lineage in a way that survives the loss of executors, and it tells the planner
     the true size of the rows, so that Spark broadcasts them only if they are small.
     """
-    stored, path = _write_scratch(rows)
+    stored, path = _write_scratch(rows, partition)
     path.delete_on_exit()
     return stored
 
@@ -93,9 +98,18 @@ def write_all(
     return dict(zip(outputs, run_together(spark, *writes)))
 
 
-def _write_scratch(rows: DataFrame) -> tuple[DataFrame, SharedPath]:
+def _write_scratch(rows: DataFrame, partition: str | None = None) -> tuple[DataFrame, SharedPath]:
     """Write rows to a folder that did not exist before, and so is this run's to remove."""
     spark = rows.sparkSession
-    path = fresh_folder(spark, "scratch")
-    rows.write.parquet(path, mode="errorifexists")
+    path = _unused_folder(spark, "scratch")
+    rows.write.parquet(path, mode="errorifexists", partitionBy=partition)
     return spark.read.schema(rows.schema).parquet(path), SharedPath(spark, path)
+
+
+def _unused_folder(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+@cache
+def _local_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="liftframe-")).as_uri()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta, timezone
@@ -29,11 +30,15 @@ def frame(spark: SparkSession, schema: Table | str, rows: Iterable[Sequence]) ->
     return spark.createDataFrame(_arrow(fields, rows), fields)
 
 
-def add_file(folder: str | Path, table: Table, rows: Iterable[Sequence]) -> None:
-    """Add one more Parquet file to a table of the folder."""
-    files = Path(folder) / f"{table.name}.parquet"
-    files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table.schema, rows), files / f"{uuid.uuid4().hex}.parquet")
+def add_file(
+    folder: str | Path, table: Table, rows: Iterable[Sequence], age: timedelta = timedelta(0)
+) -> None:
+    """Add one more Parquet file to a table of the folder, dated as if it were of this age."""
+    path = Path(folder) / f"{table.name}.parquet" / f"{uuid.uuid4().hex}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow(table.schema, rows), path)
+    modified = (datetime.now(timezone.utc) - age).timestamp()
+    os.utime(path, (modified, modified))
 
 
 def write_shop(folder: str | Path, tables: Mapping[Table, Iterable[Sequence]]) -> str:
