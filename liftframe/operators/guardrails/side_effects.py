@@ -73,7 +73,7 @@ def latency_guardrail(
     keys = [*BY_VARIANT, "page_type"]
     hot_users = HotKeys.of(loads, "user_id")
     histogram = materialize(
-        hot_users.join(hot_users.distinct(loads), members)
+        hot_users.join(loads, members, distinct=True)
         .where(F.col("loaded_at") >= F.col("assigned_at"))
         .groupBy(*keys, "latency_ms")
         .agg(F.count("*").alias("loads"))

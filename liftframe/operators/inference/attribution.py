@@ -37,7 +37,7 @@ def exposed_lift(members: DataFrame, exposures: DataFrame, events: DataFrame) ->
     shown = exposures.select("experiment_id", "user_id", "exposed_at").dropna()
     hot = HotKeys.of(shown, "experiment_id", "user_id")
     triggered = (
-        hot.join(hot.distinct(shown), members)
+        hot.join(shown, members, distinct=True)
         .where(F.col("exposed_at") >= F.col("assigned_at"))
         .groupBy(*MEMBER)
         .agg(F.min("exposed_at").alias("triggered_at"))

@@ -30,14 +30,7 @@ from liftframe.operators.inference.segments import (
     with_overall_counts,
 )
 from liftframe.operators.model.assignment import bucket_of, variant_of
-from liftframe.operators.model.outcomes import (
-    ATTRIBUTES,
-    distinct_assignments,
-    event_flags,
-    profiles,
-    with_device,
-)
-from liftframe.operators.skew import HotKeys
+from liftframe.operators.model.outcomes import ATTRIBUTES, event_flags, join_assignments, profiles
 
 
 def planned_split_test(
@@ -55,8 +48,7 @@ def sample_ratio_mismatch(
     users: DataFrame, assignments: DataFrame, plans: DataFrame, defaults: Design = DEFAULT_DESIGN
 ) -> DataFrame:
     """Test the split overall, per device and per day, before any assignment is dropped."""
-    hot_users = HotKeys.of(assignments, "user_id")
-    allocated = with_device(distinct_assignments(in_arms(assignments), hot_users), users, hot_users)
+    allocated = join_assignments(in_arms(assignments), profiles(users, "device"), "left")
     cuts = by_dimension(
         allocated,
         ["experiment_id", "variant"],

@@ -12,7 +12,7 @@ from liftframe.design import ADD_TO_CART, PRODUCT_VIEW, PURCHASE, SESSION_START
 from liftframe.functions.clock import DAY, WEEK, periods_between, shifted, utc_monday
 from liftframe.functions.columns import named
 from liftframe.operators.frames import join_null_safe, union_all
-from liftframe.operators.journeys.sequences import piece_no
+from liftframe.operators.journeys.sequences import trails
 from liftframe.operators.model.outcomes import profiles
 from liftframe.operators.model.summaries import BY_VARIANT
 from liftframe.operators.skew import HotKeys
@@ -25,6 +25,9 @@ ORDERED_STEPS = {
     "purchased": PURCHASE,
 }
 
+# Outcomes are first chained within runs of this many bits of pieces, to keep each list short.
+_CHAIN_BITS = 12
+
 
 def ordered_funnel(
     members: DataFrame,
@@ -47,20 +50,24 @@ def ordered_funnel(
     hot = HotKeys.of(marks, "user_id")
     windows = members.withColumn("closes_at", shifted("assigned_at", window))
     # Sorting by step within an instant lets events at the same time count in funnel order.
-    trail = F.sort_array(F.collect_set(F.struct("event_at", "step"))).alias("trail")
-
-    ordinary = (
-        marks.where(~hot.may_be_hot)
-        .groupBy("user_id")
-        .agg(trail)
-        .join(windows, "user_id")
-        .select(*BY_VARIANT, _walk(0).alias("reached"))
+    whole, pieces = trails(marks, hot, ["user_id"], ["event_at", "step"])
+    ordinary = whole.join(windows, "user_id").select(*BY_VARIANT, _walk(0).alias("reached"))
+
+    starts = range(len(names) + 1)
+    chain = F.sort_array(F.collect_list(F.struct("piece", "from_step")))
+    chained = F.aggregate(
+        chain,
+        F.lit(list(starts)),
+        lambda so_far, piece: F.transform(so_far, lambda reached: piece["from_step"][reached]),
+    )
+    busy = (
+        hot.join(pieces, windows)
+        .withColumn("from_step", F.array(*map(_walk, starts)))
+        .groupBy(*MEMBER, F.shiftright("piece", _CHAIN_BITS).alias("piece"))
+        .agg(chained.alias("from_step"))
+        .groupBy(*MEMBER)
+        .agg(chained[0].alias("reached"))
     )
-    pieces = marks.where(hot.may_be_hot).groupBy("user_id", piece_no(hot)).agg(trail)
-    outcomes = F.array(*[_walk(start) for start in range(len(names))], F.lit(len(names)))
-    chain = F.sort_array(F.collect_list(F.struct("piece", outcomes.alias("from_step"))))
-    chained = F.aggregate(chain, F.lit(0), lambda reached, piece: piece["from_step"][reached])
-    busy = hot.join(pieces, windows).groupBy(*MEMBER).agg(chained.alias("reached"))
 
     reached = F.col("reached")
     return (

@@ -2,26 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftframe.design import PURCHASE
-from liftframe.functions.clock import DAY, period_no
 from liftframe.functions.columns import holds, named
-from liftframe.operators.skew import HotKeys
+from liftframe.operators.skew import HotKeys, hot_row_count
 from liftframe.operators.timelines import dated
+from liftframe.sources.workspace import materialize
 
 SESSION = ("user_id", "session_id")
 
+_PIECES_PER_HOT_KEY = 4
+
 
 def session_events(events: DataFrame) -> DataFrame:
     """The events that belong to a visit: they have a user, a time and a session label."""
     return dated(events).where(F.col("session_id") != "")
 
 
-def piece_no(hot: HotKeys) -> Column:
-    """Cuts a hot key's events into stretches of time, which are shorter the hotter the keys are."""
-    return period_no("event_at", DAY / hot.slices).alias("piece")
+def trails(
+    rows: DataFrame, hot: HotKeys, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The sorted ``trail`` of each key's distinct values of ``order``.
+
+    Ordinary keys come whole, in the first frame. The hot ones are sorted across the cluster and cut
+    into rising ``piece`` numbers by row count, so that even a burst at one instant is split.
+    """
+    trail = F.sort_array(F.collect_set(F.struct(*order))).alias("trail")
+    whole = rows.where(~hot.is_hot).groupBy(*keys).agg(trail)
+    piece_rows = F.lit(max(hot_row_count(rows.sparkSession) // _PIECES_PER_HOT_KEY, 2))
+    pieces = (
+        rows.where(hot.is_hot)
+        .select(*keys, *order)
+        .distinct()
+        .orderBy(*keys, *order)
+        .withColumn("piece", F.call_function("div", F.monotonically_increasing_id(), piece_rows))
+        .groupBy(*keys, "piece")
+        .agg(trail)
+    )
+    # The numbers depend on how the sort was partitioned, so they are fixed before any second use.
+    return whole, materialize(pieces) if hot.hashes else pieces
 
 
 def session_sequences(events: DataFrame, hot_users: HotKeys) -> tuple[DataFrame, DataFrame]:
@@ -32,11 +55,10 @@ def session_sequences(events: DataFrame, hot_users: HotKeys) -> tuple[DataFrame,
     purchase (``bought_before``). Only these few values of a long visit ever meet in one task.
     """
     steps = session_events(events).where(F.isnotnull("event_name"))
-    hot = hot_users.narrowed(steps, "session_id")
-    ordered = F.sort_array(F.collect_set(F.struct("event_at", "event_id", "event_name")))
-    names = ordered["event_name"].alias("names")
-    whole = steps.where(~hot.may_be_hot).groupBy(*SESSION).agg(names)
-    pieces = steps.where(hot.may_be_hot).groupBy(*SESSION, piece_no(hot)).agg(names)
+    whole, pieces = (
+        part.withColumn("names", F.col("trail.event_name")).drop("trail")
+        for part in trails(steps, hot_users, SESSION, ["event_at", "event_id", "event_name"])
+    )
 
     visit = Window.partitionBy(*SESSION).orderBy("piece")
     earlier = visit.rowsBetween(Window.unboundedPreceding, -1)
@@ -49,4 +71,6 @@ def session_sequences(events: DataFrame, hot_users: HotKeys) -> tuple[DataFrame,
             bought_before=holds(F.max(F.array_contains("names", PURCHASE)).over(earlier)),
         ),
     )
-    return whole, pieces.join(context, [*SESSION, "piece"])
+    placed = pieces.join(context, [*SESSION, "piece"])
+    is_whole = F.isnull("previous") & F.isnull("following")
+    return whole.union(placed.where(is_whole).select(*whole.columns)), placed.where(~is_whole)

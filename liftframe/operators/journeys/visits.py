@@ -128,14 +128,17 @@ def _overlong_paths(
     """One row per overlong visit, whose ``path`` is spelled out only if it can make the top.
 
     Equal paths have equal lengths, so counting visits by length bounds how common a path can be.
-    A visit whose bound is below the last place among ordinary paths only counts towards the total.
+    A visit whose bound is below the last place among ordinary paths only counts towards the total,
+    and so does one that could at best tie with it and whose opening already loses that tie.
     """
     texts = (
         pieces.withColumn("names", _without_runs(F.col("previous")))
         .where(F.size("names") > 0)
         .select(*SESSION, "piece", F.array_join("names", PATH_SEPARATOR).alias("text"))
     )
-    sized = texts.groupBy(*SESSION).agg((F.sum(F.length("text") + 1) - 1).alias("length"))
+    sized = texts.groupBy(*SESSION).agg(
+        *named(length=F.sum(F.length("text") + 1) - 1, opening=F.min_by("text", "piece"))
+    )
     visits = with_device(sized, users, HotKeys.none("user_id")).withColumn(
         "alike", F.count("*").over(Window.partitionBy("device", "length"))
     )
@@ -144,10 +147,10 @@ def _overlong_paths(
     )
     last_place = _ranked(ordinary, top).where(F.col("path_rank") == top)
     visits = join_null_safe(visits, rivals, ["device", "length"], "left")
-    visits = join_null_safe(visits, last_place.select("device", "sessions"), ["device"], "left")
-    contenders = visits.where(
-        F.col("alike") + F.zeroifnull("ordinary_alike") >= F.zeroifnull("sessions")
-    )
+    to_beat = last_place.select("device", "sessions", F.col("path").alias("last_path"))
+    visits = join_null_safe(visits, to_beat, ["device"], "left")
+    lead = F.col("alike") + F.zeroifnull("ordinary_alike") - F.zeroifnull("sessions")
+    contenders = visits.where((lead > 0) | (lead == 0) & (F.col("opening") <= F.col("last_path")))
     in_order = F.sort_array(F.collect_list(F.struct("piece", "text")))["text"]
     paths = (
         texts.join(contenders, list(SESSION), "left_semi")

@@ -60,14 +60,17 @@ def profiles(users: DataFrame, *columns: str) -> DataFrame:
     return users.select("user_id", *columns).dropDuplicates(["user_id"])
 
 
-def with_device(rows: DataFrame, users: DataFrame, hot_users: HotKeys) -> DataFrame:
-    """Add the ``device`` of each row's user; null if the user is null or unknown."""
-    return hot_users.join(rows, profiles(users, "device"), "left")
+def with_device(
+    rows: DataFrame, users: DataFrame, hot_users: HotKeys, distinct: bool = False
+) -> DataFrame:
+    """The rows, or the distinct ones, with their user's ``device``; null for an unknown user."""
+    return hot_users.join(rows, profiles(users, "device"), "left", distinct)
 
 
-def distinct_assignments(assignments: DataFrame, hot_users: HotKeys) -> DataFrame:
-    """Assignments without their repeats; a user with differing rows keeps each."""
-    return hot_users.distinct(assignments.select(*ASSIGNMENTS.schema.names))
+def join_assignments(assignments: DataFrame, per_user: DataFrame, how: str = "inner") -> DataFrame:
+    """Join assignments, without their repeats, to a table of users; differing rows all stay."""
+    own = assignments.select(*ASSIGNMENTS.schema.names)
+    return HotKeys.of(own, "user_id").join(own, per_user, how, distinct=True)
 
 
 def active_users(
@@ -88,9 +91,7 @@ def attach_revenue(per_user: DataFrame, orders: DataFrame) -> DataFrame:
 
 def assigned_users(per_user: DataFrame, assignments: DataFrame) -> DataFrame:
     """Repeat each user's row for every one of their distinct assignments."""
-    owned = assignments.where(F.isnotnull("user_id"))
-    hot_users = HotKeys.of(owned, "user_id")
-    return hot_users.join(distinct_assignments(owned, hot_users), per_user)
+    return join_assignments(assignments.where(F.isnotnull("user_id")), per_user)
 
 
 def build_units(

@@ -12,12 +12,7 @@ from liftframe.functions.clock import DAY, HOUR, MINUTE, micros, micros_between,
 from liftframe.functions.columns import named, total
 from liftframe.operators.frames import union_all
 from liftframe.operators.model.assignment import experiment_ids, members
-from liftframe.operators.model.outcomes import (
-    distinct_assignments,
-    event_flags,
-    profiles,
-    with_device,
-)
+from liftframe.operators.model.outcomes import event_flags, join_assignments, profiles, with_device
 from liftframe.operators.skew import HotKeys
 from liftframe.operators.timelines import purchases, with_neighbour
 
@@ -30,9 +25,8 @@ def population_attrition(users: DataFrame, assignments: DataFrame, events: DataF
     accounts = profiles(users).join(event_flags(events), "user_id", "left")
     standing = accounts.select("user_id", "purchased", F.isnotnull("purchased").alias("active"))
     known = F.col("analysed") + F.col("inactive")
-    hot_users = HotKeys.of(assignments, "user_id")
     return (
-        hot_users.join(distinct_assignments(assignments, hot_users), standing, "left")
+        join_assignments(assignments, standing, "left")
         .groupBy("experiment_id", "variant")
         .agg(
             *named(
@@ -93,7 +87,7 @@ def event_delay_audit(users: DataFrame, events: DataFrame) -> DataFrame:
     delay = F.col("delay")
     minute, hour, day = micros(MINUTE), micros(HOUR), micros(DAY)
     return (
-        with_device(hot_users.distinct(arrivals), users, hot_users)
+        with_device(arrivals, users, hot_users, distinct=True)
         .groupBy("received_date", "device")
         .agg(
             *named(

@@ -110,7 +110,7 @@ def spending_around_assignment(members: DataFrame, orders: DataFrame, span: time
     period = F.col("period")
     hot_users = HotKeys.of(priced, "user_id")
     spent = (
-        hot_users.join(hot_users.distinct(priced), members)
+        hot_users.join(priced, members, distinct=True)
         .withColumn("period", periods_between("assigned_at", "ordered_at", span))
         .where(period.isin(-1, 0))
         .groupBy("experiment_id", "user_id")

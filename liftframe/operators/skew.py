@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 logger = logging.getLogger(__name__)
@@ -20,12 +20,17 @@ logger = logging.getLogger(__name__)
 HOT_ROWS_SETTING = "spark.liftframe.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 
-# A key that is not among this many of the largest holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+# Keys are known by a hash of this range, which bounds their list however many of them are hot.
+HASH_RANGE = 2**20
 
-_MAX_SLICES = 4_096
+_MAX_SLICES = 4**8
 _PROBED_ROWS_PER_HOT_KEY = 100
-_PROBED_ROWS_PER_SLICE = 10
+_PROBED_ROWS_PER_SLICE = 20
+
+
+def hot_row_count(spark: SparkSession) -> int:
+    """The number of rows from which a key counts as hot."""
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
 @dataclass(frozen=True)
@@ -36,79 +41,86 @@ class HotKeys:
     """
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...]
-    slices: int
+    # For each number of slices, a power of four, the hashes of the keys that are cut into so many.
+    hashes: Mapping[int, Sequence[int]]
 
     @classmethod
     def of(cls, rows: DataFrame, *columns: str, at_most: float = math.inf) -> HotKeys:
         """Estimate the hot keys now, with a pass over the key columns that shuffles very little.
 
-        The pass is skipped if ``at_most``, a known bound on the rows, is too low for a hot key.
+        The pass is skipped if ``at_most``, a known bound on a key's rows, is too low for a hot one.
         """
-        hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        hot_rows = hot_row_count(rows.sparkSession)
         if at_most < hot_rows:
             return cls.none(*columns)
         probed_rows = min(hot_rows, _PROBED_ROWS_PER_HOT_KEY)
-        largest = (
+        tier = F.ceil(F.log(4.0, F.max("count") / _PROBED_ROWS_PER_SLICE + 1))
+        found = (
             rows.select(F.xxhash64(*columns).alias("hash"))
             .sample(fraction=probed_rows / hot_rows, seed=0)
             .groupBy("hash")
             .count()
             .where(F.col("count") >= probed_rows)
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
+            .groupBy(F.pmod("hash", F.lit(HASH_RANGE)))
+            .agg(tier)
         )
-        if not largest:
-            return cls.none(*columns)
-        slices = min(1 + math.ceil(largest[0]["count"] / _PROBED_ROWS_PER_SLICE), _MAX_SLICES)
-        logger.info("Splitting %d hot values of %s into %d slices", len(largest), columns, slices)
-        return cls(columns, tuple(key["hash"] for key in largest), slices)
+        hashes: dict[int, list[int]] = {}
+        for key, power in found.collect():
+            hashes.setdefault(min(4**power, _MAX_SLICES), []).append(key)
+        for slices, keys in hashes.items():
+            logger.info("Splitting %d hot values of %s into %d slices", len(keys), columns, slices)
+        return cls(columns, hashes)
 
     @classmethod
     def none(cls, *columns: str) -> HotKeys:
         """For rows that are known to be few per key."""
-        return cls(columns, (), 1)
-
-    def narrowed(self, rows: DataFrame, *columns: str) -> HotKeys:
-        """The keys still hot when split by further columns; no pass is made if none was hot."""
-        finer = (*self.columns, *columns)
-        return HotKeys.of(rows, *finer) if self.hashes else HotKeys.none(*finer)
+        return cls(columns, {})
 
     @property
     def is_hot(self) -> Column:
-        """True on the rows of the keys that were found."""
-        if not self.hashes:
-            return F.lit(False)
-        return F.xxhash64(*self.columns).isin(*self.hashes)
-
-    @property
-    def may_be_hot(self) -> Column:
-        """True on the rows of every hot key, which is all rows if there were too many to list."""
-        return F.lit(True) if len(self.hashes) == MAX_HOT_KEYS else self.is_hot
+        """True on the rows of the keys that were found, and of the few that share their hash."""
+        return self._slices > 1
 
     def reduce(self, rows: DataFrame, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Run a chain of aggregations that all group by the key, among other columns.
 
-        Ordinary keys are shuffled once, and that serves the whole chain and any join on the key
-        after it. Hot keys take a shuffle per step, each time combined on the map side first.
+        Ordinary keys are shuffled once, and that serves the whole chain. Hot keys, which take a
+        second scan, are shuffled for each step, each time combined on the map side first.
         """
-        ordinary = steps(rows.where(~self.may_be_hot).repartition(*self.columns))
-        return ordinary.unionByName(steps(rows.where(self.may_be_hot))) if self.hashes else ordinary
+        ordinary = steps(rows.where(~self.is_hot).repartition(*self.columns))
+        return ordinary.unionByName(steps(rows.where(self.is_hot))) if self.hashes else ordinary
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """The distinct rows, by way of :meth:`reduce`."""
         return self.reduce(rows, lambda some: some.distinct())
 
-    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, table: DataFrame, how: str = "inner", distinct: bool = False
+    ) -> DataFrame:
         """Join rows to a table that has few rows per key, as an inner, left, semi or anti join.
 
         The rows of a hot key are dealt into slices by their content, which is stable when a task
-        is retried, and the table's rows for that key are copied to every slice.
+        is retried, and the table's rows for that key are copied to every slice. Repeats land in
+        the same slice, so with ``distinct`` the join's own shuffle removes them.
         """
         keys = list(self.columns)
-        if not self.hashes:
-            return rows.join(table, keys, how)
-        slices = F.when(self.is_hot, self.slices).otherwise(1)
-        dealt = rows.withColumn("_slice", F.pmod(F.hash(*rows.columns), slices))
-        copied = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
+        if self.hashes:
+            if distinct:
+                # No slice could part a flood of identical rows, so those are combined first.
+                rows = rows.where(~self.is_hot).unionByName(rows.where(self.is_hot).distinct())
+            rows = rows.withColumn("_slice", F.pmod(F.hash(*rows.columns), self._slices))
+            table = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), self._slices - 1)))
+            keys.append("_slice")
+        if distinct:
+            rows = rows.repartition(*keys).distinct()
+        return rows.join(table, keys, how).drop("_slice")
+
+    @property
+    def _slices(self) -> Column:
+        """The number of slices of each row's key; as text, because the lists may be long."""
+        names = ", ".join(f"`{name}`" for name in self.columns)
+        cases = [
+            f"WHEN pmod(xxhash64({names}), {HASH_RANGE}) IN ({', '.join(map(str, keys))}) THEN {n}"
+            for n, keys in self.hashes.items()
+        ]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)

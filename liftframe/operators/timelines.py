@@ -99,5 +99,5 @@ def with_neighbour(
     placed = rows.withColumn("_period", period_no(start, length))
     near = holds((F.col("_last") >= start) | (F.col("_next") <= end))
     hot = HotKeys.of(placed, "user_id", "_period")
-    matched = hot.join(hot.distinct(placed), bounds, "left")
+    matched = hot.join(placed, bounds, "left", distinct=True)
     return matched.select(*rows.columns, near.alias("has_neighbour"))

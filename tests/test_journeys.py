@@ -7,9 +7,11 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from liftframe.catalog import sql_for
-from liftframe.operators.journeys import cohorts, queries, visits
+from liftframe.operators.journeys import cohorts, queries, sequences, visits
+from liftframe.operators.skew import HotKeys
 from liftframe.sources.schemas import ASSIGNMENTS, EVENTS, USERS
 from tests.building import at, frame
 from tests.comparing import assert_same_rows, database, rows_of
@@ -77,3 +79,26 @@ def test_steps_count_only_in_order_and_within_the_week(spark, hours, reached):
     members = frame(spark, ASSIGNMENTS, [("u", "x", "control", at())])
     funnel = cohorts.ordered_funnel(members, frame(spark, EVENTS, events))
     assert rows_of(funnel) == [("x", "control", 1, *reached)]
+
+
+@pytest.mark.parametrize("microseconds_apart", [0, 2])
+def test_a_burst_of_events_is_cut_into_short_pieces(spark, microseconds_apart):
+    names, count = list(cohorts.ORDERED_STEPS.values()), 400_000
+    events = spark.range(count).select(
+        F.col("id").alias("event_id"),
+        *[F.lit("u").alias(name) for name in sequences.SESSION],
+        F.lit(names)[(F.col("id") * 4 / count).cast("int")].alias("event_name"),
+        F.timestamp_micros(F.unix_micros(F.lit(at())) + F.col("id") * microseconds_apart).alias(
+            "event_at"
+        ),
+    )
+    whole, pieces = sequences.session_sequences(events, HotKeys.of(events, "user_id"))
+    sizes = [size for (size,) in pieces.select(F.size("names")).collect()]
+    assert whole.isEmpty() and sum(sizes) == count and max(sizes) <= 25_000
+
+    users = frame(spark, USERS, [])
+    members = frame(spark, ASSIGNMENTS, [("u", "x", "control", at())])
+    assert rows_of(cohorts.ordered_funnel(members, events)) == [("x", "control", 1, 1, 1, 1, 1)]
+    assert rows_of(visits.top_session_paths(users, events)) == [(None, 1, ">".join(names), 1, 1.0)]
+    chances = rows_of(visits.purchase_chance_by_event(users, events))
+    assert_same_rows(chances, [(None, name, count // 4, 1.0) for name in names[:3]])

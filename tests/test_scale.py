@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftframe.catalog import all_queries
-from liftframe.operators import skew
 from liftframe.operators.audiences.linking import connected_components
 from liftframe.operators.ranks import with_ranks
 from liftframe.operators.skew import HotKeys
@@ -46,16 +45,17 @@ def test_a_split_join_equals_the_plain_one(spark, how):
     rows = frame(spark, "id long, key string", enumerate(keys))
     table = frame(spark, "key string, n int", [("hot", 1), ("hot", 2), ("cold", 3), (None, 4)])
     hot = HotKeys.of(rows, "key")
-    assert len(hot.hashes) == 3
+    assert sum(map(len, hot.hashes.values())) == 3
     assert_same_rows(rows_of(hot.join(rows, table, how)), rows_of(rows.join(table, "key", how)))
 
 
 @pytest.mark.usefixtures("small_keys_are_hot")
-def test_all_keys_are_suspect_once_the_hot_ones_overflow_their_list(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
-    rows = spark.range(60).selectExpr("id % 3 AS key")
+def test_any_number_of_hot_keys_is_split_each_by_its_own_size(spark):
+    rows = spark.range(50_000).selectExpr("if(id < 36000, id % 3000, if(id < 49000, -1, id)) key")
     hot = HotKeys.of(rows, "key")
-    assert (rows.where(hot.is_hot).count(), rows.where(hot.may_be_hot).count()) == (40, 60)
+    assert rows.where(~hot.is_hot & (F.col("key") < 3_000)).isEmpty()
+    assert rows.where(~hot.is_hot).count() > 990
+    assert (sorted(hot.hashes), len(hot.hashes[1_024])) == ([4, 1_024], 1)
 
 
 def test_the_model_scans_each_table_once_and_only_the_columns_it_needs(shuffling, sample_dir):
