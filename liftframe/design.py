@@ -69,8 +69,8 @@ class Design:
 
     @property
     def z_interval(self) -> float:
-        """Standard errors on either side of an estimate, as quoted in tables: 1.96 at 5%."""
-        return round(self.z_alpha, 2)
+        """Standard errors on either side of an estimate; at 5% the customary 1.96."""
+        return 1.96 if self.alpha == 0.05 else self.z_alpha
 
 
 DEFAULT_DESIGN = Design()

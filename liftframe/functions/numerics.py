@@ -34,21 +34,23 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_two_arms(
-    factors: pd.DataFrame, users: np.ndarray, conversions: np.ndarray, interactions: float = 0.0
+    factors: pd.DataFrame,
+    users: np.ndarray,
+    conversions: np.ndarray,
+    interactions: Sequence[float] = (),
 ) -> np.ndarray:
     """Fit a ridge logistic regression to an experiment's cells, and return their log-odds.
 
     ``factors`` has a row per cell. The counts and the result have a row per arm, control first,
     and a column per cell. The model has an intercept, a treatment effect and a coefficient per
-    factor value. With ``interactions``, each value also modifies the treatment effect, by a
-    coefficient whose prior spread is that fraction of the others'.
+    factor value. With ``interactions``, one per factor, each value also modifies the treatment
+    effect, by a coefficient whose prior spread is that fraction of the others'.
     """
     everyone = np.ones(users.size)
     treated = np.repeat([0.0, 1.0], len(factors))
     values = [np.tile(factors[name].to_numpy(), 2) for name in factors]
     terms = [(everyone, everyone), (everyone, treated), *((value, everyone) for value in values)]
-    if interactions:
-        terms += [(value, treated * interactions) for value in values]
+    terms += [(value, treated * spread) for value, spread in zip(values, interactions)]
 
     codes = level_codes([levels for levels, _ in terms])
     scale = np.array([weight for _, weight in terms])
@@ -92,8 +94,8 @@ def fit_logistic(
             step /= 2
         fitted += step
         if np.abs(step).max() < _TOLERANCE:
-            break
-    return fitted
+            return fitted
+    raise ArithmeticError(f"The logistic fit did not converge in {_NEWTON_STEPS} steps")
 
 
 def _conjugate_gradients(
@@ -150,9 +152,8 @@ def resample_block(blocks: pd.DataFrame, resamples: int) -> pd.DataFrame:
     """The users and cents that one block of an arm's amounts adds to each resample of the arm."""
     block = blocks.iloc[0]
     seed = int(block.seed) % 2**64
-    arm_size = block.block_users.sum()
-    shared, own = np.random.default_rng(seed), np.random.default_rng([seed, block.position + 1])
-    picks = shared.multinomial(arm_size, block.block_users / arm_size, resamples)[:, block.position]
+    picks = _picks_of_block(block.block_users, block.position, resamples, seed)
+    own = np.random.default_rng([seed, block.position, block.position + 1])
     return pd.DataFrame(
         {
             "experiment_id": block.experiment_id,
@@ -162,3 +163,21 @@ def resample_block(blocks: pd.DataFrame, resamples: int) -> pd.DataFrame:
             "cents": own.multinomial(picks, block.users / block.users.sum()) @ block.cents,
         }
     )
+
+
+def _picks_of_block(sizes: np.ndarray, position: int, resamples: int, seed: int) -> np.ndarray:
+    """One block's part of a multinomial draw over all blocks, by halving their range.
+
+    A range is split by the same draw for every block in it, so the parts add up to the arm.
+    """
+    low, high = 0, len(sizes)
+    picks = np.full(resamples, sizes.sum())
+    while high - low > 1:
+        middle = (low + high) // 2
+        share = sizes[low:middle].sum() / sizes[low:high].sum()
+        lower = np.random.default_rng([seed, low, high]).binomial(picks, share)
+        if position < middle:
+            high, picks = middle, lower
+        else:
+            low, picks = middle, picks - lower
+    return picks

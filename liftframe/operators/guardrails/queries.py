@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftframe.design import DEFAULT_DESIGN, Design
 from liftframe.operators.guardrails import bots, side_effects
 from liftframe.shop import Shop
 from liftframe.sources.schemas import PAGE_LOADS, REFUNDS
 
 
-def refund_guardrail(spark: SparkSession, data_dir: str) -> DataFrame:
+def refund_guardrail(
+    spark: SparkSession, data_dir: str, design: Design = DEFAULT_DESIGN
+) -> DataFrame:
     """Test whether more of treatment's buyers get refunds, and give each arm's net revenue."""
     shop = Shop(spark, data_dir)
-    return side_effects.refund_guardrail(shop.members, shop.orders, shop.read(REFUNDS))
+    return side_effects.refund_guardrail(shop.members, shop.orders, shop.read(REFUNDS), design)
 
 
 def latency_guardrail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,10 +24,12 @@ def latency_guardrail(spark: SparkSession, data_dir: str) -> DataFrame:
     return side_effects.latency_guardrail(shop.members, shop.read(PAGE_LOADS))
 
 
-def event_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_guardrails(
+    spark: SparkSession, data_dir: str, design: Design = DEFAULT_DESIGN
+) -> DataFrame:
     """Show for every kind of event whether a treatment moves it up, down or not at all."""
     shop = Shop(spark, data_dir)
-    return side_effects.event_guardrails(shop.members, shop.events)
+    return side_effects.event_guardrails(shop.members, shop.events, design)
 
 
 def bot_users(spark: SparkSession, data_dir: str) -> DataFrame:

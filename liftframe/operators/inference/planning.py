@@ -30,11 +30,15 @@ def required_sample_size(
     basis_points: Sequence[int] = (50, 100, 250, 500),
     design: Design = DEFAULT_DESIGN,
 ) -> DataFrame:
-    """For each experiment with a control arm and each effect, the users it needs and lacks."""
+    """The users that each experiment with a control arm needs and lacks.
+
+    There is a row for each of the effects, and for the design's to the nearest basis point.
+    """
+    effects = sorted({*basis_points, max(round(design.mde * 10_000), 1)})
     shortfall = F.col("required_users") - F.col("smaller_arm_users")
     return (
         counts.where(F.col("control_users") > 0)
-        .withColumn("mde_basis_points", F.explode(F.lit(list(basis_points))))
+        .withColumn("mde_basis_points", F.explode(F.lit(effects)))
         .select(
             "experiment_id",
             "mde_basis_points",
@@ -53,12 +57,12 @@ def required_sample_size(
     )
 
 
-def planned_design_decision(
-    counts: DataFrame, plans: DataFrame, defaults: Design = DEFAULT_DESIGN
-) -> DataFrame:
-    """Decide each experiment by its registered plan; unusable settings take the ``defaults``."""
-    planned = comparable(counts).join(plans, "experiment_id", "left")
-    settled = planned.select(
+def with_plans(counts: DataFrame, plans: DataFrame, defaults: Design = DEFAULT_DESIGN) -> DataFrame:
+    """Add each experiment's registered settings and the ``required_users`` that follow from them.
+
+    A setting that is missing or unusable is taken from the ``defaults``.
+    """
+    settled = counts.join(plans, "experiment_id", "left").select(
         *counts.columns,
         *named(
             share=fraction_or("treatment_share", defaults.treatment_share),
@@ -71,9 +75,16 @@ def planned_design_decision(
     required = users_per_arm(
         F.col("baseline"), F.col("mde"), critical_z("alpha"), normal_quantile("power")
     )
+    return settled.withColumn("required_users", required)
+
+
+def planned_design_decision(
+    counts: DataFrame, plans: DataFrame, defaults: Design = DEFAULT_DESIGN
+) -> DataFrame:
+    """Decide each experiment by its registered plan; unusable settings take the ``defaults``."""
+    planned = with_plans(comparable(counts), plans, defaults)
     return (
-        sample_ratio_test(two_proportion_test(settled), defaults, F.col("share"))
-        .withColumn("required_users", required)
+        sample_ratio_test(two_proportion_test(planned), defaults, F.col("share"))
         .select(
             "experiment_id",
             *named(absolute_lift=TwoRates().lift, significant=F.col("p_value") < F.col("alpha")),
@@ -86,9 +97,13 @@ def planned_design_decision(
 
 
 def enrolment_forecast(
-    units: DataFrame, as_of: datetime, lookback: timedelta = WEEK, design: Design = DEFAULT_DESIGN
+    units: DataFrame,
+    plans: DataFrame,
+    as_of: datetime,
+    lookback: timedelta = WEEK,
+    defaults: Design = DEFAULT_DESIGN,
 ) -> DataFrame:
-    """The days until both arms are large enough, if each keeps growing as it did in the lookback.
+    """The days until both arms are as large as planned, if each grows as it did in the lookback.
 
     ``days_to_go`` is 0 once they are. It is null when waiting will not help: an arm that is too
     small has stopped growing, or no sample size is defined for the baseline.
@@ -107,16 +122,12 @@ def enrolment_forecast(
         at_this_pace = F.ceil(F.try_divide(lacking * days, f"{arm}_recent"))
         waits.append(F.when(lacking <= 0, 0).otherwise(at_this_pace))
     control, treatment = waits
-    return (
-        comparable(counts)
-        .withColumn("required_users", required_users(F.lit(design.mde), design))
-        .select(
-            "experiment_id",
-            "required_users",
-            *named(
-                smaller_arm_users=smaller_arm(),
-                users_per_day=both_arms("recent") / days,
-                days_to_go=F.when(control.isNotNull() & treatment.isNotNull(), F.greatest(*waits)),
-            ),
-        )
+    return with_plans(comparable(counts), plans, defaults).select(
+        "experiment_id",
+        "required_users",
+        *named(
+            smaller_arm_users=smaller_arm(),
+            users_per_day=both_arms("recent") / days,
+            days_to_go=F.when(control.isNotNull() & treatment.isNotNull(), F.greatest(*waits)),
+        ),
     )

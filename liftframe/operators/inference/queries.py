@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liftframe.design import DEFAULT_DESIGN, Design
 from liftframe.functions import distributions
@@ -17,6 +18,7 @@ from liftframe.operators.inference import (
     randomization,
     segments,
 )
+from liftframe.operators.model.outcomes import build_units, event_flags
 from liftframe.shop import REPORTING_TIME, Shop
 from liftframe.sources.schemas import EXPOSURES, PLANS
 from liftframe.sources.workspace import materialize
@@ -52,9 +54,9 @@ def two_proportion_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return decision.two_proportion_test(pair_arms(spark, data_dir))
 
 
-def lift_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the 95% interval of each experiment's absolute lift."""
-    return decision.lift_interval(pair_arms(spark, data_dir))
+def lift_interval(spark: SparkSession, data_dir: str, design: Design = DEFAULT_DESIGN) -> DataFrame:
+    """Give the confidence interval of each experiment's absolute lift."""
+    return decision.lift_interval(pair_arms(spark, data_dir), design)
 
 
 def normal_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,39 +65,60 @@ def normal_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
     return two_proportion_test(spark, data_dir).select("experiment_id", "z_score", below)
 
 
-def power_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def power_check(spark: SparkSession, data_dir: str, design: Design = DEFAULT_DESIGN) -> DataFrame:
     """Say whether both arms of each experiment are large enough for the planned effect."""
-    return decision.power_check(pair_arms(spark, data_dir))
+    return decision.power_check(pair_arms(spark, data_dir), design)
 
 
-def ship_decision(spark: SparkSession, data_dir: str) -> DataFrame:
+def ship_decision(spark: SparkSession, data_dir: str, design: Design = DEFAULT_DESIGN) -> DataFrame:
     """Give each experiment's recommendation with just the four gates that it rests on."""
     gates = ["absolute_lift", "significant", "srm_passed", "adequately_powered"]
-    return analyze_experiments(spark, data_dir).select("experiment_id", *gates, "recommendation")
+    decisions = analyze_experiments(spark, data_dir, design)
+    return decisions.select("experiment_id", *gates, "recommendation")
 
 
-def required_sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size each experiment for effects from 0.5 to 5 points, and count the users still lacking."""
-    return planning.required_sample_size(pair_arms(spark, data_dir))
+def required_sample_size(
+    spark: SparkSession, data_dir: str, design: Design = DEFAULT_DESIGN
+) -> DataFrame:
+    """Size each experiment for several effects, and count the users still lacking.
+
+    The effects are 0.5, 1, 2.5 and 5 points, and the design's own to the nearest basis point.
+    """
+    return planning.required_sample_size(pair_arms(spark, data_dir), design=design)
 
 
 def enrolment_forecast(
-    spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_TIME
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = REPORTING_TIME,
+    design: Design = DEFAULT_DESIGN,
 ) -> DataFrame:
-    """Say how many more days each experiment must run, at last week's pace, to have its power."""
-    return planning.enrolment_forecast(Shop(spark, data_dir).units, as_of)
+    """Say how many more days each experiment must run, at last week's pace, to meet its plan.
+
+    Events that happened or were received at or after ``as_of`` are not looked at.
+    """
+    shop = Shop(spark, data_dir)
+    known = shop.events.where(F.greatest("event_at", "received_at") < as_of)
+    units = build_units(shop.users, shop.assignments, event_flags(known))
+    return planning.enrolment_forecast(units, shop.read(PLANS), as_of, defaults=design)
 
 
-def planned_design_decision(spark: SparkSession, data_dir: str) -> DataFrame:
+def planned_design_decision(
+    spark: SparkSession, data_dir: str, design: Design = DEFAULT_DESIGN
+) -> DataFrame:
     """Hold each experiment to the design that was registered for it."""
     plans = Shop(spark, data_dir).read(PLANS)
-    return planning.planned_design_decision(pair_arms(spark, data_dir), plans)
+    return planning.planned_design_decision(pair_arms(spark, data_dir), plans, design)
 
 
-def false_discovery_control(spark: SparkSession, data_dir: str) -> DataFrame:
+def false_discovery_control(
+    spark: SparkSession, data_dir: str, design: Design = DEFAULT_DESIGN
+) -> DataFrame:
     """Adjust the experiments' p-values for the number of experiments tested."""
     tests = decision.comparable(two_proportion_test(spark, data_dir))
-    return multiplicity.false_discovery_control(tests.select("experiment_id", "p_value"))
+    return multiplicity.false_discovery_control(
+        tests.select("experiment_id", "p_value"), design.alpha
+    )
 
 
 def bayesian_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +126,11 @@ def bayesian_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return bayesian.bayesian_conversion(pair_arms(spark, data_dir))
 
 
-def segment_lift_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_lift_tests(
+    spark: SparkSession, data_dir: str, design: Design = DEFAULT_DESIGN
+) -> DataFrame:
     """Test conversion separately for every device, channel and country."""
-    return segments.segment_lift_tests(Shop(spark, data_dir).units)
+    return segments.segment_lift_tests(Shop(spark, data_dir).units, design=design)
 
 
 def effect_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,37 +138,51 @@ def effect_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.effect_consistency(Shop(spark, data_dir).units)
 
 
-def effect_heterogeneity(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_heterogeneity(
+    spark: SparkSession, data_dir: str, design: Design = DEFAULT_DESIGN
+) -> DataFrame:
     """Test whether lift really differs between devices, channels, countries or days."""
-    return segments.effect_heterogeneity(Shop(spark, data_dir).units)
+    return segments.effect_heterogeneity(Shop(spark, data_dir).units, design=design)
 
 
-def stratified_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_lift(
+    spark: SparkSession, data_dir: str, design: Design = DEFAULT_DESIGN
+) -> DataFrame:
     """Estimate lift free of chance differences in the arms' mix of devices and channels."""
-    return segments.stratified_lift(Shop(spark, data_dir).units)
+    return segments.stratified_lift(Shop(spark, data_dir).units, design=design)
 
 
-def sample_ratio_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_ratio_mismatch(
+    spark: SparkSession, data_dir: str, design: Design = DEFAULT_DESIGN
+) -> DataFrame:
     """Compare arm sizes with the planned split, overall, by device and by day."""
     shop = Shop(spark, data_dir)
-    return randomization.sample_ratio_mismatch(shop.users, shop.assignments, shop.read(PLANS))
+    return randomization.sample_ratio_mismatch(
+        shop.users, shop.assignments, shop.read(PLANS), design
+    )
 
 
-def covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def covariate_balance(
+    spark: SparkSession, data_dir: str, design: Design = DEFAULT_DESIGN
+) -> DataFrame:
     """Test whether the arms differ in their users' devices, channels or countries."""
-    return randomization.covariate_balance(Shop(spark, data_dir).units)
+    return randomization.covariate_balance(Shop(spark, data_dir).units, design=design)
 
 
-def aa_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def aa_calibration(
+    spark: SparkSession, data_dir: str, design: Design = DEFAULT_DESIGN
+) -> DataFrame:
     """Measure the false alarm rate on a hundred splits of all users without any treatment."""
     shop = Shop(spark, data_dir)
-    return randomization.aa_calibration(shop.users, shop.events)
+    return randomization.aa_calibration(shop.users, shop.events, design=design)
 
 
-def attributed_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def attributed_conversion(
+    spark: SparkSession, data_dir: str, design: Design = DEFAULT_DESIGN
+) -> DataFrame:
     """Test all assigned users on their purchases in the first week after assignment."""
     shop = Shop(spark, data_dir)
-    return attribution.attributed_conversion(shop.members, shop.events)
+    return attribution.attributed_conversion(shop.members, shop.events, design=design)
 
 
 def exposed_lift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,10 +191,12 @@ def exposed_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.exposed_lift(shop.members, shop.read(EXPOSURES), shop.events)
 
 
-def sequential_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequential_test(
+    spark: SparkSession, data_dir: str, design: Design = DEFAULT_DESIGN
+) -> DataFrame:
     """Follow each experiment day by day and say from when it may be stopped."""
     shop = Shop(spark, data_dir)
-    return attribution.sequential_test(shop.members, shop.events)
+    return attribution.sequential_test(shop.members, shop.events, design=design)
 
 
 def novelty_check(spark: SparkSession, data_dir: str) -> DataFrame:

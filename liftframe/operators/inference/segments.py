@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftframe.design import ARMS, DEFAULT_DESIGN, Design
+from liftframe.design import DEFAULT_DESIGN, Design
 from liftframe.functions.columns import named, total
 from liftframe.functions.distributions import chi_square_p, normal_cdf
-from liftframe.functions.estimates import TwoRates, interval
+from liftframe.functions.estimates import TwoRates, interval, rate_variance
 from liftframe.operators.frames import arm_columns, both_arms, by_dimension, smaller_arm
 from liftframe.operators.inference.decision import COUNTS, comparable, conversion_test, pair_arms
 from liftframe.operators.model.outcomes import ATTRIBUTES, assignment_cohorts
@@ -86,31 +86,40 @@ def effect_consistency(
 def effect_heterogeneity(
     units: DataFrame,
     dimensions: Sequence[str] = (*ATTRIBUTES, "experiment_date"),
-    min_outcomes: int = 5,
     design: Design = DEFAULT_DESIGN,
 ) -> DataFrame:
     """Cochran's Q test of whether a dimension's segments differ in lift by more than chance.
 
-    A segment takes part if each arm has ``min_outcomes`` units that convert and as many that do
-    not. ``i_squared`` is the share of the lifts' spread that chance does not explain.
+    Every segment with units in both arms takes part; the others are ``skipped_segments``. Its
+    variance comes from rates with one hit and one miss added, so it stays positive where nobody
+    or everybody converts. ``i_squared`` is the share of the lifts' spread that chance does not
+    explain. A dimension with fewer than two segments has nulls in place of a test.
     """
-    rates, weight, lift = TwoRates(), F.col("weight"), F.col("lift")
-    misses = [F.col(f"{arm}_users") - F.col(f"{arm}_conversions") for arm in ARMS]
+    weight, lift = F.col("weight"), F.col("lift")
+    control, treatment = (
+        rate_variance((F.col(hits) + 1) / (F.col(size) + 2), size)
+        for hits, size in zip(arm_columns("conversions"), arm_columns("users"))
+    )
     dimension = Window.partitionBy(*BY_DIMENSION)
     common_lift = F.sum(weight * lift).over(dimension) / F.sum(weight).over(dimension)
-    degrees = F.col("segments") - 1
+    testable, degrees = F.col("segments") > 1, F.greatest(F.col("segments") - 1, F.lit(1))
     return (
         segment_counts(units, dimensions)
-        .where(F.least(*arm_columns("conversions"), *misses) >= min_outcomes)
-        .withColumns({"weight": 1 / rates.variance, "lift": rates.lift})
+        .withColumns({"weight": 1 / (control + treatment), "lift": TwoRates().lift})
         .withColumn("deviation", weight * (lift - common_lift) ** 2)
         .groupBy(*BY_DIMENSION)
-        .agg(*named(segments=F.count("*"), q_statistic=F.sum("deviation")))
-        .where(degrees > 0)
+        .agg(
+            *named(
+                segments=F.count(lift),
+                skipped_segments=F.count_if(lift.isNull()),
+                q_statistic=F.sum("deviation"),
+            )
+        )
         .withColumns(
             {
-                "i_squared": 1 - degrees / F.greatest("q_statistic", degrees),
-                "p_value": chi_square_p("q_statistic", degrees),
+                "q_statistic": F.when(testable, F.col("q_statistic")),
+                "i_squared": F.when(testable, 1 - degrees / F.greatest("q_statistic", degrees)),
+                "p_value": F.when(testable, chi_square_p("q_statistic", degrees)),
             }
         )
         .withColumn("heterogeneous", F.col("p_value") < design.alpha)

@@ -32,7 +32,8 @@ from liftframe.operators.model.outcomes import ATTRIBUTES
 from liftframe.sources.workspace import materialize, write_table
 
 # A trait's influence on the treatment's effect is shrunk 25 times as hard as its own effect.
-_INTERACTION_SCALE = 0.2
+# The device's is not, so that scores keep to the observed rate of every arm and device.
+_INTERACTION_SCALES = [1.0 if trait == "device" else 0.2 for trait in TRAITS]
 _UPLIFT_BANDS = 5
 
 _ODDS_RATIOS = """
@@ -104,7 +105,7 @@ def _score_cells(cells: DataFrame, min_users: int) -> DataFrame:
         held_users, held_conversions = (rows[pair].to_numpy().T for pair in check)
         if (users + held_users).sum(axis=1).min() < min_users:
             return pd.DataFrame()
-        model = partial(fit_two_arms, rows[list(TRAITS)], interactions=_INTERACTION_SCALE)
+        model = partial(fit_two_arms, rows[list(TRAITS)], interactions=_INTERACTION_SCALES)
         final = sigmoid(model(users + held_users, conversions + held_conversions))
         trial = sigmoid(model(users, conversions))
         return rows.assign(

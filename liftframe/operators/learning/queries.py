@@ -9,6 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftframe.design import DEFAULT_DESIGN, Design
 from liftframe.functions.clock import WEEK
 from liftframe.operators.learning import classifiers, clusters, effects, features, rules
 from liftframe.shop import REPORTING_TIME, Shop
@@ -58,8 +59,10 @@ def uplift_scores(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return effects.uplift_scores(members, output_dir or fresh_folder(spark, "uplift"))
 
 
-def responsive_segment_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def responsive_segment_discovery(
+    spark: SparkSession, data_dir: str, design: Design = DEFAULT_DESIGN
+) -> DataFrame:
     """Describe the users whom each treatment helps or harms most, and verify it on others."""
     shop = Shop(spark, data_dir)
     members = features.member_traits(shop.users, shop.members, shop.events)
-    return rules.responsive_segments(members, shop.orders)
+    return rules.responsive_segments(members, shop.orders, design=design)

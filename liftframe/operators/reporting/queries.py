@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftframe.design import DEFAULT_DESIGN, Design
 from liftframe.operators.inference import queries as inference
 from liftframe.operators.model import summaries
 from liftframe.operators.reporting import drilldown, funnels, panels
@@ -15,14 +16,18 @@ def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.headline_kpis(Shop(spark, data_dir).units_with_revenue)
 
 
-def gate_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_checklist(
+    spark: SparkSession, data_dir: str, design: Design = DEFAULT_DESIGN
+) -> DataFrame:
     """Show PASS or FAIL for each experiment's significance, sample ratio and power."""
-    return panels.gate_checklist(inference.analyze_experiments(spark, data_dir))
+    return panels.gate_checklist(inference.analyze_experiments(spark, data_dir, design))
 
 
-def statistical_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def statistical_evidence(
+    spark: SparkSession, data_dir: str, design: Design = DEFAULT_DESIGN
+) -> DataFrame:
     """Write out each decision's lift, p-value, interval and sample sizes for display."""
-    return panels.statistical_evidence(inference.analyze_experiments(spark, data_dir))
+    return panels.statistical_evidence(inference.analyze_experiments(spark, data_dir, design))
 
 
 def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,11 @@ import pytest
 
 from liftframe import Design
 from liftframe.catalog import sql_for
+from liftframe.design import ARMS
 from liftframe.errors import UndecidableError
 from liftframe.operators.inference import bayesian, decision, multiplicity, queries, segments
-from tests.building import frame
+from liftframe.sources.schemas import ASSIGNMENTS, EVENTS, PLANS, USERS
+from tests.building import add_file, at, frame, write_shop
 from tests.comparing import assert_same_rows, records, rows_of
 
 COUNTS = """
@@ -195,3 +197,49 @@ def test_splits_without_a_treatment_give_standard_normal_scores(spark, sample_di
     scores = [row.z_score for row in queries.aa_calibration(spark, sample_dir).collect()]
     assert abs(np.mean(scores)) < 0.3
     assert 0.8 < np.std(scores) < 1.2
+
+
+def test_a_segment_that_the_treatment_breaks_is_flagged_and_none_is_lost(spark):
+    schema = "experiment_id string, device string, variant string, users long, purchased long"
+    rows = [
+        ("broken", device, arm, 5_000, 0 if (device, arm) == ("tablet", "treatment") else 1_000)
+        for device in ("desktop", "mobile", "tablet")
+        for arm in ARMS
+    ]
+    rows += [("thin", "mobile", arm, 3, 0) for arm in ARMS] + [("thin", None, "control", 9, 1)]
+    tested = segments.effect_heterogeneity(frame(spark, schema, rows), ["device"])
+    broken, thin = sorted(tested.collect())
+    assert (broken.segments, broken.skipped_segments, broken.heterogeneous) == (3, 0, True)
+    # Two lifts of 0 with variance 0.32 / 5000, and one of -0.2 with half that, average to -0.1.
+    assert broken.q_statistic == pytest.approx(625, rel=0.01)
+    assert thin[2:] == (1, 1, None, None, None, None)
+
+
+def test_the_forecast_follows_each_plan_and_sees_nothing_after_its_date(spark, tmp_path):
+    users = [(f"u{n}", ARMS[n % 2], at(days=n // 20)) for n in range(280)]
+    events = [
+        (n, user, "s", "purchase" if n % 10 < 2 else "search", time, time)
+        for n, (user, _, time) in enumerate(users)
+    ]
+    plans = [("met", 0.2, 0.2, None), ("strict", 0.18, 0.025, None), ("weak", None, 0.1, 0.5)]
+    tables = {
+        USERS: [(user, at(), None, None, None) for user, _, _ in users],
+        ASSIGNMENTS: [(user, plan[0], arm, time) for user, arm, time in users for plan in plans],
+        EVENTS: events,
+        PLANS: [(name, None, None, None, b, mde, None, power, "") for name, b, mde, power in plans],
+    }
+    folder, as_of = write_shop(tmp_path, tables), at(days=14)
+    # Each arm has 140 users and gains 10 a day; a fifth of them buy.
+    expected = [("met", 82, 0), ("strict", 3_904, 377), ("weak", 145, 1)]
+    expected = [(name, required, 140, 20.0, days) for name, required, days in expected]
+    assert_same_rows(rows_of(queries.enrolment_forecast(spark, folder, as_of)), expected)
+
+    times = [(as_of, as_of), (at(), as_of)]
+    later = [(-1 - n, f"u{2 * n}", "s", "purchase", *times[n % 2]) for n in range(100)]
+    add_file(folder, EVENTS, later)
+    assert_same_rows(rows_of(queries.enrolment_forecast(spark, folder, as_of)), expected)
+
+
+def test_only_the_default_interval_uses_the_rounded_quantile():
+    assert Design().z_interval == 1.96
+    assert Design(alpha=0.1).z_interval == pytest.approx(1.6448536)

@@ -231,3 +231,19 @@ def test_lucky_segments_are_not_confirmed(spark, planted):
 def test_models_cope_with_odd_rows(spark, odd_dir, query):
     result = query(spark, odd_dir).toPandas()
     assert result.filter(["score", "p_value"]).iloc[:, 0].between(0, 1).all()
+
+
+def test_uplift_scores_follow_a_large_effect_on_one_device(spark, tmp_path):
+    rates = {("tablet", "control"): 0.1, ("tablet", "treatment"): 0.5}
+    rates |= {("mobile", "control"): 0.2, ("mobile", "treatment"): 0.2}
+    rows = [
+        (f"{device}-{arm}-{n}", device, arm, n % 10 < 10 * rate)
+        for (device, arm), rate in rates.items()
+        for n in range(1_000 if device == "tablet" else 5_000)
+    ]
+    members = frame(spark, "user_id string, device string, variant string, converted boolean", rows)
+    others = {name: F.lit("x") for name in ("experiment_id", *features.TRAITS) if name != "device"}
+    scored = effects.uplift_scores(members.withColumns(others), str(tmp_path))
+    tablets = scored.where(F.col("user_id").startswith("tablet"))
+    means = tablets.agg(F.avg("control_score"), F.avg("treatment_score")).first()
+    assert tuple(means) == pytest.approx((0.1, 0.5), abs=0.01)
