@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from liftframe.incremental.job import IncrementalJob
 from liftframe.operators.model.assignment import arm_entries, first_entry, is_valid_assignment
 from liftframe.sources.schemas import ASSIGNMENTS
-from liftframe.sources.store import KeyedTable, Log
+from liftframe.sources.state_tables import KeyedTable, Log
 from liftframe.sources.workspace import run_together
 
 _ENTRIES = "experiment_id string, user_id string, control_at timestamp, treatment_at timestamp"
@@ -25,7 +25,7 @@ class AssignmentRegistry(IncrementalJob):
         super().__init__(spark, folder)
         rejected = f"{ASSIGNMENTS.schema.toDDL()}, reason string"
         self.quarantine = Log(self.store, "quarantine", rejected, "assigned_at")
-        self.registry = KeyedTable(self.store, "registry", _ENTRIES, ["experiment_id", "user_id"])
+        self.registry = KeyedTable(self.store, "registry", _ENTRIES, ["user_id", "experiment_id"])
 
     def merge(self, assignments: DataFrame) -> None:
         reason = (

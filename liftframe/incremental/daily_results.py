@@ -10,7 +10,8 @@ from liftframe.incremental.job import IncrementalJob
 from liftframe.operators.frames import join_null_safe, union_all
 from liftframe.operators.model.outcomes import assignment_cohorts, build_units, event_flags
 from liftframe.operators.model.summaries import totals
-from liftframe.sources.store import KeyedTable, Log
+from liftframe.sources.state_tables import KeyedTable, Log
+from liftframe.sources.workspace import materialized
 
 _KEYS = ["experiment_id", "experiment_date", "variant"]
 _OLD = {"assigned_users": "old_users", "purchasers": "old_purchasers"}
@@ -44,33 +45,43 @@ class DailyResults(IncrementalJob):
 
     Users and assignments are complete each time. Events need only be the new ones, as earlier ones
     live on as one flag per user. Only rows that differ are written, and ``changes`` logs them.
+    If users and assignments are as they were, deliver with ``recount=False``: only the units of
+    users whose flag changes are then counted, and only their dates are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         flags = "user_id string, purchased int"
         self.activity = KeyedTable(self.store, "activity", flags, ["user_id"])
-        self.daily = KeyedTable(self.store, "daily", _DAILY, _KEYS)
+        self.daily = KeyedTable(self.store, "daily", _DAILY, _KEYS, by=["experiment_date"])
         self.changes = Log(self.store, "changes", _CHANGES, "restated_at")
 
-    def merge(self, users: DataFrame, assignments: DataFrame, events: DataFrame) -> None:
-        self.activity.merge(event_flags(events), purchased=F.max)
-        units = assignment_cohorts(build_units(users, assignments, self.activity.read()))
-        restated = totals(units, _KEYS).select(
-            *_KEYS, *named(assigned_users="users", purchasers="purchased")
-        )
-        outcome = F.col("outcome")
-        changed = self.changes.append(
-            compare_results(self.daily.read(), restated)
-            .where(outcome != "unchanged")
-            .withColumn("delivery_no", F.lit(len(self.store.deliveries) + 1))
-            .withColumn("restated_at", F.current_timestamp())
-        )
-        self.daily.upsert(changed.where(outcome != "deleted"), changed.where(outcome == "deleted"))
+    def merge(
+        self, users: DataFrame, assignments: DataFrame, events: DataFrame, recount: bool = True
+    ) -> None:
+        after = self.activity.merge(event_flags(events), purchased=F.max)
+        if recount:
+            self._restate(self.daily.read(), _counts(users, assignments, self.activity.read()))
+            return
+        before = self.activity.matching(after, committed=True)
+        signed = [
+            flags.withColumns({"users": F.lit(sign), "purchased": F.col("purchased") * sign})
+            for flags, sign in ((after, 1), (before, -1))
+        ]
+        affected = [rows.join(after, "user_id", "left_semi") for rows in (users, assignments)]
+        with materialized(_counts(*affected, union_all(signed))) as gains:
+            old = self.daily.matching(gains)
+            sums = [F.sum(name).alias(name) for name in _OLD]
+            self._restate(old, union_all([old, gains]).groupBy(*_KEYS).agg(*sums))
 
     def result(self) -> DataFrame:
         return self.daily.read()
 
+    def since_first_delivery(self) -> DataFrame:
+        """The table with each row's counts as first published, and how it has changed since."""
+        first = self.changes.read().where(F.col("delivery_no") == 1).select(*_KEYS, *_OLD)
+        return compare_results(first, self.result()).where(F.col("outcome") != "deleted")
+
     def last_restatement(self) -> DataFrame:
         """The table with each row's counts before the last delivery, and what that did to it."""
         logged = self.changes.read().where(F.col("delivery_no") == len(self.store.deliveries))
@@ -81,3 +92,19 @@ class DailyResults(IncrementalJob):
         }
         compared = join_null_safe(self.result(), before, _KEYS, "left")
         return compared.withColumns(kept).fillna("unchanged", "outcome")
+
+    def _restate(self, old: DataFrame, new: DataFrame) -> None:
+        outcome = F.col("outcome")
+        changed = self.changes.append(
+            compare_results(old, new)
+            .where(outcome != "unchanged")
+            .withColumn("delivery_no", F.lit(len(self.store.deliveries) + 1))
+            .withColumn("restated_at", F.current_timestamp())
+        )
+        self.daily.upsert(changed.where(outcome != "deleted"), changed.where(outcome == "deleted"))
+
+
+def _counts(users: DataFrame, assignments: DataFrame, activity: DataFrame) -> DataFrame:
+    units = assignment_cohorts(build_units(users, assignments, activity))
+    counts = named(assigned_users="users", purchasers="purchased")
+    return totals(units, _KEYS).select(*_KEYS, *counts)

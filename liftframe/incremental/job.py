@@ -11,7 +11,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftframe.sources.store import KeyedTable, Log, Store
+from liftframe.sources.state_tables import KeyedTable, Log
+from liftframe.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
@@ -22,13 +23,13 @@ class IncrementalJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.store = Store(spark, folder)
 
-    def deliver(self, name: str, *rows: DataFrame) -> bool:
+    def deliver(self, name: str, *rows: DataFrame, **options: bool) -> bool:
         """Merge a delivery, all of it or nothing; false if one of this name is already applied."""
-        if name in self.store.deliveries:
+        if self._has(name):
             logger.info("Skipping %s, which %s has already", name, self.store.folder)
             return False
         with self.store.commit(name):
-            self.merge(*rows)
+            self.merge(*rows, **options)
         logger.info("Merged %s into %s", name, self.store.folder)
         return True
 
@@ -47,6 +48,9 @@ class IncrementalJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last delivery."""
 
+    def _has(self, delivery: str) -> bool:
+        return delivery in self.store.deliveries
+
 
 def deliveries(rows: DataFrame, clock: str, cuts: Sequence[datetime]) -> dict[str, DataFrame]:
     """Cut an archive into named deliveries at the given instants; undated rows go in the last."""

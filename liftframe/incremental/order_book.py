@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftframe.incremental.job import IncrementalJob
-from liftframe.sources.store import KeyedTable
+from liftframe.sources.state_tables import KeyedTable
 
 _ORDER_VALUES = ("user_id", "ordered_at", "revenue")
 _ORDERS = """

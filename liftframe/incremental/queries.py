@@ -1,8 +1,7 @@
 """The incremental jobs, brought up to date from a folder of shop tables.
 
 Each keeps its state in ``output_dir``, or else in a fresh shared folder. Given the folder of an
-earlier run, it resumes there. Deliveries are named after the version of the input files, so they
-are skipped while those are unchanged, and merged again, for their new rows, once they have changed.
+earlier run, it resumes there and merges only the input files that are new or have been replaced.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from liftframe.functions.clock import WEEK
+from liftframe.incremental.arrivals import Arrival
 from liftframe.incremental.assignment_registry import AssignmentRegistry
 from liftframe.incremental.daily_results import DailyResults
 from liftframe.incremental.job import deliveries
@@ -35,10 +35,11 @@ def user_outcomes_upsert(
     """Merge events and orders, period by period, into one stored outcome row per user."""
     shop = Shop(spark, data_dir)
     job = UserOutcomes(spark, output_dir or fresh_folder(spark, "user_outcomes"))
-    version = shop.version(EVENTS, ORDERS)
-    orders = deliveries(shop.orders, "ordered_at", cuts)
-    for period, events in deliveries(shop.events, "received_at", cuts).items():
-        job.deliver(f"{period} of {version}", events, orders[period])
+    if arrival := Arrival(job.store, shop, EVENTS, ORDERS):
+        orders = deliveries(arrival.rows(ORDERS), "ordered_at", cuts)
+        for period, events in deliveries(arrival.rows(EVENTS), "received_at", cuts).items():
+            job.deliver(f"{period} of {arrival.name}", events, orders[period])
+        arrival.mark_read()
     return job.result()
 
 
@@ -51,9 +52,10 @@ def first_assignment_upsert(
     """Merge assignments, period by period, into a registry of each user's first arm."""
     shop = Shop(spark, data_dir)
     job = AssignmentRegistry(spark, output_dir or fresh_folder(spark, "assignment_registry"))
-    version = shop.version(ASSIGNMENTS)
-    for period, assignments in deliveries(shop.assignments, "assigned_at", cuts).items():
-        job.deliver(f"{period} of {version}", assignments)
+    if arrival := Arrival(job.store, shop, ASSIGNMENTS):
+        for period, rows in deliveries(arrival.rows(ASSIGNMENTS), "assigned_at", cuts).items():
+            job.deliver(f"{period} of {arrival.name}", rows)
+        arrival.mark_read()
     return job.result()
 
 
@@ -63,8 +65,10 @@ def order_changes_merge(
     """Store the orders, then bring them up to date with their inserts, updates and deletes."""
     shop = Shop(spark, data_dir)
     job = OrderBook(spark, output_dir or fresh_folder(spark, "order_book"))
-    job.load(f"orders {shop.version(ORDERS)}", shop.orders)
-    job.deliver(f"changes {shop.version(ORDER_CHANGES)}", shop.read(ORDER_CHANGES))
+    for table, apply in ((ORDERS, job.load), (ORDER_CHANGES, job.deliver)):
+        if arrival := Arrival(job.store, shop, table):
+            apply(arrival.name, arrival.rows(table))
+            arrival.mark_read()
     return job.result()
 
 
@@ -77,10 +81,14 @@ def daily_results_backfill(
     """Publish daily results as of a cutoff, then show how the later events restate them."""
     shop = Shop(spark, data_dir)
     job = DailyResults(spark, output_dir or fresh_folder(spark, "daily_results"))
-    version = shop.version(USERS, ASSIGNMENTS, EVENTS)
-    for period, events in deliveries(shop.events, "received_at", [cutoff]).items():
-        job.deliver(f"{period} of {version}", shop.users, shop.assignments, events)
-    return job.last_restatement()
+    if arrival := Arrival(job.store, shop, USERS, ASSIGNMENTS, EVENTS):
+        recount = arrival.has(USERS) or arrival.has(ASSIGNMENTS)
+        for period, events in deliveries(arrival.rows(EVENTS), "received_at", [cutoff]).items():
+            name = f"{period} of {arrival.name}"
+            job.deliver(name, shop.users, shop.assignments, events, recount=recount)
+            recount = False
+        arrival.mark_read()
+    return job.since_first_delivery()
 
 
 def readout_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

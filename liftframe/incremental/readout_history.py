@@ -12,7 +12,8 @@ from liftframe.incremental.job import IncrementalJob
 from liftframe.operators.frames import in_arms
 from liftframe.operators.model.outcomes import build_units
 from liftframe.operators.model.summaries import BY_VARIANT
-from liftframe.sources.store import KeyedTable
+from liftframe.sources.state_tables import KeyedTable
+from liftframe.sources.workspace import materialized
 
 _SNAPSHOTS = """
     snapshot_date date, experiment_id string, variant string,
@@ -50,7 +51,8 @@ def count_spans(users: DataFrame, assignments: DataFrame, events: DataFrame) ->
 class ReadoutHistory(IncrementalJob):
     """Keeps a snapshot of all arms for each UTC date on which events were received.
 
-    Deliver the complete users, assignments and events; only the missing dates are added.
+    Deliver the complete users, assignments and events. Only snapshots that are missing, or that the
+    new input changes, are written, and the history then equals a full rebuild.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -58,23 +60,21 @@ class ReadoutHistory(IncrementalJob):
         self.history = KeyedTable(self.store, "history", _SNAPSHOTS, ["snapshot_date", *BY_VARIANT])
 
     def merge(self, users: DataFrame, assignments: DataFrame, events: DataFrame) -> None:
-        stored = self.history.read().select("snapshot_date")
-        # The latest stored date may have been taken before its day was over, so it is taken again.
-        closed = stored.where(F.col("snapshot_date") < stored.agg(F.max("snapshot_date")).scalar())
-        missing = (
-            events.select(utc_date("received_at").alias("snapshot_date"))
-            .distinct()
-            .join(closed, "snapshot_date", "left_anti")
-            .agg(F.collect_list("snapshot_date"))
-        )
+        dates = events.agg(F.collect_set(utc_date("received_at")))
         since, until = F.col("since"), F.col("until")
         covered = F.filter("dates", lambda date: (date >= since) & ~holds(date >= until))
-        self.history.upsert(
+        stored = self.history.read()
+        rebuilt = (
             count_spans(users, assignments, events)
-            .withColumn("dates", missing.scalar())
+            .withColumn("dates", dates.scalar())
             .withColumn("snapshot_date", F.explode(covered))
             .withColumn("conversion_rate", F.col("purchasers") / F.col("users"))
         )
+        with materialized(rebuilt.select(*stored.columns)) as current:
+            self.history.upsert(
+                current.subtract(stored),
+                delete=stored.join(current, list(self.history.keys), "left_anti"),
+            )
 
     def result(self) -> DataFrame:
         return self.history.read()

@@ -10,7 +10,8 @@ from liftframe.functions.columns import named
 from liftframe.incremental.job import IncrementalJob
 from liftframe.operators.frames import union_all
 from liftframe.operators.model.outcomes import step_indicators
-from liftframe.sources.store import KeyedTable, Log, Store
+from liftframe.sources.state_tables import KeyedTable, Log
+from liftframe.sources.store import Store
 from liftframe.sources.workspace import run_together
 
 _OUTCOMES = """

@@ -24,6 +24,10 @@ class SharedPath:
         """The sorted names in this folder."""
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes at or below this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def fingerprint(self) -> str:
         """A text that changes when files at or below this path are added, removed or replaced."""
         content = self._system.getContentSummary(self._path)

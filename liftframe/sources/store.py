@@ -11,53 +11,65 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from liftframe.functions.clock import WEEK, period_start, shifted, utc_date
-from liftframe.functions.columns import ColumnOrName
-from liftframe.operators.frames import join_null_safe, union_all
 from liftframe.sources.files import SharedPath
-from liftframe.sources.workspace import materialized
 
-# A keyed table is rewritten whole once reading it takes this many sets of changes.
-MAX_CHANGE_SETS = 16
+# How many partitions a new store cuts its keyed tables into.
+BUCKETS_SETTING = "spark.liftframe.stateBuckets"
+DEFAULT_BUCKETS = 16
 
 _COMMIT_NUMBERS = range(1, 10**8)
 
 
 class Store:
-    """A folder of tables, with the names of the ``deliveries`` that they reflect."""
+    """A folder of partitioned tables, with a record of the deliveries that they reflect."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._records: list[dict] = []
         self._load()
 
     @contextmanager
-    def commit(self, delivery: str | None = None) -> Iterator[None]:
+    def commit(self, delivery: str | None = None, files: Sequence[str] = ()) -> Iterator[None]:
         """Publish all writes of the ``with`` block at once, or none of them if it fails."""
         try:
             yield
-            applied = self.deliveries if delivery is None else [*self.deliveries, delivery]
-            state = json.dumps({"deliveries": applied, "parts": self._parts})
-            self._commit_file(self._commits + 1).create_text(state)
+            self.last_delivery = delivery or self.last_delivery
+            state = {"last_delivery": self.last_delivery, "buckets": self.buckets}
+            state |= {"parts": self._parts, "record": {"delivery": delivery, "files": list(files)}}
+            self._commit_file(self.version).create_text(json.dumps(state))
         except BaseException:
             self._load()
             raise
-        self._commits, self.deliveries = self._commits + 1, applied
+        self.version += 1
+
+    @property
+    def deliveries(self) -> list[str]:
+        """The names of all applied deliveries, in order."""
+        return [record["delivery"] for record in self._history() if record["delivery"]]
+
+    @property
+    def files(self) -> set[str]:
+        """The input files that commits have noted as read."""
+        return {file for record in self._history() for file in record["files"]}
 
     def parts(self, table: str) -> list[str]:
         """The folders that hold a table's rows, relative to the store."""
         return self._parts.get(table, [])
 
+    def partitions(self, table: str) -> dict[str, list[str]]:
+        """The parts of each of a table's partitions, oldest first."""
+        by_label = defaultdict(list)
+        for part in self.parts(table):
+            by_label[part.rpartition("=")[2]].append(part)
+        return by_label
+
     def read(self, parts: Sequence[str], schema: str) -> DataFrame:
         """The rows in some folders. Later commits do not change the frame."""
         if not parts:
@@ -66,170 +78,37 @@ class Store:
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def write(
-        self, table: str, rows: DataFrame, partition: str | None = None, replace: Sequence[str] = ()
+        self, table: str, rows: DataFrame, partition: str, replace: Sequence[str] = ()
     ) -> list[str]:
         """Within a commit, add rows to a table in place of some parts; gives the new parts."""
-        part = f"{table}/{self._commits + 1:08d}-{uuid.uuid4().hex[:8]}"
+        part = f"{table}/{self.version:08d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.folder}/{part}"
-        rows.write.parquet(path, mode="errorifexists", partitionBy=partition)
-        added = [part]
-        if partition:
-            names = SharedPath(self.spark, path).names()
-            added = [f"{part}/{name}" for name in names if name.startswith(f"{partition}=")]
-        self._parts[table] = [*(old for old in self.parts(table) if old not in replace), *added]
+        # Rebalancing gives a quiet partition one file and splits a busy one among many tasks.
+        rows.hint("rebalance", partition).write.parquet(path, "errorifexists", partition)
+        names, gone = SharedPath(self.spark, path).names(), set(replace)
+        added = [f"{part}/{name}" for name in names if name.startswith(f"{partition}=")]
+        self._parts[table] = [*(old for old in self.parts(table) if old not in gone), *added]
         return added
 
     def _commit_file(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.folder}/_commits/{number:08d}.json")
 
+    def _history(self) -> list[dict]:
+        """What each commit applied. It is read when asked for, which a stream never does."""
+        for number in range(len(self._records) + 1, self.version):
+            self._records.append(json.loads(self._commit_file(number).read_text())["record"])
+        return self._records
+
     def _load(self) -> None:
         # Commits are numbered without gaps, so the last is found without listing them all.
-        self._commits = last = bisect_left(
+        last = bisect_left(
             _COMMIT_NUMBERS, True, key=lambda number: not self._commit_file(number).exists()
         )
-        state = json.loads(self._commit_file(last).read_text()) if last else {}
-        self.deliveries: list[str] = state.get("deliveries", [])
-        self._parts: dict[str, list[str]] = state.get("parts", {})
-
-
-@dataclass(frozen=True)
-class Log:
-    """A table that only grows, laid out in folders by the period of its ``clock`` column."""
-
-    store: Store
-    name: str
-    schema: str
-    clock: str
-    period: timedelta = WEEK
-    partition: str = "period"
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self.store.read(self.store.parts(self.name), self.schema)
-
-    def around(self, rows: DataFrame, at: str, reach: timedelta = timedelta(0)) -> DataFrame:
-        """Read just the periods within ``reach``, at most one period, of the rows' times ``at``."""
-        parts = self.store.parts(self.name)
-        if parts:
-            labels = F.array(*[self._label(shifted(at, side * reach)) for side in (-1, 0, 1)])
-            wanted = {label for (label,) in rows.select(F.explode(labels)).distinct().collect()}
-            parts = [part for part in parts if _label_of(part) in wanted]
-        return self.store.read(parts, self.schema)
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as stored, which spares computing them again."""
-        return self.store.read(self._write(rows), self.schema)
-
-    def admit(self, rows: DataFrame, *key: str) -> DataFrame:
-        """Append the rows whose key the log has not seen, once each, and return them.
-
-        A repeat has the same clock value as its original however late it comes, so only the
-        periods that the rows fall in need to be searched.
-        """
-        distinct = _conform(rows, self.schema).distinct()
-        seen = self.around(rows, self.clock).select(*key)
-        return self.append(join_null_safe(distinct, seen, key, "left_anti"))
-
-    def compact(self) -> None:
-        """Gather each period that several deliveries have written to into a single folder."""
-        parts = self.store.parts(self.name)
-        folders = Counter(map(_label_of, parts))
-        scattered = [part for part in parts if folders[_label_of(part)] > 1]
-        self._write(self.store.read(scattered, self.schema), scattered)
-
-    def _write(self, rows: DataFrame, replace: Sequence[str] = ()) -> list[str]:
-        labelled = _conform(rows, self.schema).withColumn(self.partition, self._label(self.clock))
-        # Rebalancing gives a quiet period one file and splits a busy one among many tasks.
-        balanced = labelled.hint("rebalance", self.partition)
-        return self.store.write(self.name, balanced, self.partition, replace)
-
-    def _label(self, moment: ColumnOrName) -> Column:
-        first_day = utc_date(period_start(moment, self.period)).cast("string")
-        return F.coalesce(first_day, F.lit("undated"))
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key. A change writes only the changed rows; the latest one wins."""
-
-    store: Store
-    name: str
-    schema: str
-    keys: Sequence[str]
-
-    @property
-    def is_new(self) -> bool:
-        """Whether the table has never been written to."""
-        return not self.store.parts(self.name)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._current(self._versions())
-
-    def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The current rows that agree with any aggregated ``rows`` in the key, or a part of it."""
-        wanted = rows.select(*(on or self.keys))
-        return self._current(join_null_safe(self._versions(), wanted, wanted.columns, "left_semi"))
-
-    def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
-        """Remove the keys in ``delete``, insert or replace the rows, and return them as stored."""
-        version = F.lit(len(self.store.parts(self.name)))
-        changes = [_conform(rows, self.schema).withColumn("_deleted", F.lit(False))]
-        if delete is not None:
-            changes.append(delete.select(*self.keys, F.lit(True).alias("_deleted")))
-        written = self.store.write(self.name, union_all(changes).withColumn("_version", version))
-        if len(self.store.parts(self.name)) > MAX_CHANGE_SETS:
-            self.compact()
-        return _visible(self._versions(written))
-
-    def merge(
-        self,
-        rows: DataFrame,
-        on: Sequence[str] | None = None,
-        derive: Callable[[DataFrame], DataFrame] = lambda merged: merged,
-        **combine: Callable[[str], Column],
-    ) -> DataFrame:
-        """Aggregate the rows with their :meth:`matching` stored rows by key, and upsert that.
-
-        Each of the rows' other columns is summed, unless it is given another aggregate. Any
-        further columns of the table are added by ``derive``.
-        """
-        values = [name for name in rows.columns if name not in self.keys]
-        aggregates = [combine.get(name, F.sum)(name).alias(name) for name in values]
-        additions = rows.groupBy(*self.keys).agg(*aggregates)
-        if self.is_new:
-            return self.upsert(derive(additions))
-        # Stored, the additions have a known size; if small, they are broadcast and spare a shuffle.
-        with materialized(additions) as sized:
-            both = union_all([sized, self.matching(sized, on)])
-            return self.upsert(derive(both.groupBy(*self.keys).agg(*aggregates)))
-
-    def compact(self) -> None:
-        """Rewrite the table as its current rows, in key order so that key filters skip files."""
-        current = self.read().orderBy(*self.keys)
-        rows = current.withColumns({"_deleted": F.lit(False), "_version": F.lit(0)})
-        self.store.write(self.name, rows, replace=self.store.parts(self.name))
-
-    def _versions(self, parts: Sequence[str] | None = None) -> DataFrame:
-        schema = f"{self.schema}, _deleted boolean, _version int"
-        return self.store.read(parts or self.store.parts(self.name), schema)
-
-    def _current(self, versions: DataFrame) -> DataFrame:
-        if len(self.store.parts(self.name)) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"), "_deleted")
-            numbered = versions.withColumn("_age", F.row_number().over(newest_first))
-            versions = numbered.where(F.col("_age") == 1).drop("_age")
-        return _visible(versions)
-
-
-def _visible(versions: DataFrame) -> DataFrame:
-    return versions.where(~F.col("_deleted")).drop("_deleted", "_version")
-
-
-def _conform(rows: DataFrame, schema: str) -> DataFrame:
-    fields = StructType.fromDDL(schema)
-    return rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
-
-
-def _label_of(part: str) -> str:
-    return part.rpartition("=")[2]
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        state = {"last_delivery": None, "buckets": buckets, "parts": {}}
+        if last:
+            state = json.loads(self._commit_file(last).read_text())
+        self.version: int = last + 1
+        self.last_delivery: str | None = state["last_delivery"]
+        self.buckets: int = state["buckets"]
+        self._parts: dict[str, list[str]] = state["parts"]

@@ -11,7 +11,7 @@ from liftframe.design import ADD_TO_CART, PURCHASE
 from liftframe.functions.clock import DAY, WEEK, shifted
 from liftframe.functions.columns import named
 from liftframe.operators.timelines import dated, landmarks, purchases, with_neighbour
-from liftframe.sources.store import KeyedTable, Log
+from liftframe.sources.state_tables import KeyedTable, Log
 from liftframe.streaming.job import StreamJob
 
 _PURCHASES = "user_id string, event_at timestamp"
@@ -45,7 +45,7 @@ class CartAbandonment(StreamJob):
     def merge(self, events: DataFrame) -> None:
         new_purchases = self.purchases.append(landmarks(purchases(events), self._patience))
         added = events.where(F.col("event_name") == ADD_TO_CART)
-        all_purchases = self.purchases.around(added, "event_at", self._patience)
+        all_purchases = self.purchases.around(added, "event_at", self._patience, ["user_id"])
         waiting = self.carts.matching(new_purchases, on=["user_id"])
         settled = F.col("has_neighbour")
         self.carts.upsert(

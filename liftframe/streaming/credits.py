@@ -13,7 +13,7 @@ from liftframe.incremental.user_outcomes import order_log
 from liftframe.operators.frames import union_all
 from liftframe.operators.skew import HotKeys
 from liftframe.sources.schemas import EXPOSURES
-from liftframe.sources.store import KeyedTable, Log
+from liftframe.sources.state_tables import KeyedTable, Log
 from liftframe.sources.workspace import run_together
 from liftframe.streaming.job import StreamJob
 
@@ -33,7 +33,10 @@ def candidate_exposures(orders: DataFrame, exposures: DataFrame, window: timedel
     """
     slot, length = F.col("slot"), window / _SLOTS_PER_WINDOW
     keys = ["user_id", "experiment_id", "slot"]
-    shown = exposures.select(
+    # Only buyers' exposures are sorted; a monitoring account has very many, and buys nothing.
+    buyers = orders.select("user_id").distinct()
+    relevant = HotKeys.of(exposures, "user_id").join(exposures, buyers, "left_semi")
+    shown = relevant.select(
         "user_id",
         "experiment_id",
         *named(
@@ -89,13 +92,14 @@ class ExposureCredits(StreamJob):
 
     def merge(self, rows: DataFrame) -> None:
         is_order = F.isnotnull("order_id")
-        earlier_orders = self.orders.around(rows.where(~is_order), "exposed_at", self._window)
+        nearby = {"reach": self._window, "on": ["user_id"]}
+        earlier_orders = self.orders.around(rows.where(~is_order), "exposed_at", **nearby)
         new_orders, new_exposures = run_together(
             self.store.spark,
             lambda: self.orders.admit(rows.where(is_order), "order_id"),
             lambda: self.exposures.admit(rows.where(~is_order), "exposure_id"),
         )
-        all_exposures = self.exposures.around(new_orders, "ordered_at", self._window)
+        all_exposures = self.exposures.around(new_orders, "ordered_at", **nearby)
         candidates = union_all(
             candidate_exposures(orders, exposures, self._window)
             for orders, exposures in ((new_orders, all_exposures), (earlier_orders, new_exposures))

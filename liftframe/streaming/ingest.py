@@ -9,7 +9,7 @@ from liftframe.functions.clock import DAY, utc_date
 from liftframe.functions.columns import holds, named
 from liftframe.operators.frames import union_all
 from liftframe.sources.schemas import EVENTS
-from liftframe.sources.store import Log
+from liftframe.sources.state_tables import Log
 from liftframe.sources.workspace import run_together
 from liftframe.streaming.job import StreamJob
 

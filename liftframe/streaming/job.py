@@ -41,6 +41,10 @@ class StreamJob(IncrementalJob):
         self.start(*streams, availableNow=True).awaitTermination()
         return self.result()
 
+    def _has(self, delivery: str) -> bool:
+        # Only the last batch is ever replayed, so the names of all others need not be read.
+        return delivery == self.store.last_delivery
+
     def _process(self, rows: DataFrame, number: int) -> None:
         self.deliver(f"batch-{number}", rows)
         if (number + 1) % BATCHES_PER_COMPACTION == 0:

@@ -10,14 +10,17 @@ from liftframe.functions.columns import flag, named
 from liftframe.functions.display import rounded_ratio
 from liftframe.incremental.user_outcomes import order_log
 from liftframe.operators.frames import union_all
-from liftframe.operators.model.outcomes import build_units, step_indicators
+from liftframe.operators.model.outcomes import profiles, step_indicators
 from liftframe.operators.model.summaries import BY_VARIANT
-from liftframe.sources.store import KeyedTable
+from liftframe.sources.schemas import ASSIGNMENTS
+from liftframe.sources.state_tables import KeyedTable
+from liftframe.sources.workspace import run_together
 from liftframe.streaming.job import StreamJob
 
 _STEPS = {"product_views": PRODUCT_VIEW, "carts": ADD_TO_CART, "purchasers": PURCHASE}
 _COUNTS = ("users", *_STEPS)
 _MEASURES = "users long, product_views long, carts long, purchasers long, revenue decimal(28,2)"
+_ENTRIES = "user_id string, experiment_id string, variant string, units long"
 
 
 class LiveSummary(StreamJob):
@@ -38,27 +41,20 @@ class LiveSummary(StreamJob):
         per_variant = f"experiment_id string, variant string, {_MEASURES}"
         self.orders = order_log(self.store)
         self.standing = KeyedTable(self.store, "standing", per_user, ["user_id"])
-        self.summary = KeyedTable(self.store, "summary", per_variant, BY_VARIANT)
+        self.summary = KeyedTable(self.store, "summary", per_variant, BY_VARIANT, by=())
+        self.entries = KeyedTable(self.store, "entries", _ENTRIES, ["user_id", *BY_VARIANT])
 
     def prepare(self, events: DataFrame, orders: DataFrame) -> DataFrame:
         both = union_all([events.select("user_id", "event_name"), orders])
         return both.where(F.isnotnull("user_id"))
 
     def merge(self, rows: DataFrame) -> None:
-        is_event = F.isnull("order_id")
-        new_orders = self.orders.admit(rows.where(~is_event), "order_id")
-        additions = step_indicators(union_all([rows.where(is_event), new_orders]), _STEPS).select(
-            "user_id", *_STEPS, *named(users=flag(is_event), revenue=F.zeroifnull("revenue"))
-        )
-        earlier = self.standing.read()
-        after = self.standing.merge(additions, **dict.fromkeys(_COUNTS, F.max))
-        before, users, assignments = (
-            table.join(after, "user_id", "left_semi")
-            for table in (earlier, self._users, self._assignments)
-        )
+        after, _ = run_together(self.store.spark, lambda: self._restate(rows), self._store_entries)
+        before = self.standing.matching(after, committed=True)
         changes = union_all([_contribution(after, 1), _contribution(before, -1)])
-        units = build_units(users, assignments, changes)
-        self.summary.merge(units.select(*BY_VARIANT, *_COUNTS, "revenue"))
+        weighted = [(F.col(name) * F.col("units")).alias(name) for name in (*_COUNTS, "revenue")]
+        entries = self.entries.matching(after, on=["user_id"])
+        self.summary.merge(changes.join(entries, "user_id").select(*BY_VARIANT, *weighted))
 
     def result(self) -> DataFrame:
         return self.summary.read().select(
@@ -68,6 +64,22 @@ class LiveSummary(StreamJob):
             F.col("revenue").cast("double"),
         )
 
+    def _restate(self, rows: DataFrame) -> DataFrame:
+        """Merge a batch into its users' standing, and return the standings that changed."""
+        is_event = F.isnull("order_id")
+        new_orders = self.orders.admit(rows.where(~is_event), "order_id")
+        additions = step_indicators(union_all([rows.where(is_event), new_orders]), _STEPS).select(
+            "user_id", *_STEPS, *named(users=flag(is_event), revenue=F.zeroifnull("revenue"))
+        )
+        return self.standing.merge(additions, **dict.fromkeys(_COUNTS, F.max))
+
+    def _store_entries(self) -> None:
+        """Count each known user's distinct assignments per variant, in the first batch only."""
+        if self.entries.is_empty:
+            distinct = self._assignments.select(*ASSIGNMENTS.schema.names).distinct()
+            counted = distinct.groupBy(*self.entries.keys).agg(F.count("*").alias("units"))
+            self.entries.upsert(counted.join(profiles(self._users), "user_id"))
+
 
 def _contribution(standing: DataFrame, sign: int) -> DataFrame:
     signed = {name: F.col(name) * sign for name in (*_COUNTS, "revenue")}

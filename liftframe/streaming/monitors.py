@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liftframe.design import ARMS, DEFAULT_DESIGN, STEP_COUNTS, Design
-from liftframe.functions.clock import DAY, HOUR, MINUTE, period_start, shifted
+from liftframe.functions.clock import DAY, HOUR, MINUTE, WEEK, period_start, shifted
 from liftframe.functions.columns import flag, holds, named
 from liftframe.incremental.user_outcomes import event_log
 from liftframe.operators.frames import arm_columns, in_arms, sum_by_arm
@@ -22,13 +22,14 @@ from liftframe.operators.model.outcomes import (
 )
 from liftframe.operators.skew import HotKeys
 from liftframe.sources.schemas import ASSIGNMENTS, EVENTS
-from liftframe.sources.store import KeyedTable, Log
+from liftframe.sources.state_tables import KeyedTable, Log
 from liftframe.sources.workspace import run_together
 from liftframe.streaming.job import StreamJob
 
 _HOURS = "hour_start timestamp, device string, event_count long, " + ", ".join(
     f"{step} long" for step in STEP_COUNTS
 )
+_DEVICES = "user_id string, device string"
 _LOADS = "load_id long, page_type string, loaded_at timestamp, latency_ms int"
 _WINDOWS = """
     window_start timestamp, page_type string, loads long, slow_loads long, total_ms long,
@@ -44,7 +45,8 @@ class HourlyFunnel(StreamJob):
     """Counts funnel events per hour and device.
 
     An event counts if its time lies from ``max_delay`` before its receipt to ``max_lead`` after.
-    The others are kept in ``untimely``.
+    The others are kept in ``untimely``. The users' devices are stored for lookup by the first
+    batch, and again whenever the job is opened with another ``users_version``.
     """
 
     def __init__(
@@ -54,6 +56,7 @@ class HourlyFunnel(StreamJob):
         users: DataFrame,
         max_delay: timedelta = DAY,
         max_lead: timedelta = 5 * MINUTE,
+        users_version: str = "first",
     ) -> None:
         super().__init__(spark, folder)
         self._users = users
@@ -61,7 +64,8 @@ class HourlyFunnel(StreamJob):
         self._is_timely = holds(F.col("event_at").between(earliest, latest))
         self.events = event_log(self.store)
         self.untimely = Log(self.store, "untimely", EVENTS.schema.toDDL(), "received_at")
-        self.hours = KeyedTable(self.store, "hours", _HOURS, ["hour_start", "device"])
+        self.hours = KeyedTable(self.store, "hours", _HOURS, ["hour_start", "device"], period=WEEK)
+        self.devices = KeyedTable(self.store, f"devices/{users_version}", _DEVICES, ["user_id"])
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.withColumn("timely", self._is_timely)
@@ -72,8 +76,9 @@ class HourlyFunnel(StreamJob):
             lambda: self.events.admit(events.where("timely"), "event_id"),
             lambda: self.untimely.admit(events.where(~F.col("timely")), "event_id"),
         )
-        senders = new_events.select("user_id").distinct()
-        users = profiles(self._users, "device").join(senders, "user_id", "left_semi")
+        if self.devices.is_empty:
+            self.devices.upsert(profiles(self._users, "device"))
+        users = self.devices.matching(new_events.select("user_id").distinct())
         self.hours.merge(
             with_device(new_events, users, HotKeys.of(new_events, "user_id"))
             .groupBy(period_start("event_at", HOUR).alias("hour_start"), "device")
@@ -104,7 +109,8 @@ class LatencyAlerts(StreamJob):
         self._is_slow = F.col("latency_ms") > slow_ms
         self._alerts = (slow_loads >= min_slow) & (slow_loads * one_in > F.col("loads"))
         self.loads = Log(self.store, "loads", _LOADS, "loaded_at")
-        self.windows = KeyedTable(self.store, "windows", _WINDOWS, ["window_start", "page_type"])
+        keys = ["window_start", "page_type"]
+        self.windows = KeyedTable(self.store, "windows", _WINDOWS, keys, period=WEEK)
 
     def prepare(self, page_loads: DataFrame) -> DataFrame:
         return measured_loads(page_loads).drop("user_id", "user_agent")

@@ -10,8 +10,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftframe.design import DEFAULT_DESIGN, Design
 from liftframe.shop import REPORTING_TIME, Shop
-from liftframe.sources.schemas import ASSIGNMENTS, EVENTS, EXPOSURES, ORDERS, PAGE_LOADS, PLANS
+from liftframe.sources.schemas import (
+    ASSIGNMENTS,
+    EVENTS,
+    EXPOSURES,
+    ORDERS,
+    PAGE_LOADS,
+    PLANS,
+    USERS,
+)
 from liftframe.sources.workspace import fresh_folder
 from liftframe.streaming.carts import CartAbandonment
 from liftframe.streaming.credits import ExposureCredits
@@ -40,11 +49,15 @@ def stream_experiment_summary(
 
 
 def stream_srm_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    design: Design = DEFAULT_DESIGN,
 ) -> DataFrame:
     """Mark the days on which an experiment's cumulative split is off its plan."""
     shop = Shop(spark, data_dir)
-    job = SplitMonitor(spark, output_dir or fresh_folder(spark, "split_monitor"), shop.read(PLANS))
+    folder = output_dir or fresh_folder(spark, "split_monitor")
+    job = SplitMonitor(spark, folder, shop.read(PLANS), design)
     return job.catch_up(shop.stream(ASSIGNMENTS))
 
 
@@ -53,7 +66,8 @@ def stream_hourly_funnel(
 ) -> DataFrame:
     """Maintain hourly counts of timely funnel events per device."""
     shop = Shop(spark, data_dir)
-    job = HourlyFunnel(spark, output_dir or fresh_folder(spark, "hourly_funnel"), shop.users)
+    folder = output_dir or fresh_folder(spark, "hourly_funnel")
+    job = HourlyFunnel(spark, folder, shop.users, users_version=shop.version(USERS))
     return job.catch_up(shop.stream(EVENTS))
 
 

@@ -8,16 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liftframe.design import PURCHASE
-from liftframe.functions.clock import MINUTE, WEEK, micros, period_no, shifted
+from liftframe.functions.clock import MINUTE, period_no, shifted
 from liftframe.functions.columns import flag, holds, named
 from liftframe.incremental.user_outcomes import event_log
 from liftframe.operators.frames import union_all
 from liftframe.operators.timelines import dated
-from liftframe.sources.store import KeyedTable
+from liftframe.sources.state_tables import KeyedTable
 from liftframe.sources.workspace import materialized
 from liftframe.streaming.job import StreamJob
 
-_MAX_WEEK_FILTERS = 100
 _SESSIONS = """
     user_id string, started_at timestamp, ended_at timestamp, event_count long, purchased boolean
 """
@@ -57,8 +56,7 @@ class Sessions(StreamJob):
         super().__init__(spark, folder)
         self._gap = gap
         self.events = event_log(self.store)
-        # With both times in the key, a filter on them is applied while the files are read.
-        keys = ["ended_at", "started_at", "user_id"]
+        keys = ["user_id", "started_at", "ended_at"]
         self.sessions = KeyedTable(self.store, "sessions", _SESSIONS, keys)
 
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -67,7 +65,7 @@ class Sessions(StreamJob):
     def merge(self, events: DataFrame) -> None:
         new_events = self.events.admit(events, "event_id")
         additions = fragments(new_events, self._gap)
-        if self.sessions.is_new:
+        if self.sessions.is_empty:
             self.sessions.upsert(join_spans(additions, self._gap))
             return
         with materialized(self._within_reach(new_events)) as stored:
@@ -81,17 +79,17 @@ class Sessions(StreamJob):
         return self.sessions.read()
 
     def _within_reach(self, events: DataFrame) -> DataFrame:
-        """The stored sessions of the events' users that touch a week in which an event falls."""
-        stored = self.sessions.matching(events.select("user_id").distinct(), on=["user_id"])
-        weeks = events.select(period_no("event_at", WEEK)).distinct().take(_MAX_WEEK_FILTERS + 1)
-        if len(weeks) > _MAX_WEEK_FILTERS:
-            return stored
-        touches = F.lit(False)
-        for (week,) in weeks:
-            start = F.timestamp_micros(F.lit(week * micros(WEEK)))
-            earliest, latest = shifted(start, -self._gap), shifted(start, WEEK + self._gap)
-            touches |= (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)
-        return stored.where(touches)
+        """The stored sessions that come within a gap of the time that their user's events span."""
+        spans = events.groupBy("user_id").agg(
+            *named(first=F.min("event_at"), last=F.max("event_at"))
+        )
+        return (
+            self.sessions.matching(spans, on=["user_id"])
+            .join(spans, "user_id")
+            .where(F.col("ended_at") >= shifted("first", -self._gap))
+            .where(F.col("started_at") <= shifted("last", self._gap))
+            .drop("first", "last")
+        )
 
 
 def _combine(spans: DataFrame, group: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
+from datetime import timedelta
 from random import Random
 from unittest.mock import patch
 
@@ -27,6 +28,7 @@ from liftframe.sources.schemas import (
     ORDER_CHANGES,
     ORDERS,
     PAGE_LOADS,
+    USERS,
 )
 from liftframe.streaming import queries as streams
 from liftframe.streaming.ingest import EventIngest
@@ -71,14 +73,14 @@ def stopping(after_commit=False):
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_a_stream_survives_late_rows_and_a_stop(spark, tmp_path, name):
+def test_a_stream_survives_late_rows_old_files_and_a_stop(spark, tmp_path, name):
     query, streamed = getattr(streams, name), STREAMED_TABLES[name]
     static = {table: rows for table, rows in odd_tables().items() if table not in streamed}
     source, state = write_shop(tmp_path / "source", static), str(tmp_path / "state")
 
     def run_after_arrival(part):
         for table in streamed:
-            add_file(source, table, scattered(table)[part])
+            add_file(source, table, scattered(table)[part], age=timedelta(days=30 * part))
         return query(spark, source, state)
 
     assert_matches_sql(run_after_arrival(0), name, source)
@@ -106,7 +108,8 @@ def test_a_stream_compacts_its_tables_between_batches(spark, tmp_path, monkeypat
     job = LatencyAlerts(spark, str(tmp_path / "state"))
     windows = job.catch_up(Shop(spark, str(tmp_path)).stream(PAGE_LOADS, files_per_batch=1))
     assert_matches_sql(windows, "stream_latency_alerts", tmp_path)
-    assert (len(job.store.deliveries), len(job.store.parts("windows"))) == (3, 2)
+    change_sets = map(len, job.store.partitions("windows").values())
+    assert (len(job.store.deliveries), max(change_sets)) == (3, 2)
 
 
 def test_every_event_is_counted_or_set_aside(spark, odd_dir, tmp_path):
@@ -213,3 +216,37 @@ def test_the_history_gains_missing_dates_and_completes_an_open_one(spark, odd_di
     for _ in range(2):
         history = queries.readout_history(spark, odd_dir, str(tmp_path))
         assert_matches_sql(history, "readout_history", odd_dir)
+
+
+def visit(number, day, name="search"):
+    return number, f"u{number}", "s", name, at(days=day), at(days=day)
+
+
+def shop_of_six(folder, events):
+    users = [f"u{number}" for number in range(6)]
+    accounts = [(user, at(), None, None, None) for user in users]
+    assignments = [(user, "x", "control", at()) for user in users]
+    return write_shop(folder, {USERS: accounts, ASSIGNMENTS: assignments, EVENTS: events})
+
+
+def test_a_late_day_restates_the_snapshots_after_it(spark, tmp_path):
+    source = shop_of_six(tmp_path / "source", [visit(0, day) for day in (0, 2, 3)])
+    queries.readout_history(spark, source, str(tmp_path / "state"))
+    add_file(source, EVENTS, [visit(number, 1) for number in range(1, 6)])
+    history = queries.readout_history(spark, source, str(tmp_path / "state"))
+    assert [row.users for row in history.orderBy("snapshot_date").collect()] == [1, 6, 6, 6]
+
+
+def test_a_second_backfill_still_compares_with_the_first_stored_counts(spark, tmp_path):
+    def backfill():
+        rows = queries.daily_results_backfill(spark, source, str(tmp_path / "state"))
+        return rows_of(rows)[0][3:]
+
+    source = shop_of_six(tmp_path / "source", [visit(0, 0), visit(1, 0), visit(2, 55)])
+    assert backfill() == (3, 0, 2, 0, "updated")
+    add_file(source, EVENTS, [visit(0, 56)])
+    assert backfill() == (3, 0, 2, 0, "updated")
+    add_file(source, EVENTS, [visit(0, 57, "purchase"), visit(3, 57)])
+    assert backfill() == (4, 1, 2, 0, "updated")
+    add_file(source, ASSIGNMENTS, [("u0", "x", "control", at(hours=1))])
+    assert backfill() == (5, 2, 2, 0, "updated")

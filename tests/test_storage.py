@@ -9,8 +9,9 @@ from urllib.parse import urlparse
 import pytest
 
 from liftframe.functions.clock import DAY
-from liftframe.sources import store as storage
-from liftframe.sources.store import KeyedTable, Log, Store
+from liftframe.sources import state_tables
+from liftframe.sources.state_tables import KeyedTable, Log
+from liftframe.sources.store import Store
 from liftframe.sources.workspace import CHECKPOINT_SETTING, materialize, materialized, shared_folder
 from tests.building import at, frame
 from tests.comparing import plan_of, rows_of
@@ -25,8 +26,8 @@ def store(spark, tmp_path):
 
 
 def test_a_keyed_table_merges_deletes_and_compacts_itself(spark, store, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_CHANGE_SETS", 2)
-    table = KeyedTable(store, "counters", COUNTERS, ["key"])
+    monkeypatch.setattr(state_tables, "MAX_CHANGE_SETS", 2)
+    table = KeyedTable(store, "counters", COUNTERS, ["key"], by=())
     with store.commit("first"):
         table.merge(frame(spark, COUNTERS, [("a", 1), ("b", 1), (None, 1), (None, 1)]))
     earlier = table.read()
@@ -92,3 +93,30 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_tidying_touches_only_crowded_partitions_and_spares_their_bulk(spark, store, monkeypatch):
+    monkeypatch.setattr(state_tables, "MAX_CHANGE_SETS", 2)
+    table = KeyedTable(store, "counters", COUNTERS, ["key"])
+    with store.commit("bulk"):
+        table.upsert(spark.range(50_000).selectExpr("string(id) AS key", "id AS hits"))
+    bulk = store.parts("counters")
+    with store.commit("deletion"):
+        table.upsert(frame(spark, COUNTERS, []), delete=frame(spark, "key string", [("7",)]))
+    for delivery in "abc":
+        with store.commit(delivery):
+            table.merge(frame(spark, COUNTERS, [("7", 1), ("8", 0)]))
+    assert store.parts("counters")[:-2] == bulk
+    assert dict(rows_of(table.read().where("key IN ('7', '8')"))) == {"7": 3, "8": 8}
+
+
+def test_lookups_give_the_same_rows_when_a_batch_is_too_large_to_broadcast(
+    spark, store, monkeypatch
+):
+    monkeypatch.setattr(state_tables, "MAX_BROADCAST_ROWS", 0)
+    log, table = Log(store, "ticks", TICKS, "at"), KeyedTable(store, "counters", COUNTERS, ["key"])
+    for ids in ([1, 2], [2, 3]):
+        with store.commit():
+            new = log.admit(frame(spark, TICKS, [(number, at()) for number in ids]), "id")
+            table.merge(new.selectExpr("'all' AS key", "id AS hits"))
+    assert rows_of(table.read()) == [("all", 6)]
