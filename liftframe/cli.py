@@ -49,7 +49,7 @@ def _readout(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _raw_readout(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    tables = load_feeds(read_lines(spark, options.input), options.output)
+    tables = load_feeds(read_lines(spark, options.input), options.output, options.strict)
     print(f"{tables[QUARANTINE].count()} lines were rejected; see {options.output}/{QUARANTINE}")
     return run_readout(tables, options.output, _design(options))
 
@@ -95,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     readout = argparse.ArgumentParser(add_help=False, parents=[common])
     readout.add_argument("input", help="folder of the input files")
     readout.add_argument("output", help="folder for the results; earlier ones are replaced")
+    readout.add_argument("--strict", action="store_true", help="write nothing if a check fails")
 
     parser = argparse.ArgumentParser(prog="liftframe", description="Funnels and experiments.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -102,7 +103,6 @@ def _parser() -> argparse.ArgumentParser:
 
     tables = commands.add_parser("readout", parents=[readout], help="the whole run from tables")
     tables.add_argument("--format", choices=("parquet", "csv"), default="parquet")
-    tables.add_argument("--strict", action="store_true", help="write nothing if a check fails")
     tables.set_defaults(run=_readout)
 
     raw = commands.add_parser("raw-readout", parents=[readout], help="the whole run from raw CSV")

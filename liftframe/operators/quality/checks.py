@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftframe.design import ARMS
 from liftframe.errors import QualityError
-from liftframe.functions.columns import named, total
+from liftframe.functions.columns import flag, named, total
 from liftframe.operators.frames import per_arm, union_all
-from liftframe.operators.model.outcomes import profiles
+from liftframe.operators.model.assignment import experiment_ids
+from liftframe.operators.model.outcomes import build_units, event_flags, profiles
 from liftframe.operators.quality.audits import population_attrition
 from liftframe.sources.schemas import BASE_TABLES, Table
 
 
 def invalid_variants(assignments: DataFrame) -> DataFrame:
     """The stored rows whose variant is null or anything but exactly one of the two arms."""
-    return assignments.where(F.isnull("variant") | ~F.col("variant").isin(*ARMS))
+    return assignments.where(_has_invalid_variant())
 
 
 def duplicate_keys(rows: DataFrame, table: Table) -> DataFrame:
@@ -115,22 +116,56 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def input_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``figure`` of each ``name``: a table's rows, or a check's violations.
+
+    Each table is scanned once. Only :func:`missing_arms` needs more than this.
+    """
+    rows, is_user = F.col("assignments"), F.isnotnull("user_id")
+    entries = (
+        tables["assignments"]
+        .groupBy("experiment_id", "user_id")
+        .agg(*named(assignments=F.count("*"), invalid_variant=F.count_if(_has_invalid_variant())))
+        .withColumn("repeated_assignment", flag(is_user & (rows > 1)))
+    )
+    accounts = union_all([entries, tables["users"].select("user_id", F.lit(1).alias("users"))])
+    counts = ("users", "assignments", "invalid_variant", "repeated_assignment")
+    sums = [total(name).alias(name) for name in counts]
+    faults = named(
+        duplicate_user_id=F.count_if(F.col("users") > 1),
+        unassigned_user=F.count_if((F.col("users") > 0) & ~(is_user & (rows > 0))),
+    )
+    figures = [accounts.groupBy("user_id").agg(*sums).agg(*faults, *sums)]
+    for feed in ("events", "orders"):
+        key = BASE_TABLES[feed].key
+        repeated = F.count_if(F.col("count") > 1).alias(f"duplicate_{key}")
+        figures.append(tables[feed].groupBy(key).count().agg(total("count").alias(feed), repeated))
+    return union_all(row.unpivot([], None, "name", "figure") for row in figures)
+
+
+def missing_arms(experiments: DataFrame, units: DataFrame) -> DataFrame:
+    """The figure ``missing_variant``: how many arms of the experiments have no unit."""
+    present = [F.max(flag(F.col("variant") == arm)) for arm in ARMS]
+    return (
+        union_all([experiments, units.select("experiment_id", "variant")])
+        .groupBy("experiment_id")
+        .agg((len(ARMS) - sum(present)).alias("missing"))
+        .agg(*named(name=F.lit("missing_variant"), figure=total("missing")))
+    )
+
+
+def checks_of(figures: DataFrame) -> DataFrame:
+    """The figures that count violations, each with whether its check has passed."""
+    checks = figures.where(~F.col("name").isin(*BASE_TABLES)).toDF("check_name", "violations")
+    return checks.withColumn("passed", F.col("violations") == 0)
+
+
 def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check of the base tables, with its number of violations."""
-    users, assignments = tables["users"], tables["assignments"]
-    offenders = {
-        "invalid_variant": invalid_variants(assignments),
-        **{
-            f"duplicate_{table.key}": duplicate_keys(tables[feed], table)
-            for feed, table in BASE_TABLES.items()
-            if table.key
-        },
-        "repeated_assignment": repeated_assignments(assignments),
-        "unassigned_user": unassigned_users(users, assignments),
-        "missing_variant": missing_variants(users, assignments, tables["events"]),
-    }
-    report = row_counts(offenders).toDF("check_name", "violations")
-    return report.withColumn("passed", F.col("violations") == 0)
+    assignments = tables["assignments"]
+    units = build_units(tables["users"], assignments, event_flags(tables["events"]))
+    arms = missing_arms(experiment_ids(assignments), units)
+    return checks_of(union_all([input_figures(tables), arms]))
 
 
 def require_passed(report: DataFrame) -> None:
@@ -139,3 +174,7 @@ def require_passed(report: DataFrame) -> None:
     if failed:
         names = ", ".join(f"{check.check_name} ({check.violations})" for check in failed)
         raise QualityError(f"Failed checks: {names}")
+
+
+def _has_invalid_variant() -> Column:
+    return F.isnull("variant") | ~F.col("variant").isin(*ARMS)

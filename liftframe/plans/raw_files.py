@@ -1,4 +1,4 @@
-"""Runs that start from the lines of raw CSV feeds. A bad line or file never stops the rest."""
+"""Runs that start from the lines of raw CSV feeds. A bad line or file stops only a strict run."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from liftframe.design import DEFAULT_DESIGN, Design
 from liftframe.functions.columns import named
 from liftframe.operators.frames import BY_EXPERIMENT, arm_columns, sum_by_arm, union_all
 from liftframe.operators.inference.decision import comparable, conversion_test
+from liftframe.operators.quality.checks import checks_of, quality_report, require_passed
 from liftframe.plans.warehouse import store_model
 from liftframe.sources.json_files import write_json
 from liftframe.sources.landing import LOADED, classify_lines, rejected_lines, typed_rows
@@ -26,11 +27,19 @@ _ACCOUNT_NAMES = {
 }
 
 
-def load_feeds(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Store the sound lines as four typed tables and the others as ``quarantine``."""
+def load_feeds(lines: DataFrame, folder: str, strict: bool = False) -> dict[str, DataFrame]:
+    """Store the sound lines as four typed tables and the others as ``quarantine``.
+
+    A strict load stores nothing, and fails, if it rejects any line or a quality check fails.
+    """
     classified = classify_lines(lines)
     tables = {feed: typed_rows(classified, feed) for feed in FEED_SCHEMAS}
-    return write_all({**tables, QUARANTINE: rejected_lines(classified)}, folder)
+    rejected = rejected_lines(classified)
+    if strict:
+        reasons = rejected.groupBy(F.concat_ws(" in ", "reason", "feed")).count()
+        require_passed(checks_of(reasons.toDF("name", "figure")))
+        require_passed(quality_report(tables))
+    return write_all({**tables, QUARANTINE: rejected}, folder)
 
 
 def line_account(loaded: Mapping[str, DataFrame]) -> DataFrame:

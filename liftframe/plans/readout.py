@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 
 from liftframe.design import DEFAULT_DESIGN, Design
 from liftframe.functions.columns import named
-from liftframe.operators.frames import both_arms
+from liftframe.operators.frames import both_arms, union_all
 from liftframe.operators.inference.decision import analyze_experiments
 from liftframe.operators.model.assignment import experiment_ids
-from liftframe.operators.quality.checks import quality_report, require_passed, row_counts
+from liftframe.operators.quality.checks import (
+    checks_of,
+    input_figures,
+    missing_arms,
+    quality_report,
+    require_passed,
+)
 from liftframe.plans.exports import export_decisions, export_reports, export_summaries
-from liftframe.plans.warehouse import store_model, summarize
+from liftframe.plans.warehouse import MODEL, model_rows, store_model, summarize
+from liftframe.sources.schemas import BASE_TABLES
 from liftframe.sources.workspace import cached, materialize, run_together, write_all, write_table
 
 
@@ -32,20 +39,36 @@ def run_readout(
     design: Design = DEFAULT_DESIGN,
     strict: bool = False,
 ) -> DataFrame:
-    """Check the tables, :func:`publish` their results, and return one verdict line per experiment.
+    """Check the tables, write all their results, and return one verdict line per experiment.
 
-    A strict run passes the checks before it writes anything. Otherwise they are only reported, and
-    run alongside the rest.
+    The model is computed once and read once. Summaries, decisions and the check for missing arms
+    derive from its small totals. A strict run holds it back until all checks have passed.
     """
-    steps = [
-        lambda: publish(tables, folder, design),
-        lambda: write_table(row_counts(tables), folder, "row_counts"),
-    ]
+    spark = tables["users"].sparkSession
+
+    def build_model() -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+        model = materialize(model_rows(tables)) if strict else store_model(tables, folder)
+        return model, *summarize(model)
+
+    (model, totals, summaries), figures, experiments = run_together(
+        spark,
+        build_model,
+        lambda: materialize(input_figures(tables)),
+        lambda: materialize(experiment_ids(tables["assignments"])),
+    )
+    checks = checks_of(union_all([figures, missing_arms(experiments, totals)]))
+    sizes = figures.where(F.col("name").isin(*BASE_TABLES)).toDF("relation_name", "row_count")
+    audit = {"quality_checks": checks, "row_counts": sizes}
     if strict:
-        quality_gate(tables, folder, strict=True)
-    else:
-        steps.append(lambda: quality_gate(tables, folder))
-    decisions, *_ = run_together(tables["users"].sparkSession, *steps)
+        require_passed(checks)
+        audit[MODEL] = model
+    analysed = analyze_experiments(totals, experiments, design)
+    decisions, *_ = run_together(
+        spark,
+        lambda: _publish_decisions(analysed, summaries, folder),
+        lambda: export_summaries(write_all(summaries, folder), folder),
+        lambda: write_all(audit, folder),
+    )
     return decisions.select(
         "experiment_id",
         both_arms().alias("users"),
@@ -59,21 +82,15 @@ def run_readout(
     )
 
 
-def publish(
-    tables: Mapping[str, DataFrame], folder: str, design: Design = DEFAULT_DESIGN
+def _publish_decisions(
+    analysed: DataFrame, summaries: Mapping[str, DataFrame], folder: str
 ) -> DataFrame:
-    """Write the model, its summaries and the JSON documents; returns the decisions as written.
-
-    The model is computed once and read once. Everything else derives from its small totals.
-    """
-    totals, summaries = summarize(store_model(tables, folder))
-    experiments = experiment_ids(tables["assignments"])
-    decisions = materialize(analyze_experiments(totals, experiments, design))
-    written, *_ = run_together(
-        totals.sparkSession,
+    """Write both kinds of JSON document; returns the decisions as written."""
+    decisions = materialize(analysed)
+    written, _ = run_together(
+        decisions.sparkSession,
         lambda: export_decisions(decisions, folder),
         lambda: export_reports(decisions, summaries, folder),
-        lambda: export_summaries(write_all(summaries, folder), folder),
     )
     return written
 

@@ -17,11 +17,16 @@ MODEL = "user_funnel"
 RELATIONS = (*BASE_TABLES, MODEL, *SUMMARIES)
 
 
-def store_model(tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
-    """Store the units of the base tables, with revenue in exact cents, and read them back."""
+def model_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The units of the base tables, with revenue in exact cents."""
     flags = outcomes.event_flags(tables["events"])
     units = outcomes.build_units(tables["users"], tables["assignments"], flags, tables["orders"])
-    return write_table(units.select(outcomes.user_funnel(units).columns), folder, MODEL)
+    return units.select(outcomes.user_funnel(units).columns)
+
+
+def store_model(tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
+    """Store the :func:`model_rows` and read them back."""
+    return write_table(model_rows(tables), folder, MODEL)
 
 
 def summarize(model: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:

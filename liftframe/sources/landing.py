@@ -22,7 +22,19 @@ from liftframe.sources.workspace import materialize
 LOADED = "loaded"
 
 # A field and the comma after it: quoted with inner quotes doubled, or free of commas and quotes.
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
+_QUOTED = '(?:[^"]++|"")*+'
+_VALUE = f'("{_QUOTED}"|[^,"]*+)'
+_FIELD = rf"\G{_VALUE},"
+
+# A line that ends inside a quoted field, and one that starts inside one and ends a record.
+_OPENS = rf'\A(?:{_VALUE},)*+"{_QUOTED}\z'
+_CLOSES = rf'\A{_QUOTED}"(?:,{_VALUE})*+\r?\z'
+
+# The lines of a longer record are not joined, and are each rejected as malformed.
+MAX_RECORD_LINES = 10_000
+
+_REJECTED = "rejected"
+_KEYED_FEEDS = [feed for feed, table in BASE_TABLES.items() if table.key]
 
 # The written forms of the typed values.
 _HOURS_MINUTES = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
@@ -41,11 +53,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``<feed>*.csv`` of a folder as landing lines, numbered in order of file name.
 
     Large files are read in several blocks. Lines are counted within each block, and only the
-    blocks' totals are accumulated.
+    blocks' totals are accumulated. A record with quoted line breaks becomes one line, which has
+    the number of its first.
     """
     feeds = ",".join(FEED_SCHEMAS)
     lines = materialize(
-        spark.read.text(f"{folder}/{{{feeds}}}*.csv").select(
+        spark.read.text(f"{folder}/{{{feeds}}}*.csv", lineSep="\n").select(
             *named(
                 file_name="_metadata.file_name",
                 block="_metadata.file_block_start",
@@ -58,7 +71,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     in_folder = Window.orderBy("file_name", "block")
     blocks = (
         lines.groupBy("file_name", "block")
-        .agg(*named(lines=F.count("*"), last=F.max("position")))
+        .agg(*named(lines=F.count("*"), last=F.max("position"), broken=F.max(_has_odd_quotes())))
         .withColumns(
             {
                 "line_no": F.sum("lines").over(in_file) - F.col("last"),
@@ -66,7 +79,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
             }
         )
     )
-    return lines.join(materialize(blocks), ["file_name", "block"]).select(
+    blocks = materialize(blocks)
+    numbered = lines.join(blocks, ["file_name", "block"]).select(
         *named(
             line_id=F.col("line_id") + F.col("position"),
             file_name="file_name",
@@ -75,6 +89,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
             line_text="line_text",
         )
     )
+    records = numbered if blocks.where("broken").isEmpty() else _with_records_joined(numbered)
+    return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -82,22 +98,24 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     The status is the first that applies of ``bad_header`` (its file does not start with its
     feed's header), ``malformed``, ``bad_value``, ``missing_key``, ``duplicate_key`` (an earlier,
-    sound line has the key) and ``loaded``.
+    sound line has the key) and ``loaded``. The lines are checked where they are read and stored by
+    ``shelf``, their feed if they are sound, so that a filter on it reads no other lines.
     """
-    # Checking a line costs far more than moving it, so the lines are evened out first.
-    checked = materialize(_check_form(_with_header(lines).hint("rebalance", "line_id")))
-    has_key = F.isnotnull("key")
+    shelf = F.when(F.col("status") == LOADED, F.col("feed")).otherwise(_REJECTED)
+    checked = materialize(_check_form(_with_header(lines)).withColumn("shelf", shelf), "shelf")
+    has_key = F.col("shelf").isin(_KEYED_FEEDS)
     keyed = checked.where(has_key)
     repeated = materialize(
         keyed.groupBy("feed", "key")
         .agg(*named(first_line=F.min("line_id"), lines=F.count("*")))
         .where(F.col("lines") > 1)
     )
-    status = F.when(F.col("line_id") > F.col("first_line"), "duplicate_key").otherwise(LOADED)
-    ranked = HotKeys.of(keyed, "feed", "key").join(keyed, repeated, "left")
-    return union_all([checked.where(~has_key), ranked.withColumn("status", status)]).select(
-        *lines.columns, "fields", *_TYPED.values(), "status"
-    )
+    most_lines = repeated.agg(F.max("lines")).first()[0]
+    if most_lines:
+        status = F.when(F.col("line_id") > F.col("first_line"), "duplicate_key").otherwise(LOADED)
+        ranked = HotKeys.of(keyed, "feed", "key", at_most=most_lines).join(keyed, repeated, "left")
+        checked = union_all([checked.where(~has_key), ranked.withColumn("status", status)])
+    return checked.select(*lines.columns, "fields", *_TYPED.values(), "status", "shelf")
 
 
 def typed_rows(classified: DataFrame, feed: str) -> DataFrame:
@@ -106,16 +124,64 @@ def typed_rows(classified: DataFrame, feed: str) -> DataFrame:
         F.get("fields", at) if field.dataType == TEXT else F.col(_TYPED[field.dataType])
         for at, field in enumerate(FEED_SCHEMAS[feed])
     ]
-    loaded = classified.where((F.col("feed") == feed) & (F.col("status") == LOADED))
+    loaded = classified.where((F.col("shelf") == feed) & (F.col("status") == LOADED))
     return loaded.select(*values, "line_id").toDF(*FEED_SCHEMAS[feed].names, "line_id")
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
     """The lines that were not loaded, as they came, with the ``reason``."""
-    rejected = classified.where(F.col("status") != LOADED)
+    may_be_rejected = F.col("shelf").isin(_REJECTED, *_KEYED_FEEDS)
+    rejected = classified.where(may_be_rejected & (F.col("status") != LOADED)).drop("shelf")
     return rejected.drop("fields", *_TYPED.values()).withColumnRenamed("status", "reason")
 
 
+def _has_odd_quotes() -> Column:
+    return (F.length("line_text") - F.length(F.replace("line_text", F.lit('"')))) % 2 == 1
+
+
+def _with_records_joined(lines: DataFrame) -> DataFrame:
+    """Join the lines from one that opens a quoted field to the next that has an unpaired quote.
+
+    They stay apart unless that gives a record of their feed, so a stray quote spoils only its line.
+    """
+    in_file, line_no = Window.partitionBy("file_name").orderBy("line_no"), F.col("line_no")
+    text, last = F.col("line_text"), F.lead("line_no").over(in_file)
+    paired = holds(F.col("opens") & F.lead("closes").over(in_file))
+    # A line that closes one record cannot open the next, so in a chain every other pair counts.
+    chain_start = F.zeroifnull(F.max(F.when(~F.col("paired"), F.col("rank"))).over(in_file))
+    members = (
+        lines.where(_has_odd_quotes())
+        .select("file_name", line_no, *named(opens=text.rlike(_OPENS), closes=text.rlike(_CLOSES)))
+        .withColumns({"last": last, "rank": F.rank().over(in_file)})
+        .withColumn("paired", paired & (F.col("last") - line_no < MAX_RECORD_LINES))
+        .withColumn("starts", (F.col("rank") - chain_start) % 2 == 1)
+        .where("starts")
+        .select("file_name", *named(record=line_no, line_no=F.explode(F.sequence(line_no, "last"))))
+    )
+    members, place = materialize(members), ["file_name", "line_no"]
+    parts, whole = F.col("parts"), F.array_join("parts.line_text", "\n")
+    bare = F.regexp_replace(whole, r"\r\z", "")
+    record = F.array(parts[0].withField("line_text", whole))
+    joined = F.when(_is_intact(bare, _written(bare)), record)
+    return (
+        lines.join(members, place)
+        .groupBy("file_name", "feed", "record")
+        .agg(F.sort_array(F.collect_list(F.struct(line_no, "line_id", text))).alias("parts"))
+        .select("file_name", "feed", F.inline(joined.otherwise(parts)))
+        .unionByName(lines.join(members, place, "left_anti"))
+        .select(*lines.columns)
+    )
+
+
+def _written(text: Column) -> Column:
+    """The fields of a line as they are written, up to the first broken one."""
+    return F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
+
+
+def _is_intact(text: Column, written: Column) -> Column:
+    return holds((F.array_join(written, ",") == text) & (F.size(written) == _by_feed(len)))
+
+
 def _with_header(lines: DataFrame) -> DataFrame:
     is_header = F.col("line_no") == 1
     headers = lines.where(is_header).select("file_name", F.col("line_text").alias("header"))
@@ -125,24 +191,21 @@ def _with_header(lines: DataFrame) -> DataFrame:
 
 def _check_form(lines: DataFrame) -> DataFrame:
     """Add all that a line shows by itself: ``fields``, ``status``, and if sound, its ``key``."""
-    written = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_FIELD), 1)
     header = _by_feed(lambda schema: ",".join(schema.names))
-    width = _by_feed(len)
-    intact = (F.array_join("written", ",") == F.col("line_text")) & (F.size("written") == width)
-    needs_key = F.col("feed").isin([feed for feed, table in BASE_TABLES.items() if table.key])
+    needs_key = F.col("feed").isin(_KEYED_FEEDS)
     key = F.coalesce(F.col(_TYPED[ID]).cast("string"), F.get("fields", 0))
     texts = {f"{name}_text": _field_of_type(kind) for kind, name in _TYPED.items()}
     values = {name: _parse(F.col(f"{name}_text"), kind) for kind, name in _TYPED.items()}
     unreadable = [F.isnotnull(f"{name}_text") & F.isnull(name) for name in values]
     status = (
         F.when(~holds(F.col("header") == header), "bad_header")
-        .when(~holds(intact), "malformed")
+        .when(~_is_intact(F.col("line_text"), F.col("written")), "malformed")
         .when(F.greatest(*unreadable), "bad_value")
         .when(needs_key & key.isNull(), "missing_key")
         .otherwise(LOADED)
     )
     return (
-        lines.withColumn("written", written)
+        lines.withColumn("written", _written(F.col("line_text")))
         .withColumn("fields", F.transform("written", _unquote))
         .withColumns(texts)
         .withColumns(values)

@@ -10,6 +10,7 @@ from itertools import product
 import pytest
 
 from liftframe import Shop
+from liftframe.errors import QualityError
 from liftframe.plans import exports, raw_files
 from liftframe.sources import landing
 from liftframe.sources.csv_files import read_csv, write_csv
@@ -111,3 +112,36 @@ def test_lines_of_files_are_numbered_across_blocks(spark, tmp_path):
         ("orders-1.csv", 303, "o0,late,,2", "duplicate_key"),
         ("orders-2.csv", 2, "o7,later,,3", "duplicate_key"),
     ]
+
+
+def test_quoted_line_breaks_load_and_a_stray_quote_spoils_only_its_line(spark, tmp_path):
+    records = [
+        ORDERS_HEADER,
+        'o1,"two\nlines",,1',
+        'o2,"stray,,2',
+        "o3,plain,,3",
+        '"o\n4","a ""b""\r\n\r\nc,",,4',
+        'o5,"\n",,5',
+        'o6,"too\nmany",,6,6',
+    ]
+    (tmp_path / "orders.csv").write_bytes("\r\n".join(records).encode())
+    small_blocks = spark.newSession()
+    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "40")
+    classified = landing.classify_lines(landing.read_lines(small_blocks, str(tmp_path)))
+    loaded = landing.typed_rows(classified, "orders").select("order_id", "user_id")
+    assert dict(rows_of(loaded)) == {
+        "o1": "two\nlines",
+        "o3": "plain",
+        "o\n4": 'a "b"\r\n\r\nc,',
+        "o5": "\n",
+    }
+    rejected = landing.rejected_lines(classified).select("line_no", "reason")
+    assert dict(rows_of(rejected)) == dict.fromkeys([4, 12, 13], "malformed")
+
+
+@pytest.mark.parametrize("read", [Shop.read, Shop.stream])
+def test_a_missing_parquet_column_fails_by_name(spark, tmp_path, read):
+    renamed = frame(spark, ORDERS, []).withColumnRenamed("revenue", "amount")
+    renamed.write.parquet(str(tmp_path / "shop_orders.parquet"))
+    with pytest.raises(QualityError, match="lacks the columns: revenue"):
+        read(Shop(spark, str(tmp_path)), ORDERS)

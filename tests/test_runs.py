@@ -39,6 +39,14 @@ def clean_dir(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("clean"), clean_tables())
 
 
+def write_raw_files(folder, tables):
+    for feed, schema in FEED_SCHEMAS.items():
+        with (folder / f"{feed}.csv").open("w", newline="") as file:
+            rows = [row[: len(schema)] for row in tables[BASE_TABLES[feed]]]
+            texts = [[str(value).replace(" ", "T") for value in row] for row in rows]
+            csv.writer(file).writerows([schema.names, *texts])
+
+
 def documents(folder):
     parts = sorted(folder.glob("part-*"))
     return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
@@ -137,18 +145,27 @@ class TestCommandLine:
         monkeypatch.setattr(cli, "create_session", lambda master: spark)
 
     def test_raw_csv_files_lead_to_a_decision(self, tmp_path, capsys):
-        tables = clean_tables()
-        for feed, schema in FEED_SCHEMAS.items():
-            with (tmp_path / f"{feed}.csv").open("w", newline="") as file:
-                rows = [row[: len(schema)] for row in tables[BASE_TABLES[feed]]]
-                texts = [[str(value).replace(" ", "T") for value in row] for row in rows]
-                csv.writer(file).writerows([schema.names, *texts])
-
-        assert cli.main(["raw-readout", str(tmp_path), f"{tmp_path}/out", "--mde", "0.2"]) == 0
+        write_raw_files(tmp_path, clean_tables())
+        options = ["--mde", "0.2", "--strict"]
+        assert cli.main(["raw-readout", str(tmp_path), f"{tmp_path}/out", *options]) == 0
         assert "0 lines were rejected" in capsys.readouterr().out
         [decision] = documents(tmp_path / "out" / "decisions.json")
         assert (decision["treatment_rate"], decision["recommendation"]) == (0.4, SHIP)
 
+    def test_a_strict_raw_run_publishes_nothing_on_a_repeated_key(self, tmp_path, capsys):
+        tables = clean_tables()
+        tables[USERS].append(("u0", at(), "email", "tablet", "DE"))
+        write_raw_files(tmp_path, tables)
+        assert cli.main(["raw-readout", str(tmp_path), f"{tmp_path}/out", "--strict"]) == 1
+        assert "duplicate_key in users (1)" in capsys.readouterr().err
+        assert not (tmp_path / "out").exists()
+
+    def test_a_sample_size_can_be_planned_for_a_chosen_baseline(self, spark, clean_dir, tmp_path):
+        options = ["--baseline", "0.18", "--output", str(tmp_path)]
+        assert cli.main(["query", "required_sample_size", clean_dir, *options]) == 0
+        sizes = spark.read.parquet(f"{tmp_path}/result")
+        assert sizes.where("mde_basis_points = 250").first().required_users == 3_904
+
     def test_a_strict_failure_sets_the_exit_status(self, odd_dir, tmp_path, capsys):
         assert cli.main(["readout", odd_dir, str(tmp_path), "--strict"]) == 1
         assert "invalid_variant" in capsys.readouterr().err
