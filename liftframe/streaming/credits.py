@@ -14,7 +14,7 @@ from liftframe.operators.frames import union_all
 from liftframe.operators.skew import HotKeys
 from liftframe.sources.schemas import EXPOSURES
 from liftframe.sources.state_tables import KeyedTable, Log
-from liftframe.sources.workspace import run_together
+from liftframe.sources.workspace import cached, run_together
 from liftframe.streaming.job import StreamJob
 
 _SLOTS_PER_WINDOW = 24
@@ -100,11 +100,10 @@ class ExposureCredits(StreamJob):
             lambda: self.exposures.admit(rows.where(~is_order), "exposure_id"),
         )
         all_exposures = self.exposures.around(new_orders, "ordered_at", **nearby)
-        candidates = union_all(
-            candidate_exposures(orders, exposures, self._window)
-            for orders, exposures in ((new_orders, all_exposures), (earlier_orders, new_exposures))
-        )
-        self.credits.merge(candidates, user_id=F.max, revenue=F.max, exposure=F.max)
+        sides = ((new_orders, all_exposures), (earlier_orders, new_exposures))
+        with cached(all_exposures), cached(earlier_orders):
+            candidates = union_all(candidate_exposures(*side, self._window) for side in sides)
+            self.credits.merge(candidates, user_id=F.max, revenue=F.max, exposure=F.max)
 
     def result(self) -> DataFrame:
         return self.credits.read().select(
