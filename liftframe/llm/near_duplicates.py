@@ -4,10 +4,11 @@ Texts that share a PartEnum signature form a bucket, and every link lies in some
 of a bucket are not listed, since thousands of near copies may share it:
 
 1. Equal texts become one node.
-2. Each member of a bucket is compared with one pivot, and the links give provisional groups.
-3. A further link matters only between two groups. Both its ends must then have nearly all their
-   shingles in other groups than their own, which rules out texts that merely share a passage.
-   The pairs that are left are compared too, so the groups are those of all links.
+2. Each member of a bucket is compared with its most typical member, the one whose signatures are
+   shared most widely. These links give provisional groups.
+3. A further link matters only in a bucket that still has several groups. Its members are screened
+   by their rarest shingles, and the pairs that pass are compared too. The screen loses no link, so
+   the groups are those that all links form.
 """
 
 from __future__ import annotations
@@ -16,17 +17,17 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftframe.functions.columns import named
 from liftframe.llm.arrays import offsets_of
 from liftframe.llm.batches import over_texts
 from liftframe.llm.documents import first_rows, whole_text
-from liftframe.operators.groups import Groups, shuffled
 from liftframe.llm.part_enum import PartEnum, Similarity
 from liftframe.llm.scratch import Scratch, lasting
 from liftframe.operators.audiences.linking import connected_components
+from liftframe.operators.groups import Groups, shuffled
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -66,20 +67,16 @@ def _classes(keyed: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per distinct text, with its group's id and whether it ``leads`` the group."""
     with Scratch() as scratch:
         nodes = scratch.keep(_signed_nodes(keyed, similarity))
-        signatures = nodes.select("node", F.explode("signatures").alias("signature"))
-        buckets = Groups(signatures, ["signature"], ["node"])
-        shared = buckets.figures(size=F.count("*"), pivot=F.min("node")).where(F.col("size") > 1)
-        members = scratch.keep(buckets.join(scratch.keep(shared)).drop("slices"))
-
+        members = _bucket_members(nodes, scratch)
         wanted = nodes.join(shuffled(members.select("node").distinct()), "node", "left_semi")
         distinct = keyed.groupBy("digest").agg(F.first("text").alias("text"))
         texts = scratch.keep(distinct.join(shuffled(wanted), "digest").select("node", "text"))
 
         others = members.where(F.col("node") != F.col("pivot"))
-        stars = others.select(*named(high="node", low="pivot"))
-        roots = scratch.keep(connected_components(_links(stars, texts, similarity)))
+        stars = _links(others.select(_pair("node", "pivot")), texts, similarity)
+        roots = scratch.keep(connected_components(stars))
         rivals = others.where(F.col("size") > 2).join(shuffled(roots), "node", "left")
-        rivals = rivals.select("signature", "node", F.coalesce("root", "node").alias("root"))
+        rivals = rivals.withColumn("root", F.coalesce("root", "node")).drop("size", "pivot")
         pairs = _pairs_between_groups(scratch.keep(rivals), texts, similarity, scratch)
         bridges = scratch.keep(_links(pairs, texts, similarity))
         if not bridges.isEmpty():
@@ -105,6 +102,22 @@ def _signed_nodes(keyed: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The nodes of every shared signature, with the bucket's ``size`` and its ``pivot``."""
+    signatures = nodes.select("node", F.explode("signatures").alias("signature"))
+    buckets = Groups(signatures, ["signature"], ["node"])
+    shared = scratch.keep(buckets.figures(size=F.count("*")).where(F.col("size") > 1))
+    typicality = F.sum("size").over(Window.partitionBy("node"))
+    rated = scratch.keep(buckets.join(shared).drop("slices").withColumn("typicality", typicality))
+    buckets = Groups(rated, ["signature"], ["node"])
+    pivots = buckets.figures(pivot=F.max_by("node", F.struct("typicality", "node")))
+    return scratch.keep(buckets.join(pivots).drop("slices"))
+
+
+def _pair(one: str, other: str) -> list[Column]:
+    return named(high=F.greatest(one, other), low=F.least(one, other))
+
+
 def _links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct pairs ``(high, low)`` whose texts are similar enough."""
     is_link = over_texts(
@@ -124,46 +137,55 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
 def _pairs_between_groups(
     members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """The pairs in a bucket that lie in different groups and could still be linked."""
-    contested = scratch.keep(_in_mixed_buckets(members).select(*members.columns))
+    """The pairs of different groups, among the members of mixed buckets, that may be linked.
+
+    With shingles ordered from rare to common, two sets overlap in no more than what ``remains`` of
+    either from their first shared shingle on (Xiao and others, 2008). That bound is tested on whole
+    classes of like sets, and the members of a shingle's main group are not paired with each other.
+    """
+    buckets = Groups(members, ["signature"], ["node"])
+    contested = buckets.join(buckets.figures(mixed=_spans_groups()).where("mixed"), "left_semi")
+    nodes = contested.select("node", "root", "typicality").distinct().join(shuffled(texts), "node")
     hashed = over_texts(lambda some: _long_lists(similarity.hashed_sets(some)), "array<long>")
-    nodes = contested.select("node", "root").distinct().join(shuffled(texts), "node")
-    sets = scratch.keep(nodes.select("node", "root", hashed.alias("shingles")))
-    shingles = Groups(
-        sets.select("node", "root", *named(size=F.size("shingles"), shingle=F.explode("shingles"))),
-        ["shingle"],
-        ["node"],
+    sets = scratch.keep(nodes.withColumn("shingles", hashed).drop("text"))
+    rarest = scratch.keep(_rarest_shingles(sets, similarity))
+
+    alike = ["shingle", "size", "remains"]
+    classes = Groups(rarest, alike, ["node"])
+    outsiders = rarest.where(F.col("root") != F.col("main")).select(
+        "shingle", F.struct("node", "root", "size", "remains").alias("other")
     )
-    widespread = shingles.figures(mixed=F.min("root") != F.max("root")).where("mixed")
-    hopeful = (
-        shingles.join(widespread)
-        .groupBy("node", "size")
-        .agg(F.count("*").alias("foreign"))
-        .where(similarity.reached(F.col("foreign"), F.col("size"), F.col("foreign")))
+    overlap = F.least("remains", "other.remains")
+    promising = outsiders.join(shuffled(classes.figures()), "shingle").where(
+        similarity.reached(overlap, F.col("size"), F.col("other.size"))
+    )
+    return (
+        classes.join(promising)
+        .where((F.col("root") == F.col("main")) | (F.col("root") < F.col("other.root")))
+        .select(_pair("node", "other.node"))
     )
-    left = scratch.keep(contested.join(shuffled(hopeful), "node"))
-    left = scratch.keep(_in_mixed_buckets(left))
 
-    # Members of the bucket's main group are never paired with each other.
-    own = F.struct("node", "root", "size", "foreign")
-    outsiders = left.where(F.col("root") != F.col("main")).select(
-        "signature", "slices", own.alias("other")
+
+def _rarest_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shingles with which a set's link to another group could start."""
+    size, remains = F.col("size"), F.col("remains")
+    sized = sets.withColumn("size", F.size("shingles").cast("long"))
+    each = sized.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    shingles = Groups(each, ["shingle"], ["node"])
+    figures = shingles.figures(
+        mixed=_spans_groups(), sets=F.count("*"), main=F.max_by("root", "typicality")
     )
-    overlap = F.least("foreign", "other.foreign")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("sets"), "shingle")
     return (
-        Groups(left.drop("slices"), ["signature"], ["node"])
-        .join(outsiders)
-        .where((F.col("root") == F.col("main")) | (F.col("root") < F.col("other.root")))
-        .where(similarity.reached(overlap, F.col("size"), F.col("other.size")))
-        .select(*named(high=F.greatest("node", "other.node"), low=F.least("node", "other.node")))
+        shingles.join(figures.where("mixed"))
+        .withColumn("remains", F.row_number().over(commonest_first).cast("long"))
+        .where(similarity.reached(remains, size, remains))
+        .select("shingle", "size", "remains", "node", "root", "main")
     )
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several groups; ``main`` is the group of a random member."""
-    buckets = Groups(members, ["signature"], ["node"])
-    figures = buckets.figures(main=F.min_by("root", "node"), mixed=F.min("root") != F.max("root"))
-    return buckets.join(figures.where("mixed"))
+def _spans_groups() -> Column:
+    return F.min("root") != F.max("root")
 
 
 def _labelled(nodes: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
