@@ -87,13 +87,15 @@ def fit_logistic(
         )
 
     fitted = np.zeros(codes.max() + 1)
+    # With very many trials, the gradient's rounding error is larger than the usual tolerance.
+    tolerance = max(_TOLERANCE, np.finfo(float).eps * trials.sum())
     for _ in range(_NEWTON_STEPS):
         step = newton_step(fitted)
         # A long step may leave the region where the quadratic model holds.
         while np.abs(forward(step)).max() > 0.5 and gradient(fitted + step) @ step > 0:
             step /= 2
         fitted += step
-        if np.abs(step).max() < _TOLERANCE:
+        if np.abs(step).max() < tolerance:
             return fitted
     raise ArithmeticError(f"The logistic fit did not converge in {_NEWTON_STEPS} steps")
 
