@@ -49,11 +49,17 @@ class LiveSummary(StreamJob):
         return both.where(F.isnotnull("user_id"))
 
     def merge(self, rows: DataFrame) -> None:
-        after, _ = run_together(self.store.spark, lambda: self._restate(rows), self._store_entries)
-        before = self.standing.matching(after, committed=True)
-        changes = union_all([_contribution(after, 1), _contribution(before, -1)])
+        if self.standing.is_empty:
+            after, entries = run_together(
+                self.store.spark, lambda: self._restate(rows), self._store_entries
+            )
+            changes = _contribution(after, 1)
+        else:
+            after = self._restate(rows)
+            before = self.standing.matching(after, committed=True)
+            changes = union_all([_contribution(after, 1), _contribution(before, -1)])
+            entries = self.entries.matching(after, on=["user_id"])
         weighted = [(F.col(name) * F.col("units")).alias(name) for name in (*_COUNTS, "revenue")]
-        entries = self.entries.matching(after, on=["user_id"])
         self.summary.merge(changes.join(entries, "user_id").select(*BY_VARIANT, *weighted))
 
     def result(self) -> DataFrame:
@@ -73,12 +79,11 @@ class LiveSummary(StreamJob):
         )
         return self.standing.merge(additions, **dict.fromkeys(_COUNTS, F.max))
 
-    def _store_entries(self) -> None:
-        """Count each known user's distinct assignments per variant, in the first batch only."""
-        if self.entries.is_empty:
-            distinct = self._assignments.select(*ASSIGNMENTS.schema.names).distinct()
-            counted = distinct.groupBy(*self.entries.keys).agg(F.count("*").alias("units"))
-            self.entries.upsert(counted.join(profiles(self._users), "user_id"))
+    def _store_entries(self) -> DataFrame:
+        """Count each known user's distinct assignments per variant, for all batches to look up."""
+        distinct = self._assignments.select(*ASSIGNMENTS.schema.names).distinct()
+        counted = distinct.groupBy(*self.entries.keys).agg(F.count("*").alias("units"))
+        return self.entries.upsert(counted.join(profiles(self._users), "user_id"))
 
 
 def _contribution(standing: DataFrame, sign: int) -> DataFrame:
