@@ -30,9 +30,9 @@ from liftframe.llm.anchors import anchor_runs
 from liftframe.llm.arrays import equal_runs, merged_spans, offsets_of, owners, ranges, split_at
 from liftframe.llm.batches import SPANS, over_rows
 from liftframe.llm.documents import KEY, document_key, whole_text
-from liftframe.operators.groups import Groups, shuffled
 from liftframe.llm.scratch import Scratch, lasting
 from liftframe.operators.frames import union_all
+from liftframe.operators.groups import Groups, shuffled
 
 BLOCK_STRETCHES = 32
 
@@ -148,11 +148,20 @@ class RepeatSearch:
         return columns | {"data": data, "copies": np.ones(len(data), np.int64)}
 
     def _recut(self, batch: pa.RecordBatch, anchor: int) -> dict:
+        """Cut stretches by longer anchors. Those of a block lie together and share many parts."""
+        batch = batch.sort_by([(name, "ascending") for name in _ORIGIN])
         tokens = self.tokenize(batch["data"].to_pylist())
         runs = anchor_runs(tokens.symbols(), tokens.offsets, self.window, anchor)
-        columns = runs._asdict() | {name: batch[name].take(runs.text) for name in [*KEY, "copies"]}
-        data = self._text_of(tokens, runs.text, runs.start, runs.windows)
-        return columns | {"data": data, "start": batch["start"].to_numpy()[runs.text] + runs.start}
+        data = pa.array(self._text_of(tokens, runs.text, runs.start, runs.windows))
+        codes = data.dictionary_encode().indices.to_numpy()
+        earliest = np.unique(codes, return_index=True)[1]
+        copies = np.zeros(len(earliest), np.int64)
+        np.add.at(copies, codes, batch["copies"].to_numpy()[runs.text])
+
+        columns = {name: values[earliest] for name, values in runs._asdict().items()}
+        columns["start"] += batch["start"].to_numpy()[columns["text"]]
+        columns |= {name: batch[name].take(columns["text"]) for name in KEY}
+        return columns | {"data": data.take(earliest), "copies": copies}
 
     def _text_of(
         self, tokens: Tokens, texts: np.ndarray, starts: np.ndarray, windows: np.ndarray
