@@ -43,20 +43,22 @@ def default_model_file() -> str:
 def fit_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The model that the folder's documents give, with ``labels.toxic`` as their grade."""
     grades = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
-    return toxicity.ToxicityModel.fit(read_table(spark, data_dir), grades)
+    return toxicity.fit_model(read_table(spark, data_dir), grades)
+
+
+def token_digests() -> list[Column]:
+    """The number of ``ids``, and digests of them and of the ``decoded`` text."""
+    return named(
+        n_tokens=_count("ids"),
+        ids_sha256=_sha256(F.array_join(F.col("ids").cast("array<string>"), " ")),
+        decoded_sha256=_sha256("decoded"),
+    )
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str, model_file: str = "") -> DataFrame:
     """Encode every document into SentencePiece ids and decode them again."""
     encoded = pieces.round_trip(read_table(spark, data_dir), model_file or default_model_file())
-    return encoded.select(
-        "doc_id",
-        *named(
-            n_tokens=_count("ids"),
-            ids_sha256=_sha256(F.array_join(F.col("ids").cast("array<string>"), " ")),
-            decoded_sha256=_sha256("decoded"),
-        ),
-    )
+    return encoded.select("doc_id", *token_digests())
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +103,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find addresses, card and phone numbers, and what a tagger trained on the corpus adds."""
     docs = read_table(spark, data_dir)
-    found = pii.find_personal_data(docs, pii.Tagger.fit(pii.label_by_patterns(docs)))
+    found = pii.find_personal_data(docs, pii.fit_tagger(pii.label_by_patterns(docs)))
 
     def of_kind(kind: str) -> Column:
         return _count(F.filter("base_spans", lambda span: span.kind == kind)).alias(f"n_{kind}")
@@ -142,6 +144,20 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.grade_toxicity(read_table(spark, data_dir), fit_toxicity(spark, data_dir))
 
 
+JOBS = (
+    piece_round_trip,
+    url_verdicts,
+    repeated_word_spans,
+    near_duplicate_groups,
+    benchmark_contamination,
+    personal_data_spans,
+    license_notices,
+    exact_copy_groups,
+    repeated_byte_spans,
+    toxicity_grades,
+)
+
+
 def _sha256(value: ColumnOrName) -> Column:
     return F.sha2(value, 256)
 

@@ -37,28 +37,6 @@ class Tagger:
     kinds: tuple[str, ...] = KINDS
     skips: bool = True
 
-    @classmethod
-    def fit(
-        cls,
-        examples: DataFrame,
-        kinds: Sequence[str] = KINDS,
-        max_examples: int = 2_000,
-        max_length: int = 10_000,
-        skips: bool = True,
-    ) -> Tagger:
-        """Train on rows of ``text`` and its ``spans``, each a ``kind``, ``start`` and ``end``.
-
-        At most ``max_examples`` rows are drawn, and those over ``max_length`` characters are not
-        used. Spans of other kinds count as outside. Without examples the tagger finds nothing.
-        """
-        rows = examples.select(_valid_text().alias("text"), "spans")
-        sample = bounded_sample(rows, max_examples, "text").where(F.length("text") <= max_length)
-        drawn = sample.collect()
-        tagger = cls(SkipChainCrf(len(kinds) + 1), tuple(kinds), skips)
-        batches = [tagger._batch(drawn[first::_BATCHES]) for first in range(_BATCHES)[: len(drawn)]]
-        tagger.crf.fit(batches, _EPOCHS)
-        return tagger
-
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The runs of tokens in each text that more likely than not belong to one kind."""
         tokens = TokenizedTexts(texts)
@@ -76,7 +54,8 @@ class Tagger:
             spans[text].append(Span(self.kinds[labels[start] - 1], *own))
         return spans
 
-    def _batch(self, rows: Sequence) -> tuple[Graph, np.ndarray]:
+    def labelled(self, rows: Sequence) -> tuple[Graph, np.ndarray]:
+        """The graph and the true labels of the tokens of some examples that training sees."""
         tokens = TokenizedTexts([row.text for row in rows])
         labels = np.full(len(tokens.starts), OUTSIDE)
         for base, row in zip(tokens.text_starts, rows):
@@ -91,6 +70,27 @@ class Tagger:
         return tokens.graph(chosen, self.skips), labels[chosen]
 
 
+def fit_tagger(
+    examples: DataFrame,
+    kinds: Sequence[str] = KINDS,
+    max_examples: int = 2_000,
+    max_length: int = 10_000,
+    skips: bool = True,
+) -> Tagger:
+    """Train on rows of ``text`` and its ``spans``, each a ``kind``, ``start`` and ``end``.
+
+    At most ``max_examples`` rows are drawn, and those over ``max_length`` characters are not
+    used. Spans of other kinds count as outside. Without examples the tagger finds nothing.
+    """
+    rows = examples.select(_valid_text().alias("text"), "spans")
+    sample = bounded_sample(rows, max_examples, "text").where(F.length("text") <= max_length)
+    drawn = sample.collect()
+    tagger = Tagger(SkipChainCrf(len(kinds) + 1), tuple(kinds), skips)
+    batches = [tagger.labelled(drawn[first::_BATCHES]) for first in range(_BATCHES)[: len(drawn)]]
+    tagger.crf.fit(batches, _EPOCHS)
+    return tagger
+
+
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Each row's ``doc_id``, the ``base_spans`` of the patterns, and all ``spans``.
 

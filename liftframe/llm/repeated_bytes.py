@@ -1,6 +1,6 @@
 """Suffix-array deduplication: every occurrence of a long repeated byte string is removed.
 
-The corpus is dealt into blocks that keep equal strings together (see ``stretches``). In a block's
+The corpus is dealt into blocks that keep equal strings together (see ``repeats``). In a block's
 suffix array, the suffixes that start with the same string are neighbours.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from liftframe.llm.arrays import bounded_parts, offsets_of, ranges
 from liftframe.llm.batches import over_texts, with_fields
+from liftframe.llm.repeats import repeated_spans
 from liftframe.llm.stretches import (
     BLOCK_STRETCHES,
     Blocks,
@@ -37,7 +38,7 @@ def remove_repeated_bytes(
     ``n_removed`` and ``kept_bytes``. These are binary, as a span may end inside a character.
     Repeated rows are copies of each other like any others.
     """
-    marked = RepeatSearch(Bytes, length, _unique_strings, block_stretches).spans(docs)
+    marked = repeated_spans(docs, RepeatSearch(Bytes, length, _unique_strings, block_stretches))
     returns = "struct<n_bytes: long, n_removed: long, kept_bytes: binary>"
     return with_fields(marked, over_texts(_cut_bytes, returns, marked.spans)).drop("text")
 

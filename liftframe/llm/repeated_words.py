@@ -1,7 +1,7 @@
 """Substring deduplication by relative Lempel-Ziv parsing; a passage's first occurrence stays.
 
 The reference for any piece of a document is all text before it. That reference is split into
-blocks by anchors (see ``stretches``), and a piece is parsed against the one block in which it can
+blocks by anchors (see ``repeats``), and a piece is parsed against the one block in which it can
 have a long factor. Words are separated by ASCII white space and compared as they are written.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from liftframe.llm.arrays import offsets_of
 from liftframe.llm.batches import over_texts, with_fields
+from liftframe.llm.repeats import repeated_spans
 from liftframe.llm.stretches import (
     BLOCK_STRETCHES,
     Blocks,
@@ -38,7 +39,7 @@ def remove_repeated_words(
     Repeated rows do not precede each other, and get equal results. Different texts with one id are
     put in a fixed order by their hashes.
     """
-    marked = RepeatSearch(Words, window, _first_occurrences, block_stretches).spans(docs)
+    marked = repeated_spans(docs, RepeatSearch(Words, window, _first_occurrences, block_stretches))
     returns = "struct<n_words: long, n_removed: long, kept_text: binary>"
     cut = with_fields(marked, over_texts(_cut_words, returns, marked.spans)).drop("text")
     return cut.withColumn("kept_text", cut.kept_text.cast("string"))

@@ -1,47 +1,28 @@
-"""Dealing a corpus into small blocks such that all equal windows of tokens lie in the same block.
+"""What the tasks of a search for repeats do: cut texts into stretches, and have blocks judged.
 
-A suffix array or a Lempel-Ziv parse of each block then finds every repeated window of the corpus.
-
-1. Consecutive windows with one anchor form a *stretch*, and those of one anchor a *block*. Only
-   anchors are shuffled at first: a stretch whose anchor occurs once can repeat nothing.
-2. The other stretches are cut out of their documents. Identical ones are folded on the map side
-   into one row that keeps their number and their earliest origin.
-3. A block that still has many stretches, as one around a boilerplate line does, is dealt anew by
-   longer anchors. The last anchor is the window itself, so no block stays large.
-4. Each block is judged, and the verdicts return to the documents as spans.
-
-Hashes only decide what is compared. Verdicts rest on the tokens themselves.
+A stretch is a run of consecutive windows that have one anchor, and a block is all the stretches of
+one anchor. ``repeats`` joins these steps into a Spark job.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from liftframe.functions.columns import named
 from liftframe.llm.anchors import anchor_runs
 from liftframe.llm.arrays import equal_runs, merged_spans, offsets_of, owners, ranges, split_at
-from liftframe.llm.batches import SPANS, over_rows
-from liftframe.llm.documents import KEY, document_key, whole_text
-from liftframe.llm.scratch import Scratch, lasting
-from liftframe.operators.frames import union_all
-from liftframe.operators.groups import Groups, shuffled
+from liftframe.llm.documents import KEY
 
 BLOCK_STRETCHES = 32
 
-_MAX_BROADCAST_ANCHORS = 1_000_000
-
-_ORIGIN = [*KEY, "start"]
-_PLACE = "id long, variant int, start int, windows int"
-_RUN = f"{_PLACE}, anchor long, periodic boolean"
-_STRETCH = f"{_RUN}, copies long, data binary"
+ORIGIN = [*KEY, "start"]
+PLACE = "id long, variant int, start int, windows int"
+RUN = f"{PLACE}, anchor long, periodic boolean"
+STRETCH = f"{RUN}, copies long, data binary"
 
 
 class Tokens(Protocol):
@@ -80,66 +61,19 @@ class RepeatSearch:
         if self.window < 1:
             raise ValueError("A window needs at least one token")
 
-    def spans(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``text``, and the ``spans`` of tokens covered by windows that do not stay."""
-        keyed = docs.select("doc_id", *document_key(), whole_text().alias("text"))
-        texts = keyed.select(*KEY, F.col("text").cast("binary").alias("data"))
-        run = F.struct("start", "windows")
-        with Scratch() as scratch:
-            shared = self._shared_runs(texts, scratch)
-            stretches = over_rows(texts.join(shuffled(shared), KEY), self._cut, _STRETCH)
-            staying = (
-                union_all(self._small_blocks(stretches, scratch))
-                .repartition("anchor")
-                .sortWithinPartitions("anchor", *_ORIGIN)
-                .mapInArrow(self._staying_runs, _PLACE)
-                .groupBy(*KEY)
-                .agg(F.collect_list(run).alias("staying"))
-            )
-            covered = F.arrow_udf(self._covered_spans, SPANS)("runs", "staying").alias("spans")
-            spans = lasting(shared.join(shuffled(staying), KEY, "left").select(*KEY, covered))
-        return keyed.join(shuffled(spans), KEY, "left").select(
-            "doc_id", "text", F.coalesce("spans", F.array().cast(SPANS)).alias("spans")
-        )
-
     @property
-    def _anchor_lengths(self) -> list[int]:
+    def anchor_lengths(self) -> list[int]:
+        """The rising lengths of anchor that blocks are dealt by, up to the whole window."""
         return sorted({-(-self.window * eighths // 8) for eighths in (4, 7, 8)})
 
-    def _shared_runs(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
-        """For each document the ``runs`` of windows whose anchor occurs more than once."""
-        with Scratch() as brief:
-            runs = Groups(brief.keep(over_rows(texts, self._runs, _RUN)), ["anchor"], _ORIGIN)
-            counted = runs.figures(places=F.sum(F.when(F.col("periodic"), 2).otherwise(1)))
-            repeated = brief.keep(counted.where(F.col("places") > 1).drop("places"))
-            run = F.struct("start", "windows", "anchor", "periodic")
-            return scratch.keep(
-                runs.join(repeated).groupBy(*KEY).agg(F.collect_set(run).alias("runs"))
-            )
-
-    def _small_blocks(self, stretches: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
-        """The folded stretches of the blocks that are small enough, for each length of anchor."""
-        for longer in self._anchor_lengths[1:]:
-            folded = scratch.keep(_folded(stretches))
-            blocks = Groups(folded, ["anchor"], _ORIGIN)
-            sizes = blocks.figures(size=F.count("*"))
-            crowded = scratch.keep(sizes.where(F.col("size") > self.block_stretches))
-            if (count := crowded.count()) <= _MAX_BROADCAST_ANCHORS:
-                join = partial(folded.join, F.broadcast(crowded.select("anchor")), "anchor")
-            else:
-                join = partial(blocks.join, crowded)
-            yield join("left_anti")
-            if not count:
-                return
-            stretches = over_rows(join("left_semi"), partial(self._recut, anchor=longer), _STRETCH)
-        yield _folded(stretches)
-
-    def _runs(self, batch: pa.RecordBatch) -> dict:
+    def runs(self, batch: pa.RecordBatch) -> dict:
+        """The runs of windows of whole documents, without their text."""
         tokens = self.tokenize(batch["data"].to_pylist())
-        runs = anchor_runs(tokens.symbols(), tokens.offsets, self.window, self._anchor_lengths[0])
+        runs = anchor_runs(tokens.symbols(), tokens.offsets, self.window, self.anchor_lengths[0])
         return runs._asdict() | {name: batch[name].take(runs.text) for name in KEY}
 
-    def _cut(self, batch: pa.RecordBatch) -> dict:
+    def cut(self, batch: pa.RecordBatch) -> dict:
+        """The stretches that the ``runs`` of whole documents stand for."""
         tokens = self.tokenize(batch["data"].to_pylist())
         texts, runs = batch["runs"].value_parent_indices().to_numpy(), batch["runs"].flatten()
         columns = {field.name: runs.field(field.name).to_numpy(False) for field in runs.type}
@@ -147,9 +81,9 @@ class RepeatSearch:
         data = self._text_of(tokens, texts, columns["start"], columns["windows"])
         return columns | {"data": data, "copies": np.ones(len(data), np.int64)}
 
-    def _recut(self, batch: pa.RecordBatch, anchor: int) -> dict:
+    def recut(self, batch: pa.RecordBatch, anchor: int) -> dict:
         """Cut stretches by longer anchors. Those of a block lie together and share many parts."""
-        batch = batch.sort_by([(name, "ascending") for name in _ORIGIN])
+        batch = batch.sort_by([(name, "ascending") for name in ORIGIN])
         tokens = self.tokenize(batch["data"].to_pylist())
         runs = anchor_runs(tokens.symbols(), tokens.offsets, self.window, anchor)
         data = pa.array(self._text_of(tokens, runs.text, runs.start, runs.windows))
@@ -169,7 +103,8 @@ class RepeatSearch:
         first = tokens.offsets[texts] + starts
         return tokens.slices(first, first + windows + self.window - 1)
 
-    def _staying_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def staying_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The runs of windows that stay, from stretches sorted by anchor and origin."""
         for batch in _whole_blocks(batches):
             windows, copies = batch["windows"].to_numpy(), batch["copies"].to_numpy()
             first, sizes = equal_runs(batch["anchor"].to_numpy())
@@ -188,7 +123,8 @@ class RepeatSearch:
             columns |= {"start": starts.astype(np.int32), "windows": counts.astype(np.int32)}
             yield pa.record_batch(columns)
 
-    def _covered_spans(self, judged: pa.Array, staying: pa.Array) -> pa.Array:
+    def covered_spans(self, judged: pa.Array, staying: pa.Array) -> pa.Array:
+        """For each document the tokens under its judged windows that do not stay."""
         spans = []
         for (starts, windows), kept in zip(_runs_by_row(judged), _runs_by_row(staying)):
             goes = np.zeros((starts + windows).max() + 2, bool)
@@ -211,14 +147,6 @@ def span_bounds(spans: pa.ListArray) -> list[np.ndarray]:
     return np.split(bounds, 2 * offsets_of(spans.value_lengths().to_numpy())[1:-1])
 
 
-def _folded(stretches: DataFrame) -> DataFrame:
-    return (
-        stretches.groupBy("anchor", "data", "windows", "periodic")
-        .agg(*named(copies=F.sum("copies"), origin=F.min(F.struct(*_ORIGIN))))
-        .select("anchor", "data", "windows", "periodic", "copies", "origin.*")
-    )
-
-
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows, with each batch's last block held over for the next batch."""
     held = []

@@ -35,50 +35,35 @@ class ToxicityModel:
     terms: np.ndarray
     link: CumulativeLink
 
-    @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        grades: DataFrame,
-        max_examples: int = 20_000,
-        max_terms: int = 4_096,
-    ) -> ToxicityModel:
-        """Train on up to ``max_examples`` documents that ``grades`` gives an integer ``grade``.
-
-        There may be any number of grades, with 0 for harmless. Null ids and grades are left out,
-        and an id with several grades has the highest. Without examples, every text gets grade 0.
-        What is gathered for the fit has at most ``max_examples`` times ``max_terms`` entries.
-        """
-        graded = grades.select("doc_id", "grade").dropna().groupBy("doc_id")
-        highest = graded.agg(F.max(F.col("grade").cast("int")).alias("grade"))
-        with Scratch() as scratch:
-            examples = scratch.keep(
-                docs.select("doc_id", whole_text().alias("text"))
-                .join(F.broadcast(bounded_sample(highest, max_examples, "doc_id")), "doc_id")
-                .groupBy("doc_id", "grade")
-                .agg(F.min("text").alias("text"))
-            )
-            terms = _telling_terms(examples, max_terms)
-            if examples.isEmpty():
-                return cls(terms, CumulativeLink(np.zeros(1, int), np.zeros(0), np.zeros(0)))
-            link = CumulativeLink.fit(*_gathered(examples, terms))
-        used = link.weights > 0
-        return cls(terms[used], replace(link, weights=link.weights[used]))
-
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """For each UTF-8 text the probability of each of ``link.grades``."""
         return self.link.probabilities(_features(texts, self.terms))
 
-    def verdict(self, toxic_from: int = 1) -> Column:
-        """A struct of the ``text``'s expected ``severity``, median ``grade`` and ``toxic``."""
 
-        def judge(texts: Sequence[bytes]) -> pa.Array:
-            chances = self.probabilities(texts)
-            median = self.link.grades[(chances.cumsum(axis=1) < 0.5).sum(axis=1)]
-            columns = [chances @ self.link.grades, median, median >= toxic_from]
-            return pa.StructArray.from_arrays(columns, ["severity", "grade", "toxic"])
+def fit_model(
+    docs: DataFrame, grades: DataFrame, max_examples: int = 20_000, max_terms: int = 4_096
+) -> ToxicityModel:
+    """Train on up to ``max_examples`` documents that ``grades`` gives an integer ``grade``.
 
-        return over_texts(judge, "struct<severity: double, grade: int, toxic: boolean>")
+    There may be any number of grades, with 0 for harmless. Null ids and grades are left out,
+    and an id with several grades has the highest. Without examples, every text gets grade 0.
+    What is gathered for the fit has at most ``max_examples`` times ``max_terms`` entries.
+    """
+    graded = grades.select("doc_id", "grade").dropna().groupBy("doc_id")
+    highest = graded.agg(F.max(F.col("grade").cast("int")).alias("grade"))
+    with Scratch() as scratch:
+        examples = scratch.keep(
+            docs.select("doc_id", whole_text().alias("text"))
+            .join(F.broadcast(bounded_sample(highest, max_examples, "doc_id")), "doc_id")
+            .groupBy("doc_id", "grade")
+            .agg(F.min("text").alias("text"))
+        )
+        terms = _telling_terms(examples, max_terms)
+        if examples.isEmpty():
+            return ToxicityModel(terms, CumulativeLink(np.zeros(1, int), np.zeros(0), np.zeros(0)))
+        link = CumulativeLink.fit(*_gathered(examples, terms))
+    used = link.weights > 0
+    return ToxicityModel(terms[used], replace(link, weights=link.weights[used]))
 
 
 def grade_toxicity(docs: DataFrame, model: ToxicityModel, toxic_from: int = 1) -> DataFrame:
@@ -86,14 +71,26 @@ def grade_toxicity(docs: DataFrame, model: ToxicityModel, toxic_from: int = 1) -
 
     Every row is graded by its own text. One without a known term gets the model's base rates.
     """
-    return docs.select("doc_id", model.verdict(toxic_from).alias("verdict")).select(
+    return docs.select("doc_id", _verdict(model, toxic_from).alias("verdict")).select(
         "doc_id", "verdict.*"
     )
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: int = 1) -> DataFrame:
     """The unchanged rows whose median grade is below ``toxic_from``."""
-    return docs.where(~model.verdict(toxic_from)["toxic"])
+    return docs.where(~_verdict(model, toxic_from)["toxic"])
+
+
+def _verdict(model: ToxicityModel, toxic_from: int) -> Column:
+    """A struct of the ``text``'s expected ``severity``, median ``grade`` and ``toxic``."""
+
+    def judge(texts: Sequence[bytes]) -> pa.Array:
+        chances = model.probabilities(texts)
+        median = model.link.grades[(chances.cumsum(axis=1) < 0.5).sum(axis=1)]
+        columns = [chances @ model.link.grades, median, median >= toxic_from]
+        return pa.StructArray.from_arrays(columns, ["severity", "grade", "toxic"])
+
+    return over_texts(judge, "struct<severity: double, grade: int, toxic: boolean>")
 
 
 def _terms(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:

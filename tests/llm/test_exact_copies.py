@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from liftframe.llm import jobs
+from liftframe.llm import __main__ as command_line
 from liftframe.llm.exact_copies import drop_exact_copies, find_exact_copies
 from liftframe.operators.groups import Groups
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
@@ -64,5 +64,7 @@ def test_a_group_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     assert max(rows for _, rows, _ in tasks) < 6_000 and max(size for *_, size in tasks) == 30_000
 
 
-def test_the_job_matches_its_sql(spark, sample_dir):
-    assert_matches_sql(jobs.exact_copy_groups(spark, sample_dir), "exact_copy_groups", sample_dir)
+def test_the_job_writes_what_its_sql_states(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "create_session", lambda master: spark)
+    command_line.main(["exact_copy_groups", sample_dir, f"{tmp_path}/out"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), "exact_copy_groups", sample_dir)

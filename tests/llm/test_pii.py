@@ -93,7 +93,7 @@ def test_skip_edges_carry_a_name_to_its_distant_mention(spark):
     examples, held_out = frame(spark, EXAMPLES, letters(draw, 400)), dict(letters(draw, 200))
 
     def wholly_right(skips):
-        found = pii.Tagger.fit(examples, skips=skips).tag(list(held_out))
+        found = pii.fit_tagger(examples, skips=skips).tag(list(held_out))
         return np.mean([ours == true for ours, true in zip(found, held_out.values())])
 
     assert wholly_right(skips=True) > 0.9
@@ -109,7 +109,7 @@ def test_a_tagger_taught_by_cues_adds_secrets_and_keeps_the_base_spans(spark):
 
     texts = [prose(draw, 300) if n % 4 else leaking() for n in range(300)]
     corpus = documents(spark, enumerate(texts))
-    tagger = pii.Tagger.fit(pii.label_by_patterns(corpus))
+    tagger = pii.fit_tagger(pii.label_by_patterns(corpus))
     rows = [(1, leaking()), *odd_documents()]
     found = pii.find_personal_data(documents(spark, rows), tagger).collect()
     assert_same_rows(
@@ -123,7 +123,7 @@ def test_a_tagger_taught_by_cues_adds_secrets_and_keeps_the_base_spans(spark):
 
 def test_without_examples_only_the_patterns_find_anything(spark):
     for examples in ([], [(None, None), ("a", [None, (None, 0, 1), ("other", 0, 1)])]):
-        tagger = pii.Tagger.fit(frame(spark, EXAMPLES, examples))
+        tagger = pii.fit_tagger(frame(spark, EXAMPLES, examples))
         docs = documents(spark, [(1, "Ann Ann Ann at é@b.c or a@b.c")])
         assert pii.find_personal_data(docs, tagger).first().spans == [("email", 24, 29)]
     assert pii.find_personal_data(documents(spark, []), tagger).collect() == []

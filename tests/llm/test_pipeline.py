@@ -54,7 +54,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, stag
     library = SentencePieceProcessor(model_file=jobs.default_model_file())
     encodings = [(doc_id, library.encode(text or "", add_eos=True)) for doc_id, text in clean]
     expected = [(doc_id, len(ids), ids) for doc_id, ids in encodings]
-    assert_same_rows(rows_of(corpus_pipeline.run(spark, folder)), expected)
+    tokens = corpus_pipeline.run(spark, folder)
+    assert_same_rows(rows_of(tokens.select("doc_id", "n_tokens", "ids")), expected)
 
     cases = [toxic, copies, near, leaked, clean]
     for done, (columns, ids) in enumerate(stage_inputs):

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from liftframe.llm import jobs, stretches
+from liftframe.llm import jobs, repeats
 from liftframe.llm.anchors import anchor_runs
 from liftframe.llm.repeated_bytes import Bytes, remove_repeated_bytes
 from liftframe.llm.repeated_words import Reference, remove_repeated_words
@@ -61,8 +61,8 @@ def bytes_by_brute_force(rows, length):
     counts = Counter(hash(string) for _, text in rows for string in windows(utf8(text), length))
     for doc_id, text in rows:
         data = utf8(text)
-        repeats = [at for at, own in enumerate(windows(data, length)) if counts[hash(own)] > 1]
-        removed = covered(len(data), repeats, length)
+        starts = [at for at, own in enumerate(windows(data, length)) if counts[hash(own)] > 1]
+        removed = covered(len(data), starts, length)
         runs = sum(gone for gone, _ in groupby(removed.tolist()))
         kept = np.frombuffer(data, np.uint8)[~removed].tobytes()
         yield doc_id, len(data), int(removed.sum()), runs, digest(kept)
@@ -136,7 +136,7 @@ def test_repeated_words_match_brute_force(spark, window):
 
 @pytest.mark.parametrize("length, broadcast_anchors", [(200, 1_000), (24, 0)])
 def test_repeated_bytes_match_brute_force(spark, monkeypatch, length, broadcast_anchors):
-    monkeypatch.setattr(stretches, "_MAX_BROADCAST_ANCHORS", broadcast_anchors)
+    monkeypatch.setattr(repeats, "_MAX_BROADCAST_ANCHORS", broadcast_anchors)
     rows = repetitive_corpus()
     found = remove_repeated_bytes(documents(spark, rows), length, block_stretches=4).collect()
     assert_same_rows(
@@ -160,7 +160,8 @@ def test_a_line_in_every_document_makes_no_large_block(spark):
     def stays_if_small(blocks, window):
         return np.full(blocks.windows.sum(), blocks.sizes.max(initial=0) <= 8)
 
-    marked = RepeatSearch(Words, 20, stays_if_small, 8).spans(documents(spark, rows))
+    search = RepeatSearch(Words, 20, stays_if_small, 8)
+    marked = repeats.repeated_spans(documents(spark, rows), search)
     assert [row.spans for row in marked.collect()] == [[]] * 600
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from liftframe.llm import jobs
 from liftframe.llm.ordinal import CumulativeLink, SparseRows
-from liftframe.llm.toxicity import ToxicityModel, drop_toxic, grade_toxicity
+from liftframe.llm.toxicity import drop_toxic, fit_model, grade_toxicity
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import CLASHING, documents, odd_documents, prose, stored
@@ -43,7 +43,7 @@ def test_four_grades_are_told_apart_on_held_out_texts_and_odd_rows_pass(spark):
     draw = random.Random(10)
     texts, grades = zip(*graded_texts(draw, 600))
     odd_grades = [(0, 0), (None, 3), (1, None), (9_000, 0), (123_456, 3)]
-    model = ToxicityModel.fit(
+    model = fit_model(
         documents(spark, [*enumerate(texts), (0, texts[0]), *odd_documents()]),
         frame(spark, GRADES, [*enumerate(grades), *odd_grades]),
     )
@@ -61,7 +61,7 @@ def test_four_grades_are_told_apart_on_held_out_texts_and_odd_rows_pass(spark):
 @pytest.mark.parametrize("grades, expected", [([], 0), ([(1, 0), (2, 0)], 0), ([(1, 2)], 2)])
 def test_without_two_grades_every_text_gets_the_same(spark, grades, expected):
     docs = documents(spark, [(1, "dawdler"), (2, None)])
-    model = ToxicityModel.fit(docs, frame(spark, GRADES, grades))
+    model = fit_model(docs, frame(spark, GRADES, grades))
     same = [(doc_id, float(expected), expected, expected > 0) for doc_id in (1, 2)]
     assert_same_rows(rows_of(grade_toxicity(docs, model)), same)
     assert grade_toxicity(documents(spark, []), model).collect() == []
@@ -70,7 +70,7 @@ def test_without_two_grades_every_text_gets_the_same(spark, grades, expected):
 def test_held_out_labels_of_the_stored_corpus_are_predicted(spark, sample_dir):
     docs, labels = (jobs.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     grades = labels.where("doc_id % 4 > 0").select("doc_id", F.col("toxic").alias("grade"))
-    verdicts = grade_toxicity(docs, ToxicityModel.fit(docs, grades)).select("doc_id", "toxic")
+    verdicts = grade_toxicity(docs, fit_model(docs, grades)).select("doc_id", "toxic")
     toxic = dict(verdicts.collect())
     truth = [row for row in stored(sample_dir, "labels", ["doc_id", "toxic"]) if row[0] % 4 == 0]
     assert np.mean([toxic[doc_id] == label for doc_id, label in truth]) > 0.93
