@@ -8,14 +8,13 @@ is an empty one, a null id is later than every other, and an empty table stays e
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from liftframe.llm.decontamination import drop_contaminated
 from liftframe.llm.exact_copies import drop_exact_copies
-from liftframe.llm.jobs import default_model_file, fit_toxicity, read_table
+from liftframe.llm.jobs import default_model_file, fit_toxicity, read_table, token_digests
 from liftframe.llm.near_duplicates import drop_near_duplicates
 from liftframe.llm.part_enum import Similarity
-from liftframe.llm.pieces import encode
+from liftframe.llm.pieces import round_trip
 from liftframe.llm.scratch import Scratch, lasting
 from liftframe.llm.toxicity import drop_toxic
 
@@ -41,9 +40,9 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens`` and SentencePiece ``ids``, closed by the end id."""
-    encoded = encode(docs.select("doc_id", "text"), default_model_file())
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """Each row's SentencePiece ``ids``, closed by the end id, with digests of the round trip."""
+    encoded = round_trip(docs.select("doc_id", "text"), default_model_file())
+    return encoded.select("doc_id", *token_digests(), "ids")
 
 
 STAGES = [
