@@ -172,9 +172,9 @@ def _rarest_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
     sized = sets.withColumn("size", F.size("shingles").cast("long"))
     each = sized.withColumn("shingle", F.explode("shingles")).drop("shingles")
     shingles = Groups(each, ["shingle"], ["node"])
-    figures = shingles.figures(
-        mixed=_spans_groups(), sets=F.count("*"), main=F.max_by("root", "typicality")
-    )
+    # Ties are broken, so that a task that is run again tells every slice the same main group.
+    main = F.max_by("root", F.struct("typicality", "root"))
+    figures = shingles.figures(mixed=_spans_groups(), sets=F.count("*"), main=main)
     commonest_first = Window.partitionBy("node").orderBy(F.desc("sets"), "shingle")
     return (
         shingles.join(figures.where("mixed"))
