@@ -103,16 +103,16 @@ def find_licenses(
         .withColumn("template", F.xxhash64("license", "shingles"))
     )
     bands = banding.bands(known.agg(F.min(F.size("shingles"))).first()[0] or 1)
-    index = lasting(_banded(_windows(known), banding, bands).select("band", "template").distinct())
-    vocabulary = _windows(known).select("shingle").distinct()
+    indexed = _windows(known, banding)
+    index = lasting(_banded(indexed, banding, bands).select("band", "template").distinct())
+    vocabulary = indexed.select("shingle").distinct()
     if index.count() <= max_broadcast_keys:
         index, vocabulary, known = map(F.broadcast, (index, vocabulary, known))
 
     texts = docs.select("doc_id", *named(variant=F.hash(whole_text()), words=_words()))
+    shingled = texts.select("doc_id", "variant", _shingles().alias("shingles"))
     # A match starts with a template's shingle, so the other windows need not be hashed.
-    windows = _windows(texts.select("doc_id", "variant", _shingles().alias("shingles"))).join(
-        vocabulary, "shingle", "left_semi"
-    )
+    windows = _windows(shingled, banding).join(vocabulary, "shingle", "left_semi")
     # One scan gathers the candidates and the shingles to verify them with, so no text is shuffled.
     # Both sets are bounded by the templates, however long or often repeated a document is.
     retrieved = (
@@ -146,24 +146,21 @@ def _shingles() -> Column:
     )
 
 
-def _windows(rows: DataFrame) -> DataFrame:
-    """Each row once per window, with its ``start`` and its first ``shingle``."""
+def _windows(rows: DataFrame, banding: Banding) -> DataFrame:
+    """Each row once per window of its ``shingles``, with its ``members`` and first ``shingle``."""
+    last = F.size("shingles") - 1
+    members = [F.get("shingles", F.least(F.col("start") + n, last)) for n in range(banding.window)]
     # An inner explode would have Spark compute the shingles again, to screen out empty arrays.
-    return rows.select("*", F.posexplode_outer("shingles").alias("start", "shingle"))
+    placed = rows.select("*", F.posexplode_outer("shingles").alias("start", "shingle"))
+    return placed.withColumn("members", F.array(*members)).drop("shingles", "start")
 
 
 def _banded(windows: DataFrame, banding: Banding, bands: int) -> DataFrame:
     """Each window once per ``band_number``, with the hash of that ``band``."""
-    last = F.size("shingles") - 1
-    members = [F.get("shingles", F.least(F.col("start") + n, last)) for n in range(banding.window)]
 
     def min_hash(row: int) -> Column:
         seed = F.col("band_number") * banding.rows + row
         return F.least(*[F.xxhash64(seed, F.get("members", n)) for n in range(banding.window)])
 
-    return (
-        windows.withColumn("members", F.array(*members))
-        .drop("shingles")
-        .withColumn("band_number", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        .withColumn("band", F.xxhash64(*map(min_hash, range(banding.rows))))
-    )
+    numbered = windows.withColumn("band_number", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+    return numbered.withColumn("band", F.xxhash64(*map(min_hash, range(banding.rows))))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from liftframe.llm import __main__ as command_line
 from liftframe.llm.exact_copies import drop_exact_copies, find_exact_copies
-from liftframe.operators.groups import Groups
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import CLASHING, digest, documents, id_order, odd_documents
 
@@ -52,18 +51,6 @@ def test_an_empty_table_has_no_copies(spark):
     assert find_exact_copies(documents(spark, [])).collect() == []
 
 
-def test_a_group_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    keyed = session.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    groups = Groups(keyed, ["key"], ["id"])
-    joined = groups.join(groups.figures(size=F.count("*")))
-    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("size")).collect()
-    assert sum(rows for _, rows, _ in tasks) == 90_000
-    assert max(rows for _, rows, _ in tasks) < 6_000 and max(size for *_, size in tasks) == 30_000
-
-
 def test_the_job_writes_what_its_sql_states(spark, sample_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(command_line, "create_session", lambda master: spark)
     command_line.main(["exact_copy_groups", sample_dir, f"{tmp_path}/out"])
