@@ -46,8 +46,10 @@ class Log:
     def around(
         self, rows: DataFrame, at: str, reach: timedelta = timedelta(0), on: Sequence[str] = ()
     ) -> DataFrame:
-        """A part of the log with every row that agrees with one of ``rows`` in the columns ``on``
-        and lies within ``reach``, at most one period, of its time ``at``.
+        """The part of the log that some rows may need.
+
+        It has at least every row that agrees with one of them in the columns ``on`` and lies
+        within ``reach``, at most one period, of its time ``at``.
         """
         if not (partitions := self.store.partitions(self.name)):
             return self.read()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from liftframe.catalog import all_queries
 from liftframe.operators.audiences.linking import connected_components
+from liftframe.operators.groups import Groups
 from liftframe.operators.ranks import with_ranks
 from liftframe.operators.skew import HotKeys
 from tests.building import frame
@@ -38,6 +39,16 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(shuffling):
     assert max(sizes) < 90_000
 
 
+def test_a_group_with_a_third_of_the_rows_gets_its_figures_in_many_tasks(shuffling):
+    keyed = shuffling.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    groups = Groups(keyed, ["key"], ["id"])
+    joined = groups.join(groups.figures(size=F.count("*")))
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("size")).collect()
+    _, rows, sizes = zip(*tasks)
+    assert (sum(rows), max(sizes)) == (90_000, 30_000)
+    assert max(rows) < 6_000
+
+
 @pytest.mark.usefixtures("small_keys_are_hot")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_split_join_equals_the_plain_one(spark, how):
