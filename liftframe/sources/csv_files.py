@@ -5,7 +5,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from liftframe.sources.schemas import TEXT
 
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash means nothing.
 _DIALECT = {
@@ -33,17 +36,42 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(
         path, mode="overwrite", lineSep="\n", timestampFormat=_TIMESTAMP_FORMAT
     )
-    return read_csv(rows.sparkSession, path, rows.schema)
+    return _read(rows.sparkSession, path, rows.schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a file or a folder of files, failing on a wrong header or a value of the wrong type."""
+    """Read a file or a folder of files, failing on a wrong header or a value of the wrong type.
+
+    Quoted line breaks are kept as they are, except that in a folder of several files whose lines
+    end in CR LF, a quoted CR LF is read as LF.
+    """
+    rows = _read(spark, path, schema)
+    if len(rows.inputFiles()) != 1 or not _ends_lines_with_cr(spark, path):
+        return rows
+    # Spark would also shorten the line ends inside quotes, so the CR is left to the last field.
+    *others, last = schema
+    written = _read(spark, path, StructType([*others, StructField(f"{last.name}\r", TEXT)]), "\n")
+    text = F.regexp_replace(F.nullif(last.name, F.lit("\r")), r"\r\z", "")
+    if last.dataType != TEXT:
+        options = {"timeZone": "UTC", "mode": "FAILFAST"}
+        text = F.from_csv(text, StructType([last]).toDDL(), options)[last.name]
+    return written.toDF(*schema.names).withColumn(last.name, text)
+
+
+def _ends_lines_with_cr(spark: SparkSession, path: str) -> bool:
+    return any(line.endswith("\r") for (line,) in spark.read.text(path, lineSep="\n").take(1))
+
+
+def _read(
+    spark: SparkSession, path: str, schema: StructType, line_end: str | None = None
+) -> DataFrame:
     # Spark reads quoted empty text as null unless null is spelled some other way. An unquoted
     # empty field stays null whatever the spelling, so one that no field has will do.
     return spark.read.options(**_DIALECT).csv(
         path,
         schema,
         multiLine=True,
+        lineSep=line_end,
         enforceSchema=False,
         mode="FAILFAST",
         nullValue=uuid.uuid4().hex,

@@ -52,6 +52,13 @@ def test_csv_from_other_tools_is_read_with_its_offsets(spark, tmp_path):
     assert rows_of(read_csv(spark, str(path), ORDERS.schema)) == [expected]
 
 
+def test_quoted_line_ends_survive_in_a_file_with_windows_line_ends(spark, tmp_path):
+    path = tmp_path / "texts.csv"
+    path.write_bytes(b'a,b\r\n"x\r\ny",z\r\n1,"p\r\nq"\r\n2,\r\n3,""\r\n4,last')
+    rows = rows_of(read_csv(spark, str(path), frame(spark, "a string, b string", []).schema))
+    assert rows == [("x\r\ny", "z"), ("1", "p\r\nq"), ("2", None), ("3", ""), ("4", "last")]
+
+
 @pytest.mark.parametrize(
     "content", ["user_id,order_id,ordered_at,revenue\nu1,o1,,1\n", f"{ORDERS_HEADER}\no1,u1,,x\n"]
 )
