@@ -13,10 +13,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from liftframe.catalog import all_queries
-from liftframe.design import DEFAULT_DESIGN, Design
+from liftframe.design import Design
 from liftframe.errors import ReadoutError
 from liftframe.plans.raw_files import QUARANTINE, load_feeds
 from liftframe.plans.readout import run_readout
+from liftframe.plans.rebuild import rebuild_warehouse
 from liftframe.session import create_session
 from liftframe.shop import Shop
 from liftframe.sources.landing import read_lines
@@ -54,12 +55,18 @@ def _raw_readout(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_readout(tables, options.output, _design(options))
 
 
+def _rebuild(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return rebuild_warehouse(spark, options.input, options.output)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = all_queries()[options.name]
     parameters = inspect.signature(query).parameters
     given = {name: value for name in _QUERY_OPTIONS if (value := getattr(options, name))}
-    if (design := _design(options)) != DEFAULT_DESIGN:
-        given["design"] = design
+    if _settings(options).keys() <= parameters.keys():
+        given |= _settings(options)
+    else:
+        given["design"] = _design(options)
     if unknown := sorted(given.keys() - parameters.keys()):
         sys.exit(f"{options.name} has no setting for: {', '.join(unknown)}")
     if "output_dir" in parameters:
@@ -68,8 +75,14 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return write_table(result, options.output, "result") if options.output else result
 
 
+def _settings(options: argparse.Namespace) -> dict[str, float]:
+    """The settings of a design that were given."""
+    names = [field.name for field in fields(Design)]
+    return {name: value for name in names if (value := getattr(options, name))}
+
+
 def _design(options: argparse.Namespace) -> Design:
-    return Design(**{field.name: getattr(options, field.name) for field in fields(Design)})
+    return Design(**_settings(options))
 
 
 def _fraction(text: str) -> float:
@@ -84,13 +97,15 @@ def _instant(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--master", help="Spark master; by default that of spark-submit")
-    common.add_argument("--show", type=int, default=50, help="result rows to print")
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master; by default that of spark-submit")
+    session.add_argument("--show", type=int, default=50, help="result rows to print")
+
+    common = argparse.ArgumentParser(add_help=False, parents=[session])
     design = common.add_argument_group("experiment design")
     for field in fields(Design):
         flag = f"--{field.name.replace('_', '-')}"
-        design.add_argument(flag, type=_fraction, default=field.default, help="default %(default)s")
+        design.add_argument(flag, type=_fraction, help=f"default {field.default}")
 
     readout = argparse.ArgumentParser(add_help=False, parents=[common])
     readout.add_argument("input", help="folder of the input files")
@@ -108,6 +123,11 @@ def _parser() -> argparse.ArgumentParser:
     raw = commands.add_parser("raw-readout", parents=[readout], help="the whole run from raw CSV")
     raw.set_defaults(run=_raw_readout)
 
+    rebuild = commands.add_parser("rebuild", parents=[session], help="a warehouse from raw CSV")
+    rebuild.add_argument("input", help="folder of users.csv, assignments.csv and so on")
+    rebuild.add_argument("output", help="folder of the warehouse; unchanged if a key repeats")
+    rebuild.set_defaults(run=_rebuild)
+
     query = commands.add_parser("query", parents=[common], help="run one query")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("input", help="folder of the Parquet tables")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftframe.design import ARMS, DEFAULT_DESIGN, Design
-from liftframe.functions.clock import DAY, WEEK
+from liftframe.design import ARMS, DEFAULT_DESIGN, PURCHASE, Design
+from liftframe.functions.clock import DAY, WEEK, period_no, shifted
 from liftframe.functions.columns import flag, holds, named
 from liftframe.functions.distributions import critical_z, normal_quantile
 from liftframe.functions.estimates import TwoRates, fraction_or, users_per_arm
@@ -23,6 +23,8 @@ from liftframe.operators.inference.decision import (
     sample_ratio_test,
     two_proportion_test,
 )
+from liftframe.operators.model.outcomes import profiles
+from liftframe.operators.timelines import landmarks
 
 
 def required_sample_size(
@@ -62,20 +64,8 @@ def with_plans(counts: DataFrame, plans: DataFrame, defaults: Design = DEFAULT_D
 
     A setting that is missing or unusable is taken from the ``defaults``.
     """
-    settled = counts.join(plans, "experiment_id", "left").select(
-        *counts.columns,
-        *named(
-            share=fraction_or("treatment_share", defaults.treatment_share),
-            baseline=fraction_or("planned_baseline", baseline_rate(defaults)),
-            mde=fraction_or("planned_mde", defaults.mde),
-            alpha=fraction_or("alpha", defaults.alpha),
-            power=fraction_or("planned_power", defaults.power),
-        ),
-    )
-    required = users_per_arm(
-        F.col("baseline"), F.col("mde"), critical_z("alpha"), normal_quantile("power")
-    )
-    return settled.withColumn("required_users", required)
+    planned = counts.join(plans, "experiment_id", "left")
+    return _sized(planned, counts.columns, baseline_rate(defaults), defaults)
 
 
 def planned_design_decision(
@@ -131,3 +121,58 @@ def enrolment_forecast(
             days_to_go=F.when(control.isNotNull() & treatment.isNotNull(), F.greatest(*waits)),
         ),
     )
+
+
+def preceding_traffic(
+    plans: DataFrame, users: DataFrame, events: DataFrame, span: timedelta = 2 * WEEK
+) -> DataFrame:
+    """Add to each plan the known ``visitors`` and ``buyers`` of the ``span`` before its start."""
+    marked = events.withColumn("purchased", flag(F.col("event_name") == PURCHASE))
+    visits = landmarks(marked, span, by=["purchased"]).join(profiles(users), "user_id")
+    last_period, at = period_no("starts_at", span), F.col("event_at")
+    periods = plans.withColumn("period", F.explode(F.array(last_period - 1, last_period)))
+    traffic = (
+        visits.withColumn("period", period_no(at, span))
+        .join(periods, "period")
+        .where((at >= shifted("starts_at", -span)) & (at < F.col("starts_at")))
+        .groupBy("experiment_id", "user_id")
+        .agg(F.max("purchased").alias("purchased"))
+        .groupBy("experiment_id")
+        .agg(*named(visitors=F.count("*"), buyers=F.sum("purchased")))
+    )
+    return plans.join(traffic, "experiment_id", "left").fillna(0, ["visitors", "buyers"])
+
+
+def prelaunch_feasibility(traffic: DataFrame, defaults: Design = DEFAULT_DESIGN) -> DataFrame:
+    """Whether each plan's smaller arm can be filled from its :func:`preceding_traffic`.
+
+    ``detectable_basis_points`` is the smallest effect for which it can, if there is any. A plan
+    without a usable baseline takes the share of those visitors who bought.
+    """
+    counts, effect = ["experiment_id", "visitors", "buyers"], F.col("basis_points")
+    smaller_arm_users = F.col("visitors") * F.least("share", 1 - F.col("share"))
+    need = users_per_arm(F.col("baseline"), effect / 10_000, F.col("z_alpha"), F.col("z_power"))
+    return (
+        _sized(traffic, counts, F.try_divide("buyers", "visitors"), defaults)
+        .withColumn("feasible", holds(F.col("required_users") <= smaller_arm_users))
+        .withColumn("basis_points", F.explode(F.sequence(F.lit(1), F.lit(10_000))))
+        .groupBy(*counts, "baseline", "required_users", "feasible")
+        .agg(F.min(F.when(need <= smaller_arm_users, effect)).alias("detectable_basis_points"))
+    )
+
+
+def _sized(plans: DataFrame, keep: Sequence[str], baseline: Column, defaults: Design) -> DataFrame:
+    """Some columns of rows with a plan, its usable settings, and its ``required_users``."""
+    settings = named(
+        share=fraction_or("treatment_share", defaults.treatment_share),
+        baseline=fraction_or("planned_baseline", baseline),
+        mde=fraction_or("planned_mde", defaults.mde),
+        alpha=fraction_or("alpha", defaults.alpha),
+        power=fraction_or("planned_power", defaults.power),
+    )
+    required = users_per_arm(*map(F.col, ("baseline", "mde", "z_alpha", "z_power")))
+    return (
+        plans.select(*keep, *settings)
+        .withColumns({"z_alpha": critical_z("alpha"), "z_power": normal_quantile("power")})
+        .withColumn("required_users", required)
+    )

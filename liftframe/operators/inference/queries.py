@@ -87,6 +87,28 @@ def required_sample_size(
     return planning.required_sample_size(pair_arms(spark, data_dir), design=design)
 
 
+def prelaunch_feasibility(
+    spark: SparkSession,
+    data_dir: str,
+    baseline: float | None = None,
+    mde: float | None = None,
+    alpha: float | None = None,
+    power: float | None = None,
+) -> DataFrame:
+    """Size each plan, and give the smallest effect that the two weeks before it could detect.
+
+    A setting that is given takes the place of the registered one in every plan.
+    """
+    chosen = dict(planned_baseline=baseline, planned_mde=mde, alpha=alpha, planned_power=power)
+    chosen = {name: value for name, value in chosen.items() if value is not None}
+    if not all(0 < value < 1 for value in chosen.values()):
+        raise ValueError(f"Settings must lie strictly between 0 and 1: {chosen}")
+    shop = Shop(spark, data_dir)
+    plans = shop.read(PLANS).withColumns({name: F.lit(value) for name, value in chosen.items()})
+    traffic = planning.preceding_traffic(plans, shop.users, shop.events)
+    return planning.prelaunch_feasibility(traffic)
+
+
 def enrolment_forecast(
     spark: SparkSession,
     data_dir: str,

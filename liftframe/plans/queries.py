@@ -17,7 +17,7 @@ from liftframe.operators.frames import union_all
 from liftframe.operators.inference.decision import COUNTS, analyze_experiments
 from liftframe.operators.model import assignment
 from liftframe.operators.quality.checks import row_counts
-from liftframe.plans import exports, raw_files, readout, warehouse
+from liftframe.plans import exports, raw_files, readout, review, warehouse
 from liftframe.shop import Shop
 from liftframe.sources.schemas import LANDING_LINES
 from liftframe.sources.workspace import fresh_folder
@@ -60,6 +60,18 @@ def raw_files_readout(
     return raw_files.run_raw_readout(lines, output_dir or fresh_folder(spark, "raw"), design)
 
 
+def launch_review(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    design: Design = DEFAULT_DESIGN,
+) -> DataFrame:
+    """Judge each experiment without its bots, by split, exposures, conversion and guardrails."""
+    folder = output_dir or fresh_folder(spark, "review")
+    written = review.review_launches(Shop(spark, data_dir), folder, design)
+    return written.drop("failed_checks", "document")
+
+
 def load_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn raw CSV lines into typed tables and a quarantine, and say what became of each line."""
     lines = Shop(spark, data_dir).read(LANDING_LINES)

@@ -35,16 +35,17 @@ def summarize(model: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     return totals, {name: summary(totals) for name, summary in SUMMARIES.items()}
 
 
+def store_models(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Store the model and its five summaries."""
+    _, summaries = summarize(store_model(tables, folder))
+    write_all(summaries, folder)
+
+
 def build_warehouse(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Store the base tables without their repeats and the six models, and open the result."""
     spark = tables["users"].sparkSession
-
-    def store_models() -> None:
-        _, summaries = summarize(store_model(tables, folder))
-        write_all(summaries, folder)
-
     distinct = {name: rows.distinct() for name, rows in tables.items()}
-    run_together(spark, store_models, lambda: write_all(distinct, folder))
+    run_together(spark, lambda: store_models(tables, folder), lambda: write_all(distinct, folder))
     return open_warehouse(spark, folder)
 
 

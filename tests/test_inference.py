@@ -243,3 +243,42 @@ def test_the_forecast_follows_each_plan_and_sees_nothing_after_its_date(spark, t
 def test_only_the_default_interval_uses_the_rounded_quantile():
     assert Design().z_interval == 1.96
     assert Design(alpha=0.1).z_interval == pytest.approx(1.6448536)
+
+
+@pytest.mark.parametrize("chosen", [{}, {"baseline": 0.18, "mde": 0.025, "alpha": 0.05}])
+def test_feasibility_matches_plain_python(spark, data_dir, chosen):
+    def expected(plan):
+        def setting(name, default):
+            value = chosen.get(name.removeprefix("planned_"), plan[name])
+            return value if value is not None and 0 < value < 1 else default
+
+        visitors, share = plan["visitors"], setting("treatment_share", 0.5)
+        b = setting("planned_baseline", plan["buyers"] / visitors if visitors else None)
+        za = NormalDist().inv_cdf(1 - setting("alpha", 0.05) / 2)
+        zb = NormalDist().inv_cdf(setting("planned_power", 0.8))
+
+        def need(m):
+            if not b or (t := b + m) >= 1:
+                return None
+            pooled, apart = (b + t) * (1 - (b + t) / 2), b * (1 - b) + t * (1 - t)
+            return math.ceil((za * pooled**0.5 + zb * apart**0.5) ** 2 / m**2)
+
+        def fits(m):
+            return need(m) is not None and need(m) <= visitors * min(share, 1 - share)
+
+        mde = setting("planned_mde", 0.025)
+        least = next((k for k in range(1, 10_000) if fits(k / 10_000)), None)
+        return plan["experiment_id"], visitors, plan["buyers"], b, need(mde), fits(mde), least
+
+    traffic = """
+        SELECT
+            p.*, count(DISTINCT user_id) AS visitors,
+            count(DISTINCT user_id) FILTER (event_name = 'purchase') AS buyers
+        FROM experiment_plans p
+        LEFT JOIN (FROM shop_events SEMI JOIN shop_users USING (user_id))
+            ON event_at >= starts_at - INTERVAL 336 HOURS AND event_at < starts_at
+        GROUP BY ALL
+    """
+    plans = records(data_dir, f"SELECT * EXCLUDE (starts_at, ends_at) FROM ({traffic})")
+    actual = rows_of(queries.prelaunch_feasibility(spark, data_dir, **chosen))
+    assert_same_rows(actual, map(expected, plans))

@@ -15,10 +15,11 @@ from liftframe.errors import QualityError
 from liftframe.operators.inference.decision import HOLD, SHIP
 from liftframe.operators.model.summaries import SUMMARIES
 from liftframe.operators.reporting.documents import REPORT_LISTS
-from liftframe.plans import queries, warehouse
+from liftframe.plans import queries, rebuild, warehouse
 from liftframe.sources.schemas import ASSIGNMENTS, BASE_TABLES, EVENTS, FEED_SCHEMAS, ORDERS, USERS
 from tests.building import at, frame, write_shop
 from tests.comparing import assert_matches_sql, records
+from tests.test_incremental import stopping
 
 
 def clean_tables():
@@ -139,6 +140,45 @@ def test_assignments_that_miss_a_user_are_refused(spark, tmp_path):
         warehouse.store_assignments(incomplete, frame(spark, USERS, tables[USERS]), str(tmp_path))
 
 
+def test_a_rebuild_publishes_everything_or_leaves_the_last_release(spark, tmp_path):
+    folder, tables = str(tmp_path / "warehouse"), clean_tables()
+    channel = '"hi",\r\ntwice\n'
+    tables[USERS][0] = ("u0", at(), channel, "mobile", "NA")
+    write_raw_files(tmp_path, tables)
+    assert rebuild.open_published(spark, folder) == {}
+    audit = rebuild.rebuild_warehouse(spark, str(tmp_path), folder)
+    assert tuple(audit.where("feed = 'users'").first()) == ("users", 400, 1, 0, True)
+
+    tables[USERS].pop()
+    write_raw_files(tmp_path, tables)
+    with stopping():
+        rebuild.rebuild_warehouse(spark, str(tmp_path), folder)
+    write_raw_files(tmp_path, {**tables, ORDERS: tables[ORDERS] + tables[ORDERS][:2]})
+    with pytest.raises(QualityError, match=r"repeated in: orders \(2\)"):
+        rebuild.rebuild_warehouse(spark, str(tmp_path), folder)
+
+    published = rebuild.open_published(spark.newSession(), folder)
+    assert tuple(published) == warehouse.RELATIONS
+    assert published["users"].count() == published[warehouse.MODEL].count() == 400
+    assert published["users"].where("user_id = 'u0'").first().acquisition_channel == channel
+
+
+def test_a_review_replaces_its_outputs_and_lists_the_failed_checks(
+    spark, odd_dir, sample_dir, tmp_path
+):
+    queries.launch_review(spark, odd_dir, str(tmp_path))
+    rows = queries.launch_review(spark, sample_dir, str(tmp_path)).collect()
+    written = {line["experiment_id"]: line for line in documents(tmp_path / "verdicts.json")}
+    assert set(written) == {row.experiment_id for row in rows}
+    for row in rows:
+        failed = written[row.experiment_id]["failed_checks"]
+        assert bool(failed) == (row.verdict in ("invalid", "harmful"))
+        assert ("sample_ratio" in failed) != row.srm_passed
+        assert ("conversion" in failed) == (row.conversion_z < -1.96)
+    bots, members = (spark.read.parquet(f"{tmp_path}/{t}") for t in ("bots", "member_outcomes"))
+    assert not bots.isEmpty() and members.join(bots, "user_id").isEmpty()
+
+
 class TestCommandLine:
     @pytest.fixture(autouse=True)
     def shared_session(self, spark, monkeypatch):
