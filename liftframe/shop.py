@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from liftframe.errors import QualityError
@@ -61,12 +60,8 @@ class Shop:
 
     def _require_columns(self, table: Table) -> None:
         """Fail if the table's first file lacks a column, which Spark would fill with nulls."""
-        try:
-            stored = {name.lower() for name in self.spark.read.parquet(self.path(table)).columns}
-        except AnalysisException as error:
-            if error.getCondition() in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
-                return
-            raise
+        columns = SharedPath(self.spark, self.path(table)).parquet_columns() or table.schema.names
+        stored = {name.lower() for name in columns}
         if missing := [name for name in table.schema.names if name not in stored]:
             raise QualityError(f"{self.path(table)} lacks the columns: {', '.join(missing)}")
 

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from io import BytesIO
 
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
+# A Parquet file ends with its footer, four bytes for the footer's length, and a four-byte mark.
+_PARQUET_TRAILER = 8
+
 
 class SharedPath:
     """A path on a Hadoop-compatible file system, opened with the session's credentials."""
@@ -39,6 +44,27 @@ class SharedPath:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def parquet_columns(self) -> list[str] | None:
+        """The columns of the first Parquet file at or below this path, if there is any.
+
+        Only its footer is read, which is much quicker than having Spark run a job for it.
+        """
+        if not self.exists():
+            return None
+        depth = self._system.makeQualified(self._path).depth()
+        files = self._system.listFiles(self._path, True)
+        while files.hasNext():
+            entry = files.next()
+            path, size = entry.getPath(), entry.getLen()
+            below = path.toUri().getPath().split("/")[depth + 1 :]
+            if size and not any(name.startswith(("_", ".")) for name in below):
+                with closing(self._system.open(path)) as stream:
+                    stream.seek(size - _PARQUET_TRAILER)
+                    length = int.from_bytes(stream.readNBytes(4), "little") + _PARQUET_TRAILER
+                    stream.seek(size - length)
+                    return pq.read_schema(BytesIO(stream.readNBytes(length))).names
+        return None
+
     def create_text(self, text: str) -> None:
         """Create a new UTF-8 file, which appears whole or not at all."""
         draft = self._new_path(self._path.getParent(), f".{uuid.uuid4().hex}.draft")
