@@ -155,7 +155,8 @@ def test_the_layout_of_kept_words_survives(spark):
 def test_a_line_in_every_document_makes_no_large_block(spark):
     draw = random.Random(2)
     line = prose(draw, 19)
-    rows = [(n, f"{prose(draw, 20)} {line} {prose(draw, 20)}") for n in range(600)]
+    # The numbers on either side keep any whole window from repeating.
+    rows = [(n, f"{prose(draw, 20)} {n} {line} {n} {prose(draw, 20)}") for n in range(600)]
 
     def stays_if_small(blocks, window):
         return np.full(blocks.windows.sum(), blocks.sizes.max(initial=0) <= 8)
