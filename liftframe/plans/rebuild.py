@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from liftframe.errors import QualityError
 from liftframe.functions.columns import named, total
 from liftframe.operators.frames import union_all
-from liftframe.plans.warehouse import open_warehouse, store_models
+from liftframe.plans.warehouse import open_warehouse, store_warehouse
 from liftframe.sources.csv_files import read_csv
 from liftframe.sources.schemas import BASE_TABLES, FEED_SCHEMAS, TEXT
 from liftframe.sources.store import Store
-from liftframe.sources.workspace import materialize, run_together, write_all
+from liftframe.sources.workspace import materialize, run_together
 
 
 def rebuild_warehouse(spark: SparkSession, raw_dir: str, folder: str) -> DataFrame:
@@ -72,8 +72,5 @@ def _audit(feed: str, rows: DataFrame) -> DataFrame:
 
 def _publish(tables: Mapping[str, DataFrame], store: Store) -> None:
     release = f"release-{store.version:08d}-{uuid.uuid4().hex[:8]}"
-    folder = f"{store.folder}/{release}"
     with store.commit(release):
-        run_together(
-            store.spark, lambda: write_all(tables, folder), lambda: store_models(tables, folder)
-        )
+        store_warehouse(tables, f"{store.folder}/{release}")

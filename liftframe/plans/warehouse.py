@@ -1,21 +1,34 @@
-"""The stored base tables and models, which analysts query by name."""
+"""The stored base tables and models, which analysts query by name.
+
+Events have a folder per UTC date and the model one per experiment. A query for some days or for one
+experiment therefore skips the other files by their footers, and :func:`events_between` and
+:func:`experiment_units` do not open them at all.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liftframe.errors import QualityError
+from liftframe.functions.clock import utc_date
 from liftframe.operators.model import outcomes
 from liftframe.operators.model.summaries import SUMMARIES, ordered, summary_totals
 from liftframe.operators.quality.checks import assignment_violations
+from liftframe.sources.relations import read_relation, write_relation
 from liftframe.sources.schemas import BASE_TABLES
-from liftframe.sources.workspace import materialize, run_together, write_all, write_table
+from liftframe.sources.workspace import materialize, write_all, write_table
 
 MODEL = "user_funnel"
 RELATIONS = (*BASE_TABLES, MODEL, *SUMMARIES)
 
+_EVENT_DATE = "event_date"
+# A hash names an experiment's folder, as its id may be empty or too long for a file system.
+_EXPERIMENT_HASH = "experiment_hash"
+
 
 def model_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The units of the base tables, with revenue in exact cents."""
@@ -35,28 +48,37 @@ def summarize(model: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     return totals, {name: summary(totals) for name, summary in SUMMARIES.items()}
 
 
-def store_models(tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Store the model and its five summaries."""
-    _, summaries = summarize(store_model(tables, folder))
-    write_all(summaries, folder)
+def store_warehouse(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Store the base tables as given, then the model of the stored rows, then its summaries."""
+    stored = write_all(tables, folder, _store)
+    stored[MODEL] = _store(model_rows(stored), folder, MODEL)
+    _, summaries = summarize(stored[MODEL])
+    return stored | write_all(summaries, folder, _store)
 
 
 def build_warehouse(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Store the base tables without their repeats and the six models, and open the result."""
-    spark = tables["users"].sparkSession
     distinct = {name: rows.distinct() for name, rows in tables.items()}
-    run_together(spark, lambda: store_models(tables, folder), lambda: write_all(distinct, folder))
-    return open_warehouse(spark, folder)
+    return _as_views(store_warehouse(distinct, folder))
 
 
 def open_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Make each relation of a built warehouse a view of this session, under its own name."""
-    relations = {name: spark.read.parquet(f"{folder}/{name}") for name in RELATIONS}
-    relations[MODEL] = outcomes.user_funnel(relations[MODEL])
-    relations.update({name: ordered(relations[name]) for name in SUMMARIES})
-    for name, rows in relations.items():
-        rows.createOrReplaceTempView(name)
-    return {name: spark.table(name) for name in RELATIONS}
+    stored = {name: read_relation(spark, f"{folder}/{name}") for name in RELATIONS}
+    return _as_views({name: _own_columns(rows) for name, rows in stored.items()})
+
+
+def events_between(spark: SparkSession, folder: str, first: date, last: date) -> DataFrame:
+    """The stored events of the UTC dates from ``first`` to ``last``, both included."""
+    events = read_relation(spark, f"{folder}/events")
+    return _own_columns(events.where(F.col(_EVENT_DATE).between(first, last)))
+
+
+def experiment_units(spark: SparkSession, folder: str, experiment_id: str) -> DataFrame:
+    """The stored model's rows of one experiment."""
+    in_folder = F.col(_EXPERIMENT_HASH) == F.xxhash64(F.lit(experiment_id))
+    model = read_relation(spark, f"{folder}/{MODEL}")
+    return outcomes.user_funnel(model.where(in_folder & (F.col("experiment_id") == experiment_id)))
 
 
 def store_assignments(assignments: DataFrame, users: DataFrame, folder: str) -> DataFrame:
@@ -65,3 +87,28 @@ def store_assignments(assignments: DataFrame, users: DataFrame, folder: str) ->
     if not assignment_violations(users, stored).isEmpty():
         raise QualityError("The stored assignments do not hold every user exactly once")
     return stored
+
+
+def _store(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    return _own_columns(write_relation(rows, f"{folder}/{name}", _partitions(name)))
+
+
+def _partitions(name: str) -> dict[str, Column]:
+    layouts = {
+        "events": {_EVENT_DATE: utc_date("event_at")},
+        MODEL: {_EXPERIMENT_HASH: F.xxhash64("experiment_id")},
+    }
+    return layouts.get(name, {})
+
+
+def _own_columns(rows: DataFrame) -> DataFrame:
+    return rows.drop(_EVENT_DATE, _EXPERIMENT_HASH)
+
+
+def _as_views(stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    relations = {name: stored[name] for name in RELATIONS}
+    relations[MODEL] = outcomes.user_funnel(stored[MODEL])
+    relations.update({name: ordered(stored[name]) for name in SUMMARIES})
+    for name, rows in relations.items():
+        rows.createOrReplaceTempView(name)
+    return {name: rows.sparkSession.table(name) for name, rows in relations.items()}

@@ -19,6 +19,7 @@ from liftframe.plans import queries, rebuild, warehouse
 from liftframe.sources.schemas import ASSIGNMENTS, BASE_TABLES, EVENTS, FEED_SCHEMAS, ORDERS, USERS
 from tests.building import at, frame, write_shop
 from tests.comparing import assert_matches_sql, records
+from tests.measuring import measured
 from tests.test_incremental import stopping
 
 
@@ -133,6 +134,36 @@ def test_a_rebuilt_warehouse_answers_by_name_in_a_new_session(spark, clean_dir,
         assert_matches_sql(analyst.sql(f"SELECT * FROM {name}"), name, odd_dir)
 
 
+def test_a_warehouse_reads_only_the_days_and_the_experiment_asked_for(spark, tmp_path):
+    tables, folder = clean_tables(), str(tmp_path / "warehouse")
+    odd_ids = ["", "X", "a/b=ü", "long" * 100, "__HIVE_DEFAULT_PARTITION__"]
+    tables[ASSIGNMENTS] += [("u0", name, ARMS[0], at()) for name in (*odd_ids, None)]
+    tables[EVENTS] = [(*row[:4], at(hours=row[0]), at()) for row in tables[EVENTS]]
+    tables[EVENTS].append((400, "u0", "s", "purchase", None, None))
+    queries.build_warehouse(spark, write_shop(tmp_path / "shop", tables), folder)
+    assert spark.table("events").columns == EVENTS.schema.names
+    assert spark.table("events").count() == 401
+
+    with measured(spark, tmp_path) as work:
+        days = warehouse.events_between(spark, folder, at(days=1).date(), at(days=2).date())
+        assert sorted(row.event_id for row in days.collect()) == list(range(24, 72))
+        for name in odd_ids:
+            units = warehouse.experiment_units(spark, folder, name).collect()
+            assert [row.experiment_id for row in units] == [name]
+        assert len(spark.sql("SELECT * FROM user_funnel WHERE experiment_id = 'X'").collect()) == 1
+    assert work.read == 48 + len(odd_ids) + 1
+
+
+def test_a_warehouse_without_rows_opens_with_its_columns(spark, clean_dir, empty_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    for tables in (clean_dir, empty_dir):
+        queries.build_warehouse(session, tables, str(tmp_path))
+    opened = warehouse.open_warehouse(spark.newSession(), str(tmp_path))
+    assert opened["events"].columns == EVENTS.schema.names
+    assert all(rows.isEmpty() for rows in opened.values())
+
+
 def test_assignments_that_miss_a_user_are_refused(spark, tmp_path):
     tables = clean_tables()
     incomplete = frame(spark, ASSIGNMENTS, tables[ASSIGNMENTS][1:])
