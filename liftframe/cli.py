@@ -45,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _readout(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    tables = Shop(spark, options.input, options.format).base_tables
+    tables = Shop(spark, options.input, options.format, options.strict).base_tables
     return run_readout(tables, options.output, _design(options), options.strict)
 
 

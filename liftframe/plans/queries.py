@@ -46,7 +46,8 @@ def experiment_readout(
 ) -> DataFrame:
     """Run everything: checks, models, exports and report data, ending in a verdict each."""
     folder = output_dir or fresh_folder(spark, "readout")
-    return readout.run_readout(Shop(spark, data_dir).base_tables, folder, design, strict)
+    tables = Shop(spark, data_dir, strict=strict).base_tables
+    return readout.run_readout(tables, folder, design, strict)
 
 
 def raw_files_readout(
@@ -90,7 +91,7 @@ def quality_gate(
 ) -> DataFrame:
     """Count the violations of keys, variants and arms; a strict run fails if there are any."""
     folder = output_dir or fresh_folder(spark, "quality")
-    return readout.quality_gate(Shop(spark, data_dir).base_tables, folder, strict)
+    return readout.quality_gate(Shop(spark, data_dir, strict=True).base_tables, folder, strict)
 
 
 def assign_variants(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 from functools import cached_property
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,14 +26,19 @@ class Shop:
     """The tables in a folder, each a file or folder named ``<table>.parquet`` or ``<table>.csv``.
 
     A table is opened when it is first used, so the folder needs only those that a job reads.
+    It is refused if its first file lacks a column, or with ``strict`` if any of its files does.
+    That takes a look at every file's footer, one after another.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet") -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, file_format: str = "parquet", strict: bool = False
+    ) -> None:
         if file_format not in ("parquet", "csv"):
             raise ValueError(f"Tables are read from parquet or csv, not {file_format}")
         self.spark = spark
         self.folder = folder
         self.file_format = file_format
+        self.strict = strict
 
     def path(self, table: Table) -> str:
         """Where a table lies."""
@@ -59,11 +65,12 @@ class Shop:
         return reader.options(**options).parquet(pattern)
 
     def _require_columns(self, table: Table) -> None:
-        """Fail if the table's first file lacks a column, which Spark would fill with nulls."""
-        columns = SharedPath(self.spark, self.path(table)).parquet_columns() or table.schema.names
-        stored = {name.lower() for name in columns}
-        if missing := [name for name in table.schema.names if name not in stored]:
-            raise QualityError(f"{self.path(table)} lacks the columns: {', '.join(missing)}")
+        """Fail if a file lacks a column, which Spark would fill with nulls."""
+        files = SharedPath(self.spark, self.path(table)).parquet_columns()
+        for file, columns in files if self.strict else islice(files, 1):
+            stored = {name.lower() for name in columns}
+            if missing := [name for name in table.schema.names if name not in stored]:
+                raise QualityError(f"{file} lacks the columns: {', '.join(missing)}")
 
     @cached_property
     def users(self) -> DataFrame:

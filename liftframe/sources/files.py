@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from io import BytesIO
 
@@ -44,13 +45,13 @@ class SharedPath:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def parquet_columns(self) -> list[str] | None:
-        """The columns of the first Parquet file at or below this path, if there is any.
+    def parquet_columns(self) -> Iterator[tuple[str, list[str]]]:
+        """The path and the columns of one Parquet file after another, at or below this path.
 
         Only its footer is read, which is much quicker than having Spark run a job for it.
         """
         if not self.exists():
-            return None
+            return
         depth = self._system.makeQualified(self._path).depth()
         files = self._system.listFiles(self._path, True)
         while files.hasNext():
@@ -62,8 +63,8 @@ class SharedPath:
                     stream.seek(size - _PARQUET_TRAILER)
                     length = int.from_bytes(stream.readNBytes(4), "little") + _PARQUET_TRAILER
                     stream.seek(size - length)
-                    return pq.read_schema(BytesIO(stream.readNBytes(length))).names
-        return None
+                    footer = BytesIO(stream.readNBytes(length))
+                yield path.toString(), pq.read_schema(footer).names
 
     def create_text(self, text: str) -> None:
         """Create a new UTF-8 file, which appears whole or not at all."""

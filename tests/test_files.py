@@ -152,3 +152,13 @@ def test_a_missing_parquet_column_fails_by_name(spark, tmp_path, read):
     renamed.write.parquet(str(tmp_path / "shop_orders.parquet"))
     with pytest.raises(QualityError, match="lacks the columns: revenue"):
         read(Shop(spark, str(tmp_path)), ORDERS)
+
+
+@pytest.mark.parametrize("drifted", range(3))
+def test_a_strict_read_finds_the_one_file_that_lacks_a_column(spark, tmp_path, drifted):
+    orders, table = frame(spark, ORDERS, []), tmp_path / "shop_orders.parquet"
+    for day in range(3):
+        rows = orders.drop("revenue") if day == drifted else orders
+        rows.write.parquet(str(table / f"day={day}"))
+    with pytest.raises(QualityError, match=f"day={drifted}/.* lacks the columns: revenue"):
+        Shop(spark, str(tmp_path), strict=True).read(ORDERS)
