@@ -42,10 +42,11 @@ def first_rows(docs: DataFrame, **keys: Column) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, at_most: int, *by: str) -> DataFrame:
-    """Up to ``at_most`` rows, drawn by a hash of some columns and so the same in every run.
+    """Up to ``at_most`` distinct rows, drawn by a hash of some columns and so alike in every run.
 
     Rows are thinned where they are read, so what meets in one task does not grow with the table.
+    Copies count once, as a large group of them would otherwise fill the sample that it falls into.
     """
     draw = F.xxhash64(*by)
     thinned = rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < 2 * at_most)
-    return thinned.orderBy(draw).limit(at_most)
+    return thinned.distinct().orderBy(draw).limit(at_most)
