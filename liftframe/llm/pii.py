@@ -6,7 +6,7 @@ such as names and secrets, and carries a label from one mention of a word to its
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -98,21 +98,30 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     points, exclude their end, and are ordered by kind and then by start. Every row is searched by
     itself, repeated or not; bytes that are not UTF-8 are read as replacement characters.
     """
-    order = {kind: rank for rank, kind in enumerate(dict.fromkeys((*KINDS, *tagger.kinds)))}
 
     def search(data: Sequence[bytes]) -> list[tuple]:
-        texts, rows = [text.decode() for text in data], []
-        for text, tagged in zip(texts, tagger.tag(texts)):
-            base = pattern_spans(text)
-            spans = base + _apart_from(base, tagged, len(text))
-            rows.append((base, sorted(spans, key=lambda span: (order[span.kind], span.start))))
-        return rows
+        return list(_search([text.decode() for text in data], tagger))
 
     returns = f"struct<base_spans: {ENTITIES}, spans: {ENTITIES}>"
     found = over_texts(search, returns, text=_valid_text())
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
+def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
+    """The rows with a mark such as ``[EMAIL]`` in their ``text`` in place of each span.
+
+    Spans that overlap become one mark, of the kind that starts first. A null text stays null, and
+    all other columns are unchanged.
+    """
+
+    def mask(data: Sequence[bytes]) -> list[str]:
+        texts = [text.decode() for text in data]
+        return [_masked(text, spans) for text, (_, spans) in zip(texts, _search(texts, tagger))]
+
+    masked = over_texts(mask, "string", text=_valid_text())
+    return docs.withColumn("text", F.when(F.isnotnull("text"), masked))
+
+
 def label_by_patterns(docs: DataFrame) -> DataFrame:
     """Examples for a corpus without labelled spans: each text with what patterns and cues find."""
 
@@ -126,6 +135,24 @@ def _valid_text() -> Column:
     return F.make_valid_utf8(whole_text())
 
 
+def _search(texts: Sequence[str], tagger: Tagger) -> Iterator[tuple[list[Span], list[Span]]]:
+    """Each text's base spans and all its spans."""
+    order = {kind: rank for rank, kind in enumerate(dict.fromkeys((*KINDS, *tagger.kinds)))}
+    for text, tagged in zip(texts, tagger.tag(texts)):
+        base = pattern_spans(text)
+        spans = base + _apart_from(base, tagged, len(text))
+        yield base, sorted(spans, key=lambda span: (order[span.kind], span.start))
+
+
+def _masked(text: str, spans: list[Span]) -> str:
+    parts, done = [], 0
+    for span in sorted(spans, key=lambda span: span.start):
+        if span.start >= done:
+            parts += [text[done : span.start], f"[{span.kind.upper()}]"]
+        done = max(done, span.end)
+    return "".join([*parts, text[done:]])
+
+
 def _apart_from(taken: list[Span], spans: list[Span], length: int) -> list[Span]:
     if not (taken and spans):
         return spans

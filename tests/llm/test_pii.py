@@ -18,8 +18,16 @@ from liftframe.llm import jobs, pii
 from liftframe.llm.pii_patterns import Span, cued_spans, pattern_spans
 from liftframe.llm.skip_chain import Graph, SkipChainCrf
 from tests.building import frame
-from tests.comparing import assert_same_rows
-from tests.llm.corpus import digest, documents, odd_documents, prose, stored_documents, word
+from tests.comparing import assert_same_rows, rows_of
+from tests.llm.corpus import (
+    CLASHING,
+    digest,
+    documents,
+    odd_documents,
+    prose,
+    stored_documents,
+    word,
+)
 
 EXAMPLES = f"text string, spans {pii.ENTITIES}"
 FRAGMENTS = [*"a@.+-( )0é", "1", "25", "256", ".1", "a@b.c", "1.2.3.4", "4" + "1" * 15, "5550123"]
@@ -129,6 +137,19 @@ def test_without_examples_only_the_patterns_find_anything(spark):
     assert pii.find_personal_data(documents(spark, []), tagger).collect() == []
 
 
+def test_masking_replaces_every_span_and_nothing_else(spark):
+    tagger = pii.fit_tagger(frame(spark, EXAMPLES, []))
+    masked = {
+        "🙂 a@b.c, é 1.2.3.4 and 1.2.3.256": "🙂 [EMAIL], é [IP] and 1.2.3.256",
+        "me@1.2.3.4.example.org": "[EMAIL]",
+        "+4111 1111 1111 111 1 or +1 (555) 010-0123.": "+[CARD] or [PHONE].",
+    }
+    docs = documents(spark, [*enumerate(masked), *odd_documents()])
+    expected = [(*row, *CLASHING) for row in (*enumerate(masked.values()), *odd_documents())]
+    assert_same_rows(rows_of(pii.mask_personal_data(docs, tagger)), expected)
+    assert pii.mask_personal_data(documents(spark, []), tagger).collect() == []
+
+
 def test_the_job_keeps_all_base_spans_and_leaves_plain_prose_alone(spark, sample_dir):
     texts, added = dict(stored_documents(sample_dir)), 0
     for row in jobs.personal_data_spans(spark, sample_dir).collect():
