@@ -9,11 +9,14 @@ of a bucket are not listed, since thousands of near copies may share it:
 3. A further link matters only in a bucket that still has several groups. Its members are screened
    by their rarest shingles, and the pairs that pass are compared too. The screen loses no link, so
    the groups are those that all links form.
+
+Where the links themselves are wanted, the second step is left out and each node is its own group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,15 @@ from liftframe.operators.audiences.linking import connected_components
 from liftframe.operators.groups import Groups, shuffled
 
 
+class SimilarTexts(NamedTuple):
+    """The result of the join. A text goes by ``text_id``, the smallest id among its copies."""
+
+    # One row per link between different texts: text_id, the later other_id, and jaccard.
+    links: DataFrame
+    # One row per document: doc_id, text_id, and n_links, the other rows that it is linked with.
+    members: DataFrame
+
+
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each document with ``n_shingles`` and ``component_id``, the smallest id that links reach.
 
@@ -52,6 +64,31 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return first_rows(docs, digest=_digest()).join(leaders, "digest", "left_semi").select("row.*")
 
 
+def join_similar_texts(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarTexts:
+    """Every link between different texts, and each document's text and number of links.
+
+    Copies and repeated rows count towards ``n_links`` but are not listed as pairs. A document
+    without words is a text of its own. The work grows with the number of links, so use
+    :func:`find_near_duplicates` where the groups are enough.
+    """
+    keyed = _keyed(docs)
+    with Scratch() as scratch:
+        nodes = scratch.keep(_signed_nodes(keyed, similarity))
+        members = _bucket_members(nodes, scratch)
+        texts = scratch.keep(_texts_of(members, nodes, keyed))
+        loners = members.select("signature", "node", "typicality", F.col("node").alias("root"))
+        pairs = _pairs_between_groups(loners, texts, similarity, scratch)
+        links = scratch.keep(_compared(pairs, texts, similarity)).where(F.isnotnull("jaccard"))
+        links = lasting(_with_ends(links, nodes))
+        degrees = lasting(_degrees(links, nodes))
+    first, second = F.col("ends")[0]["id"], F.col("ends")[1]["id"]
+    rows = Groups(keyed.drop("text"), ["digest"], ["doc_id"]).join(degrees)
+    return SimilarTexts(
+        links.select(*named(text_id=first, other_id=second), "jaccard"),
+        rows.select("doc_id", "text_id", "n_links"),
+    )
+
+
 def _digest() -> Column:
     """128 bits of SHA-256 that equal texts share, unless they have no words."""
     text = whole_text()
@@ -68,9 +105,7 @@ def _classes(keyed: DataFrame, similarity: Similarity) -> DataFrame:
     with Scratch() as scratch:
         nodes = scratch.keep(_signed_nodes(keyed, similarity))
         members = _bucket_members(nodes, scratch)
-        wanted = nodes.join(shuffled(members.select("node").distinct()), "node", "left_semi")
-        distinct = keyed.groupBy("digest").agg(F.first("text").alias("text"))
-        texts = scratch.keep(distinct.join(shuffled(wanted), "digest").select("node", "text"))
+        texts = scratch.keep(_texts_of(members, nodes, keyed))
 
         others = members.where(F.col("node") != F.col("pivot"))
         stars = _links(others.select(_pair("node", "pivot")), texts, similarity)
@@ -86,7 +121,7 @@ def _classes(keyed: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _signed_nodes(keyed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each distinct text's smallest ``id``, set size and signatures, under a short number."""
+    """Each distinct text's smallest ``id``, copies, set size and signatures, under a number."""
     scheme = PartEnum(similarity.percent)
 
     def sign(texts: Sequence[bytes]) -> pa.Array:
@@ -97,8 +132,9 @@ def _signed_nodes(keyed: DataFrame, similarity: Similarity) -> DataFrame:
     signed = over_texts(sign, "struct<n_shingles: long, signatures: array<long>>")
     return (
         Groups(keyed.select("doc_id", "digest", signed.alias("signed")), ["digest"], ["doc_id"])
-        .figures(id=F.min("doc_id"), signed=F.first("signed"))
-        .select(F.monotonically_increasing_id().alias("node"), "digest", "slices", "id", "signed.*")
+        .figures(id=F.min("doc_id"), copies=F.count("*"), signed=F.first("signed"))
+        .withColumn("node", F.monotonically_increasing_id())
+        .select("node", "digest", "slices", "id", "copies", "signed.*")
     )
 
 
@@ -114,23 +150,34 @@ def _bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.keep(buckets.join(pivots).drop("slices"))
 
 
+def _texts_of(members: DataFrame, nodes: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The ``text`` of each ``node`` that is in some bucket."""
+    wanted = nodes.join(shuffled(members.select("node").distinct()), "node", "left_semi")
+    distinct = keyed.groupBy("digest").agg(F.first("text").alias("text"))
+    return distinct.join(shuffled(wanted), "digest").select("node", "text")
+
+
 def _pair(one: str, other: str) -> list[Column]:
     return named(high=F.greatest(one, other), low=F.least(one, other))
 
 
 def _links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct pairs ``(high, low)`` whose texts are similar enough."""
-    is_link = over_texts(
-        lambda ours, theirs: similarity.links(ours, theirs.to_pylist()),
-        "boolean",
+    return _compared(pairs, texts, similarity).where(F.isnotnull("jaccard")).drop("jaccard")
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The distinct pairs with their ``jaccard``, which is null if it is too low for a link."""
+    jaccard = over_texts(
+        lambda ours, theirs: similarity.of_links(ours, theirs.to_pylist()),
+        "double",
         F.col("other").cast("binary"),
     )
     return (
         pairs.distinct()
         .join(shuffled(texts.toDF("high", "text")), "high")
         .join(shuffled(texts.toDF("low", "other")), "low")
-        .where(is_link)
-        .select("high", "low")
+        .select("high", "low", jaccard.alias("jaccard"))
     )
 
 
@@ -202,6 +249,27 @@ def _labelled(nodes: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame
     )
 
 
+def _with_ends(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each link's ``jaccard`` and its two ``ends``, in the order of their ids."""
+    figures = F.struct(F.isnull("id").alias("lacks_id"), "id", "node", "copies")
+    for end, opposite in (("high", "low"), ("low", "high")):
+        at_end = Groups(links, [end], [opposite])
+        described = nodes.select(F.col("node").alias(end), figures.alias(f"{end}_end"))
+        links = at_end.join(at_end.figures().join(shuffled(described), end)).drop("slices")
+    return links.select("jaccard", F.sort_array(F.array("high_end", "low_end")).alias("ends"))
+
+
+def _degrees(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each text the number of rows that one of its copies is linked with."""
+    ends = F.col("ends")
+    sides = [F.struct(*named(node=ends[n]["node"], rows=ends[1 - n]["copies"])) for n in (0, 1)]
+    near = links.select(F.inline(F.array(*sides))).groupBy("node").agg(F.sum("rows").alias("rows"))
+    own = F.when(F.col("n_shingles") > 0, F.col("copies") - 1).otherwise(0)
+    return nodes.join(shuffled(near), "node", "left").select(
+        "digest", "slices", *named(text_id="id", n_links=own + F.coalesce("rows", F.lit(0)))
+    )
+
+
 def _long_lists(arrays: Iterable[np.ndarray]) -> pa.ListArray:
     arrays = list(arrays)
     offsets = offsets_of([len(values) for values in arrays])

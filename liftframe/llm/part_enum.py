@@ -51,11 +51,15 @@ class Similarity:
                 own = np.sort(grams[start : end - self.words + 1])
                 yield own[np.concatenate(((True,), own[1:] != own[:-1]))]
 
-    def links(self, texts: Sequence[bytes], others: Sequence[bytes]) -> list[bool]:
-        """Whether each pair of texts is linked, judged on the words themselves."""
+    def of_links(self, texts: Sequence[bytes], others: Sequence[bytes]) -> list[float | None]:
+        """The Jaccard similarity of each pair, judged on the words; None unless it is linked."""
         sets = {text: self._exact_set(text) for text in {*texts, *others}}
-        pairs = [(sets[text], sets[other]) for text, other in zip(texts, others)]
-        return [bool(a) and self.reached(len(a & b), len(a), len(b)) for a, b in pairs]
+        return [self._of_link(sets[text], sets[other]) for text, other in zip(texts, others)]
+
+    def _of_link(self, ours: set, theirs: set) -> float | None:
+        shared = len(ours & theirs)
+        linked = shared and self.reached(shared, len(ours), len(theirs))
+        return shared / (len(ours) + len(theirs) - shared) if linked else None
 
     def _exact_set(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from liftframe.llm import jobs, near_duplicates
-from liftframe.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from liftframe.llm.near_duplicates import (
+    drop_near_duplicates,
+    find_near_duplicates,
+    join_similar_texts,
+)
 from liftframe.llm.part_enum import PartEnum, Similarity
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import (
@@ -24,12 +29,33 @@ from tests.llm.corpus import (
 )
 
 
+def shingles_of(text, length):
+    words = tuple(utf8(text).lower().split())
+    starts = range(max(len(words) - length + 1, 1))
+    return {words[start : start + length] for start in starts} - {()}
+
+
+def links_by_brute_force(rows, length, percent):
+    sets = [shingles_of(text, length) for _, text in rows]
+    text_ids = [
+        min((other for other, same in rows if same == text), key=id_order) if own else doc_id
+        for (doc_id, text), own in zip(rows, sets)
+    ]
+    links, degrees = {}, Counter()
+    for (a, ours), (b, theirs) in combinations(enumerate(sets), 2):
+        shared = len(ours & theirs)
+        union = len(ours) + len(theirs) - shared
+        if shared and 100 * shared >= percent * union:
+            degrees.update((a, b))
+            if rows[a][1] != rows[b][1]:
+                ids = sorted((text_ids[a], text_ids[b]), key=id_order)
+                links[frozenset((rows[a][1], rows[b][1]))] = (*ids, shared / union)
+    members = [(doc_id, text_ids[at], degrees[at]) for at, (doc_id, _) in enumerate(rows)]
+    return list(links.values()), members
+
+
 def groups_by_brute_force(rows, length, percent):
-    sets = []
-    for _, text in rows:
-        words = tuple(utf8(text).lower().split())
-        starts = range(max(len(words) - length + 1, 1))
-        sets.append({words[start : start + length] for start in starts} - {()})
+    sets = [shingles_of(text, length) for _, text in rows]
     groups = [{at} for at in range(len(rows))]
     for (a, ours), (b, theirs) in combinations(enumerate(sets), 2):
         small, large = sorted((len(ours), len(theirs)))
@@ -84,6 +110,15 @@ def test_groups_are_those_of_all_links(spark, length, percent):
     assert_same_rows(rows_of(found), groups_by_brute_force(rows, length, percent))
 
 
+@pytest.mark.parametrize("length, percent", [(3, 90), (5, 80)])
+def test_the_join_lists_every_link_and_counts_copies(spark, length, percent):
+    rows = borderline_corpus()
+    rows += [(5_000 + doc_id, text) for doc_id, text in rows[:60]] + [(None, f"{rows[0][1]} ")]
+    joined = join_similar_texts(documents(spark, rows), Similarity(length, percent))
+    for found, expected in zip(joined, links_by_brute_force(rows, length, percent), strict=True):
+        assert_same_rows(rows_of(found), expected)
+
+
 def test_large_groups_and_shared_passages_cost_few_comparisons(spark, monkeypatch):
     draw = random.Random(4)
     base, passage = prose(draw, 300), prose(draw, 80)
@@ -107,6 +142,10 @@ def test_an_empty_table_has_no_groups(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
 
 
+def test_an_empty_table_has_no_links(spark):
+    assert [part.collect() for part in join_similar_texts(documents(spark, []))] == [[], []]
+
+
 def test_the_job_matches_brute_force(spark, sample_dir):
     expected = groups_by_brute_force(stored_documents(sample_dir), 3, 90)
     assert_same_rows(rows_of(jobs.near_duplicate_groups(spark, sample_dir)), expected)
