@@ -2,19 +2,21 @@
 
 Events have a folder per UTC date and the model one per experiment. A query for some days or for one
 experiment therefore skips the other files by their footers, and :func:`events_between` and
-:func:`experiment_units` do not open them at all.
+:func:`experiment_units` do not open them at all. Events whose clock is far off share the folder of
+those without a time; they would otherwise add a tiny folder for every date of many years.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftframe.errors import QualityError
-from liftframe.functions.clock import utc_date
+from liftframe.functions.clock import DAY, micros, micros_between, utc_date
+from liftframe.functions.columns import holds
 from liftframe.operators.model import outcomes
 from liftframe.operators.model.summaries import SUMMARIES, ordered, summary_totals
 from liftframe.operators.quality.checks import assignment_violations
@@ -26,6 +28,7 @@ MODEL = "user_funnel"
 RELATIONS = (*BASE_TABLES, MODEL, *SUMMARIES)
 
 _EVENT_DATE = "event_date"
+_MAX_CLOCK_ERROR = 31 * DAY
 # A hash names an experiment's folder, as its id may be empty or too long for a file system.
 _EXPERIMENT_HASH = "experiment_hash"
 
@@ -71,7 +74,10 @@ def open_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def events_between(spark: SparkSession, folder: str, first: date, last: date) -> DataFrame:
     """The stored events of the UTC dates from ``first`` to ``last``, both included."""
     events = read_relation(spark, f"{folder}/events")
-    return _own_columns(events.where(F.col(_EVENT_DATE).between(first, last)))
+    in_folders = F.col(_EVENT_DATE).between(first, last) | F.isnull(_EVENT_DATE)
+    start = datetime.combine(first, time.min, timezone.utc)
+    end = datetime.combine(last, time.max, timezone.utc)
+    return _own_columns(events.where(in_folders & F.col("event_at").between(start, end)))
 
 
 def experiment_units(spark: SparkSession, folder: str, experiment_id: str) -> DataFrame:
@@ -90,15 +96,21 @@ def store_assignments(assignments: DataFrame, users: DataFrame, folder: str) ->
 
 
 def _store(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    return _own_columns(write_relation(rows, f"{folder}/{name}", _partitions(name)))
+    return _own_columns(write_relation(rows, f"{folder}/{name}", _partitions(rows, name)))
 
 
-def _partitions(name: str) -> dict[str, Column]:
-    layouts = {
-        "events": {_EVENT_DATE: utc_date("event_at")},
-        MODEL: {_EXPERIMENT_HASH: F.xxhash64("experiment_id")},
-    }
-    return layouts.get(name, {})
+def _partitions(rows: DataFrame, name: str) -> dict[str, Column]:
+    if name == "events":
+        return {_EVENT_DATE: _plausible_date(rows)}
+    return {_EXPERIMENT_HASH: F.xxhash64("experiment_id")} if name == MODEL else {}
+
+
+def _plausible_date(events: DataFrame) -> Column:
+    """The event's date, or null if its arrival belies it. Raw feeds have no times of arrival."""
+    if "received_at" not in events.columns:
+        return utc_date("event_at")
+    error = F.abs(micros_between("event_at", "received_at"))
+    return F.when(~holds(error > micros(_MAX_CLOCK_ERROR)), utc_date("event_at"))
 
 
 def _own_columns(rows: DataFrame) -> DataFrame:

@@ -154,6 +154,17 @@ def test_a_warehouse_reads_only_the_days_and_the_experiment_asked_for(spark, tmp
     assert work.read == 48 + len(odd_ids) + 1
 
 
+def test_events_of_wrong_clocks_share_one_folder_and_are_still_found(spark, tmp_path):
+    tables, folder = clean_tables(), tmp_path / "warehouse"
+    tables[EVENTS] = [(*row[:4], at(), at()) for row in tables[EVENTS]]
+    tables[EVENTS] += [(n, "u0", "s", "login", at(days=n), at()) for n in range(1_000, 1_200)]
+    queries.build_warehouse(spark, write_shop(tmp_path / "shop", tables), str(folder))
+    assert len(list(folder.glob("events/event_date=*"))) == 2
+    days = at(days=1_010).date(), at(days=1_012).date()
+    found = warehouse.events_between(spark, str(folder), *days).collect()
+    assert sorted(row.event_id for row in found) == [1_010, 1_011, 1_012]
+
+
 def test_a_warehouse_without_rows_opens_with_its_columns(spark, clean_dir, empty_dir, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
