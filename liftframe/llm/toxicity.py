@@ -23,7 +23,7 @@ from liftframe.llm.ordinal import CumulativeLink, SparseRows
 from liftframe.llm.scratch import Scratch
 from liftframe.llm.words import LOWER_CASE_UNPUNCTUATED, Words
 
-_STEM_BYTES = (5, 7)
+_STEM_BYTES = range(4, 8)
 _MIN_TREND = 3.5
 _SCREEN_BITS = 18
 

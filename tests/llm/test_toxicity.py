@@ -58,6 +58,20 @@ def test_four_grades_are_told_apart_on_held_out_texts_and_odd_rows_pass(spark):
     assert_same_rows(rows_of(kept), [(*row, *CLASHING) for row in odd_documents()])
 
 
+def test_unseen_inflections_of_short_and_long_stems_are_caught(spark):
+    draw, stems = random.Random(11), ["zugl", "quork", "blimvy", "krumbux"]
+
+    def texts(endings):
+        insults = [(1, stem + ending) for stem in stems for ending in endings]
+        look_alikes = [(0, stem[:-1] + "w" + ending) for stem in stems for ending in endings]
+        return [(grade, f"{prose(draw, 20)} {word}") for grade, word in insults + look_alikes * 3]
+
+    grades, seen = zip(*texts(["a", "ed", "ing", "os", "um", "er"] * 2))
+    model = fit_model(documents(spark, enumerate(seen)), frame(spark, GRADES, enumerate(grades)))
+    graded = grade_toxicity(documents(spark, texts(["ly", "ness", "s"])), model).collect()
+    assert all(row.grade == row.doc_id for row in graded)
+
+
 @pytest.mark.parametrize("grades, expected", [([], 0), ([(1, 0), (2, 0)], 0), ([(1, 2)], 2)])
 def test_without_two_grades_every_text_gets_the_same(spark, grades, expected):
     docs = documents(spark, [(1, "dawdler"), (2, None)])
