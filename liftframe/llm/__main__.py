@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from liftframe.llm.jobs import JOBS
 from liftframe.session import create_session
 
+_JOB_OPTIONS = {
+    "model_file": "SentencePiece model; by default the one in TOKENIZER_DIR",
+    "license_dir": "folder of further license texts, each named <license>.txt",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the named job and write its result."""
@@ -21,8 +27,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("input", help="folder of the Parquet tables")
     parser.add_argument("output", help="folder for the result, which must not exist yet")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    for name, purpose in _JOB_OPTIONS.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", help=purpose)
     options = parser.parse_args(arguments)
-    jobs[options.job](create_session(options.master), options.input).write.parquet(options.output)
+    job = jobs[options.job]
+    given = {name: value for name in _JOB_OPTIONS if (value := getattr(options, name))}
+    if unused := sorted(given.keys() - inspect.signature(job).parameters.keys()):
+        parser.error(f"{options.job} takes no {' and no '.join(unused)}")
+    job(create_session(options.master), options.input, **given).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -80,6 +80,13 @@ def common_notices(spark: SparkSession, notices: Sequence[tuple[str, str]] = NOT
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
 
 
+def license_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole texts in a folder as templates; ``MIT.txt`` is that of the license ``MIT``."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return files.select(*named(license=name, text="value"))
+
+
 def find_licenses(
     docs: DataFrame,
     templates: DataFrame,

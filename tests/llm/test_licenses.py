@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from liftframe.llm import __main__ as command_line
 from liftframe.llm import jobs
 from liftframe.llm.licenses import NOTICES, Banding, common_notices, find_licenses
 from tests.building import frame
@@ -64,3 +65,20 @@ def test_the_job_matches_brute_force_in_one_scan_without_python(spark, sample_di
     plan = plan_of(found)
     assert plan.count("documents.parquet") == plan.count("split(") == 1 and "Python" not in plan
     assert_same_rows(rows_of(found), matches_by_brute_force(stored_documents(sample_dir), NOTICES))
+
+
+def test_the_job_also_finds_the_licenses_of_a_folder(spark, tmp_path, monkeypatch):
+    # The license is made up for the test.
+    draw, folder = random.Random(8), tmp_path / "licenses"
+    terms = prose(draw, 300)
+    folder.mkdir()
+    (folder / "Own-1.0.txt").write_text(terms.replace(" ", "\n", 100), encoding="utf-8")
+    texts = [f"{prose(draw, 50)} {edited(draw, terms, 5)}", terms[:500], "CC0 1.0 Universal"]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(command_line, "create_session", lambda master: spark)
+    arguments = [str(tmp_path), f"{tmp_path}/out", "--license-dir", str(folder)]
+    command_line.main(["license_notices", *arguments])
+    found = spark.read.parquet(f"{tmp_path}/out").select("doc_id", "license")
+    assert dict(found.collect()) == {0: "Own-1.0", 2: "CC0-1.0"}
+    with pytest.raises(SystemExit):
+        command_line.main(["toxicity_grades", *arguments])
