@@ -16,7 +16,9 @@ from liftframe.llm.near_duplicates import drop_near_duplicates
 from liftframe.llm.part_enum import Similarity
 from liftframe.llm.pieces import round_trip
 from liftframe.llm.scratch import Scratch, lasting
+from liftframe.llm.stages import store_stages
 from liftframe.llm.toxicity import drop_toxic
+from liftframe.sources.files import SharedPath
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +69,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with scratch.pop_all():
                 docs = scratch.keep(stage(spark, docs, sf_dir))
         return lasting(last_stage(spark, docs, sf_dir))
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Like :func:`run`, but every stage's result stays in a folder and is returned by its name.
+
+    Called again after a stop, it runs only the unfinished stages; with new input it runs them all.
+    """
+    paths = [f"{sf_dir}/{table}.parquet" for table in ("documents", "labels", "benchmark")]
+    version = "+".join(SharedPath(spark, path).fingerprint() for path in paths)
+    return store_stages(read_table(spark, sf_dir), STAGES, sf_dir, output_dir, version)
