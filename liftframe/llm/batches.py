@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -19,6 +19,11 @@ SPANS = "array<struct<start: long, end: long>>"
 # Working arrays are some tens of times larger than the texts; at this size they stay in the cache.
 _SLICE_BYTES = 256 * 1024
 
+# A batch is held several times outside the heap, by the JVM and by Python. At Spark's own limit
+# that is hundreds of megabytes for each running task.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
+
 
 def over_texts(
     compute: Callable[..., pa.Array | Sequence],
@@ -30,8 +35,10 @@ def over_texts(
     """A column of the type ``returns`` whose values ``compute`` makes for a few rows at a time.
 
     It is given a list of UTF-8 texts, of at most ``slice_bytes`` unless there is only one, and an
-    Arrow array for each extra column.
+    Arrow array for each extra column. A session that has no ``BATCH_SETTING`` is given one.
     """
+    settings = SparkSession.active().conf
+    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, str(_BATCH_BYTES)))
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -42,6 +49,8 @@ def over_texts(
                 values = compute(texts[rows].to_pylist(), *[other[rows] for other in others])
                 is_arrow = isinstance(values, pa.Array)
                 yield values.cast(arrow_type) if is_arrow else pa.array(values, arrow_type)
+        # The worker outlives the task, and would keep this memory through later stages.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(in_slices, spark_type)(whole_text(text).cast("binary"), *extra)
 
