@@ -65,3 +65,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, stag
 
 def test_empty_tables_give_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, store_tables(spark, tmp_path, [], [], [])).collect() == []
+
+
+def test_a_resumable_run_does_each_stage_once(spark, tmp_path, stage_inputs):
+    rows = [(1, "one two"), (2, "one  two"), (3, "a leak")]
+    folder = store_tables(spark, tmp_path, rows, [], [(1, "leak")])
+    for _ in range(2):
+        stored = corpus_pipeline.run_resumably(spark, folder, f"{tmp_path}/stages")
+        assert [result.count() for result in stored.values()] == [3, 2, 2, 1, 1]
+    assert len(stage_inputs) == len(corpus_pipeline.STAGES)
