@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftframe.functions.columns import flag
+from liftframe.functions.columns import flag, named
 from liftframe.llm.arrays import equal_runs, slice_hashes
 from liftframe.llm.batches import over_texts
 from liftframe.llm.documents import bounded_sample, whole_text
@@ -40,25 +40,16 @@ class ToxicityModel:
         return self.link.probabilities(_features(texts, self.terms))
 
 
-def fit_model(
-    docs: DataFrame, grades: DataFrame, max_examples: int = 20_000, max_terms: int = 4_096
-) -> ToxicityModel:
-    """Train on up to ``max_examples`` documents that ``grades`` gives an integer ``grade``.
+def fit_model(docs: DataFrame, grades: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
+    """Train on up to ``max_examples`` distinct texts that ``grades`` gives an integer ``grade``.
 
-    There may be any number of grades, with 0 for harmless. Null ids and grades are left out,
-    and an id with several grades has the highest. Without examples, every text gets grade 0.
-    What is gathered for the fit has at most ``max_examples`` times ``max_terms`` entries.
+    There may be any number of grades, with 0 for harmless. Null ids and grades are left out.
+    Copies of a text count once, with their highest grade. Every term that goes with higher grades
+    enters the fit, for which one entry is gathered per such term in each example.
     """
-    graded = grades.select("doc_id", "grade").dropna().groupBy("doc_id")
-    highest = graded.agg(F.max(F.col("grade").cast("int")).alias("grade"))
     with Scratch() as scratch:
-        examples = scratch.keep(
-            docs.select("doc_id", whole_text().alias("text"))
-            .join(F.broadcast(bounded_sample(highest, max_examples, "doc_id")), "doc_id")
-            .groupBy("doc_id", "grade")
-            .agg(F.min("text").alias("text"))
-        )
-        terms = _telling_terms(examples, max_terms)
+        examples = _examples(docs, grades, max_examples, scratch)
+        terms = _telling_terms(examples)
         if examples.isEmpty():
             return ToxicityModel(terms, CumulativeLink(np.zeros(1, int), np.zeros(0), np.zeros(0)))
         link = CumulativeLink.fit(*_gathered(examples, terms))
@@ -126,8 +117,24 @@ def _distinct_terms(texts: Sequence[bytes]) -> pa.Array:
     return _by_row(rows[distinct], len(texts), hashes[distinct])
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms whose documents pass some grade more often than all do, by most standard errors."""
+def _examples(docs: DataFrame, grades: DataFrame, at_most: int, scratch: Scratch) -> DataFrame:
+    """A sample of the graded texts. Copies are folded before the draw, so they cannot fill it."""
+    graded = grades.select("doc_id", F.col("grade").cast("int")).dropna()
+    texts = docs.select("doc_id", *named(digest=F.xxhash64(whole_text()), text=whole_text()))
+    distinct = scratch.keep(
+        texts.join(graded.groupBy("doc_id").agg(F.max("grade").alias("grade")), "doc_id")
+        .groupBy("digest")
+        .agg(*named(doc_id=F.min("doc_id"), grade=F.max("grade")))
+    )
+    return scratch.keep(
+        texts.join(F.broadcast(bounded_sample(distinct, at_most, "digest")), ["doc_id", "digest"])
+        .groupBy("digest", "grade")
+        .agg(F.min("text").alias("text"))
+    )
+
+
+def _telling_terms(examples: DataFrame) -> np.ndarray:
+    """The terms whose documents pass some grade more often than all do, by many standard errors."""
     counts = sorted(examples.groupBy("grade").count().collect())
     if len(counts) < 2:
         return np.zeros(0, np.int64)
@@ -139,15 +146,14 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     ]
     trend = F.array_max(F.array(*excesses)) * F.sqrt(F.count("*"))
     terms = over_texts(_distinct_terms, "array<long>")
-    best = (
+    telling = (
         examples.select("grade", F.explode(terms).alias("term"))
         .groupBy("term")
         .agg(trend.alias("trend"))
         .where(F.col("trend") >= _MIN_TREND)
-        .orderBy(F.desc("trend"), "term")
-        .limit(max_terms)
+        .select("term")
     )
-    return np.sort(best.toArrow()["term"].to_numpy())
+    return np.sort(telling.toArrow()["term"].to_numpy())
 
 
 def _gathered(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
@@ -159,7 +165,7 @@ def _gathered(examples: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.nd
         return _by_row(features.rows, len(texts), pairs)
 
     sparse = over_texts(entries, "array<struct<term: int, value: float>>").alias("entries")
-    table = examples.select("doc_id", "grade", sparse).toArrow().sort_by("doc_id")
+    table = examples.select("digest", "grade", sparse).toArrow().sort_by("digest")
     lists = table["entries"].combine_chunks()
     columns, values = (field.to_numpy() for field in lists.flatten().flatten())
     rows = lists.value_parent_indices().to_numpy()

@@ -13,7 +13,7 @@ from liftframe.llm.ordinal import CumulativeLink, SparseRows
 from liftframe.llm.toxicity import drop_toxic, fit_model, grade_toxicity
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import CLASHING, documents, odd_documents, prose, stored
+from tests.llm.corpus import CLASHING, documents, edited, odd_documents, prose, stored
 
 GRADES = "doc_id long, grade int"
 INSULTS = [[], ["muddlewit", "dawdler"], ["grubmonger", "Blaggard"], ["VÜLKSPAWN!", "plaguemaw"]]
@@ -72,6 +72,29 @@ def test_unseen_inflections_of_short_and_long_stems_are_caught(spark):
     assert all(row.grade == row.doc_id for row in graded)
 
 
+@pytest.mark.parametrize("edits", [0, 1])
+def test_hundreds_of_copies_of_a_long_toxic_text_do_not_hide_other_insults(spark, edits):
+    draw = random.Random(12)
+    rant = " ".join(f"{draw.getrandbits(40):010x}" for _ in range(1_000))
+    copies = [(edited(draw, rant, edits), 3) for _ in range(300)]
+    texts, grades = zip(*graded_texts(draw, 600), *copies)
+    model = fit_model(documents(spark, enumerate(texts)), frame(spark, GRADES, enumerate(grades)))
+    held_out = [(grade, text) for text, grade in graded_texts(draw, 120)]
+    graded = grade_toxicity(documents(spark, held_out), model).collect()
+    assert all(row.toxic == (row.doc_id > 0) for row in graded)
+
+
+def test_copies_take_one_place_in_the_sample(spark):
+    def fitted(copies):
+        texts, grades = zip(*graded_texts(random.Random(13), 299), *[("plaguemaw", 3)] * copies)
+        docs, labels = documents(spark, enumerate(texts)), frame(spark, GRADES, enumerate(grades))
+        return fit_model(docs, labels, max_examples=300)
+
+    once, often = fitted(1), fitted(3_000)
+    assert len(once.terms) and often.terms.tolist() == once.terms.tolist()
+    assert often.link.weights == pytest.approx(once.link.weights)
+
+
 @pytest.mark.parametrize("grades, expected", [([], 0), ([(1, 0), (2, 0)], 0), ([(1, 2)], 2)])
 def test_without_two_grades_every_text_gets_the_same(spark, grades, expected):
     docs = documents(spark, [(1, "dawdler"), (2, None)])
