@@ -22,6 +22,9 @@ from liftframe.llm.token_graph import TokenizedTexts
 
 ENTITIES = "array<struct<kind: string, start: long, end: long>>"
 
+# A piece of an address or a number is harmless where it stands alone.
+_FIXED_FORMS = ("email", "ip", "card", "phone")
+
 _BATCHES = 20
 _EPOCHS = 8
 # Training sees the tokens near entities and digits, and of the others a passage now and then.
@@ -38,12 +41,17 @@ class Tagger:
     skips: bool = True
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The runs of tokens in each text that more likely than not belong to one kind."""
+        """The runs of tokens in each text that more likely than not belong to one kind.
+
+        A word that is found as a name or the like is so in all its linked mentions.
+        """
         tokens = TokenizedTexts(texts)
-        marginals = self.crf.marginals(tokens.graph(skips=self.skips))
+        graph = tokens.graph(skips=self.skips)
+        marginals = self.crf.marginals(graph)
         labels = np.full(len(tokens.starts), OUTSIDE)
         for label in range(1, len(marginals)):
             labels[marginals[label] > 0.5] = label
+        self._share_labels(labels, marginals, graph)
         first, sizes = equal_runs(labels)
         inside = labels[first] != OUTSIDE
         spans = [[] for _ in texts]
@@ -69,6 +77,18 @@ class Tagger:
         chosen = np.flatnonzero(near | (np.arange(len(labels)) % _PASSAGE_EVERY < _PASSAGE))
         return tokens.graph(chosen, self.skips), labels[chosen]
 
+    def _share_labels(self, labels: np.ndarray, marginals: np.ndarray, graph: Graph) -> None:
+        """Give a word's unlabelled mentions the label of its surest one.
+
+        Evidence fades along a chain of mentions, so marginals alone can miss the far ones.
+        """
+        mentions, words = np.concatenate((graph.earlier, graph.later)), np.tile(graph.words, 2)
+        is_shared = np.array([False, *[kind not in _FIXED_FORMS for kind in self.kinds]])
+        own = labels[mentions]
+        surest = np.zeros((len(graph.earlier), len(marginals)), np.float32)
+        np.maximum.at(surest, (words, own), marginals[own, mentions] * is_shared[own])
+        labels[mentions] = np.where(own == OUTSIDE, surest.argmax(axis=1)[words], own)
+
 
 def fit_tagger(
     examples: DataFrame,

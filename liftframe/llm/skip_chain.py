@@ -6,15 +6,21 @@ share one potential. The skip edges make loops, so marginals come from loopy bel
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+from liftframe.llm.arrays import split_at
+
 SLOTS = 2**18
 OUTSIDE = 0
 
-_ROUNDS = 6
+# A message has settled when an update moves none of its logarithms by more than this.
+_TOLERANCE = 1e-3
+# After this many moves its steps shrink, so that one which swings around a loop settles too.
+_UNDAMPED_MOVES = 20
 _LEAST_SCORE = -30
 _AGREEMENT_PRIOR = 3.0
 _RATE = 0.25
@@ -28,10 +34,16 @@ class Graph(NamedTuple):
     features: np.ndarray
     # The tokens that part the texts. They are held outside, so no message passes through them.
     breaks: np.ndarray
-    # The two ends of each skip edge; no token is on one side twice.
+    # The two ends of each skip edge; no token is on one side twice. The edges that join the
+    # mentions of one word stand together, in the order of the text.
     earlier: np.ndarray
     later: np.ndarray
 
+    @property
+    def words(self) -> np.ndarray:
+        """For each skip edge the number of the word whose mentions it joins."""
+        return np.cumsum(self.earlier != np.roll(self.later, 1)) - 1
+
 
 class _Beliefs(NamedTuple):
     """Marginals, and for each kind of edge what its two ends believe without that edge."""
@@ -41,6 +53,24 @@ class _Beliefs(NamedTuple):
     skip_ends: tuple[np.ndarray, np.ndarray]
 
 
+class _Messages:
+    """The messages of one direction, and how often each has moved."""
+
+    def __init__(self, labels: int, count: int) -> None:
+        self.values = np.full((labels, count), 1 / labels, np.float32)
+        self._moves = np.zeros(count, np.float32)
+
+    def send(self, places: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Update some messages; tell which of them moved, and which went only part of the way."""
+        old = self.values.take(places, axis=1)
+        steps = _UNDAMPED_MOVES / np.maximum(self._moves[places], _UNDAMPED_MOVES)
+        change = steps * np.log(new / old)
+        moved = np.flatnonzero(np.abs(change).max(axis=0) > _TOLERANCE)
+        self.values[:, places[moved]] = _normalised(old * np.exp(change)).take(moved, axis=1)
+        self._moves[places[moved]] += 1
+        return moved, moved[steps[moved] < 1]
+
+
 class SkipChainCrf:
     """The weights for some labels, of which ``OUTSIDE`` means that a token is in no entity."""
 
@@ -72,7 +102,7 @@ class SkipChainCrf:
                 _ascend(self.skip, squares[2], slice(None), skip + skip.T)
 
     def _propagate(self, graph: Graph) -> _Beliefs:
-        """Pass all messages at once for some rounds; each round reaches one edge further."""
+        """Pass messages until all have settled; only tokens with news send theirs again."""
         scores = self.unary.take(graph.features[0], axis=0)
         for slots in graph.features[1:]:
             scores += self.unary.take(slots, axis=0)
@@ -81,24 +111,58 @@ class SkipChainCrf:
         local[:, graph.breaks] = (np.arange(len(local)) == OUTSIDE)[:, None]
 
         chain, skip = np.exp(self.chain), np.exp(self.skip)
-        earlier, later = graph.earlier, graph.later
-        from_left, from_right, evidence = np.ones_like(local), np.ones_like(local), local.copy()
-        from_earlier = from_later = np.ones((len(local), len(earlier)), np.float32)
-
-        def belief(tokens: np.ndarray) -> np.ndarray:
-            return evidence[:, tokens] * from_left[:, tokens] * from_right[:, tokens]
-
-        for _ in range(_ROUNDS):
-            from_left[:, 1:] = _normalised(chain.T @ (evidence * from_left))[:, :-1]
-            from_right[:, :-1] = _normalised(chain @ (evidence * from_right))[:, 1:]
-            skip_ends = belief(earlier) / from_later, belief(later) / from_earlier
-            from_earlier, from_later = (_normalised(skip @ end) for end in skip_ends)
-            evidence[:, earlier] = local[:, earlier]
-            evidence[:, later] = local[:, later] * from_earlier
-            evidence[:, earlier] *= from_later
-        forward, backward = evidence * from_left, evidence * from_right
-        chain_ends = forward[:, :-1], backward[:, 1:]
-        return _Beliefs(_normalised(forward * from_right), chain_ends, skip_ends)
+        earlier, later, words = graph.earlier, graph.later, graph.words
+        labels, size = local.shape
+        from_left, from_right = _Messages(labels, size), _Messages(labels, size)
+        from_earlier, from_later = _Messages(labels, len(words)), _Messages(labels, len(words))
+        evidence, has_news = local.copy(), np.ones(size, bool)
+        while len(active := np.flatnonzero(has_news)):
+            had_news, has_news = has_news, np.zeros(size, bool)
+            for messages, potential, way in ((from_left, chain.T, 1), (from_right, chain, -1)):
+                senders = active[(active + way >= 0) & (active + way < size)]
+                new = _normalised(potential @ _belief(senders, evidence, messages.values))
+                moved, damped = messages.send(senders + way, new)
+                has_news[senders[moved] + way] = has_news[senders[damped]] = True
+
+            touched = had_news | has_news
+            edges = np.flatnonzero(np.isin(words, words[touched[earlier] | touched[later]]))
+            for messages, places, senders, receivers in (
+                (from_earlier, edges, earlier[edges], later[edges]),
+                (from_later, edges[::-1], later[edges[::-1]], earlier[edges[::-1]]),
+            ):
+                own = _belief(senders, local, from_left.values, from_right.values)
+                moved, damped = messages.send(places, _swept(skip, own, senders, receivers))
+                has_news[receivers[moved]] = has_news[senders[damped]] = True
+            evidence[:, earlier[edges]] = local[:, earlier[edges]]
+            evidence[:, later[edges]] = local[:, later[edges]] * from_earlier.values[:, edges]
+            evidence[:, earlier[edges]] *= from_later.values[:, edges]
+        forward, backward = evidence * from_left.values, evidence * from_right.values
+        tokens = _normalised(forward * from_right.values)
+        skip_ends = tokens[:, earlier] / from_later.values, tokens[:, later] / from_earlier.values
+        return _Beliefs(tokens, (forward[:, :-1], backward[:, 1:]), skip_ends)
+
+
+def _belief(tokens: np.ndarray, *factors: np.ndarray) -> np.ndarray:
+    return math.prod(factor.take(tokens, axis=1) for factor in factors)
+
+
+def _swept(
+    potential: np.ndarray, own: np.ndarray, senders: np.ndarray, receivers: np.ndarray
+) -> np.ndarray:
+    """The message on each edge of some chains, with the ``own`` evidence of all senders before it.
+
+    An edge multiplies a message by a matrix. The products from the start of each chain are found
+    by doubling, so a chain of any length is crossed in logarithmically many steps.
+    """
+    starts, sizes = split_at(senders[1:] != receivers[:-1])
+    ranks = np.arange(len(senders)) - starts.repeat(sizes)[: len(senders)]
+    products = potential * _normalised(own.astype(float)).T[:, None, :]
+    stride = 1
+    while len(edges := np.flatnonzero(ranks >= stride)):
+        longer = products[edges] @ products[edges - stride]
+        products[edges] = longer / longer.sum(axis=(1, 2), keepdims=True)
+        stride *= 2
+    return _normalised(products.sum(axis=2).T)
 
 
 def _normalised(columns: np.ndarray) -> np.ndarray:

@@ -55,11 +55,11 @@ def spans_by_plain_patterns(text):
     ]
 
 
-def letters(draw, count):
+def letters(draw, count, repeats=1):
     """Texts that introduce a name and later repeat it where only that shows it to be one."""
     for _ in range(count):
         name, place = (word(draw.randrange(10**5, 10**6)).title() for _ in range(2))
-        parts = [f"greetings to {name}", f"shipped from {place}", name, place]
+        parts = [f"greetings to {name}", f"shipped from {place}", *[name, place] * repeats]
         padded = [f"{prose(draw, 12, 30)} {part} {prose(draw, 3, 30)}" for part in parts]
         text = " ".join(["🙂", *padded])
         yield text, [Span("name", *mention.span()) for mention in re.finditer(name, text)]
@@ -108,6 +108,27 @@ def test_skip_edges_carry_a_name_to_its_distant_mention(spark):
     assert wholly_right(skips=False) < 0.5
 
 
+def test_one_cue_masks_all_of_fifty_later_mentions(spark):
+    draw = random.Random(7)
+    examples = [letter for repeats in (1, 3, 10, 50) for letter in letters(draw, 100, repeats)]
+    tagger = pii.fit_tagger(frame(spark, EXAMPLES, examples))
+    texts, spans = zip(*letters(draw, 20, repeats=50))
+    for row in pii.mask_personal_data(documents(spark, enumerate(texts)), tagger).collect():
+        _, start, end = spans[row.doc_id][0]
+        assert texts[row.doc_id][start:end] not in row.text
+
+
+@pytest.mark.parametrize("mentions", [51, 1_000])
+@pytest.mark.parametrize("edges", ["skip", "chain"])
+def test_evidence_reaches_both_ends_of_a_long_chain(edges, mentions):
+    crf, tokens, none = SkipChainCrf(2), np.arange(mentions), np.zeros(0, int)
+    crf.unary[1, 1], cue = 20, mentions // 3
+    getattr(crf, edges)[:] = 8 * np.eye(2)
+    ends = (tokens[:-1], tokens[1:]) if edges == "skip" else (none, none)
+    found = crf.marginals(Graph((tokens == cue).astype(int)[None], none, *ends))
+    assert found[1] == pytest.approx((1 + np.tanh(4) ** abs(tokens - cue)) / 2, abs=0.001)
+
+
 def test_a_tagger_taught_by_cues_adds_secrets_and_keeps_the_base_spans(spark):
     draw = random.Random(8)
 
