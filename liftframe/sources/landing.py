@@ -30,8 +30,8 @@ _FIELD = rf"\G{_VALUE},"
 _OPENS = rf'\A(?:{_VALUE},)*+"{_QUOTED}\z'
 _CLOSES = rf'\A{_QUOTED}"(?:,{_VALUE})*+\r?\z'
 
-# The lines of a longer record are not joined, and are each rejected as malformed.
-MAX_RECORD_LINES = 10_000
+# A record's line numbers are listed in pieces of this many, so that no one array holds them all.
+_PIECE_LINES = 10_000
 
 _REJECTED = "rejected"
 _KEYED_FEEDS = [feed for feed, table in BASE_TABLES.items() if table.key]
@@ -143,33 +143,51 @@ def _with_records_joined(lines: DataFrame) -> DataFrame:
     """Join the lines from one that opens a quoted field to the next that has an unpaired quote.
 
     They stay apart unless that gives a record of their feed, so a stray quote spoils only its line.
+    That is judged line by line, and only the lines of a true record are ever gathered in one row.
     """
     in_file, line_no = Window.partitionBy("file_name").orderBy("line_no"), F.col("line_no")
     text, last = F.col("line_text"), F.lead("line_no").over(in_file)
     paired = holds(F.col("opens") & F.lead("closes").over(in_file))
     # A line that closes one record cannot open the next, so in a chain every other pair counts.
     chain_start = F.zeroifnull(F.max(F.when(~F.col("paired"), F.col("rank"))).over(in_file))
+    piece = F.sequence("piece", F.least(F.col("piece") + (_PIECE_LINES - 1), F.col("last")))
     members = (
         lines.where(_has_odd_quotes())
         .select("file_name", line_no, *named(opens=text.rlike(_OPENS), closes=text.rlike(_CLOSES)))
         .withColumns({"last": last, "rank": F.rank().over(in_file)})
-        .withColumn("paired", paired & (F.col("last") - line_no < MAX_RECORD_LINES))
+        .withColumn("paired", paired)
         .withColumn("starts", (F.col("rank") - chain_start) % 2 == 1)
         .where("starts")
-        .select("file_name", *named(record=line_no, line_no=F.explode(F.sequence(line_no, "last"))))
+        .withColumn("piece", F.explode(F.sequence(line_no, "last", F.lit(_PIECE_LINES))))
+        .select("file_name", "last", *named(record=line_no, line_no=F.explode(piece)))
     )
-    members, place = materialize(members), ["file_name", "line_no"]
-    parts, whole = F.col("parts"), F.array_join("parts.line_text", "\n")
-    bare = F.regexp_replace(whole, r"\r\z", "")
-    record = F.array(parts[0].withField("line_text", whole))
-    joined = F.when(_is_intact(bare, _written(bare)), record)
+    place, record = ["file_name", "line_no"], ["file_name", "feed", "record"]
+    spanned = materialize(lines.join(materialize(members), place))
+    parts = spanned.join(materialize(_intact_records(spanned)), record, "left_semi")
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct(line_no, text)))["line_text"], "\n")
     return (
-        lines.join(members, place)
-        .groupBy("file_name", "feed", "record")
-        .agg(F.sort_array(F.collect_list(F.struct(line_no, "line_id", text))).alias("parts"))
-        .select("file_name", "feed", F.inline(joined.otherwise(parts)))
-        .unionByName(lines.join(members, place, "left_anti"))
+        parts.groupBy(*record)
+        .agg(*named(line_id=F.min("line_id"), line_no=F.min(line_no), line_text=whole))
         .select(*lines.columns)
+        .unionByName(lines.join(parts.select(*place), place, "left_anti"))
+    )
+
+
+def _intact_records(spanned: DataFrame) -> DataFrame:
+    """The records whose lines are each well quoted, and together have the fields of their feed."""
+    text, quote = F.col("line_text"), F.lit('"')
+    # With the quotes that a line lacks at either end, it can be read like a record of its own.
+    start = F.when(F.col("line_no") > F.col("record"), quote).otherwise("")
+    rest = F.when(F.col("line_no") < F.col("last"), F.concat(text, quote))
+    closed = F.concat(start, rest.otherwise(F.regexp_replace(text, r"\r\z", "")))
+    well_quoted = F.bool_and(F.array_join("written", ",") == text)
+    fields = F.sum(F.size("written") - 1) + 1
+    return (
+        spanned.withColumn("line_text", closed)
+        .withColumn("written", _written(text))
+        .groupBy("file_name", "feed", "record")
+        .agg(*named(well_quoted=well_quoted, fields=fields))
+        .where(F.col("well_quoted") & (F.col("fields") == _by_feed(len)))
     )
 
 

@@ -146,6 +146,17 @@ def test_quoted_line_breaks_load_and_a_stray_quote_spoils_only_its_line(spark, t
     assert dict(rows_of(rejected)) == dict.fromkeys([4, 12, 13], "malformed")
 
 
+def test_a_record_of_any_length_loads_and_distant_stray_quotes_join_nothing(spark, tmp_path):
+    long = "\n".join(f"line {number}," for number in range(25_000))
+    plain = [f"p{number},u,,1" for number in range(12_000)]
+    records = [ORDERS_HEADER, f'o1,"{long}",,1', 'o2,"stray,,2', *plain, 'o3,stray",,3,3']
+    (tmp_path / "orders.csv").write_text("\n".join(records))
+    classified = landing.classify_lines(landing.read_lines(spark, str(tmp_path)))
+    statuses = dict(classified.groupBy("status").count().collect())
+    assert statuses == {"loaded": 1 + len(plain), "malformed": 2}
+    assert landing.typed_rows(classified, "orders").where("order_id = 'o1'").first().user_id == long
+
+
 @pytest.mark.parametrize("read", [Shop.read, Shop.stream])
 def test_a_missing_parquet_column_fails_by_name(spark, tmp_path, read):
     renamed = frame(spark, ORDERS, []).withColumnRenamed("revenue", "amount")
