@@ -2,27 +2,32 @@
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. Every
 ``window`` consecutive words of an item are searched for. A shorter item is searched for whole, and
-one without words is ignored. Documents are not shuffled: the search tables travel to them.
+one without words is ignored. Documents are searched where they are read.
 """
 
 from __future__ import annotations
 
+import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftframe.functions.columns import named
 from liftframe.llm.arrays import equal_runs, merged_spans, offsets_of, owners, ranges
 from liftframe.llm.batches import SPANS, over_texts
 from liftframe.llm.documents import whole_text
-from liftframe.llm.scratch import lasting
+from liftframe.llm.scratch import Scratch, lasting
 from liftframe.llm.words import LOWER_CASE_UNPUNCTUATED, Words
 from liftframe.llm.wu_manber import WuManber
+from liftframe.operators.frames import union_all
+from liftframe.sources.workspace import materialize
 
 WINDOW = 10
 SHARD_BYTES = 4 * 2**20
@@ -38,9 +43,9 @@ def find_contamination(
     """Each document with ``n_words``, ``n_hit``, the hit ``spans`` of words, and ``item_ids``.
 
     The benchmark has the columns ``item_id`` and ``text``. Its ids come back as sorted strings,
-    each once; an item without an id hits words but is not listed. Only the tables for
-    ``shard_bytes`` of its text, or for one longer item, are sent to executors at a time, and each
-    further shard takes another pass over the documents.
+    each once; an item without an id hits words but is not listed. A benchmark of over
+    ``shard_bytes`` is dealt into shards of about that size in the shared folder, which PyArrow must
+    be able to open. Each shard takes a pass over the documents, of which only the hits are stored.
     """
     return _searched(docs.select("doc_id", "text"), benchmark, window, shard_bytes).select(
         "row.doc_id", "hits.*"
@@ -59,26 +64,47 @@ def _searched(docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: i
     """Each document as the struct ``row``, with its ``hits`` in all shards."""
     if window < 1:
         raise ValueError("A window needs at least one word")
-    rows = docs.select(*named(row=F.struct("*"), hits=F.lit(None).cast(_HITS)))
-    for number, items in enumerate(_shards(benchmark, shard_bytes)):
-        search = _Shard(items, window).search
-        hits = over_texts(search, _HITS, F.col("hits"), text="row.text", slice_bytes=2**20)
-        rows = (lasting(rows) if number else rows).withColumn("hits", hits)
-    return rows
-
-
-def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[list[Item]]:
-    """The items in at least one part, none of which exceeds the size."""
-    items = benchmark.select(F.col("item_id").cast("string"), whole_text().cast("binary"))
-    shard, size = [], 0
-    for item_id, text in items.distinct().toLocalIterator():
-        item_size = len(text) + len(item_id or "")
-        if shard and size + item_size > shard_bytes:
-            yield shard
-            shard, size = [], 0
-        shard.append((item_id, bytes(text)))
-        size += item_size
-    yield shard
+    rows, no_hits = docs.select(F.struct("*").alias("row")), F.lit(None).cast(_HITS)
+    items = benchmark.select(
+        *named(item_id=F.col("item_id").cast("string"), text=whole_text().cast("binary"))
+    ).distinct()
+    size = items.agg(F.sum(F.length("text") + F.zeroifnull(F.length("item_id")))).first()[0] or 0
+    if size <= shard_bytes:
+        shard = _Shard([(item_id, bytes(text)) for item_id, text in items.collect()], window)
+        return rows.select("row", _hits(shard, no_hits))
+
+    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(math.ceil(size / max(shard_bytes, 1))))
+    dealt = items.withColumn("shard", number).repartition("shard")
+    files = materialize(dealt, "shard").inputFiles()
+    rows = rows.withColumn("digest", F.sha2(whole_text("row.text"), 256))
+    lists = {name: F.flatten(F.collect_set(f"hits.{name}")) for name in ("spans", "item_ids")}
+    with Scratch() as scratch:
+        passes = [rows.select("digest", _hits(_StoredShard(f, window), no_hits)) for f in files]
+        found = union_all([scratch.keep(hits.where("hits.n_hit > 0")) for hits in passes])
+        found = lasting(found.groupBy("digest").agg(F.struct(*named(**lists)).alias("found")))
+    # A search for nothing counts each document's words and merges the hits that it is given.
+    merged = _hits(_Shard([], window), F.col("found"))
+    return rows.join(found, "digest", "left").select("row", merged)
+
+
+def _hits(shard: _Shard | _StoredShard, earlier: Column) -> Column:
+    hits = over_texts(shard.search, _HITS, earlier, text="row.text", slice_bytes=2**20)
+    return hits.alias("hits")
+
+
+class _StoredShard:
+    """A Parquet file of items, from which each task builds the search tables for itself."""
+
+    def __init__(self, file: str, window: int) -> None:
+        # Hadoop and PyArrow name this one scheme differently.
+        self._file, self._window = re.sub("^s3[an]:", "s3:", file), window
+        self._shard: _Shard | None = None
+
+    def search(self, texts: Sequence[bytes], earlier: pa.Array) -> list[tuple]:
+        if self._shard is None:
+            items = pq.read_table(self._file, partitioning=None).to_pydict()
+            self._shard = _Shard(list(zip(items["item_id"], items["text"])), self._window)
+        return self._shard.search(texts, earlier)
 
 
 class _Windows:

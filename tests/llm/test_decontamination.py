@@ -27,6 +27,7 @@ from tests.llm.corpus import (
     stored_documents,
     utf8,
 )
+from tests.measuring import measured
 
 ITEMS = "item_id long, text string"
 
@@ -93,6 +94,17 @@ def test_hits_match_brute_force_in_one_shard_or_several(spark, shard_bytes):
     assert_same_rows(rows_of(found.drop("spans")), hits_by_brute_force(rows, items))
 
 
+def test_further_shards_store_their_hits_and_no_copy_of_the_corpus(spark, tmp_path):
+    draw = random.Random(6)
+    items = [(number, prose(draw, 12)) for number in range(6)]
+    clean = [(number, prose(draw, 15)) for number in range(1_000)]
+    docs = documents(spark, [*clean, (0, " ".join(text for _, text in items))])
+    with measured(spark, tmp_path) as work:
+        kept = rows_of(drop_contaminated(docs, frame(spark, ITEMS, items), shard_bytes=140))
+    assert_same_rows(kept, [(*row, *CLASHING) for row in clean])
+    assert work.written < 20
+
+
 def test_only_clean_rows_stay_and_they_are_unchanged(spark):
     rows, items = leaky_corpus()
     kept = drop_contaminated(documents(spark, rows), frame(spark, ITEMS, items))
