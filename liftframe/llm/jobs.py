@@ -121,7 +121,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_notices(spark: SparkSession, data_dir: str, license_dir: str = "") -> DataFrame:
     """List the licenses, common or from a folder of texts, that each document names or quotes."""
-    templates = licenses.common_notices(spark)
+    templates = licenses.common_notices(spark, licenses.default_templates())
     if license_dir:
         templates = templates.unionByName(licenses.license_files(spark, license_dir))
     return licenses.find_licenses(read_table(spark, data_dir), templates)

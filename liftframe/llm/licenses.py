@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,12 @@ NOTICES = (
 SHINGLE_WORDS = 3
 MAX_BROADCAST_KEYS = 1_000_000
 
+# Names that no SPDX tag is kept for: the versions of the first have their own, the second has none.
+_UNTAGGED = ("GPL", "Proprietary")
+
+# A template of this many shingles does not need the extra bands that the shortest ones call for.
+_LONG_TEMPLATE = 100
+
 _SEPARATORS = r"[^a-z0-9\x{C0}-\x{1FFF}\x{3040}-\x{10FFFF}]+"
 
 
@@ -74,6 +81,20 @@ class Banding:
         return math.ceil(math.log(self.miss) / math.log1p(-(similarity**self.rows)))
 
 
+def default_templates() -> list[tuple[str, str]]:
+    """The short notices, the SPDX tags of their licenses, and the whole texts in this package.
+
+    A text such as ``BSD-3-Clause.txt``, whose name no notice has, goes by that of its family.
+    """
+    names = dict(NOTICES)
+    tags = [(name, f"SPDX-License-Identifier: {name}") for name in names if name not in _UNTAGGED]
+    texts = []
+    for file in (resources.files(__package__) / "license_texts").iterdir():
+        name = file.name.removesuffix(".txt")
+        texts.append((name if name in names else name.split("-")[0], file.read_text("utf-8")))
+    return [*NOTICES, *tags, *sorted(texts)]
+
+
 def common_notices(spark: SparkSession, notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
     """Pairs of a license and a text as a frame of templates."""
     rows = [F.struct(*named(license=F.lit(name), text=F.lit(text))) for name, text in notices]
@@ -104,26 +125,28 @@ def find_licenses(
     known = lasting(
         templates.where(F.isnotnull("license"))
         .select("license", _words().alias("words"))
+        # A filter on the shingles would have Spark split the text anew for each of its words.
+        .where(F.size("words") >= SHINGLE_WORDS)
         .select("license", _shingles().alias("shingles"))
         .distinct()
-        .where(F.size("shingles") > 0)
         .withColumn("template", F.xxhash64("license", "shingles"))
     )
-    bands = banding.bands(known.agg(F.min(F.size("shingles"))).first()[0] or 1)
-    indexed = _windows(known, banding)
-    index = lasting(_banded(indexed, banding, bands).select("band", "template").distinct())
-    vocabulary = indexed.select("shingle").distinct()
+    most = banding.bands(known.agg(F.min(F.size("shingles"))).first()[0] or 1)
+    bands = F.when(F.size("shingles") >= _LONG_TEMPLATE, banding.bands(_LONG_TEMPLATE))
+    indexed = _windows(known.withColumn("bands", bands.otherwise(most)), banding)
+    index = lasting(_banded(indexed, banding).select("band", "template").distinct())
+    vocabulary = indexed.groupBy("shingle").agg(F.max("bands").alias("bands"))
     if index.count() <= max_broadcast_keys:
         index, vocabulary, known = map(F.broadcast, (index, vocabulary, known))
 
     texts = docs.select("doc_id", *named(variant=F.hash(whole_text()), words=_words()))
     shingled = texts.select("doc_id", "variant", _shingles().alias("shingles"))
     # A match starts with a template's shingle, so the other windows need not be hashed.
-    windows = _windows(shingled, banding).join(vocabulary, "shingle", "left_semi")
+    windows = _windows(shingled, banding).join(vocabulary, "shingle")
     # One scan gathers the candidates and the shingles to verify them with, so no text is shuffled.
     # Both sets are bounded by the templates, however long or often repeated a document is.
     retrieved = (
-        _banded(windows, banding, bands)
+        _banded(windows, banding)
         .join(index, "band", "left")
         .where(F.isnotnull("template") | (F.col("band_number") == 0))
         .groupBy("doc_id", "variant")
@@ -162,12 +185,13 @@ def _windows(rows: DataFrame, banding: Banding) -> DataFrame:
     return placed.withColumn("members", F.array(*members)).drop("shingles", "start")
 
 
-def _banded(windows: DataFrame, banding: Banding, bands: int) -> DataFrame:
-    """Each window once per ``band_number``, with the hash of that ``band``."""
+def _banded(windows: DataFrame, banding: Banding) -> DataFrame:
+    """Each window once per ``band_number`` below its ``bands``, with the hash of that ``band``."""
 
     def min_hash(row: int) -> Column:
         seed = F.col("band_number") * banding.rows + row
         return F.least(*[F.xxhash64(seed, F.get("members", n)) for n in range(banding.window)])
 
-    numbered = windows.withColumn("band_number", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+    numbers = F.sequence(F.lit(0), F.col("bands") - 1)
+    numbered = windows.withColumn("band_number", F.explode(numbers))
     return numbered.withColumn("band", F.xxhash64(*map(min_hash, range(banding.rows))))

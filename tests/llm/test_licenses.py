@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from importlib import resources
 
 import pytest
 
@@ -67,6 +68,27 @@ def test_the_job_matches_brute_force_in_one_scan_without_python(spark, sample_di
     assert_same_rows(rows_of(found), matches_by_brute_force(stored_documents(sample_dir), NOTICES))
 
 
+def test_the_job_finds_whole_texts_and_spdx_tags_without_a_folder(spark, tmp_path):
+    def whole(name):
+        return (resources.files("liftframe.llm") / f"license_texts/{name}.txt").read_text("utf-8")
+
+    # The changed words are made up for the test.
+    cases = [
+        ("MIT", whole("MIT").replace("free of charge", "free of cost")),
+        ("ISC", whole("ISC").replace("any purpose", "any reason")),
+        ("BSD", whole("BSD-2-Clause").replace("binary forms", "compiled forms")),
+        ("MIT", "// SPDX-License-Identifier: MIT\nint main() {}"),
+        ("BSD", "# SPDX-License-Identifier: BSD-3-Clause"),
+        ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-or-later */"),
+        ("CC-BY-NC-SA-4.0", "SPDX-License-Identifier: CC-BY-NC-SA-4.0"),
+    ]
+    names, texts = zip(*cases)
+    rows = enumerate([*texts, "SPDX-License-Identifier: Zlib"])
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.license_notices(spark, str(tmp_path)).select("doc_id", "license")
+    assert_same_rows(rows_of(found), list(enumerate(names)))
+
+
 def test_the_job_also_finds_the_licenses_of_a_folder(spark, tmp_path, monkeypatch):
     # The license is made up for the test.
     draw, folder = random.Random(8), tmp_path / "licenses"
