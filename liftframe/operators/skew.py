@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftframe.operators.sizing import by_key, task_count
+
 logger = logging.getLogger(__name__)
 
 HOT_ROWS_SETTING = "spark.liftframe.hotKeyRows"
@@ -87,7 +89,7 @@ class HotKeys:
         Ordinary keys are shuffled once, and that serves the whole chain. Hot keys, which take a
         second scan, are shuffled for each step, each time combined on the map side first.
         """
-        ordinary = steps(rows.where(~self.is_hot).repartition(*self.columns))
+        ordinary = steps(by_key(rows.where(~self.is_hot), self.columns, task_count(rows)))
         return ordinary.unionByName(steps(rows.where(self.is_hot))) if self.hashes else ordinary
 
     def distinct(self, rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from liftframe.operators.frames import BY_EXPERIMENT, both_arms, per_arm, sum_by
 from liftframe.operators.guardrails.bots import DEFAULT_PACE, PEAKS, activity_profile
 from liftframe.operators.inference.decision import comparable
 from liftframe.operators.inference.randomization import planned_split_test
+from liftframe.operators.sizing import sized_join
 from liftframe.operators.timelines import MEMBER, purchases
 from liftframe.shop import Shop
 from liftframe.sources.json_files import write_json
@@ -65,7 +66,7 @@ def member_outcomes(members: DataFrame, latest: DataFrame, exposures: DataFrame)
     times = {name: F.col(name) for name in _OUTCOMES}
     times["crossed"] = other_arm.otherwise(F.col("control_shown"))
     flags = [flag(time >= F.col("assigned_at")).alias(name) for name, time in times.items()]
-    joined = members.join(shown, member, "left").join(latest, "user_id", "left")
+    joined = sized_join(sized_join(members, latest, "user_id", "left"), shown, member, "left")
     return joined.select(*MEMBER, *flags)
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import tempfile
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -14,11 +15,12 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """Rows, summed over all tasks."""
+    """Rows, summed over all tasks, and each stage's number of tasks that got shuffled rows."""
 
     read: int = 0
     shuffled: int = 0
     written: int = 0
+    shuffle_readers: Counter[int] = field(default_factory=Counter)
 
 
 @contextmanager
@@ -42,7 +44,10 @@ def measured(spark: SparkSession, scratch: Path) -> Iterator[Work]:
         context.removeSparkListener(listener)
         listener.stop()
     for line in (folder / "log").read_bytes().splitlines():
-        if metrics := json.loads(line).get("Task Metrics"):
+        event = json.loads(line)
+        if metrics := event.get("Task Metrics"):
             work.read += metrics["Input Metrics"]["Records Read"]
             work.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             work.written += metrics["Output Metrics"]["Records Written"]
+            if metrics["Shuffle Read Metrics"]["Total Records Read"]:
+                work.shuffle_readers[event["Stage ID"]] += 1
