@@ -12,6 +12,7 @@ from liftframe.functions.clock import DAY, period_no, periods_between
 from liftframe.functions.columns import flag, holds, named
 from liftframe.operators.guardrails.bots import activity_profile, declares_robot
 from liftframe.operators.model.outcomes import ATTRIBUTES, profiles, step_counts, user_revenue
+from liftframe.operators.sizing import sized_join
 from liftframe.operators.skew import HotKeys
 from liftframe.operators.timelines import dated
 
@@ -84,7 +85,7 @@ def traffic_signature(events: DataFrame, page_loads: DataFrame) -> DataFrame:
             )
         )
     )
-    return activity_profile(events).withColumns(shares).join(loads, "user_id", "left")
+    return sized_join(activity_profile(events).withColumns(shares), loads, "user_id", "left")
 
 
 def member_traits(users: DataFrame, members: DataFrame, events: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tests.measuring import measured
 QUERIES = all_queries()
 SIZED = [
     "launch_review",
+    "bot_classifier",
 ]
 
 
