@@ -2,26 +2,26 @@
 
 Every accepted delivery becomes a release in a new folder, and one commit then makes it the current
 one. Readers therefore see the four tables and six models of a single delivery, and a refused or
-stopped run changes nothing for them.
+stopped run changes nothing for them. The files are parsed once to be checked and, if accepted,
+once more to be stored, so no copy of a delivery is written apart from its release.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftframe.errors import QualityError
-from liftframe.functions.columns import named, total
+from liftframe.functions.columns import flag, named, total
 from liftframe.operators.frames import union_all
 from liftframe.plans.warehouse import open_warehouse, store_warehouse
 from liftframe.sources.csv_files import read_csv
+from liftframe.sources.files import SharedPath
 from liftframe.sources.schemas import BASE_TABLES, FEED_SCHEMAS, TEXT
 from liftframe.sources.store import Store
-from liftframe.sources.workspace import materialize, run_together
+from liftframe.sources.workspace import materialize
 
 
 def rebuild_warehouse(spark: SparkSession, raw_dir: str, folder: str) -> DataFrame:
@@ -39,13 +39,17 @@ def attempt_rebuild(spark: SparkSession, raw_dir: str, folder: str) -> DataFrame
     Returns each feed's ``records``, ``multiline_records`` and ``duplicate_keys``, and whether the
     delivery was ``published``, as it is if no key repeats. A wrong header or value raises an error.
     """
-    feeds = [read_csv(spark, f"{raw_dir}/{feed}.csv", FEED_SCHEMAS[feed]) for feed in FEED_SCHEMAS]
-    parsed = run_together(spark, *[partial(materialize, rows) for rows in feeds])
-    tables = dict(zip(FEED_SCHEMAS, parsed))
+    paths = {feed: f"{raw_dir}/{feed}.csv" for feed in FEED_SCHEMAS}
+    tables = {feed: read_csv(spark, path, FEED_SCHEMAS[feed]) for feed, path in paths.items()}
+    checked = {path: SharedPath(spark, path).fingerprint() for path in paths.values()}
     audit = materialize(union_all(_audit(feed, rows) for feed, rows in tables.items()))
     if accepted := audit.where(F.col("duplicate_keys") > 0).isEmpty():
-        _publish(tables, Store(spark, folder))
-    return audit.withColumn("published", F.lit(accepted))
+        store = Store(spark, folder)
+        release = f"release-{store.version:08d}-{uuid.uuid4().hex[:8]}"
+        with store.commit(release):
+            store_warehouse(tables, f"{store.folder}/{release}")
+            _require_unchanged(spark, checked)
+    return audit.drop("parsed_values").withColumn("published", F.lit(accepted))
 
 
 def open_published(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -57,8 +61,14 @@ def open_published(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def _audit(feed: str, rows: DataFrame) -> DataFrame:
     texts = [field.name for field in rows.schema if field.dataType == TEXT]
     keys = [key] if (key := BASE_TABLES[feed].key) else []
+    # Spark parses only the columns that are used, so counting the values is what checks them all.
+    filled = sum(flag(F.isnotnull(name)) for name in rows.columns if name not in texts)
     per_key = rows.groupBy(*keys).agg(
-        *named(copies=F.count("*"), multiline=F.count_if(F.concat_ws("", *texts).rlike("[\r\n]")))
+        *named(
+            copies=F.count("*"),
+            multiline=F.count_if(F.concat_ws("", *texts).rlike("[\r\n]")),
+            parsed_values=F.sum(filled),
+        )
     )
     return per_key.agg(
         *named(
@@ -66,11 +76,12 @@ def _audit(feed: str, rows: DataFrame) -> DataFrame:
             records=total("copies"),
             multiline_records=total("multiline"),
             duplicate_keys=F.count_if((F.col("copies") > 1) & F.lit(bool(keys))),
+            parsed_values=total("parsed_values"),
         )
     )
 
 
-def _publish(tables: Mapping[str, DataFrame], store: Store) -> None:
-    release = f"release-{store.version:08d}-{uuid.uuid4().hex[:8]}"
-    with store.commit(release):
-        store_warehouse(tables, f"{store.folder}/{release}")
+def _require_unchanged(spark: SparkSession, fingerprints: dict[str, str]) -> None:
+    for path, fingerprint in fingerprints.items():
+        if SharedPath(spark, path).fingerprint() != fingerprint:
+            raise QualityError(f"Nothing was published, as {path} changed after it was checked")

@@ -26,15 +26,19 @@ _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 _ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_csv(rows: DataFrame, folder: str, name: str, compression: str | None = None) -> DataFrame:
     """Replace the output ``<name>.csv`` in a folder, and read it back.
 
     Sorted rows keep their order across the part files, taken by name. Null is written as nothing
-    and empty text as two quotes.
+    and empty text as two quotes. A ``compression`` such as ``gzip`` applies to each part file.
     """
     path = f"{folder}/{name}.csv"
     rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(
-        path, mode="overwrite", lineSep="\n", timestampFormat=_TIMESTAMP_FORMAT
+        path,
+        mode="overwrite",
+        compression=compression,
+        lineSep="\n",
+        timestampFormat=_TIMESTAMP_FORMAT,
     )
     return _read(rows.sparkSession, path, rows.schema)
 

@@ -23,7 +23,7 @@ def write_relation(rows: DataFrame, path: str, partitions: Mapping[str, Column])
         # Spark gathers a small partition into one file, and splits a large one over many tasks.
         rows = rows.withColumns(dict(partitions)).hint("rebalance", *partitions)
     writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partitions))
+    writer.parquet(path, mode="overwrite", partitionBy=list(partitions), compression="zstd")
     SharedPath(rows.sparkSession, f"{path}/{_SCHEMA_FILE}").create_text(rows.schema.json())
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -24,6 +24,14 @@ AWKWARD = [None, *("".join(parts) for parts in product(PIECES, repeat=3))]
 ORDERS_HEADER = "order_id,user_id,ordered_at,revenue"
 
 
+def test_compressed_files_read_back_unchanged(spark, tmp_path):
+    rows = [(None, None), *zip(AWKWARD, reversed(AWKWARD))]
+    texts = frame(spark, "a string, b string", rows)
+    written = write_csv(texts.coalesce(1), str(tmp_path), "texts", compression="gzip")
+    assert [file.rpartition(".")[2] for file in written.inputFiles()] == ["gz"]
+    assert_same_rows(rows_of(read_csv(spark, str(tmp_path / "texts.csv"), texts.schema)), rows)
+
+
 @pytest.mark.parametrize("write", [write_csv, write_json])
 def test_any_text_survives_a_round_trip(spark, tmp_path, write):
     rows = [(None, None), *zip(AWKWARD, reversed(AWKWARD))]

@@ -205,6 +205,32 @@ def test_a_rebuild_publishes_everything_or_leaves_the_last_release(spark, tmp_pa
     assert published["users"].where("user_id = 'u0'").first().acquisition_channel == channel
 
 
+def test_a_refused_delivery_is_parsed_in_full_but_not_copied(spark, tmp_path):
+    folder, tables = str(tmp_path / "warehouse"), clean_tables()
+    tables[ORDERS] *= 2
+    write_raw_files(tmp_path, tables)
+    with measured(spark, tmp_path) as work:
+        audit = rebuild.attempt_rebuild(spark, str(tmp_path), folder)
+    assert work.written == audit.where("NOT published").count() == len(FEED_SCHEMAS)
+
+    # The broken time is made up for the test.
+    tables[EVENTS][0] = (0, "u0", "s", "purchase", "noon", at())
+    write_raw_files(tmp_path, tables)
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        rebuild.attempt_rebuild(spark, str(tmp_path), folder)
+
+
+def test_a_delivery_that_changes_after_its_check_is_not_published(spark, tmp_path, monkeypatch):
+    folder, tables = str(tmp_path / "warehouse"), clean_tables()
+    write_raw_files(tmp_path, tables)
+    orders = tmp_path / "orders.csv"
+    repeated = orders.read_text() + orders.read_text().splitlines()[-1]
+    monkeypatch.setattr(rebuild, "store_warehouse", lambda *_: orders.write_text(repeated))
+    with pytest.raises(QualityError, match="orders.csv changed"):
+        rebuild.attempt_rebuild(spark, str(tmp_path), folder)
+    assert rebuild.open_published(spark, folder) == {}
+
+
 def test_a_review_replaces_its_outputs_and_lists_the_failed_checks(
     spark, odd_dir, sample_dir, tmp_path
 ):
