@@ -14,6 +14,7 @@ from liftframe.functions.estimates import TwoRates
 from liftframe.operators.frames import BY_EXPERIMENT, arm_columns, sum_by_arm
 from liftframe.operators.inference.decision import comparable
 from liftframe.operators.model.outcomes import build_units, step_counts
+from liftframe.operators.sizing import sized_join
 from liftframe.operators.skew import HotKeys
 
 # Words by which a user agent declares itself a robot, in any ASCII case.
@@ -88,9 +89,7 @@ def bot_users(
         .distinct()
     )
     return (
-        activity_profile(events)
-        .select("user_id", *PEAKS)
-        .join(declared, "user_id", "full")
+        sized_join(activity_profile(events).select("user_id", *PEAKS), declared, "user_id", "full")
         .fillna({**dict.fromkeys(PEAKS, 0), "declared": False})
         .where(pace.exceeded() | F.col("declared"))
     )

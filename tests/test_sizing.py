@@ -17,6 +17,7 @@ QUERIES = all_queries()
 SIZED = [
     "launch_review",
     "bot_classifier",
+    "bot_users",
 ]
 
 
