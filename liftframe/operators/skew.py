@@ -106,6 +106,7 @@ class HotKeys:
         the same slice, so with ``distinct`` the join's own shuffle removes them.
         """
         keys = list(self.columns)
+        tasks = task_count(rows, table) if distinct else None
         if self.hashes:
             if distinct:
                 # No slice could part a flood of identical rows, so those are combined first.
@@ -114,7 +115,9 @@ class HotKeys:
             table = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), self._slices - 1)))
             keys.append("_slice")
         if distinct:
-            rows = rows.repartition(*keys).distinct()
+            rows = by_key(rows, keys, tasks).distinct()
+        if tasks:
+            table = by_key(table, keys, tasks)
         return rows.join(table, keys, how).drop("_slice")
 
     @property
