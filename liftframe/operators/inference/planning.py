@@ -24,6 +24,7 @@ from liftframe.operators.inference.decision import (
     two_proportion_test,
 )
 from liftframe.operators.model.outcomes import profiles
+from liftframe.operators.sizing import sized_join
 from liftframe.operators.timelines import landmarks
 
 
@@ -128,7 +129,7 @@ def preceding_traffic(
 ) -> DataFrame:
     """Add to each plan the known ``visitors`` and ``buyers`` of the ``span`` before its start."""
     marked = events.withColumn("purchased", flag(F.col("event_name") == PURCHASE))
-    visits = landmarks(marked, span, by=["purchased"]).join(profiles(users), "user_id")
+    visits = sized_join(landmarks(marked, span, by=["purchased"]), profiles(users), "user_id")
     last_period, at = period_no("starts_at", span), F.col("event_at")
     periods = plans.withColumn("period", F.explode(F.array(last_period - 1, last_period)))
     traffic = (

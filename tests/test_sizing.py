@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from liftframe.catalog import all_queries, has_sql
 from liftframe.operators.sizing import TASK_BYTES_SETTING, sized_join, task_count
 from liftframe.operators.skew import HOT_ROWS_SETTING
+from liftframe.sources.schemas import EVENTS, PLANS, USERS
+from tests.building import at, write_shop
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.measuring import measured
 
@@ -59,6 +61,21 @@ def test_a_task_of_a_join_gets_no_more_rows_from_eightfold_tables(spark, tmp_pat
     assert largest_task(160_000) < 1.2 * largest_task(20_000)
 
 
+def test_the_traffic_before_launches_is_counted_in_many_tasks(spark, tmp_path):
+    names = ["purchase", "error", "error"]
+    tables = {
+        USERS: [(f"u{n}", at(), "organic", "mobile", "NA") for n in range(300)],
+        EVENTS: [(n, f"u{n}", "s", names[n % 3], at(hours=n), at()) for n in range(330)],
+        PLANS: [(f"x{hours}", at(hours=hours), *[None] * 7) for hours in (30, 336)],
+    }
+    source = write_shop(tmp_path / "source", tables)
+    session = session_with(spark, bytes_of(f"{source}/shop_events.parquet") // 5)
+    with measured(session, tmp_path) as work:
+        rows = rows_of(QUERIES["prelaunch_feasibility"](session, source))
+    assert sorted(row[:3] for row in rows) == [("x30", 30, 10), ("x336", 300, 100)]
+    assert max(work.shuffle_readers.values()) >= 8
+
+
 @pytest.mark.parametrize("name", SIZED)
 def test_large_tables_get_more_tasks_and_the_same_result(spark, odd_dir, tmp_path, name):
     session = session_with(spark, bytes_of(f"{odd_dir}/shop_assignments.parquet") // 5)
