@@ -26,12 +26,13 @@ def is_held_out(share: float = 0.25) -> Column:
 
 def behaviour(users: DataFrame, events: DataFrame, orders: DataFrame) -> DataFrame:
     """For each known user with events: how often they did each funnel step, and their revenue."""
-    counts = _distinct_events(events, "event_name").groupBy("user_id")
-    return (
-        profiles(users)
-        .join(counts.agg(*step_counts()), "user_id")
-        .join(user_revenue(orders), "user_id", "left")
-        .select("user_id", *STEP_COUNTS, F.zeroifnull("revenue").cast("double").alias("revenue"))
+    counts = HotKeys.of(events, "user_id").reduce(
+        events.select("event_id", "user_id", "event_name"),
+        lambda rows: rows.distinct().groupBy("user_id").agg(*step_counts()),
+    )
+    active = sized_join(profiles(users), counts, "user_id")
+    return sized_join(active, user_revenue(orders), "user_id", "left").select(
+        "user_id", *STEP_COUNTS, F.zeroifnull("revenue").cast("double").alias("revenue")
     )
 
 

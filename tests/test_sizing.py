@@ -21,6 +21,7 @@ SIZED = [
     "bot_classifier",
     "bot_users",
     "event_delay_audit",
+    "behaviour_clusters",
 ]
 
 
