@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from liftframe.design import FUNNEL_STEPS, STEP_COUNTS
 from liftframe.functions.clock import utc_date
 from liftframe.functions.columns import ColumnOrName, column, flag, named, total
+from liftframe.operators.sizing import sized_join
 from liftframe.operators.skew import HotKeys
 from liftframe.sources.schemas import ASSIGNMENTS
 
@@ -79,14 +80,14 @@ def active_users(
     """Each known user's attributes and ``activity``; without any, dropped or kept with zeros."""
     known = profiles(users, *ATTRIBUTES)
     if include_inactive:
-        return known.join(activity, "user_id", "left").fillna(0, activity.columns)
-    return known.join(activity, "user_id")
+        return sized_join(known, activity, "user_id", "left").fillna(0, activity.columns)
+    return sized_join(known, activity, "user_id")
 
 
 def attach_revenue(per_user: DataFrame, orders: DataFrame) -> DataFrame:
     """Add each user's ``priced_orders`` and ``revenue``, both 0 for a user without orders."""
     spending = user_revenue(orders).drop("order_count")
-    return per_user.join(spending, "user_id", "left").fillna(0, spending.columns)
+    return sized_join(per_user, spending, "user_id", "left").fillna(0, spending.columns)
 
 
 def assigned_users(per_user: DataFrame, assignments: DataFrame) -> DataFrame:

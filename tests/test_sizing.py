@@ -22,6 +22,7 @@ SIZED = [
     "bot_users",
     "event_delay_audit",
     "behaviour_clusters",
+    "bot_filtered_lift",
 ]
 
 
