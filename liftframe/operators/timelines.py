@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from liftframe.design import PURCHASE
 from liftframe.functions.clock import DAY, period_no, periods_between, shifted
 from liftframe.functions.columns import flag, holds, named
+from liftframe.operators.sizing import sized_join
 from liftframe.operators.skew import HotKeys
 
 MEMBER = ("experiment_id", "user_id", "variant", "assigned_at")
@@ -65,7 +66,7 @@ def active_periods(rows: DataFrame, events: DataFrame, since: str, period: timed
     marked = events.withColumn("purchased", flag(F.col("event_name") == PURCHASE))
     number = periods_between(since, "event_at", period).cast("int").alias("period_no")
     return (
-        rows.join(landmarks(marked, period, by=["purchased"]), "user_id")
+        sized_join(rows, landmarks(marked, period, by=["purchased"]), "user_id")
         .where(F.col("event_at") >= F.col(since))
         .groupBy(*rows.columns, number)
         .agg(F.max("purchased").alias("purchased"))

@@ -23,6 +23,7 @@ SIZED = [
     "event_delay_audit",
     "behaviour_clusters",
     "bot_filtered_lift",
+    "novelty_check",
 ]
 
 
