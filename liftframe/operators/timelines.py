@@ -51,7 +51,7 @@ def first_purchase(members: DataFrame, events: DataFrame, period: timedelta = DA
     """
     since_assignment = F.when(F.col("event_at") >= F.col("assigned_at"), F.col("event_at"))
     return (
-        members.join(landmarks(purchases(events), period), "user_id", "left")
+        sized_join(members, landmarks(purchases(events), period), "user_id", "left")
         .groupBy(*MEMBER)
         .agg(F.min(since_assignment).alias("event_at"))
         .withColumn("period_no", periods_between("assigned_at", "event_at", period).cast("int"))

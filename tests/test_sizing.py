@@ -24,6 +24,7 @@ SIZED = [
     "behaviour_clusters",
     "bot_filtered_lift",
     "novelty_check",
+    "attributed_conversion",
 ]
 
 
