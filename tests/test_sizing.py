@@ -25,6 +25,7 @@ SIZED = [
     "bot_filtered_lift",
     "novelty_check",
     "attributed_conversion",
+    "active_users",
 ]
 
 
