@@ -14,6 +14,8 @@ from liftframe.operators.frames import per_arm, union_all
 from liftframe.operators.model.assignment import experiment_ids
 from liftframe.operators.model.outcomes import build_units, event_flags, profiles
 from liftframe.operators.quality.audits import population_attrition
+from liftframe.operators.sizing import sized_join
+from liftframe.operators.skew import HotKeys
 from liftframe.sources.schemas import BASE_TABLES, Table
 
 
@@ -38,10 +40,11 @@ def duplicate_keys(rows: DataFrame, table: Table) -> DataFrame:
 def repeated_assignments(assignments: DataFrame) -> DataFrame:
     """Users with several rows in one experiment; they conflict if the rows' variants differ."""
     violation = F.when(F.col("variants") > 1, "conflicting").otherwise("repeated")
+    counts = named(assignment_rows=F.count("*"), variants=F.count_distinct("variant"))
+    owned = assignments.where(F.isnotnull("user_id"))
     return (
-        assignments.where(F.isnotnull("user_id"))
-        .groupBy("experiment_id", "user_id")
-        .agg(*named(assignment_rows=F.count("*"), variants=F.count_distinct("variant")))
+        HotKeys.of(owned, "experiment_id", "user_id")
+        .reduce(owned, lambda rows: rows.groupBy("experiment_id", "user_id").agg(*counts))
         .where(F.col("assignment_rows") > 1)
         .select(
             "experiment_id", "user_id", violation.alias("violation"), "assignment_rows", "variants"
@@ -51,7 +54,8 @@ def repeated_assignments(assignments: DataFrame) -> DataFrame:
 
 def unassigned_users(users: DataFrame, assignments: DataFrame) -> DataFrame:
     """The known users who are in no experiment."""
-    return profiles(users).join(assignments.select("user_id").distinct(), "user_id", "left_anti")
+    assigned = assignments.select("user_id").distinct()
+    return sized_join(profiles(users), assigned, "user_id", "left_anti")
 
 
 def assignment_violations(users: DataFrame, assignments: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ SIZED = [
     "novelty_check",
     "attributed_conversion",
     "active_users",
+    "assignment_violations",
 ]
 
 
