@@ -27,6 +27,7 @@ SIZED = [
     "attributed_conversion",
     "active_users",
     "assignment_violations",
+    "sequential_test",
 ]
 
 
