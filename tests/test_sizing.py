@@ -28,6 +28,7 @@ SIZED = [
     "active_users",
     "assignment_violations",
     "sequential_test",
+    "time_to_purchase",
 ]
 
 
