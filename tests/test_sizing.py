@@ -29,6 +29,7 @@ SIZED = [
     "assignment_violations",
     "sequential_test",
     "time_to_purchase",
+    "assigned_users",
 ]
 
 
