@@ -30,6 +30,7 @@ SIZED = [
     "sequential_test",
     "time_to_purchase",
     "assigned_users",
+    "effect_consistency",
 ]
 
 
