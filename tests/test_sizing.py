@@ -31,6 +31,7 @@ SIZED = [
     "time_to_purchase",
     "assigned_users",
     "effect_consistency",
+    "effect_heterogeneity",
 ]
 
 
