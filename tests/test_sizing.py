@@ -32,6 +32,7 @@ SIZED = [
     "assigned_users",
     "effect_consistency",
     "effect_heterogeneity",
+    "assignment_cohorts",
 ]
 
 
