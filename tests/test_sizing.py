@@ -33,6 +33,7 @@ SIZED = [
     "effect_consistency",
     "effect_heterogeneity",
     "assignment_cohorts",
+    "enrolment_forecast",
 ]
 
 
