@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField
 
-from liftframe.functions.columns import named
+from liftframe.functions.columns import named, total
 from liftframe.operators.model.summaries import ordered
 from liftframe.operators.reporting.documents import decision_documents, report_documents
 from liftframe.sources.csv_files import write_csv
 from liftframe.sources.json_files import write_json
-from liftframe.sources.schemas import BASE_TABLES
+from liftframe.sources.schemas import BASE_TABLES, ID, INSTANT
 from liftframe.sources.workspace import write_all
 
 
@@ -41,16 +42,50 @@ def export_reports(
 
 def column_profile(rows: DataFrame, table_name: str) -> DataFrame:
     """Exact counts of rows, nulls and distinct values per column, to compare copies of a table."""
+    column_no, count, bits = F.col("column_no"), F.col("count"), F.col("bits")
     profiles = [
         F.struct(
             *named(
                 table_name=F.lit(table_name),
                 column_name=F.lit(name),
-                row_count=F.count("*"),
-                null_count=F.count_if(F.isnull(name)),
-                distinct_values=F.count_distinct(name),
+                row_count=total(F.when(column_no == number, count)),
+                null_count=total(F.when((column_no == number) & bits.isNull(), count)),
+                distinct_values=total(F.when(column_no == number, F.bit_count(bits))),
             )
         )
-        for name in rows.columns
+        for number, name in enumerate(rows.columns)
     ]
-    return rows.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
+    return _value_sets(rows).agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
+
+
+def _value_sets(rows: DataFrame) -> DataFrame:
+    """Each column's values in sets, with their ``count`` of rows and a bit per distinct value.
+
+    Keys of one type share a field, which keeps the shuffled rows narrow. Nulls have no ``bits``.
+    """
+    places = [_place(field) for field in rows.schema]
+    keys = {kind: f"key_{number}" for number, (kind, _, _) in enumerate(places)}
+    unset = {name: F.lit(None).cast(kind) for kind, name in keys.items()}
+    cells = [
+        F.struct(*named(column_no=F.lit(number), bit=bit, **(unset | {keys[kind]: key})))
+        for number, (kind, key, bit) in enumerate(places)
+    ]
+    return (
+        rows.select(F.inline(F.array(*cells)))
+        .groupBy("column_no", *keys.values())
+        .agg(*named(count=F.count("*"), bits=F.bit_or("bit")))
+    )
+
+
+def _place(field: StructField) -> tuple[DataType, Column, Column]:
+    """The type and key of a value's set, and its bit there.
+
+    Up to 64 successive integers share a set, and so do instants at steps of a second.
+    """
+    value, one, step = F.col(field.name), F.lit(1).cast(ID), 1
+    if field.dataType == INSTANT:
+        value, step = F.unix_micros(value), 1_000_000
+    elif field.dataType != ID:
+        return field.dataType, value, F.when(value.isNotNull(), one)
+    position = F.call_function("div", F.pmod(value, F.lit(64 * step)), F.lit(step))
+    return ID, value - position * step, F.call_function("shiftleft", one, position.cast("int"))

@@ -16,8 +16,9 @@ from liftframe.sources import landing
 from liftframe.sources.csv_files import read_csv, write_csv
 from liftframe.sources.json_files import write_json
 from liftframe.sources.schemas import LANDING_LINES, ORDERS
-from tests.building import frame
+from tests.building import at, frame
 from tests.comparing import assert_same_rows, rows_of
+from tests.measuring import measured
 
 PIECES = ['"', ",", "\n", "\r", " ", "\\", "#", "é", "😀", "\ufeff", "\0", "NA", "</", ""]
 AWKWARD = [None, *("".join(parts) for parts in product(PIECES, repeat=3))]
@@ -32,6 +33,20 @@ def test_compressed_files_read_back_unchanged(spark, tmp_path):
     assert_same_rows(rows_of(read_csv(spark, str(tmp_path / "texts.csv"), texts.schema)), rows)
 
 
+def test_a_profile_is_exact_and_shuffles_runs_of_ids_and_times_together(spark, tmp_path):
+    rows = [(n, at(seconds=n), "", Decimal(n % 3) / 100) for n in range(-3_000, 3_000)]
+    rows += [(-(2**63), at(microseconds=1), "NA", None), (2**63 - 1, at(days=-30_000), None, None)]
+    rows += [rows[0], (None, None, None, None)]
+    table = frame(spark, "id long, time timestamp, text string, amount decimal(18,2)", rows)
+    expected = [
+        ("t", name, len(rows), values.count(None), len(set(values) - {None}))
+        for name, values in zip(table.columns, zip(*rows))
+    ]
+    with measured(spark, tmp_path) as work:
+        assert_same_rows(rows_of(exports.column_profile(table, "t")), expected)
+    assert work.shuffled < 1_000
+
+
 @pytest.mark.parametrize("write", [write_csv, write_json])
 def test_any_text_survives_a_round_trip(spark, tmp_path, write):
     rows = [(None, None), *zip(AWKWARD, reversed(AWKWARD))]
