@@ -16,7 +16,7 @@ from liftframe.design import FUNNEL_STEPS, STEP_COUNTS
 from liftframe.functions.clock import utc_date
 from liftframe.functions.columns import ColumnOrName, column, flag, named, total
 from liftframe.operators.sizing import sized_join
-from liftframe.operators.skew import HotKeys
+from liftframe.operators.skew import HotKeys, reduce_by_key
 from liftframe.sources.schemas import ASSIGNMENTS
 
 ATTRIBUTES = ("acquisition_channel", "device", "country")
@@ -37,7 +37,8 @@ def step_counts(event_name: ColumnOrName = "event_name") -> list[Column]:
 def event_flags(events: DataFrame, steps: Mapping[str, str] = FUNNEL_STEPS) -> DataFrame:
     """One row per user with events, saying which steps they ever did, in whatever order."""
     flags = [F.max(done).alias(done) for done in steps]
-    return step_indicators(events, steps).groupBy("user_id").agg(*flags)
+    marked = step_indicators(events, steps)
+    return reduce_by_key(marked, "user_id", lambda rows: rows.groupBy("user_id").agg(*flags))
 
 
 def user_revenue(orders: DataFrame) -> DataFrame:

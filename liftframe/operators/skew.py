@@ -129,3 +129,12 @@ class HotKeys:
             for n, keys in self.hashes.items()
         ]
         return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
+
+
+def reduce_by_key(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run aggregations that group by a key, among other columns, whose values grow with the data.
+
+    Left to Spark, one task holds all groups of a file split, and a later one as many as compress
+    to its advisory size. The rows of large files are therefore dealt to sized tasks first.
+    """
+    return HotKeys.of(rows, key).reduce(rows, steps) if task_count(rows) else steps(rows)

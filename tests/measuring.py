@@ -15,11 +15,15 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """Rows, summed over all tasks, and each stage's number of tasks that got shuffled rows."""
+    """Rows, summed over all tasks, and each stage's number of tasks that got shuffled rows.
+
+    ``task_memory`` is the most bytes that one task took for its hash tables and sorts.
+    """
 
     read: int = 0
     shuffled: int = 0
     written: int = 0
+    task_memory: int = 0
     shuffle_readers: Counter[int] = field(default_factory=Counter)
 
 
@@ -49,5 +53,6 @@ def measured(spark: SparkSession, scratch: Path) -> Iterator[Work]:
             work.read += metrics["Input Metrics"]["Records Read"]
             work.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             work.written += metrics["Output Metrics"]["Records Written"]
+            work.task_memory = max(work.task_memory, metrics["Peak Execution Memory"])
             if metrics["Shuffle Read Metrics"]["Total Records Read"]:
                 work.shuffle_readers[event["Stage ID"]] += 1

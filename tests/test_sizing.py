@@ -102,3 +102,13 @@ def test_large_tables_get_more_tasks_and_the_same_result(spark, odd_dir, tmp_pat
     if not has_sql(name):
         assert_same_rows(rows, rows_of(QUERIES[name](spark, odd_dir)))
     assert max(work.shuffle_readers.values()) >= 8
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_hot_and_ordinary_users_may_share_the_tasks_of_a_join(spark, odd_dir, broadcast_bytes):
+    cores = spark.sparkContext.defaultParallelism
+    session = session_with(spark, bytes_of(f"{odd_dir}/shop_events.parquet") // (2 * cores))
+    session.conf.set("spark.sql.shuffle.partitions", str(8 * cores))
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", broadcast_bytes)
+    session.conf.set(HOT_ROWS_SETTING, "12")
+    assert_matches_sql(QUERIES["active_users"](session, odd_dir), "active_users", odd_dir)
