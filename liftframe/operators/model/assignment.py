@@ -9,6 +9,7 @@ from liftframe.design import ARMS, CONTROL, DEFAULT_DESIGN, TREATMENT, Design
 from liftframe.functions.columns import holds, named
 from liftframe.operators.frames import per_arm
 from liftframe.operators.model.outcomes import profiles
+from liftframe.operators.skew import reduce_by_key
 
 BUCKETS = 10_000
 
@@ -58,10 +59,11 @@ def is_valid_assignment() -> Column:
 
 def arm_entries(assignments: DataFrame) -> DataFrame:
     """When each user first entered each arm of an experiment: ``control_at``, ``treatment_at``."""
-    return (
-        assignments.where(is_valid_assignment())
-        .groupBy("experiment_id", "user_id")
-        .agg(*per_arm("at", F.min, "assigned_at"))
+    earliest = per_arm("at", F.min, "assigned_at")
+    return reduce_by_key(
+        assignments.where(is_valid_assignment()),
+        "user_id",
+        lambda rows: rows.groupBy("experiment_id", "user_id").agg(*earliest),
     )
 
 

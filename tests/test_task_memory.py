@@ -14,6 +14,7 @@ QUERIES = all_queries()
 USER_COUNTS = (40_000, 320_000)
 BOUNDED = [
     "event_flags",
+    "sequential_test",
 ]
 
 
