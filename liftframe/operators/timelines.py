@@ -12,7 +12,7 @@ from liftframe.design import PURCHASE
 from liftframe.functions.clock import DAY, period_no, periods_between, shifted
 from liftframe.functions.columns import flag, holds, named
 from liftframe.operators.sizing import sized_join
-from liftframe.operators.skew import HotKeys
+from liftframe.operators.skew import HotKeys, reduce_by_key
 
 MEMBER = ("experiment_id", "user_id", "variant", "assigned_at")
 
@@ -50,8 +50,9 @@ def first_purchase(members: DataFrame, events: DataFrame, period: timedelta = DA
     ``event_at`` is the time of a purchase in the same clock period as that one.
     """
     since_assignment = F.when(F.col("event_at") >= F.col("assigned_at"), F.col("event_at"))
+    bought = reduce_by_key(dated(purchases(events)), "user_id", lambda own: landmarks(own, period))
     return (
-        sized_join(members, landmarks(purchases(events), period), "user_id", "left")
+        sized_join(members, bought, "user_id", "left")
         .groupBy(*MEMBER)
         .agg(F.min(since_assignment).alias("event_at"))
         .withColumn("period_no", periods_between("assigned_at", "event_at", period).cast("int"))

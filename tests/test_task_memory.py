@@ -15,6 +15,7 @@ USER_COUNTS = (40_000, 320_000)
 BOUNDED = [
     "event_flags",
     "sequential_test",
+    "time_to_purchase",
 ]
 
 
@@ -59,3 +60,9 @@ def crowds(spark, tmp_path_factory):
 def test_more_users_do_not_fill_a_task(spark, crowds, tmp_path, name):
     small, large = (task_memory(spark, name, source, tmp_path) for source in crowds)
     assert large < 1.5 * small
+
+
+def test_more_buyers_do_not_fill_a_task(spark, tmp_path):
+    sources = [write_crowd(spark, tmp_path / str(n), n, users_per_buyer=1) for n in USER_COUNTS]
+    small, large = (task_memory(spark, "time_to_purchase", source, tmp_path) for source in sources)
+    assert large < 1.5 * small
