@@ -59,7 +59,8 @@ def user_revenue(orders: DataFrame) -> DataFrame:
 
 def profiles(users: DataFrame, *columns: str) -> DataFrame:
     """One row per user with the given attributes, partitioned ready for a join on the user."""
-    return users.select("user_id", *columns).dropDuplicates(["user_id"])
+    chosen = users.select("user_id", *columns)
+    return reduce_by_key(chosen, "user_id", lambda rows: rows.dropDuplicates(["user_id"]))
 
 
 def with_device(

@@ -16,6 +16,8 @@ BOUNDED = [
     "event_flags",
     "sequential_test",
     "time_to_purchase",
+    "assigned_users",
+    "active_users",
 ]
 
 
