@@ -8,12 +8,14 @@ of times those bytes. Sizes only steer how rows are spread over tasks, and affec
 from __future__ import annotations
 
 import math
+import sys
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from statistics import fmean
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from liftframe.sources.files import SharedPath
 
@@ -60,6 +62,42 @@ def sized_join(
     return left.join(right, keys, how)
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of its files that a task scans within :func:`sized_stages`."""
+    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    return min(task_bytes, spark._jconf.filesMaxPartitionBytes())
+
+
+@contextmanager
+def sized_stages(*sources: DataFrame) -> Iterator[None]:
+    """Size Spark's own scans and shuffles, for queries that are built and run in a ``with`` block.
+
+    Aggregations then combine their rows while scanning, which absorbs hot keys without a probe or
+    a second scan. A task reads whole row groups, so those of the frames' files should not exceed
+    :func:`split_bytes`. The settings hold for the whole session until the block ends.
+    """
+    spark, settings = sources[0].sparkSession, {}
+    if tasks := task_count(*sources):
+        settings = {
+            "spark.sql.files.maxPartitionBytes": split_bytes(spark),
+            "spark.sql.shuffle.partitions": tasks,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            # Every stage is sized already, so no operator has to deal its rows out first.
+            TASK_BYTES_SETTING: sys.maxsize,
+        }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _input_bytes(sources: Sequence[DataFrame]) -> float:
     """The size of the files that the frames read; an estimate for a folder of very many."""
     spark, folders = sources[0].sparkSession, defaultdict(list)

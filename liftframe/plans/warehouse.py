@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date, datetime, time, timezone
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from liftframe.functions.columns import holds
 from liftframe.operators.model import outcomes
 from liftframe.operators.model.summaries import SUMMARIES, ordered, summary_totals
 from liftframe.operators.quality.checks import assignment_violations
+from liftframe.operators.sizing import sized_stages, split_bytes
 from liftframe.sources.relations import read_relation, write_relation
 from liftframe.sources.schemas import BASE_TABLES
 from liftframe.sources.workspace import materialize, write_all, write_table
@@ -53,8 +55,10 @@ def summarize(model: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
 
 def store_warehouse(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Store the base tables as given, then the model of the stored rows, then its summaries."""
-    stored = write_all(tables, folder, _store)
-    stored[MODEL] = _store(model_rows(stored), folder, MODEL)
+    spark = tables["events"].sparkSession
+    stored = write_all(tables, folder, partial(_store, row_group_bytes=split_bytes(spark)))
+    with sized_stages(*stored.values()):
+        stored[MODEL] = _store(model_rows(stored), folder, MODEL)
     _, summaries = summarize(stored[MODEL])
     return stored | write_all(summaries, folder, _store)
 
@@ -95,8 +99,11 @@ def store_assignments(assignments: DataFrame, users: DataFrame, folder: str) ->
     return stored
 
 
-def _store(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    return _own_columns(write_relation(rows, f"{folder}/{name}", _partitions(rows, name)))
+def _store(
+    rows: DataFrame, folder: str, name: str, row_group_bytes: int | None = None
+) -> DataFrame:
+    partitions = _partitions(rows, name)
+    return _own_columns(write_relation(rows, f"{folder}/{name}", partitions, row_group_bytes))
 
 
 def _partitions(rows: DataFrame, name: str) -> dict[str, Column]:

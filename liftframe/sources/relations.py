@@ -17,12 +17,16 @@ from liftframe.sources.files import SharedPath
 _SCHEMA_FILE = "_schema.json"
 
 
-def write_relation(rows: DataFrame, path: str, partitions: Mapping[str, Column]) -> DataFrame:
+def write_relation(
+    rows: DataFrame, path: str, partitions: Mapping[str, Column], row_group_bytes: int | None = None
+) -> DataFrame:
     """Replace the table at a path, with a folder per value of the added columns, and open it."""
     if partitions:
         # Spark gathers a small partition into one file, and splits a large one over many tasks.
         rows = rows.withColumns(dict(partitions)).hint("rebalance", *partitions)
     writer = rows.write.option("partitionOverwriteMode", "static")
+    if row_group_bytes:
+        writer = writer.option("parquet.block.size", row_group_bytes)
     writer.parquet(path, mode="overwrite", partitionBy=list(partitions), compression="zstd")
     SharedPath(rows.sparkSession, f"{path}/{_SCHEMA_FILE}").create_text(rows.schema.json())
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
