Read a batch's new events once in stream_hourly_funnel

Symptom: A large batch read its new events back five times, and ran the lookup of their users' devices twice.
Evidence: On 0.11 GB, five stages each scanned all 5,787,941 new events, and three of them computed the same distinct users.
Fix: Count the new events per user and hour once, and let the device lookup and the join use those counts. A user has one row per hour, which bounds hot users without a probe. Keys too many to broadcast skip the semi join that the left join repeats.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1468 -> 1123 s, shuffle 6.27 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 3.17 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 8455 -> 6032 s, shuffle 46.45 -> 37.83 GB, spill 0.00 -> 0.00 GB, read 37.55 -> 26.80 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 1592 -> 1109 s, shuffle 6.16 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 3.12 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -124,23 +124,31 @@ class KeyedTable:
         return _visible(self._latest(self._versions(self.store.parts(self.name))))
 
     def matching(
-        self, rows: DataFrame, on: Sequence[str] | None = None, committed: bool = False
+        self,
+        rows: DataFrame,
+        on: Sequence[str] | None = None,
+        committed: bool = False,
+        exact: bool = True,
     ) -> DataFrame:
         """The rows that agree with any of ``rows`` in the key, or in a part that includes ``by``.
 
         With ``committed``, they are given as they were before the changes of the open commit.
+        Unless ``exact``, keys too many to broadcast get their whole partitions. That spares a
+        shuffle where the caller joins on those keys anyway.
         """
         if not (partitions := self.store.partitions(self.name)):
             return self.read()
         on = list(on or self.keys)
         wanted = rows.select(_conformed(self.schema, on))
         touched = dict(wanted.groupBy(self._label).count().collect())
-        if sum(touched.values()) <= MAX_BROADCAST_ROWS:
-            wanted = F.broadcast(wanted)
         versions = self._versions([part for label in touched for part in partitions[label]])
         if committed:
             versions = versions.where(F.col("_version") < self.store.version)
-        return _visible(self._latest(join_null_safe(versions, wanted, on, "left_semi")))
+        if sum(touched.values()) <= MAX_BROADCAST_ROWS:
+            versions = join_null_safe(versions, F.broadcast(wanted), on, "left_semi")
+        elif exact:
+            versions = join_null_safe(versions, wanted, on, "left_semi")
+        return _visible(self._latest(versions))
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
         """Remove the keys in ``delete``, insert or replace the rows, and return them as stored."""

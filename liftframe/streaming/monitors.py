@@ -23,7 +23,7 @@ from liftframe.operators.model.outcomes import (
 from liftframe.operators.skew import HotKeys
 from liftframe.sources.schemas import ASSIGNMENTS, EVENTS
 from liftframe.sources.state_tables import KeyedTable, Log
-from liftframe.sources.workspace import run_together
+from liftframe.sources.workspace import materialized, run_together
 from liftframe.streaming.job import StreamJob
 
 _HOURS = "hour_start timestamp, device string, event_count long, " + ", ".join(
@@ -63,6 +63,8 @@ class HourlyFunnel(StreamJob):
         earliest, latest = shifted("received_at", -max_delay), shifted("received_at", max_lead)
         self._is_timely = holds(F.col("event_at").between(earliest, latest))
         self.events = event_log(self.store)
+        # The most clock hours that the timely events in one period of the log can fall in.
+        self._hours_per_period = (max_delay + self.events.period + max_lead) // HOUR + 2
         self.untimely = Log(self.store, "untimely", EVENTS.schema.toDDL(), "received_at")
         self.hours = KeyedTable(self.store, "hours", _HOURS, ["hour_start", "device"], period=WEEK)
         self.devices = KeyedTable(self.store, f"devices/{users_version}", _DEVICES, ["user_id"])
@@ -78,12 +80,13 @@ class HourlyFunnel(StreamJob):
         )
         if self.devices.is_empty:
             self.devices.upsert(profiles(self._users, "device"))
-        users = self.devices.matching(new_events.select("user_id").distinct())
-        self.hours.merge(
-            with_device(new_events, users, HotKeys.of(new_events, "user_id"))
-            .groupBy(period_start("event_at", HOUR).alias("hour_start"), "device")
-            .agg(F.count("*").alias("event_count"), *step_counts())
-        )
+        hour_start = period_start("event_at", HOUR).alias("hour_start")
+        counts = [F.count("*").alias("event_count"), *step_counts()]
+        most_hours = len(self.store.partitions(self.events.name)) * self._hours_per_period
+        with materialized(new_events.groupBy("user_id", hour_start).agg(*counts)) as user_hours:
+            users = self.devices.matching(user_hours.select("user_id").distinct(), exact=False)
+            hot_users = HotKeys.of(user_hours, "user_id", at_most=most_hours)
+            self.hours.merge(with_device(user_hours, users, hot_users).drop("user_id"))
 
     def result(self) -> DataFrame:
         return self.hours.read()
