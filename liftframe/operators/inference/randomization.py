Do less text work per digest in aa_calibration

Symptom: Nearly all CPU went into assigning each user a hundred times, much of it on the text around the MD5 digest.
Evidence: On 0.11 GB, the stage that hashes 964,029 users for 100 splits took 71 JVM CPU seconds. Its plan formatted the split number for every row and cut each digest by characters.
Fix: Make the dummy experiment ids once, and cut the digest's ASCII digits as bytes. The buckets are unchanged, also for assign_variants.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1593 -> 1262 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 242 -> 242 MB; at 6 GB of input CPU 9350 -> 6711 s, shuffle 2.95 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.23 GB, longest task 51 -> 36 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1276 -> 1223 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 242 -> 242 MB.

@@ -98,12 +98,12 @@ def aa_calibration(
     If the assignment rule and the test are sound, about ``alpha`` of the splits are significant.
     """
     population = profiles(users).join(event_flags(events), "user_id").select("user_id", "purchased")
-    dummy_id = F.concat(F.lit("aa_"), F.col("split_no"))
+    dummy_ids = F.lit([f"aa_{split_no}" for split_no in range(1, splits + 1)])
     counts = (
         over_all_cores(population, F.xxhash64("user_id"))
-        .withColumn("split_no", F.explode(F.sequence(F.lit(1), F.lit(splits))))
-        .withColumn("variant", variant_of(bucket_of(dummy_id, F.col("user_id")), design))
-        .groupBy("split_no")
+        .select("*", F.posexplode(dummy_ids).alias("position", "dummy_id"))
+        .withColumn("variant", variant_of(bucket_of(F.col("dummy_id"), F.col("user_id")), design))
+        .groupBy((F.col("position") + 1).alias("split_no"))
         .agg(*per_arm("users", F.count, "purchased"), *per_arm("conversions", total, "purchased"))
     )
     return conversion_test(counts, design).select("split_no", *COUNTS, "z_score", "significant")

@@ -17,7 +17,9 @@ BUCKETS = 10_000
 def bucket_of(experiment_id: Column, user_id: Column) -> Column:
     """A user's bucket in an experiment: 32 bits of the MD5 of ``<experiment>:<user>``, wrapped."""
     digest = F.md5(F.concat(experiment_id, F.lit(":"), user_id))
-    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % BUCKETS).cast("int")
+    # The digits are ASCII, and cutting them as bytes spares Spark a walk over their characters.
+    digits = F.substring(digest.cast("binary"), 1, 8).cast("string")
+    return (F.conv(digits, 16, 10).cast("long") % BUCKETS).cast("int")
 
 
 def variant_of(bucket: Column, design: Design = DEFAULT_DESIGN) -> Column:
