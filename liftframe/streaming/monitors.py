Size the device join of stream_hourly_funnel by its input

Symptom: Spark packed the join of hourly counts and devices into few tasks by their compressed bytes, so each task sorted more as the batch grew.
Evidence: On 0.11 GB, that join ran in 10 tasks and had the query's largest one, at 80 MB.
Fix: For a large batch, partition both sides by user into a number of tasks that follows the size of their files. This takes the place of the join's own shuffles.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1468 -> 1123 s, shuffle 6.27 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 3.17 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 8455 -> 6032 s, shuffle 46.45 -> 37.83 GB, spill 0.00 -> 0.00 GB, read 37.55 -> 26.80 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 1592 -> 1109 s, shuffle 6.16 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 3.12 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -20,6 +20,7 @@ from liftframe.operators.model.outcomes import (
     step_counts,
     with_device,
 )
+from liftframe.operators.sizing import by_key, task_count
 from liftframe.operators.skew import HotKeys
 from liftframe.sources.schemas import ASSIGNMENTS, EVENTS
 from liftframe.sources.state_tables import KeyedTable, Log
@@ -86,6 +87,9 @@ class HourlyFunnel(StreamJob):
         with materialized(new_events.groupBy("user_id", hour_start).agg(*counts)) as user_hours:
             users = self.devices.matching(user_hours.select("user_id").distinct(), exact=False)
             hot_users = HotKeys.of(user_hours, "user_id", at_most=most_hours)
+            if tasks := task_count(new_events, users):
+                user_hours = by_key(user_hours, ["user_id"], tasks)
+                users = by_key(users, ["user_id"], tasks)
             self.hours.merge(with_device(user_hours, users, hot_users).drop("user_id"))
 
     def result(self) -> DataFrame:

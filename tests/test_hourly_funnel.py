@@ -10,6 +10,7 @@ from liftframe.streaming.queries import stream_hourly_funnel
 from tests.building import add_file, at, write_shop
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.measuring import measured
+from tests.test_sizing import session_with
 
 
 @pytest.fixture(autouse=True, params=["broadcast", "shuffled"])
@@ -29,6 +30,17 @@ def test_new_events_are_read_back_once(spark, tmp_path):
     assert work.read < 3.5 * len(events)
 
 
+def test_a_large_batch_meets_its_devices_in_many_tasks(spark, tmp_path):
+    events = [(n, f"u{n % 500}", "s", None, at(seconds=n), at(hours=3)) for n in range(10_000)]
+    users = [("u1", at(), "organic", "mobile", "NA")]
+    source = write_shop(tmp_path / "source", {USERS: users, EVENTS: events})
+    session = session_with(spark, 8_000)
+    with measured(session, tmp_path) as work:
+        result = stream_hourly_funnel(session, source)
+    assert_matches_sql(result, "stream_hourly_funnel", source)
+    assert max(work.shuffle_readers.values()) >= 8
+
+
 def test_null_unknown_and_repeated_rows_and_batches_without_new_events(spark, tmp_path):
     devices = [("a", "mobile"), ("a", "mobile"), ("b", None), ("", "tv"), (None, "x"), ("c", "x")]
     users = [(user, at(), "organic", device, "NA") for user, device in devices]
